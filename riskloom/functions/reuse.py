@@ -1,0 +1,20 @@
+"""Keeping a costly expression from being evaluated once for each of its uses."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """A column that is computed once per row, for use in ``select`` or ``withColumn``.
+
+    Catalyst copies a plain column's expression into every filter that mentions it, which repeats
+    a parse many times. Filters cannot move below a generator, here one that yields a single row.
+    """
+    return F.explode_outer(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, for use inside a larger expression."""
+    return F.transform(F.array(value), body)[0]
