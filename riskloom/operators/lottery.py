@@ -41,8 +41,8 @@ def find_cuts(tickets: DataFrame, group: str) -> DataFrame:
     below 1e-21. Those outside this band are counted together on the map side, and a group of a
     trillion rows leaves ten million to sort.
     """
-    lowest = f"bigint(greatest(rank / size - 5 / sqrt(size), 0) * {TICKETS})"
-    highest = f"bigint(least(rank / size + 5 / sqrt(size), 1) * {TICKETS})"
+    lowest = f"bigint(greatest(try_divide(rank - 5 * sqrt(size), size), 0) * {TICKETS})"
+    highest = f"bigint(least(try_divide(rank + 5 * sqrt(size), size), 1) * {TICKETS})"
     in_band = F.expr(f"greatest(least(ticket, {highest}), {lowest})")
     cut = """CASE
         WHEN rank = 0 THEN -1

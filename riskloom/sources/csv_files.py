@@ -77,23 +77,33 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The line table of a CSV file, folder or pattern, or a stored line table."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
     try:
         if is_line_table(path):
             return spark.read.schema(SCHEMAS["survey_lines"]).parquet(path)
-        text = spark.read.text(path)
+        return locate_lines(spark.read.text(path))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No CSV input at {path}") from error
         raise
-    return number_lines(locate_lines(text))
 
 
-def header_layout(lines: DataFrame, template: Layout = HEALTH) -> Layout:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The line table of a CSV file, folder or pattern, or a stored line table."""
+    lines = _scan(spark, path)
+    return lines if is_line_table(path) else number_lines(lines)
+
+
+def header_layout(spark: SparkSession, path: str, template: Layout = HEALTH) -> Layout:
     """The layout that the first file's header gives: the label, then the features."""
-    header = F.min_by("line", "line_id")
-    names = lines.where("line_no = 1").select(F.transform(split_cells(header), trimmed)).first()[0]
+    lines = _scan(spark, path)
+    if is_line_table(path):
+        starts = lines.where("line_no = 1").withColumn("place", F.col("line_id"))
+    else:
+        place = F.struct("file_path", F.monotonically_increasing_id())
+        starts = lines.where("block_start = 0").withColumn("place", place)
+    header = starts.agg(F.min_by("line", "place").alias("line"))
+    names = header.select(F.transform(split_cells(F.col("line")), trimmed)).first()[0]
     if len(names or ()) < 2:
         raise ValueError("The CSV header must name a label and at least one feature")
     if len({name.lower() for name in names} - {""}) < len(names):
