@@ -26,9 +26,9 @@ from riskloom.sources.csv_files import header_layout, read_lines
 from riskloom.sources.topics import ENVELOPE, Topic, topic_at
 from riskloom.streaming import monitors
 from riskloom.streaming.consumer import Consumer
-from riskloom.streaming.control import EARLIEST, LATEST, Run, await_job
+from riskloom.streaming.control import CONSOLE, EARLIEST, LATEST, Run, await_job
 from riskloom.streaming.publisher import start_publisher
-from riskloom.streaming.scorer import CONSOLE, Scorer
+from riskloom.streaming.scorer import Scorer
 
 _MONITORS = {
     "sites": monitors.site_monitor,

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.reuse import let
-from riskloom.functions.vectors import quoted
+from riskloom.functions.execution import let
+from riskloom.functions.vectors import quoted, vector_of
 
 _END_KEY = "_end_of_text"
 _UNREAD = "_unread_text"
@@ -26,20 +26,28 @@ def _fields_of(keys: Sequence[str], data_type: str) -> str:
     return ", ".join(f"{quoted(key)}: {data_type}" for key in keys)
 
 
+def _seal(text: Column) -> Column:
+    """A last member and closing brace, which the text itself cannot imitate by accident."""
+    return F.concat(F.lit(f'"{_END_KEY}":'), F.hash(text), F.lit("}"))
+
+
+def _is_sealed(fields: Column, text: Column) -> Column:
+    return fields[_END_KEY] == F.hash(text)
+
+
 def json_fields(text: Column, keys: Sequence[str]) -> Column:
     """A struct with one variant per key, or null unless the text is an object.
 
     An absent key gives SQL null, and an explicit JSON null gives a variant null.
     """
     # The text is parsed as a list's first item. The second is reached only if nothing follows it.
-    seal = F.hash(text)
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":'), seal, F.lit("}]"))
+    listed = F.concat(F.lit("["), text, F.lit(",{"), _seal(text), F.lit("]"))
     schema = f"array<struct<{_fields_of(keys, 'variant')}, {_END_KEY}: int>>"
     odd = (text.contains("INF") | text.contains("+I")) & text.rlike(_ODD_INFINITY)
     return let(
         F.from_json(listed, schema, _OPTIONS),
         lambda items: F.when(
-            (F.size(items) == 2) & (F.get(items, 1)[_END_KEY] == seal) & ~odd, F.get(items, 0)
+            (F.size(items) == 2) & _is_sealed(F.get(items, 1), text) & ~odd, F.get(items, 0)
         ),
     )
 
@@ -59,23 +67,31 @@ def is_absent_or_null(field: Column) -> Column:
     return field.isNull() | F.is_variant_null(field)
 
 
-def json_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """The array of the JSON number or null under each key; null unless the text is an object.
+def plain_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """A quick first reading for ``json_numbers``, as a struct of doubles.
 
-    Variants cost three times as much as doubles, so they are read only for the few texts on
-    which ``from_json`` could be too loose.
+    It notes any value that is no decimal number or null. A sealing member goes before the text's
+    last byte, and is reached only if that byte is what closes the object.
     """
-    flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    spelled_out = text.contains("NaN") | text.contains("Inf") | text.contains("INF")
-    plain = text.startswith("{") & flat & ~spelled_out
+    opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    schema = f"struct<{_fields_of(keys, 'double')}, {_END_KEY}: int, {_UNREAD}: string>"
+    sealed = F.concat(opened, F.lit(","), _seal(text))
+    return F.from_json(sealed, schema, {**_OPTIONS, "allowNonNumericNumbers": "false"})
 
-    def values(fields: Column) -> Column:
-        return F.when(fields.isNotNull(), F.array(*map(fields.getField, keys)))
 
-    strictly = F.transform(let(json_fields(text, keys), values), as_number)
-    return let(
-        F.from_json(text, f"struct<{_fields_of(keys, 'double')}, {_UNREAD}: string>", _OPTIONS),
-        lambda fields: F.when(plain & fields[_UNREAD].isNull(), values(fields)).otherwise(strictly),
+def json_numbers(text: Column, keys: Sequence[str], plain: str) -> Column:
+    """The array of the JSON number or null under each key; null unless the text is an object.
+
+    ``plain`` names a column of ``plain_numbers``. Variants cost three times as much, so they are
+    read only for the few texts on which that reading was not clean.
+    """
+    clean = text.endswith("}") & _is_sealed(F.col(plain), text) & F.col(plain)[_UNREAD].isNull()
+    variants = let(
+        json_fields(text, keys),
+        lambda fields: F.when(fields.isNotNull(), F.array(*map(fields.getField, keys))),
+    )
+    return F.when(clean, vector_of(f"{plain}.{quoted(key)}" for key in keys)).otherwise(
+        F.transform(variants, as_number)
     )
 
 

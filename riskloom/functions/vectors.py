@@ -1,7 +1,7 @@
 """Feature vectors as ``array<double>`` columns.
 
-Expressions are unrolled per element, so that they stay in generated code, which higher-order
-functions leave. They are written as SQL text: that takes one call to the JVM, however many
+Expressions are unrolled per element, so that they are compiled, whereas higher-order functions
+are interpreted. They are written as SQL text: that takes one call to the JVM, however many
 features there are.
 """
 
@@ -10,6 +10,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.execution import in_small_methods
+
 
 def quoted(name: str) -> str:
     """A name as a SQL identifier."""
@@ -28,7 +30,19 @@ def elements(vector: str, width: int) -> list[str]:
 
 def vector_of(values: Iterable[str]) -> Column:
     """The array of some SQL expressions."""
-    return F.expr(f"array({', '.join(values)})")
+    return in_small_methods(F.expr(f"array({', '.join(values)})"))
+
+
+def _joined(operator: str, values: Sequence[str]) -> str:
+    """A balanced tree of a binary operator. A chain of hundreds would overflow Catalyst's stack."""
+    half = len(values) // 2
+    if half == 0:
+        return values[0]
+    return f"({_joined(operator, values[:half])} {operator} {_joined(operator, values[half:])})"
+
+
+def _sum(values: Iterable[str]) -> Column:
+    return in_small_methods(F.expr(_joined("+", list(values))))
 
 
 def _is_finite(value: str) -> str:
@@ -37,7 +51,7 @@ def _is_finite(value: str) -> str:
 
 def all_finite(values: Iterable[str]) -> Column:
     """True when none of the SQL expressions is null, NaN or infinite."""
-    return F.expr(" AND ".join(map(_is_finite, values)))
+    return F.expr(_joined("AND", [_is_finite(value) for value in values]))
 
 
 def zero_filled(values: Iterable[str]) -> Column:
@@ -47,13 +61,13 @@ def zero_filled(values: Iterable[str]) -> Column:
 
 def missing_count(values: Iterable[str]) -> Column:
     """How many of the SQL expressions ``zero_filled`` replaces."""
-    return F.expr(" + ".join(f"if({_is_finite(value)}, 0, 1)" for value in values))
+    return _sum(f"if({_is_finite(value)}, 0, 1)" for value in values)
 
 
 def dot(vector: str, weights: Sequence[float]) -> Column:
     """The sum of an array column's elements, each times its weight."""
     pairs = zip(weights, elements(vector, len(weights)))
-    return F.expr(" + ".join(f"{literal(weight)} * {value}" for weight, value in pairs))
+    return _sum(f"{literal(weight)} * {value}" for weight, value in pairs)
 
 
 def named_elements(vector: str, names: Sequence[str]) -> list[str]:

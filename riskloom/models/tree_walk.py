@@ -1,6 +1,7 @@
 """Following decision trees for one Arrow batch of rows. This runs inside tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow as pa
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 _STEPS_BETWEEN_SWEEPS = 4
+_SHARED_MASKS = 4096
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -42,7 +44,31 @@ def find_leaves(
     return leaves
 
 
+def _select_leaves(splits: Sequence[np.ndarray], goes_left: Callable) -> np.ndarray | int:
+    """``find_leaves`` for a small tree, by letting every node choose between its children's answers.
+
+    That is more steps than a walk, but each is a bitwise operation on one byte per row, and all of
+    them together take a fraction of the time of the walk's scattered reads.
+    """
+    left, right, feature, limit = (array.tolist() for array in splits)
+
+    def below(node: int) -> np.ndarray | int:
+        if left[node] < 0:
+            return node
+        otherwise = below(right[node])
+        return otherwise ^ (goes_left(feature[node], limit[node]) & (below(left[node]) ^ otherwise))
+
+    return below(0)
+
+
 def leaf_values(trees: Sequence[Tree], matrix: np.ndarray) -> Iterator[np.ndarray]:
     """For each tree in turn, the leaf value that each row reaches."""
+    columns = np.ascontiguousarray(matrix.T)
+
+    @lru_cache(_SHARED_MASKS)
+    def goes_left(feature: int, limit: float) -> np.ndarray:
+        return (columns[feature] <= limit) * np.uint8(0xFF)
+
     for *splits, leaf_value in trees:
-        yield leaf_value.take(find_leaves(*splits, matrix))
+        small = 1 < len(leaf_value) <= 0xFF
+        yield leaf_value.take(_select_leaves(splits, goes_left) if small else find_leaves(*splits, matrix))

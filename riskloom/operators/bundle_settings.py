@@ -7,7 +7,7 @@ from riskloom.functions.csv_cells import parse_number, trimmed
 from riskloom.functions.json_fields import as_number, as_string, json_fields
 from riskloom.functions.metrics import DEFAULT_THRESHOLD
 from riskloom.functions.numeric import finite
-from riskloom.functions.reuse import let
+from riskloom.functions.execution import let
 
 
 def _bare_or_quoted_number(field: Column) -> Column:

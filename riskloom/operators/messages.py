@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_fields import as_number, as_string, json_numbers
-from riskloom.functions.reuse import once
+from riskloom.functions.json_fields import as_number, as_string, json_numbers, plain_numbers
+from riskloom.functions.execution import once
 from riskloom.functions.vectors import elements, missing_count, zero_filled
 
 
@@ -28,7 +28,12 @@ def sent_before(day: date) -> Column:
 
 def with_numbers(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``numbers``: the JSON number or null under each key; null if the payload is no object."""
-    return messages.withColumn("numbers", once(json_numbers(payload_text(), keys)))
+    text = payload_text()
+    return (
+        messages.withColumn("plain", plain_numbers(text, keys))
+        .withColumn("numbers", once(json_numbers(text, keys, "plain")))
+        .drop("plain")
+    )
 
 
 def with_features(

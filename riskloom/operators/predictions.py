@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_fields import as_number, is_absent_or_null, json_fields
+from riskloom.functions.json_fields import is_absent_or_null, json_fields
 from riskloom.functions.numeric import finite
-from riskloom.functions.reuse import once
+from riskloom.functions.execution import once
 from riskloom.functions.vectors import elements, quoted
 from riskloom.layout import Layout
-from riskloom.operators.messages import payload_text
+from riskloom.operators.messages import payload_text, with_numbers
 
 
 def prediction_payload(features: Sequence[str], layout: Layout) -> Column:
@@ -42,28 +42,28 @@ def with_prediction(messages: DataFrame, layout: Layout) -> DataFrame:
     a finite class, and a finite probability or none. Anything else is ``raw``.
     """
     keys = [layout.class_key, layout.legacy_class_key, layout.probability_key]
-    fields = F.col("fields")
-    class_field = F.coalesce(fields[layout.class_key], fields[layout.legacy_class_key])
-    prob_field = fields[layout.probability_key]
-    number, prob = F.col("number"), F.col("prob")
-    readable = number.isNotNull() & (prob.isNotNull() | is_absent_or_null(prob_field))
-    kind = (
-        F.when(readable, "prediction")
-        .when(fields.isNotNull() & is_absent_or_null(class_field), "no_prediction")
-        .otherwise("raw")
+    numbers, fields, number, prob = map(F.col, ["numbers", "fields", "number", "prob"])
+    # Only where a number is lacking does it matter whether its key is absent, null or mistyped.
+    lacking = numbers.isNotNull() & (numbers[0] + numbers[2]).isNull()
+    class_field, legacy_field, prob_field = map(fields.getField, keys)
+    class_number = F.coalesce(numbers[0], F.when(class_field.isNull(), numbers[1]))
+    classless = numbers[0].isNull() & is_absent_or_null(F.coalesce(class_field, legacy_field))
+    readable = number.isNotNull() & (
+        prob.isNotNull() | numbers[2].isNull() & is_absent_or_null(prob_field)
     )
+    kind = F.when(readable, "prediction").when(numbers.isNotNull() & classless, "no_prediction")
     return (
-        messages.withColumn("fields", once(json_fields(payload_text(), keys)))
-        .withColumns({"number": as_number(class_field), "prob": as_number(prob_field)})
-        .withColumns({"number": finite(number), "prob": finite(prob)})
+        with_numbers(messages, keys)
+        .withColumn("fields", once(F.when(lacking, json_fields(payload_text(), keys))))
+        .withColumns({"number": finite(class_number), "prob": finite(numbers[2])})
         .withColumns(
             {
-                "kind": kind,
+                "kind": kind.otherwise("raw"),
                 "prob": F.when(readable, prob),
                 "predicted": F.when(readable, number - number % 1),
             }
         )
-        .drop("fields", "number")
+        .drop("numbers", "fields", "number")
     )
 
 

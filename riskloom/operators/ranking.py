@@ -55,32 +55,31 @@ def running_totals(
 
     ``rows`` has a ``bucket`` column that never falls along ``order``; it is dropped.
     """
-    keys = [*groups, "bucket"]
     earlier = (Window.unboundedPreceding, -1)
-    buckets = Window.partitionBy(*groups).orderBy("bucket")
+    buckets = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(*earlier)
     all_buckets = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(*earlier)
-
-    # As a struct the key matches null groups too, and the join and the window share one shuffle.
-    key = F.struct(*keys).alias("_bucket")
-    offsets = (
-        rows.groupBy(*keys)
-        .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
-        .select(
-            key,
-            *(F.sum(f"_{n}").over(buckets.rowsBetween(*earlier)).alias(f"_{n}") for n in amounts),
-            *(F.sum(f"_{n}").over(all_buckets).alias(f"{n}_total") for n in amounts),
+    inside = Window.partitionBy("bucket", *groups).orderBy("_is_row", *order).rowsBetween(*earlier)
+
+    entries = rows.withColumns({f"{name}_before": amount for name, amount in amounts.items()})
+    sums = {name: F.sum(f"{name}_before") for name in amounts}
+    # Each bucket opens with a row that carries over the earlier buckets, which saves a join.
+    carried = (
+        entries.groupBy(*groups, "bucket")
+        .agg(*(total.alias(f"{name}_before") for name, total in sums.items()))
+        .withColumns(
+            {f"{name}_before": total.over(buckets) for name, total in sums.items()}
+            | {f"{name}_total": total.over(all_buckets) for name, total in sums.items()}
         )
     )
-    before = {
-        f"{name}_before": F.zeroifnull(f"_{name}") + F.zeroifnull(F.sum(amount).over(inside))
-        for name, amount in amounts.items()
-    }
     return (
-        rows.select("*", key)
-        .join(offsets.hint("merge"), "_bucket")
-        .withColumns(before)
-        .drop("bucket", "_bucket", *(f"_{name}" for name in amounts))
+        entries.withColumn("_is_row", F.lit(True))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns(
+            {f"{name}_before": F.zeroifnull(total.over(inside)) for name, total in sums.items()}
+            | {f"{name}_total": F.first(f"{name}_total").over(inside) for name in amounts}
+        )
+        .where("_is_row")
+        .drop("bucket", "_is_row")
     )
 
 

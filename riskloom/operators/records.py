@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.csv_cells import parse_numbers, split_cells, trimmed
 from riskloom.functions.json_fields import json_string
 from riskloom.functions.numeric import finite, is_finite
-from riskloom.functions.reuse import once
+from riskloom.functions.execution import in_small_methods, once
+from riskloom.functions.vectors import all_finite, elements
 from riskloom.layout import Layout
 
 CELL_TYPES = ("number", "non_finite", "empty", "text", "missing")
@@ -39,11 +40,12 @@ def _with_numbers(lines: DataFrame) -> DataFrame:
 def _checked(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``numbers`` and the ``reason`` for which the strict rule refuses a line, if it does."""
     width = len(layout.columns)
-    reason = f"""CASE
-        WHEN size(numbers) != {width} THEN 'width'
-        WHEN exists(numbers, x -> x IS NULL OR abs(x) >= double('inf')) THEN 'not_number'
-        WHEN numbers[0] <= -1 OR numbers[0] >= 2 THEN 'label' END"""
-    return _with_numbers(with_cells(lines)).withColumn("reason", F.expr(reason))
+    reason = (
+        F.when(F.size("numbers") != width, "width")
+        .when(~all_finite(elements("numbers", width)).eqNullSafe(True), "not_number")
+        .when(F.expr("numbers[0] <= -1 OR numbers[0] >= 2"), "label")
+    )
+    return _with_numbers(with_cells(lines)).withColumn("reason", once(in_small_methods(reason)))
 
 
 def valid_records(lines: DataFrame, layout: Layout) -> DataFrame:

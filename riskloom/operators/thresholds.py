@@ -29,26 +29,24 @@ def score_curve(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     among the group's ``distinct_scores``. Ties are merged before the shuffle and the rest is
     ranked in buckets, so one group can use the whole cluster.
     """
-    tied = scores.groupBy(*groups, F.expr("coalesce(prob, double('nan')) AS threshold")).agg(
-        *_class_counts()
-    )
-    amounts = {"pos": F.col("pos"), "neg": F.expr("if(isnan(threshold), 0, neg)")}
-    amounts |= {"lost": F.expr("if(isnan(threshold), pos, 0)")}
-    amounts |= {"scores": F.expr("int(NOT isnan(threshold))")}
-    bucketed = with_value_buckets(tied, "threshold", quantile_edges(scores, "prob"))
+    # Negated scores ascend from the best row to the worst, with NaN after all of them.
+    negated = scores.selectExpr(*groups, "label", "coalesce(-prob, double('nan')) AS place")
+    tied = negated.groupBy(*groups, "place").agg(*_class_counts())
+    bucketed = with_value_buckets(tied, "place", quantile_edges(negated, "place"))
+    amounts = {"pos": F.col("pos"), "neg": F.col("neg"), "scores": F.expr("int(NOT isnan(place))")}
     return (
-        running_totals(bucketed, groups, ["threshold"], amounts)
-        .where(~F.isnan("threshold"))
+        running_totals(bucketed, groups, ["place"], amounts)
+        .where("NOT isnan(place)")
         .selectExpr(
             *groups,
-            "threshold",
+            "0 - place AS threshold",
             "pos",
             "neg",
-            "scores_before AS rank",
+            "scores_total - scores_before - 1 AS rank",
             "scores_total AS distinct_scores",
-            "pos_total - lost_total - pos_before AS tp",
-            "neg_total - neg_before AS fp",
-            "lost_total + pos_before AS fn",
+            "pos_before + pos AS tp",
+            "neg_before + neg AS fp",
+            "pos_total - pos_before - pos AS fn",
         )
         .select("*", positive_f1())
     )

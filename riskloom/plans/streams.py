@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.json_fields import as_number, json_fields
-from riskloom.functions.reuse import once
+from riskloom.functions.execution import once
 from riskloom.functions.vectors import named_elements
 from riskloom.jobs.serve import csv_to_predictions, serve_lines
 from riskloom.layout import HEALTH
@@ -17,8 +17,8 @@ from riskloom.sources.topics import FolderTopic, logged_topic
 from riskloom.storage import work_folder
 from riskloom.streaming import monitors
 from riskloom.streaming.consumer import Consumer
-from riskloom.streaming.control import Run, await_all
-from riskloom.streaming.scorer import CONSOLE, Scorer
+from riskloom.streaming.control import CONSOLE, Run, await_all
+from riskloom.streaming.scorer import Scorer
 
 
 def _drain(spark: SparkSession) -> Run:

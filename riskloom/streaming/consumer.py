@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from riskloom.layout import HEALTH, Layout
 from riskloom.operators.predictions import rendered_line, with_prediction
 from riskloom.sources.topics import Topic
-from riskloom.streaming.control import Run, await_job, follow
-from riskloom.streaming.scorer import CONSOLE, CONSOLE_ROWS
+from riskloom.streaming.control import CONSOLE, Run, await_job, console_writer, follow
 
 _HANDLED = "run_no int, kind string, predicted double, prob double, line string"
 
@@ -51,6 +50,5 @@ class Consumer:
             {"line": rendered_line(self.layout), "run_no": F.lit(self.run_no).cast("int")}
         )
         if self.output == CONSOLE:
-            writer = lines.select("line").writeStream.format("console")
-            return writer.options(numRows=CONSOLE_ROWS, truncate=False)
+            return console_writer(lines.select("line"))
         return lines.drop("payload").writeStream.format("parquet").option("path", self.output)

@@ -11,6 +11,9 @@ from riskloom.sources.topics import KafkaTopic, Topic
 
 EARLIEST, LATEST = "earliest", "latest"
 
+CONSOLE = "console"
+CONSOLE_ROWS = 20
+
 _POLL_SECONDS = 0.1
 
 
@@ -57,6 +60,19 @@ def follow(
     return run.launch(output(messages))
 
 
+def console_writer(rows: DataFrame) -> DataStreamWriter:
+    """A writer that prints the first rows of each batch in full.
+
+    Spark's own console sink would first collect the whole batch.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.show(CONSOLE_ROWS, truncate=False)
+
+    return rows.writeStream.foreachBatch(show)
+
+
 def _stop(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         query.stop()

@@ -14,10 +14,14 @@ from riskloom.operators.messages import with_features
 from riskloom.operators.predictions import display_columns, prediction_payload
 from riskloom.operators.scoring import score
 from riskloom.sources.topics import Topic
-from riskloom.streaming.control import Run, await_job, follow, start_together
-
-CONSOLE = "console"
-CONSOLE_ROWS = 20
+from riskloom.streaming.control import (
+    CONSOLE,
+    Run,
+    await_job,
+    console_writer,
+    follow,
+    start_together,
+)
 
 
 def _envelope(messages: DataFrame) -> list[str]:
@@ -80,7 +84,6 @@ class Scorer:
     def _to_display(self, messages: DataFrame) -> DataStreamWriter:
         scored, columns = self._scored(messages), display_columns(self.layout)
         if self.display == CONSOLE:
-            writer = scored.select(*columns).writeStream.format("console")
-            return writer.options(numRows=CONSOLE_ROWS, truncate=False)
+            return console_writer(scored.select(*columns))
         writer = scored.select(*_envelope(messages), *columns).writeStream.format("parquet")
         return writer.option("path", self.display)

@@ -14,9 +14,9 @@ from riskloom.models.scaler import Scaler
 from riskloom.sources.topics import FolderTopic
 from riskloom.streaming import monitors
 from riskloom.streaming.consumer import Consumer
-from riskloom.streaming.control import LATEST, Run, await_all, await_any
+from riskloom.streaming.control import CONSOLE, LATEST, Run, await_all, await_any
 from riskloom.streaming.publisher import start_publisher
-from riskloom.streaming.scorer import CONSOLE, Scorer
+from riskloom.streaming.scorer import Scorer
 from tests.compare import assert_rows
 from tests.samples import A_OVER_ONE, TINY, message, message_table
 
@@ -105,12 +105,11 @@ def test_quarantine_and_display_each_get_their_rows_once(spark, tmp_path, source
     assert_rows(shown, [(1, "YES", 0.8808), (1, "YES", 0.8808), (1, "YES", 0.982)])
 
 
-def test_the_console_output_takes_every_batch(spark, source, scorer, run):
-    source.append(message_table(spark, EARLY))
-    queries = replace(scorer, display=CONSOLE).start(spark, run)
-    await_all(queries)
-    shown = queries[-1].lastProgress.sink
-    assert "Console" in shown.description and shown.numOutputRows == len(EARLY)
+def test_the_console_shows_twenty_rows_of_a_batch(spark, source, scorer, run, capsys):
+    source.append(message_table(spark, EARLY[:1] * 30))
+    replace(scorer, display=CONSOLE).serve(spark, run)
+    assert capsys.readouterr().out.count("|1   |YES  |0.8808|") == 20
+    assert scorer.sink.read(spark).count() == 30
 
 
 def test_a_running_job_returns_when_either_output_ends(spark, tmp_path, source, scorer, run):
