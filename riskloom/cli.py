@@ -26,7 +26,7 @@ from riskloom.sources.csv_files import header_layout, read_lines
 from riskloom.sources.topics import ENVELOPE, Topic, topic_at
 from riskloom.streaming import monitors
 from riskloom.streaming.consumer import Consumer
-from riskloom.streaming.control import CONSOLE, EARLIEST, LATEST, Run, await_job
+from riskloom.streaming.control import CONSOLE, EARLIEST, LATEST, Run, await_all
 from riskloom.streaming.publisher import start_publisher
 from riskloom.streaming.scorer import Scorer
 
@@ -111,7 +111,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Publish health-survey CSV files as they land in a folder."""
     run = Run(args.checkpoint, drain=args.drain)
-    await_job([start_publisher(spark, args.landing, args.sink, args.set_aside, run)], run)
+    await_all([start_publisher(spark, args.landing, args.sink, args.set_aside, run)])
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -139,14 +139,13 @@ def _everything(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of figures about a topic up to date."""
-    monitor, run = _MONITORS[args.figures](args.output), _run(args)
-    await_job([monitor.start(spark, _source(args), run)], run)
+    await_all([_MONITORS[args.figures](args.output).start(spark, _source(args), _run(args))])
 
 
 def _live_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of a bundle's daily metrics on labelled messages up to date."""
-    monitor, run = monitors.metrics_monitor(args.output, load_bundle(spark, args.bundle)), _run(args)
-    await_job([monitor.start(spark, _source(args), run)], run)
+    monitor = monitors.metrics_monitor(args.output, load_bundle(spark, args.bundle))
+    await_all([monitor.start(spark, _source(args), _run(args))])
 
 
 def _score_table(spark: SparkSession, args: Namespace) -> None:

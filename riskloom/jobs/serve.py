@@ -17,7 +17,9 @@ from riskloom.streaming.control import Run
 from riskloom.streaming.scorer import Scorer
 
 
-def serve_lines(lines: DataFrame, bundle: Bundle, folder: str, layout: Layout = HEALTH) -> DataFrame:
+def serve_lines(
+    lines: DataFrame, bundle: Bundle, folder: str, layout: Layout = HEALTH
+) -> DataFrame:
     """Run the online phase with topics and checkpoints in ``folder``; return what was consumed."""
     spark = lines.sparkSession
     records, set_aside, predictions = (
@@ -46,7 +48,7 @@ def csv_to_predictions(
     ``label_text`` and with the report's ``model_name`` and ``threshold``.
     """
     sides = split_csv(spark, source, SplitFolders.under(folder), seed=settings.seed, layout=layout)
-    offline, online = (sides.where(sides.side == side).drop("side") for side in ("offline", "online"))
+    offline, online = sides.where("side = 'offline'").drop("side"), sides.where("side = 'online'")
     train_from_lines(offline, f"{folder}/model", settings, layout=layout)
 
     bundle = load_bundle(spark, f"{folder}/model")

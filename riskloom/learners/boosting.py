@@ -53,7 +53,8 @@ def _read_tree(description: str, weight: float) -> Tree:
     awaiting_right = []
     for place, (feature_no, split_value, prediction) in enumerate(nodes):
         if feature_no:
-            left[place], feature[place], limit[place] = place + 1, int(feature_no), float(split_value)
+            feature[place], limit[place] = int(feature_no), float(split_value)
+            left[place] = place + 1
             awaiting_right.append(place)
         else:
             value[place] = weight * float(prediction)

@@ -52,7 +52,7 @@ class TunedFit:
 
 
 def prepare(rows: DataFrame, key: str, names: Sequence[str]) -> tuple[DataFrame, Scaler]:
-    """Standardize and checkpoint rows for learners. Those with ``role`` test do not set the scale."""
+    """Standardize and checkpoint rows for learners. Test rows have no say in the scaler."""
     seen = rows.where("role != 'test'") if "role" in rows.columns else rows
     scaler = fit_scaler(seen, names)
     return checkpoint(spread(standardize(rows, scaler).withColumn("row_key", F.col(key)))), scaler

@@ -45,7 +45,7 @@ def find_leaves(
 
 
 def _select_leaves(splits: Sequence[np.ndarray], goes_left: Callable) -> np.ndarray | int:
-    """``find_leaves`` for a small tree, by letting every node choose between its children's answers.
+    """``find_leaves`` for a small tree, where every node picks one of its children's answers.
 
     That is more steps than a walk, but each is a bitwise operation on one byte per row, and all of
     them together take a fraction of the time of the walk's scattered reads.
@@ -71,4 +71,5 @@ def leaf_values(trees: Sequence[Tree], matrix: np.ndarray) -> Iterator[np.ndarra
 
     for *splits, leaf_value in trees:
         small = 1 < len(leaf_value) <= 0xFF
-        yield leaf_value.take(_select_leaves(splits, goes_left) if small else find_leaves(*splits, matrix))
+        leaves = _select_leaves(splits, goes_left) if small else find_leaves(*splits, matrix)
+        yield leaf_value.take(leaves)

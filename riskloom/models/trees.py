@@ -6,7 +6,6 @@ join against the nodes would multiply every row by the number of trees.
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -50,18 +49,25 @@ class TreeEnsemble:
     kind: str
     trees: tuple[tree_walk.Tree, ...]
     intercept: float = 0.0
+    stored_numbers: tuple[int, ...] | None = None
 
     def __post_init__(self) -> None:
         check_size(sum(len(tree[0]) for tree in self.trees))
 
+    @property
+    def numbers(self) -> list[int]:
+        """Each tree's ``tree_no``."""
+        return list(self.stored_numbers or range(len(self.trees)))
+
     @classmethod
     def from_table(cls, kind: str, table: pa.Table, intercept: float) -> "TreeEnsemble":
         """The model in a table with ``tree_no`` and a list for each of ``NODE_TYPES``."""
+        table = table.sort_by("tree_no")
         trees = tuple(
-            tuple(table[name][row].values.to_numpy(zero_copy_only=False) for name in NODE_TYPES)
-            for row in np.argsort(table["tree_no"].to_numpy())
+            tuple(nodes.values.to_numpy(zero_copy_only=False) for nodes in tree)
+            for tree in zip(*(table[name] for name in NODE_TYPES))
         )
-        return cls(kind, trees, intercept)
+        return cls(kind, trees, intercept, tuple(table["tree_no"].to_pylist()))
 
     def to_table(self) -> pa.Table:
         """The inverse of ``from_table``."""
@@ -69,7 +75,7 @@ class TreeEnsemble:
             name: pa.array(arrays, pa.list_(NODE_TYPES[name]))
             for name, arrays in zip(NODE_TYPES, zip(*self.trees))
         }
-        return pa.table({"tree_no": pa.array(range(len(self.trees)), pa.int32()), **lists})
+        return pa.table({"tree_no": pa.array(self.numbers, pa.int32()), **lists})
 
     def broadcast(self) -> Broadcast:
         """The trees, sent once to each executor. Their size was checked on construction."""

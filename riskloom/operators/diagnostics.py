@@ -8,7 +8,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import confusion_counts, metrics, positive_f1
@@ -19,7 +19,7 @@ from riskloom.models.trees import BOOSTED
 from riskloom.operators.scoring import score
 
 
-def _grouped_by_number(rows: DataFrame, number: str, count: int):
+def _grouped_by_number(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by a number below ``count``. A row of nulls for each keeps its group when empty."""
     every = rows.sparkSession.range(0, count, 1, 1).selectExpr(f"int(id) AS {number}")
     return rows.unionByName(every, allowMissingColumns=True).groupBy(number)
@@ -103,7 +103,8 @@ def staged_losses(rows: DataFrame, bundle: Bundle, names: Sequence[str]) -> Data
     """
     if bundle.model.kind != BOOSTED:
         raise ValueError(f"Bundle {bundle.name} is not a boosted model")
-    trees, intercept, threshold = bundle.model.broadcast(), bundle.model.intercept, bundle.threshold
+    trees, numbers = bundle.model.broadcast(), bundle.model.numbers
+    intercept, threshold = bundle.model.intercept, bundle.threshold
 
     def totals(margin: np.ndarray, positive: np.ndarray) -> dict:
         with np.errstate(over="ignore"):
@@ -123,7 +124,7 @@ def staged_losses(rows: DataFrame, bundle: Bundle, names: Sequence[str]) -> Data
             yield pa.RecordBatch.from_pylist(
                 [
                     {"tree_no": number, **totals(intercept + leaf_sum, positive)}
-                    for number, leaf_sum in enumerate(accumulate(leaves))
+                    for number, leaf_sum in zip(numbers, accumulate(leaves))
                 ]
             )
 

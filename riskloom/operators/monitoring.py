@@ -114,7 +114,8 @@ def daily_quantiles(
             F.percentile_approx("prob", shares, _QUANTILE_ACCURACY).alias("quantiles"),
         )
         .select("*", F.posexplode("quantiles").alias("place", "prob"))
-        .select("sent_date", F.get(F.lit(list(percents)), "place").alias("pct"), "score_count", "prob")
+        .withColumn("pct", F.get(F.lit(list(percents)), "place"))
+        .select("sent_date", "pct", "score_count", "prob")
     )
 
 

@@ -111,7 +111,8 @@ def first_rows(rows: DataFrame, key: str, count: int, rank: str) -> DataFrame:
     buckets instead.
     """
     if count <= MAX_TOP_K:
-        return rows.orderBy(key).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(key)))
+        first = rows.orderBy(key).limit(count)
+        return first.withColumn(rank, F.row_number().over(Window.orderBy(key)))
     ranked = running_totals(with_range_buckets(rows, [key]), [], [key], {"rows": F.lit(1)})
     return ranked.where(F.col("rows_before") < count).select(
         *rows.columns, F.expr("int(rows_before + 1)").alias(rank)

@@ -48,9 +48,9 @@ def training_reports(log: DataFrame, order: Sequence[str] = MODEL_ORDER) -> Data
         F.expr("struct(sum(fp + tn) AS neg, sum(tp + fn) AS pos) AS class_distribution")
     )
 
-    winners = best_models(means, ["run_id"], order)
-    tuned = best_thresholds(labelled_scores(log, "validation"), MODEL, wanted=winners)
-    tuned = checkpoint(tuned.select(*MODEL, "threshold"))
+    winners = best_models(means, ["run_id"], order).select(*MODEL)
+    validation = join_lookup(labelled_scores(log, "validation"), winners, MODEL)
+    tuned = checkpoint(best_thresholds(validation, MODEL, winners).select(*MODEL, "threshold"))
     tests = (
         evaluate_default_and_tuned(labelled_scores(log, "test"), tuned, MODEL)
         .groupBy(*MODEL)

@@ -47,16 +47,26 @@ def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.withColumn("features", scaler.transform("features"))
 
 
+def class_distribution(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the rows labelled 0 and 1, all rows, and the share of positives."""
+    return rows.groupBy(*groups).agg(
+        F.expr("count_if(label = 0) AS neg"),
+        F.expr("count_if(label = 1) AS pos"),
+        F.expr("count(*) AS row_count"),
+        F.expr("try_divide(count_if(label = 1), count(*)) AS positive_share"),
+    )
+
+
 def class_weights(rows: DataFrame) -> DataFrame:
     """Per 0/1 ``label`` that occurs: its rows, their share, and the weight that balances it."""
     return (
-        rows.selectExpr("array(count_if(label = 0), count_if(label = 1)) AS sizes")
-        .selectExpr("sizes", "posexplode(sizes) AS (label, row_count)")
+        class_distribution(rows, [])
+        .selectExpr("neg", "pos", "posexplode(array(neg, pos)) AS (label, row_count)")
         .where("row_count > 0")
         .selectExpr(
             "label",
             "row_count",
-            "row_count / (sizes[0] + sizes[1]) AS share",
-            "(sizes[0] + sizes[1]) / (size(array_remove(sizes, 0L)) * row_count) AS weight",
+            "row_count / (neg + pos) AS share",
+            "(neg + pos) / ((sign(neg) + sign(pos)) * row_count) AS weight",
         )
     )

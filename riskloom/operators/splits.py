@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.lottery import SEED, TICKETS, exact_share, find_cuts, kept_places, ticket
+from riskloom.operators.scaling import class_distribution
 
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
@@ -19,11 +20,10 @@ FOLDS = 3
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows with each label, 0 and 1. Any other label is an error."""
-    counts = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)", "count(*)")
-    negatives, positives, total = counts.collect()[0]
-    if negatives + positives != total:
+    counts = class_distribution(rows, []).first()
+    if counts.neg + counts.pos != counts.row_count:
         raise ValueError("Every label must be 0 or 1")
-    return {0: negatives, 1: positives}
+    return {0: counts.neg, 1: counts.pos}
 
 
 def kept_quotas(sizes: Mapping[int, int], held_out_share: float) -> dict[int, int]:

@@ -36,9 +36,7 @@ def split_by_text(
 
     Classes go by a digest of their text, which keeps lookups narrow however long the text is.
     """
-    drawn = rows.withColumns(
-        {"stratum": F.sha2(text, 256), "ticket": ticket(key, seed, "online")}
-    )
+    drawn = rows.withColumns({"stratum": F.sha2(text, 256), "ticket": ticket(key, seed, "online")})
     classes = rows.groupBy(text.alias("text")).agg(F.count("*").alias("size"))
     with cached(classes.withColumn("stratum", F.sha2("text", 256))) as classes:
         quotas = _kept_quotas(classes, held_out_share)

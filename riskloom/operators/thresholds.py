@@ -112,11 +112,11 @@ def exhaustive_thresholds(
     scores: DataFrame, groups: Sequence[str], limit: int = MAX_CANDIDATES
 ) -> DataFrame:
     """Each group's best threshold among all scores, beside the F1 of the thinned search."""
-    thinned = F.when(_candidate_no(limit).isNotNull(), F.col("pos_f1"))
+    thinned = F.max(F.when(_candidate_no(limit).isNotNull(), F.col("pos_f1")))
     return (
         score_curve(scores, groups)
         .groupBy(*groups)
-        .agg(F.count("*").alias("distinct_scores"), *_best(), F.max(thinned).alias("thinned_pos_f1"))
+        .agg(F.count("*").alias("distinct_scores"), *_best(), thinned.alias("thinned_pos_f1"))
     )
 
 

@@ -20,7 +20,8 @@ winners AS (
     FROM (
         SELECT *, count(*) OVER (PARTITION BY run_id) AS model_count FROM means
         QUALIFY max(weighted_f1) OVER (PARTITION BY run_id) - weighted_f1 <= 1e-12)
-    ORDER BY list_position(['logistic_regression', 'random_forest', 'gbt'], model_name), model_name)"""
+    ORDER BY list_position(['logistic_regression', 'random_forest', 'gbt'], model_name),
+        model_name)"""
 
 _TUNED = f"""{_SCORES}, {curve("validation", "run_id, model_name")},
 tuned AS (
@@ -32,14 +33,17 @@ tuned AS (
 evaluated AS (
     SELECT run_id, model_name, evaluation, cut AS threshold, {COUNTS}, {METRICS}
     FROM (
-        SELECT run_id, model_name, label, evaluation, if(evaluation = 'tuned', threshold, 0.5) AS cut,
+        SELECT run_id, model_name, label, evaluation,
+            if(evaluation = 'tuned', threshold, 0.5) AS cut,
             coalesce(prob >= cut AND NOT isnan(prob), false)::INT AS predicted
-        FROM tests JOIN tuned USING (run_id, model_name), unnest(['default', 'tuned']) e(evaluation))
+        FROM tests JOIN tuned USING (run_id, model_name),
+            unnest(['default', 'tuned']) e(evaluation))
     GROUP BY run_id, model_name, evaluation, cut)"""
 
 EVALUATE_DEFAULT_THRESHOLD = f"""
 WITH {_SCORES}
-SELECT run_id, model_name, stage, {COUNTS}, {METRICS} FROM scores GROUP BY run_id, model_name, stage"""
+SELECT run_id, model_name, stage, {COUNTS}, {METRICS}
+FROM scores GROUP BY run_id, model_name, stage"""
 
 CV_MEAN_SCORES = f"WITH {_SCORES} SELECT * FROM means"
 
@@ -67,7 +71,8 @@ WITH {_TUNED},
 at_default AS (SELECT * FROM evaluated WHERE evaluation = 'default'),
 at_tuned AS (SELECT * FROM evaluated WHERE evaluation = 'tuned'),
 classes AS (
-    SELECT run_id, model_name, count(*) FILTER (label = 0) AS neg, count(*) FILTER (label = 1) AS pos
+    SELECT run_id, model_name,
+        count(*) FILTER (label = 0) AS neg, count(*) FILTER (label = 1) AS pos
     FROM scores WHERE stage IN ('cv', 'test') GROUP BY ALL)
 SELECT run_id, model_name, tuned.threshold, model_count::INT AS cv_models,
     winners.weighted_f1 AS cv_weighted_f1,

@@ -45,8 +45,9 @@ shares AS (
     SELECT *, sum(size) OVER () AS n, n - (n + 4) // 5 AS places, size * places // n AS whole
     FROM classes WHERE size > 1),
 quotas AS (
-    SELECT label_text, size, whole + (row_number() OVER (ORDER BY size * places % n DESC, label_text)
-        <= places - sum(whole) OVER ())::INT AS kept
+    SELECT label_text, size,
+        whole + (row_number() OVER (ORDER BY size * places % n DESC, label_text)
+            <= places - sum(whole) OVER ())::INT AS kept
     FROM shares)
 SELECT side, label_text, size::BIGINT AS row_count FROM (
     SELECT 'rejected' AS side, label_text, size FROM classes WHERE size = 1
@@ -57,7 +58,8 @@ WHERE size > 0"""
 _PUBLISHED = f"""{RECORDS},
 published AS (
     SELECT line_id, list_resize(numbers, 22) AS numbers,
-        list_transform(range(1, 23), lambda i: if(records.numbers[i] IS NULL, texts[i], NULL)) AS texts
+        list_transform(range(1, 23),
+            lambda i: if(records.numbers[i] IS NULL, texts[i], NULL)) AS texts
     FROM records WHERE len(cells) <= 22)"""
 
 PUBLISH_SURVEY_RECORDS = f"""

@@ -39,12 +39,13 @@ cut AS (
     FROM survey_lines),
 records AS (
     SELECT *,
-        list_transform(cells,
-            lambda c: regexp_replace(c, '^[\s\v\x{{85}}\pZ]+|[\s\v\x{{85}}\pZ]+$', '', 'g')) AS texts,
+        list_transform(cells, lambda c:
+            regexp_replace(c, '^[\s\v\x{{85}}\pZ]+|[\s\v\x{{85}}\pZ]+$', '', 'g')) AS texts,
         list_transform(texts, lambda t: CASE
             WHEN regexp_full_match(t, '(?i)[-+]?((\d+\.?\d*|\.\d+)(e[-+]?\d+)?|nan|inf|infinity)')
             THEN try_cast(t AS DOUBLE) END) AS numbers,
-        list_position(list_transform(numbers, lambda n: coalesce(isfinite(n), false)), false) AS bad,
+        list_position(list_transform(numbers, lambda n: coalesce(isfinite(n), false)), false)
+            AS bad,
         CASE WHEN len(cells) != {len(HEALTH.columns)} THEN 'width'
             WHEN bad IS NOT NULL THEN 'not_number'
             WHEN trunc(numbers[1]) NOT IN (0, 1) THEN 'label' END AS reason
@@ -58,7 +59,8 @@ responses AS (
     FROM survey_responses),
 usable AS (
     SELECT response_id, diabetes_binary::INT AS label, x FROM responses
-    WHERE diabetes_binary IN (0, 1) AND len(list_filter(answers, lambda v: isfinite(v))) = len(x))"""
+    WHERE diabetes_binary IN (0, 1)
+        AND len(list_filter(answers, lambda v: isfinite(v))) = len(x))"""
 
 _UTF8_IN_HEX = "[0-7].|[CD].[89AB].|E.(?:[89AB].){2}|F[0-4](?:[89AB].){3}|.."
 
@@ -171,7 +173,8 @@ def curve(scores: str, groups: str) -> str:
         WINDOW downward AS (PARTITION BY {groups} ORDER BY prob DESC)),
     sweep AS (
         SELECT * FROM curve
-        WHERE m <= 200 OR list_contains(list_transform(range(200), lambda i: i * (m - 1) // 199), place))"""
+        WHERE m <= 200
+            OR list_contains(list_transform(range(200), lambda i: i * (m - 1) // 199), place))"""
 
 
 def statistics(rows: str, values: str) -> str:

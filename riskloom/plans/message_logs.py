@@ -77,7 +77,7 @@ def rescore_upsert(
     scored_until: date = FIRST_LOAD_END,
     rescore_from: date = SECOND_LOAD_START,
 ) -> DataFrame:
-    """The predictions of ``logistic_old`` after recent days were backfilled by ``logistic_base``."""
+    """The predictions of ``logistic_old`` after ``logistic_base`` backfilled the recent days."""
     old, new = catalog_bundles(spark, sf_dir, ["logistic_old", "logistic_base"])
     messages, path = health_messages(spark, sf_dir), work_folder(spark, "predictions")
     backfill(messages.where(sent_before(scored_until)), old, path)

@@ -59,7 +59,8 @@ WITH {MESSAGES}, labelled AS (SELECT * FROM messages WHERE label IN (0, 1)),
 {scored("labelled", "logistic_base")}, {curve("scored", "bundle_name")}
 SELECT bundle_name, tp + fp + fn + tn AS labelled_count,
     threshold AS old_threshold, {POS_F1} AS old_pos_f1,
-    coalesce((SELECT first(threshold ORDER BY pos_f1 DESC, place) FROM sweep), 0.5) AS new_threshold,
+    coalesce((SELECT first(threshold ORDER BY pos_f1 DESC, place) FROM sweep), 0.5)
+        AS new_threshold,
     coalesce((SELECT max(pos_f1) FROM sweep), 0) AS new_pos_f1
 FROM bundles, (SELECT {COUNTS} FROM scored) WHERE bundle_name = 'logistic_base'"""
 

@@ -24,6 +24,11 @@ def nested_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return splits.nested_split(usable_responses(spark, sf_dir), RESPONSE_KEY).drop("features")
 
 
+def split_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The negatives and positives in each role of the nested split, to see that ratios are kept."""
+    return scaling.class_distribution(nested_split(spark, sf_dir), ["role"])
+
+
 def stratified_kfold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each row's place in three shuffled folds that are balanced in size and class."""
     return splits.stratified_folds(usable_responses(spark, sf_dir), RESPONSE_KEY).drop("features")

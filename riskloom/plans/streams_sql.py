@@ -41,7 +41,8 @@ SELECT message_id, if(is_object, 'incomplete', 'malformed'), missing_count, NULL
 WHERE missing_count > 0"""
 
 CONSUME_PREDICTIONS = f"""
-WITH {ROUTED} SELECT message_id, kind, if(kind = 'prediction', {RENDERED}, body) AS line FROM routed"""
+WITH {ROUTED}
+SELECT message_id, kind, if(kind = 'prediction', {RENDERED}, body) AS line FROM routed"""
 
 SERVE_SURVEY_FILES = f"""
 WITH {RECORDS},

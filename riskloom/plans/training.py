@@ -17,7 +17,7 @@ from riskloom.learners.training_rows import Learner
 from riskloom.models.bundle import Bundle
 from riskloom.models.scaler import Scaler
 from riskloom.operators import splits
-from riskloom.operators.evaluation import MODEL_ORDER
+from riskloom.operators.evaluation import MODEL_ORDER, evaluate
 from riskloom.operators.reports import DEFAULT_EVALUATION, TUNED_EVALUATION
 from riskloom.operators.responses import with_filled_features
 from riskloom.operators.scoring import score
@@ -68,6 +68,12 @@ def train_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _train_and_score(spark, sf_dir, LogisticRegression())
 
 
+def evaluate_held_out(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the balanced logistic model flags positives, on held-out and on training rows."""
+    scored = train_logistic(spark, sf_dir).withColumnRenamed(HEALTH.probability_key, "prob")
+    return evaluate(scored, ["role"])
+
+
 def train_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training and test rows scored by a balanced random forest of the training rows."""
     return _train_and_score(spark, sf_dir, RandomForest())
@@ -159,7 +165,9 @@ def bundle_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def retrain_from_messages(spark: SparkSession, sf_dir: str, day: date = RETRAINING_DAY) -> DataFrame:
+def retrain_from_messages(
+    spark: SparkSession, sf_dir: str, day: date = RETRAINING_DAY
+) -> DataFrame:
     """Messages from ``day`` on, scored by ``logistic_base`` and by a model retrained before it."""
     examples = checkpoint(labelled_examples(health_messages(spark, sf_dir)))
     responses, folder = usable_responses(spark, sf_dir), work_folder(spark, "bundle")

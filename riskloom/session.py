@@ -14,7 +14,11 @@ MAX_CONCURRENT_ACTIONS = 12
 
 def session_builder(name: str = "riskloom") -> SparkSession.Builder:
     """Session settings that suit these jobs. Master and resources are left to the deployment."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    )
 
 
 def idle_cores(rows: DataFrame) -> bool:

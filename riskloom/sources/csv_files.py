@@ -19,6 +19,7 @@ from riskloom.layout import HEALTH, Layout
 from riskloom.operators.lookups import join_lookup
 from riskloom.operators.ranking import running_totals, with_range_buckets
 from riskloom.sources.tables import SCHEMAS
+from riskloom.storage import checkpoint
 
 # Every special character of the writer is one that no line holds, so lines pass unchanged.
 _VERBATIM = {
@@ -41,15 +42,12 @@ def locate_lines(text: DataFrame) -> DataFrame:
 def number_lines(located: DataFrame) -> DataFrame:
     """Turn the result of ``locate_lines`` into a line table that also has ``file_path``.
 
-    Large files are read by many tasks. One pass counts the lines of each block, and the second
-    adds each block's offset to its lines where they lie, without a shuffle.
+    Large files are read by many tasks. The lines of each block are counted, and each block's
+    offset is added to its lines where they lie, without a shuffle. A checkpoint fixes the blocks,
+    since a second scan would cut files elsewhere once executors have come or gone.
     """
-    lines = located.withColumns(
-        {
-            "file_id": F.xxhash64("file_path"),
-            "block": F.xxhash64("file_path", "block_start"),
-            "position": F.monotonically_increasing_id(),
-        }
+    lines = checkpoint(located.withColumn("position", F.monotonically_increasing_id())).withColumns(
+        {"file_id": F.xxhash64("file_path"), "block": F.xxhash64("file_path", "block_start")}
     )
     order = ["file_path", "block_start"]
     blocks = with_range_buckets(

@@ -39,11 +39,13 @@ class FolderTopic:
     min_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def _load(self, reader, path: str) -> DataFrame:
+    def _load(self, reader, path: str, skip: bool = False) -> DataFrame:
+        stored = ", ".join(filter(None, [self.envelope, "payload binary"]))
         reader = reader.format(self.format).options(recursiveFileLookup=True, **self.options)
-        if self.format == "text":
-            return reader.load(path).selectExpr("CAST(value AS binary) AS payload")
-        return reader.schema(", ".join(filter(None, [self.envelope, "payload binary"]))).load(path)
+        records = reader.schema("value string" if self.format == "text" else stored).load(path)
+        if skip:
+            records = records.where("_metadata.file_size < 0")
+        return records.selectExpr("binary(value) AS payload") if self.format == "text" else records
 
     def _records(self, messages: DataFrame) -> DataFrame:
         if self.format == "text":
@@ -54,15 +56,15 @@ class FolderTopic:
         """All messages that the topic holds now."""
         return self._load(spark.read, self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream, from its first message."""
+    def read_stream(self, spark: SparkSession, skip: bool = False) -> DataFrame:
+        """The topic as a stream. With ``skip``, files count as handled without being opened."""
         path = self.path
         if storage.is_file(spark, path):
             # A file stream takes folders and patterns only, so one file is named by a pattern.
             path = re.sub(r"([^/]+)$", r"{\1}", path)
         else:
             storage.make_folder(spark, path)
-        messages = self._load(spark.readStream.options(**ANY_FILE_AGE), path)
+        messages = self._load(spark.readStream.options(**ANY_FILE_AGE), path, skip)
         return messages.repartition(self.min_partitions) if self.min_partitions else messages
 
     def append(self, messages: DataFrame, batch: str | None = None) -> None:

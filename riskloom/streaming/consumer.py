@@ -42,8 +42,8 @@ class Consumer:
 
     def count_by_run(self, spark: SparkSession) -> DataFrame:
         """The messages that each run handled, by kind, and the positive predictions among them."""
-        counts = [F.expr("count(*) AS message_count"), F.expr("count_if(predicted = 1) AS positive_count")]
-        return self.handled(spark).groupBy("run_no", "kind").agg(*counts)
+        counts = ["count(*) AS message_count", "count_if(predicted = 1) AS positive_count"]
+        return self.handled(spark).groupBy("run_no", "kind").agg(*map(F.expr, counts))
 
     def _to_output(self, messages: DataFrame) -> DataStreamWriter:
         lines = with_prediction(messages, self.layout).withColumns(

@@ -49,15 +49,14 @@ def follow(
     if isinstance(source, KafkaTopic):
         return run.launch(output(source.read_stream(spark, run.start)))
 
-    messages = source.read_stream(spark)
     # An empty folder leaves no offsets behind, so the first start is recorded separately.
     marker = f"{run.checkpoint}/start_position"
     if not storage.exists(spark, marker):
         if run.start == LATEST:
-            # This enters the backlog's files in the checkpoint as handled, without reading them.
-            await_all([replace(run, drain=True).launch(output(messages.where("false")))])
+            backlog = source.read_stream(spark, skip=True)
+            await_all([replace(run, drain=True).launch(output(backlog))])
         storage.write_file(spark, marker, run.start)
-    return run.launch(output(messages))
+    return run.launch(output(source.read_stream(spark)))
 
 
 def console_writer(rows: DataFrame) -> DataStreamWriter:

@@ -53,9 +53,8 @@ class Scorer:
             outputs["quarantine"] = self._to_quarantine
         if self.display is not None:
             outputs["display"] = self._to_display
-        return start_together(
-            [partial(follow, spark, self.source, run.part(name), to) for name, to in outputs.items()]
-        )
+        start = partial(follow, spark, self.source)
+        return start_together([partial(start, run.part(name), to) for name, to in outputs.items()])
 
     def serve(self, spark: SparkSession, run: Run) -> None:
         """Run until the input is drained, or until any output ends or fails."""

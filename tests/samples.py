@@ -25,7 +25,7 @@ def sigmoid(margin):
 
 
 def line_table(spark: SparkSession, *files: Sequence[str]) -> DataFrame:
-    """The line table of some files, numbered from 1. A line's id is 100 per file plus its number."""
+    """The line table of some files. Line 2 of the first file has the id 102."""
     rows = [
         (100 * file_id + line_no, file_id, line_no, line)
         for file_id, lines in enumerate(files, start=1)
@@ -74,7 +74,9 @@ def candidates(scores: Sequence[float | None], limit: int = 200) -> list[float]:
     return [distinct[step * (len(distinct) - 1) // (limit - 1)] for step in range(limit)]
 
 
-def best_candidate(labels: Sequence[int], scores: Sequence[float | None], limit: int = 200) -> float:
+def best_candidate(
+    labels: Sequence[int], scores: Sequence[float | None], limit: int = 200
+) -> float:
     return max(candidates(scores, limit), key=lambda at: f1_at(labels, scores, at), default=0.5)
 
 

@@ -118,7 +118,8 @@ def test_only_a_finite_top_level_threshold_replaces_the_default(spark):
 
 def test_a_saved_bundle_loads_exactly_and_replaces_one_of_another_kind(spark, tmp_path):
     folder = str(tmp_path / "live")
-    save_bundle(spark, Bundle("x", UNSCALED, TreeEnsemble(BOOSTED, RANDOM_TREES, 0.1), 1 / 3), folder)
+    model = TreeEnsemble(BOOSTED, RANDOM_TREES, intercept=0.1)
+    save_bundle(spark, Bundle("trees", UNSCALED, model, threshold=1 / 3), folder)
     loaded = load_bundle(spark, folder)
     assert (loaded.name, loaded.threshold, loaded.model.intercept) == ("live", 1 / 3, 0.1)
     np.testing.assert_equal(loaded.model.trees, RANDOM_TREES)

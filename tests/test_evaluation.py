@@ -68,7 +68,8 @@ def test_the_sweep_equals_a_pass_over_the_rows_for_each_candidate(scores):
 
 
 def test_the_lowest_best_threshold_wins_and_the_default_stands_in(scores):
-    best = dict(thresholds.best_thresholds(scores, ["g"], scores).select("g", "threshold").collect())
+    found = thresholds.best_thresholds(scores, ["g"], wanted=scores)
+    best = {row.g: row.threshold for row in found.collect()}
     assert (best["tie"], best["no positives"], best.pop("no scores")) == (0.2, 0.3, 0.5)
     assert best == {name: best_candidate(*columns) for name, columns in SCORED.items()}
     assert thresholds.tune_threshold(scores.where("false")) == 0.5

@@ -63,7 +63,8 @@ def test_each_learner_ranks_unseen_rows_and_needs_both_classes(spark, rows, lear
 def test_converted_boosted_trees_give_the_probabilities_of_mllib(rows):
     vectors = for_mllib(rows, len(LABELS))
     fitted = GBTClassifier(maxIter=6, maxDepth=3, seed=1).fit(vectors)
-    expected = [(row.row_key, float(row.probability[1])) for row in fitted.transform(vectors).collect()]
+    scored = fitted.transform(vectors).collect()
+    expected = [(row.row_key, float(row.probability[1])) for row in scored]
     assert_rows(selection.with_prob(rows, from_mllib(fitted)).select("row_key", "prob"), expected)
 
 
@@ -103,8 +104,8 @@ def test_every_split_is_the_best_one_and_every_leaf_is_final():
 @pytest.mark.parametrize(("task_rows", "max_depth"), [(300, 60), (1, 4)])
 def test_a_forest_is_the_same_wherever_its_nodes_are_split(rows, task_rows, max_depth):
     in_tasks = RandomForest(trees=6, max_depth=max_depth)
-    from_histograms = replace(in_tasks, task_rows=task_rows)
-    np.testing.assert_equal(from_histograms.fit(rows.repartition(3)).trees, in_tasks.fit(rows).trees)
+    from_histograms = replace(in_tasks, task_rows=task_rows).fit(rows.repartition(3))
+    np.testing.assert_equal(from_histograms.trees, in_tasks.fit(rows).trees)
 
 
 def test_a_forest_keeps_to_its_node_budget(rows):

@@ -64,15 +64,17 @@ def test_standardized_training_rows_have_mean_zero_and_deviation_one(spark, tabl
 )
 def test_a_split_places_every_usable_row_once(spark, tables, query, shares):
     placed = query(spark, tables).toPandas()
-    sizes = {row.label: row.row_count for row in preparation.class_balance_weights(spark, tables).collect()}
+    sizes = dict(row[:2] for row in preparation.class_balance_weights(spark, tables).collect())
     assert placed.response_id.is_unique and placed.label.value_counts().to_dict() == sizes
     found = placed.iloc[:, -1].value_counts(normalize=True).to_dict()
     assert found == pytest.approx(shares, abs=1.6 / math.sqrt(len(placed)))
 
 
 def test_approximate_thresholds_are_nearly_the_best(spark, tables):
-    best = {row[:2]: row.pos_f1 for row in evaluation.best_threshold_all_scores(spark, tables).collect()}
-    found = {row[:2]: row.pos_f1 for row in evaluation.approx_best_threshold(spark, tables).collect()}
+    best, found = (
+        {row[:2]: row.pos_f1 for row in query(spark, tables).collect()}
+        for query in (evaluation.best_threshold_all_scores, evaluation.approx_best_threshold)
+    )
     assert found == pytest.approx(best, abs=0.01)
 
 

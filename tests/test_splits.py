@@ -88,7 +88,8 @@ def test_a_nested_split_keeps_the_test_rows_and_splits_the_rest_again(spark):
     plain = splits.stratified_split(rows, "id")
     assert_rows(nested.where("role = 'test'"), plain.where("role = 'test'").collect())
     counts = tally(nested.where("role != 'test'"), "role")
-    assert counts == {(0, "fit"): 559, (1, "fit"): 89, (0, "validation"): 140, (1, "validation"): 22}
+    assert (counts[0, "fit"], counts[0, "validation"]) == (559, 140)
+    assert (counts[1, "fit"], counts[1, "validation"]) == (89, 22)
 
 
 @pytest.mark.parametrize(("negatives", "positives", "folds"), [(874, 139, 3), (7, 1, 5), (1, 0, 3)])

@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.jobs.prediction_tables import scored_table
 from riskloom.jobs.publish import LINE_ENVELOPE, count_published
+from riskloom.models.bundle import Bundle
 from riskloom.models.linear import SVM, LinearModel
 from riskloom.models.scaler import Scaler
+from riskloom.operators.monitoring import daily_metrics
 from riskloom.sources.topics import FolderTopic
 from riskloom.streaming import monitors
 from riskloom.streaming.consumer import Consumer
@@ -78,10 +80,23 @@ def test_latest_skips_only_what_is_there_at_the_first_start(spark, source, score
     assert ids(scorer.sink.read(spark)) == [1, 3, 4]
 
 
+def test_a_skipped_backlog_is_not_even_opened(spark, tmp_path, scorer, run):
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input" / "torn.parquet").write_text("not a Parquet file")
+    scorer.serve(spark, replace(run, start=LATEST))
+    assert scorer.sink.read(spark).isEmpty()
+
+
+def test_a_monitor_can_start_behind_a_backlog(spark, tmp_path, source, run):
+    monitor = monitors.scaler_monitor(str(tmp_path / "figures"), TINY)
+    for arrivals in (EARLY, LATE):
+        source.append(message_table(spark, arrivals))
+        await_all([monitor.start(spark, source, replace(run, start=LATEST))])
+    assert_rows(monitor.table.read(spark), [("a", 2, 4.0, 1.0), ("b", 2, 1.0, 1.0)])
+
+
 def test_a_restart_may_bring_a_bundle_with_other_features(spark, source, scorer, run):
-    successor = replace(
-        A_OVER_ONE, name="next", scaler=Scaler(("b",), (0.0,), (1.0,)), model=LinearModel(SVM, (1.0,), 0)
-    )
+    successor = Bundle("next", Scaler(("b",), (0.0,), (1.0,)), LinearModel(SVM, (1.0,), 0.0))
     source.append(message_table(spark, EARLY[1:]))
     scorer.serve(spark, run)
     source.append(message_table(spark, LATE[1:2]))
@@ -170,7 +185,7 @@ def test_a_monitor_ends_where_one_batch_would(spark, tmp_path, source, run, buil
 
 
 def test_a_late_label_reaches_its_own_day(spark):
-    days = monitors.metrics_monitor("", A_OVER_ONE, TINY).aggregate(message_table(spark, EARLY + LATE))
+    days = daily_metrics(message_table(spark, EARLY + LATE), A_OVER_ONE, TINY)
     counts = [(date(2025, 3, 1), 0, 1, 0, 0), (date(2025, 3, 9), 2, 0, 1, 0)]
     assert_rows(days.select("sent_date", "tp", "fp", "fn", "tn"), counts)
 
@@ -179,7 +194,8 @@ def test_landing_files_are_published_once(spark, tmp_path, run):
     landing = tmp_path / "landing"
     landing.mkdir()
     topic, set_aside = (FolderTopic(str(tmp_path / name), LINE_ENVELOPE) for name in "ab")
-    for name, text in (("1.csv", "y,a,b\n1,2,3\n\ny,a,b\n1\n"), ("2.csv", "y,a,b\n1,2,3,4\n"), ("3.csv", "")):
+    files = {"1.csv": "y,a,b\n1,2,3\n\ny,a,b\n1\n", "2.csv": "y,a,b\n1,2,3,4\n", "3.csv": ""}
+    for name, text in files.items():
         (landing / name).write_text(text)
         await_all([start_publisher(spark, str(landing), topic, set_aside, run, TINY)])
         forget_last_commit(tmp_path)

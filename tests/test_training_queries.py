@@ -52,6 +52,12 @@ def test_logistic_probabilities_are_those_of_the_training_optimum(spark, tables,
     assert len(scored) == len(usable) and auc_of(scored, "test") > 0.75
 
 
+def test_the_balanced_model_finds_most_held_out_positives(spark, tables, usable):
+    held_out = training.evaluate_held_out(spark, tables).where("role = 'test'").first()
+    assert held_out.tp + held_out.fp + held_out.fn + held_out.tn == math.ceil(len(usable) / 5)
+    assert held_out.recall_pos > 0.6 and held_out.weighted_f1 > 0.7
+
+
 def test_the_forest_generalizes(spark, tables):
     scored = training.train_forest(spark, tables).toPandas()
     assert auc_of(scored, "train") > auc_of(scored, "test") > 0.75
@@ -111,7 +117,7 @@ def test_retraining_uses_earlier_messages_and_scores_later_ones(spark, tables, u
     later = examples.sent_date >= date(2025, 3, 22)
     optimal = optimal_probabilities(examples[later], pd.concat([usable, examples[~later]]))
     assert scored.index.is_unique and len(scored) == later.sum()
-    assert scored.new_prob[examples.message_id[later]].to_numpy() == pytest.approx(optimal, abs=1e-3)
+    assert list(scored.new_prob[examples.message_id[later]]) == pytest.approx(optimal, abs=1e-3)
 
 
 def test_a_training_run_reports_its_winner_on_a_held_out_fifth(spark, tables):
