@@ -46,21 +46,28 @@ class KeyedTable:
         """
         spark = load.sparkSession
         self._recover(spark)
-        load = load.dropDuplicates([self.key])
+        distinct = load.dropDuplicates([self.key])
         if not storage.exists(spark, self._rows):
-            self._write(load, "append")
+            self._write(distinct, "append")
             return
         with storage.cached(load):
-            merged = self._without(self._stored_beside(load), load).unionByName(load)
-            merged.write.parquet(self._staged, mode="overwrite")
+            kept = self._by_key(self._stored_beside(load), distinct, "left_anti")
+            kept.unionByName(distinct).write.parquet(self._staged, mode="overwrite")
         storage.write_file(spark, self._state, "staged")
         self._apply_staged(spark)
 
     def insert_new(self, load: DataFrame) -> None:
         """Add one row for each key that is not stored yet. Stored files are never rewritten."""
-        self._recover(load.sparkSession)
-        with storage.cached(load.dropDuplicates([self.key])) as distinct:
-            self._write(self._without(distinct, self._stored_beside(distinct)), "append")
+        spark = load.sparkSession
+        self._recover(spark)
+        distinct = load.dropDuplicates([self.key])
+        if not storage.exists(spark, self._rows):
+            self._write(distinct, "append")
+            return
+        with storage.cached(load):
+            # Through the semi join, a small load is matched against stored keys where they lie.
+            seen = self._by_key(self._stored_beside(load), distinct, "left_semi")
+            self._write(self._by_key(distinct, seen, "left_anti"), "append")
 
     def _stored_beside(self, load: DataFrame) -> DataFrame:
         stored = self.read(load.sparkSession)
@@ -69,9 +76,9 @@ class KeyedTable:
         days = load.agg(F.collect_set(self.day)).first()[0]
         return stored.where(F.col(self.day).isin(days) | F.col(self.day).isNull())
 
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(F.col(self.key).alias("_key"))
-        return rows.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
+        return rows.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), how)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
