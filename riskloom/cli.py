@@ -109,7 +109,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Publish health-survey CSV files as they land in a folder."""
+    """Publish CSV files of the health questionnaire as they land in a folder."""
     run = Run(args.checkpoint, drain=args.drain)
     await_all([start_publisher(spark, args.landing, args.sink, args.set_aside, run)])
 

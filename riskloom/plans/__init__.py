@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of the health-survey tables.
+"""Ready-made queries over a folder of the health questionnaire's tables.
 
 Each query is a function of ``(spark, sf_dir)``, where ``sf_dir`` holds the tables described in
 ``riskloom.sources.tables``. What a query writes goes to a new folder under the session's

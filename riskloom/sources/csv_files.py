@@ -17,9 +17,8 @@ from riskloom.functions.csv_cells import split_cells, trimmed
 from riskloom.functions.vectors import quoted
 from riskloom.layout import HEALTH, Layout
 from riskloom.operators.lookups import join_lookup
-from riskloom.operators.ranking import running_totals, with_range_buckets
 from riskloom.sources.tables import SCHEMAS
-from riskloom.storage import checkpoint
+from riskloom.storage import checkpoint, replacing
 
 # Every special character of the writer is one that no line holds, so lines pass unchanged.
 _VERBATIM = {
@@ -49,17 +48,15 @@ def number_lines(located: DataFrame) -> DataFrame:
     lines = checkpoint(located.withColumn("position", F.monotonically_increasing_id())).withColumns(
         {"file_id": F.xxhash64("file_path"), "block": F.xxhash64("file_path", "block_start")}
     )
-    order = ["file_path", "block_start"]
-    blocks = with_range_buckets(
-        lines.groupBy(*order, "block").agg(
-            F.count("*").alias("size"), F.min("position").alias("first")
-        ),
-        order,
-    )
-    in_file = running_totals(blocks, ["file_path"], order, {"file": F.col("size")})
-    in_all = running_totals(blocks, [], order, {"all": F.col("size")})
-    offsets = in_file.selectExpr("block", "file_before - first + 1 AS line_no").join(
-        in_all.selectExpr("block", "all_before - first + 1 AS line_id"), "block"
+    # These windows see one row per block, which is a list that Spark made itself to plan the scan.
+    offsets = (
+        lines.groupBy("file_path", "block_start", "block")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
+        .selectExpr(
+            "block",
+            "sum(size) OVER (ORDER BY file_path, block_start) - last AS line_id",
+            "sum(size) OVER (PARTITION BY file_path ORDER BY block_start) - last AS line_no",
+        )
     )
     return join_lookup(lines, offsets, ["block"]).selectExpr(
         "line_id + position AS line_id",
@@ -113,13 +110,13 @@ def write_lines(lines: DataFrame, path: str, header: Sequence[str]) -> None:
     """Replace a CSV folder with the ``line`` column as it is. Each file starts with the header."""
     text = io.StringIO()
     csv.writer(text, lineterminator="").writerow(header)
-    writer = lines.select(F.col("line").alias(text.getvalue())).write
-    writer.options(header=True, **_VERBATIM).csv(path, mode="overwrite")
+    writer = replacing(lines.select(F.col("line").alias(text.getvalue())), path)
+    writer.options(header=True, **_VERBATIM).csv(path)
 
 
 def write_numbers(rows: DataFrame, path: str, header: Sequence[str]) -> None:
     """Replace a CSV folder with a table of numbers. Each file starts with the header."""
-    rows.toDF(*header).write.csv(path, mode="overwrite", header=True, escape='"')
+    replacing(rows.toDF(*header), path).csv(path, header=True, escape='"')
 
 
 def read_numbers(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:

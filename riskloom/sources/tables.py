@@ -1,8 +1,9 @@
-"""The Parquet tables of a health-survey deployment, each at ``<folder>/<name>.parquet``."""
+"""The Parquet tables of a deployment, each at ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.layout import HEALTH
+from riskloom.storage import replacing
 
 _ANSWERS = ", ".join(f"{name.lower()} double" for name in HEALTH.columns)
 
@@ -39,5 +40,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what is now stored there."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

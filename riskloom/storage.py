@@ -5,10 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _WRITE_CHUNK_BYTES = 4 * 2**20
 
+# What a finished and an interrupted Spark write leave in their folder.
+_OUTPUT_MARKS = ("_SUCCESS", "_temporary")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,6 +66,15 @@ def write_file(spark: SparkSession, path: str, content: str | bytes) -> None:
             stream.write(data[start : start + _WRITE_CHUNK_BYTES])
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier output at ``path``, but no other folder or file."""
+    file_system, location = _locate(rows.sparkSession, path)
+    occupied = file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+    if occupied and not any(exists(rows.sparkSession, f"{path}/{mark}") for mark in _OUTPUT_MARKS):
+        raise FileExistsError(f"{path} holds files that no earlier job wrote; choose another path")
+    return rows.write.mode("overwrite")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 

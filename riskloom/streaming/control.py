@@ -74,7 +74,8 @@ def console_writer(rows: DataFrame) -> DataStreamWriter:
 
 def _stop(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
-        query.stop()
+        if query.isActive:
+            query.stop()
 
 
 def start_together(starts: Sequence[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:

@@ -168,6 +168,13 @@ def test_a_strict_load_names_the_first_bad_line_and_keeps_the_old_table(spark, t
     assert spark.read.parquet(rejects).count() == 8
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_lines(texts(spark, ["1,2"]), str(tmp_path), ["y", "a"])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_an_export_replaces_the_last_and_keeps_every_digit(spark, tmp_path):
     schema = "label int, features array<double>"
     export_labelled(spark.createDataFrame([(0, [9.0, 9.0])], schema), str(tmp_path), TINY)
