@@ -1,6 +1,6 @@
 """Stored predictions: scoring whole tables, backfilling messages and archiving a topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.layout import HEALTH, Layout
@@ -32,6 +32,12 @@ def _by_day(path: str, columns: str) -> KeyedTable:
     return KeyedTable(path, schema, key="message_id", day="sent_date")
 
 
+def _message_id() -> Column:
+    """The key of both tables. Messages without one would all be taken for copies of each other."""
+    missing = F.raise_error("Only messages with a message_id can be stored; check the envelope")
+    return F.coalesce("message_id", missing).alias("message_id")
+
+
 def scored_table(path: str) -> KeyedTable:
     """The table of ``scored_rows``, with one row per message."""
     return _by_day(path, "bundle_name string, prob double, predicted int")
@@ -40,7 +46,7 @@ def scored_table(path: str) -> KeyedTable:
 def scored_rows(messages: DataFrame, bundle: Bundle) -> DataFrame:
     """Input messages with a bundle's prediction, from a table or a stream."""
     return score(with_features(messages, bundle.features), bundle).select(
-        "message_id", F.lit(bundle.name).alias("bundle_name"), "prob", "predicted", sent_date()
+        _message_id(), F.lit(bundle.name).alias("bundle_name"), "prob", "predicted", sent_date()
     )
 
 
@@ -65,7 +71,7 @@ def archive(messages: DataFrame, folder: str, layout: Layout = HEALTH) -> None:
     A message never changes, so only new ids are added, and loads may overlap or be repeated.
     """
     routed = with_prediction(messages, layout).select(
-        "message_id",
+        _message_id(),
         "kind",
         F.col("predicted").try_cast("long").alias("pred"),
         "prob",

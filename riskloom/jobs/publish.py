@@ -1,5 +1,7 @@
 """Publishing CSV rows as JSON messages."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,17 @@ from riskloom.session import spread
 from riskloom.sources.csv_files import read_lines
 from riskloom.sources.topics import Topic
 
-# What travels beside a published line.
+# The place of a published line, which travels beside its message.
 LINE_ENVELOPE = "line_id long, file_id long, line_no long"
 
 
+def _stamped(messages: DataFrame, batch: str | None) -> DataFrame:
+    """Add ``sent_at``, and a ``message_id`` that repeats only when the same batch is sent again."""
+    message_id = F.xxhash64(F.lit(batch or uuid.uuid4().hex)).bitwiseXOR(F.col("line_id"))
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return messages.withColumns({"message_id": message_id, "sent_at": now})
+
+
 def publish_lines(
     lines: DataFrame,
     topic: Topic,
@@ -35,7 +44,7 @@ def publish_lines(
         records = first_rows(publishable_lines(lines, layout), "line_id", limit, "record_no")
     else:
         records = publishable_lines(spread(lines), layout)
-    topic.append(with_payload(records, layout).drop("line"), batch)
+    topic.append(_stamped(with_payload(records, layout).drop("line"), batch), batch)
     overlong = overlong_lines(lines, layout).withColumn("payload", F.col("line").cast("binary"))
     set_aside.append(overlong.drop("line"), batch)
 

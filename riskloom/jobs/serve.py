@@ -20,19 +20,22 @@ from riskloom.streaming.scorer import Scorer
 def serve_lines(
     lines: DataFrame, bundle: Bundle, folder: str, layout: Layout = HEALTH
 ) -> DataFrame:
-    """Run the online phase with topics and checkpoints in ``folder``; return what was consumed."""
+    """Run the online phase with topics and checkpoints in ``folder``; return what it consumed.
+
+    A later run in the same folder continues the topics, and returns only its own rows.
+    """
     spark = lines.sparkSession
     records, set_aside, predictions = (
         FolderTopic(f"{folder}/{name}", LINE_ENVELOPE)
         for name in ("records", "set_aside", "predictions")
     )
     run = Run(f"{folder}/checkpoints", drain=True)
-    consumer = Consumer(predictions, f"{folder}/consumed", layout=layout)
+    consumer = Consumer(predictions, f"{folder}/consumed", layout=layout).next_run(spark)
 
     publish_lines(lines, records, set_aside, layout=layout)
     Scorer(bundle, records, predictions, layout=layout).serve(spark, run.part("scorer"))
     consumer.consume(spark, run.part("consumer"))
-    return consumer.handled(spark)
+    return consumer.handled(spark).where(F.col("run_no") == consumer.run_no)
 
 
 def csv_to_predictions(

@@ -1,11 +1,12 @@
 """The consumer: a readable line for each message on the prediction topic."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom import storage
 from riskloom.layout import HEALTH, Layout
 from riskloom.operators.predictions import rendered_line, with_prediction
 from riskloom.sources.topics import Topic
@@ -27,6 +28,12 @@ class Consumer:
     run_no: int | None = None
     layout: Layout = HEALTH
 
+    def next_run(self, spark: SparkSession) -> "Consumer":
+        """This consumer with the ``run_no`` after the highest in its output."""
+        if not storage.exists(spark, self.output):
+            return replace(self, run_no=1)
+        return replace(self, run_no=(self.handled(spark).agg(F.max("run_no")).first()[0] or 0) + 1)
+
     def start(self, spark: SparkSession, run: Run) -> StreamingQuery:
         """Start consuming."""
         return follow(spark, self.source, run, self._to_output)

@@ -6,9 +6,13 @@ import pytest
 
 from riskloom.cli import main
 from riskloom.jobs.load import InvalidLinesError
+from riskloom.jobs.serve import serve_lines
+from riskloom.sources.bundles import load_bundle
+from riskloom.sources.csv_files import read_lines
 from tests.samples import learnable
 
 ROWS = 500
+DRAIN = "--start earliest --drain"
 
 
 @pytest.fixture(scope="module")
@@ -31,15 +35,35 @@ def test_training_writes_the_feature_order_and_the_report(folder):
 
 
 def test_published_rows_are_scored_and_consumed(spark, folder):
-    streaming = "--start earliest --drain"
     main(f"publish {folder}/online text:{folder}/in {folder}/aside --limit 60".split())
-    main(f"score {folder}/model text:{folder}/in {folder}/out {folder}/scorer {streaming}".split())
-    main(f"consume {folder}/out {folder}/consumer --output {folder}/lines {streaming}".split())
+    main(f"score {folder}/model text:{folder}/in {folder}/out {folder}/scorer {DRAIN}".split())
+    main(f"consume {folder}/out {folder}/consumer --output {folder}/lines {DRAIN}".split())
     lines = spark.read.parquet(f"{folder}/lines").collect()
     assert len(lines) == 60 and all(row.line.startswith("prediction=") for row in lines)
     assert len({row.prob for row in lines}) > 30
 
 
+def test_published_messages_have_ids_and_times_for_the_stored_tables(spark, folder, tmp_path):
+    main(f"publish {folder}/online {tmp_path}/in {tmp_path}/aside".split())
+    main(f"watch {folder}/online {tmp_path}/in {tmp_path}/aside {tmp_path}/watcher --drain".split())
+    main(f"score {folder}/model {tmp_path}/in {tmp_path}/out {tmp_path}/scorer {DRAIN}".split())
+    main(f"backfill {folder}/model {tmp_path}/in {tmp_path}/table".split())
+    main(f"archive {tmp_path}/out {tmp_path}/archive".split())
+    main(f"monitor hourly {tmp_path}/out {tmp_path}/hours {tmp_path}/monitor {DRAIN}".split())
+
+    sent = 2 * 0.2 * ROWS
+    assert spark.read.parquet(f"{tmp_path}/table/rows").count() == sent
+    assert spark.read.parquet(f"{tmp_path}/archive/predictions/rows").count() == sent
+    hours = spark.read.parquet(f"{tmp_path}/hours/rows").where("hour_start IS NOT NULL")
+    assert sum(row.message_count for row in hours.collect()) == sent
+
+
+def test_serving_again_returns_only_the_new_rows(spark, folder, tmp_path):
+    main(f"serve {folder}/online {folder}/model {tmp_path}".split())
+    lines, bundle = read_lines(spark, f"{folder}/offline"), load_bundle(spark, f"{folder}/model")
+    assert serve_lines(lines, bundle, str(tmp_path)).count() == 0.8 * ROWS
+
+
 def test_a_table_is_scored_by_column_name(spark, folder):
     columns = ["id", "label", "body mass", "blood.pressure"]
     spark.createDataFrame([(1, 0, -3, 3), (2, 0, 3, -3)], columns).write.parquet(f"{folder}/table")

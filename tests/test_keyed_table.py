@@ -57,6 +57,11 @@ def test_null_is_one_key_and_an_empty_load_changes_nothing(spark, tmp_path):
     assert_rows(stored.read(spark), [(None, "new"), (1, "old")])
 
 
+def test_an_archive_refuses_messages_without_ids(spark, tmp_path):
+    with pytest.raises(Exception, match="with a message_id"):
+        archive(message_table(spark, [message(None, '{"c":1}')]), str(tmp_path), TINY)
+
+
 def test_an_archive_sets_other_messages_aside_once(spark, tmp_path):
     load = message_table(spark, [message(1, '{"c":1.7}', 3), message(2, "ping", 4)] * 2)
     for _ in range(2):
