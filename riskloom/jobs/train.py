@@ -57,6 +57,8 @@ def retune_threshold(
 
     Returns one row with the old and the new threshold and the positive F1 at each.
     """
+    if not bundle.model.has_probability:
+        raise ValueError(f"Bundle {bundle.name} has no probabilities, so no threshold applies")
     labelled = with_features(messages, bundle.features, layout.label).where("label IS NOT NULL")
     scores = checkpoint(score(labelled, bundle).select("label", "prob"))
     threshold = tune_threshold(scores)

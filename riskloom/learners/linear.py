@@ -53,9 +53,10 @@ class LogisticRegression:
     def objective(self, rows: DataFrame, model: LinearModel) -> DataFrame:
         """One row with the ``objective`` that ``fit`` minimizes, at a given model."""
         penalty = sum(term**2 for term in (model.intercept, *model.coefficients)) / 2
-        loss = balanced_weight(*both_class_sizes(rows)) * softplus(F.col("miss"))
-        misses = rows.withColumn("miss", model.output("features") * F.expr("1 - 2 * label"))
-        return misses.agg((penalty + self.c * F.sum(loss)).alias("objective"))
+        loss = softplus(F.expr("if(label = 1, -margin, margin)"))
+        total = F.sum(balanced_weight(*both_class_sizes(rows)) * loss)
+        margins = model.with_output(rows, "features", "margin")
+        return margins.agg((penalty + self.c * total).alias("objective"))
 
 
 @dataclass(frozen=True)

@@ -60,7 +60,7 @@ def prepare(rows: DataFrame, key: str, names: Sequence[str]) -> tuple[DataFrame,
 
 def with_prob(prepared: DataFrame, model: Model) -> DataFrame:
     """Add a model's ``output`` and ``prob``, which for a margin-only model is its sigmoid."""
-    outputs = prepared.withColumn("output", model.output("features"))
+    outputs = model.with_output(prepared, "features", "output")
     return outputs.withColumn("prob", model.link(F.col("output")))
 
 

@@ -4,11 +4,12 @@ import json
 from dataclasses import dataclass, replace
 
 from riskloom.functions.metrics import DEFAULT_THRESHOLD
-from riskloom.models.linear import SVM, LinearModel
+from riskloom.models.linear import LinearModel
+from riskloom.models.mllib import MllibModel
 from riskloom.models.scaler import Scaler
 from riskloom.models.trees import TreeEnsemble
 
-Model = LinearModel | TreeEnsemble
+Model = LinearModel | TreeEnsemble | MllibModel
 
 
 @dataclass(frozen=True)
@@ -26,11 +27,6 @@ class Bundle:
         """The features that the model reads, in its order."""
         return self.scaler.features
 
-    @property
-    def has_probability(self) -> bool:
-        """Whether the model gives probabilities. If not, no threshold applies to it."""
-        return self.model.kind != SVM
-
     def with_threshold(self, threshold: float) -> "Bundle":
         """A copy that decides at another threshold."""
         return replace(self, threshold=threshold)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from riskloom.functions.numeric import sigmoid
 from riskloom.functions.vectors import dot
@@ -19,9 +19,14 @@ class LinearModel:
     coefficients: tuple[float, ...]
     intercept: float
 
-    def output(self, scaled: str) -> Column:
-        """The margin for an array column of scaled features."""
-        return self.intercept + dot(scaled, self.coefficients)
+    @property
+    def has_probability(self) -> bool:
+        """Whether the sigmoid of the margin is a probability."""
+        return self.kind == LOGISTIC
+
+    def with_output(self, rows: DataFrame, scaled: str, name: str) -> DataFrame:
+        """Add the margin for an array column of scaled features."""
+        return rows.withColumn(name, self.intercept + dot(scaled, self.coefficients))
 
     def link(self, output: Column) -> Column:
         """An output as a score between 0 and 1."""

@@ -5,10 +5,11 @@ join against the nodes would multiply every row by the number of trees.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid
@@ -50,6 +51,7 @@ class TreeEnsemble:
     trees: tuple[tree_walk.Tree, ...]
     intercept: float = 0.0
     stored_numbers: tuple[int, ...] | None = None
+    has_probability: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         check_size(sum(len(tree[0]) for tree in self.trees))
@@ -77,21 +79,21 @@ class TreeEnsemble:
         }
         return pa.table({"tree_no": pa.array(self.numbers, pa.int32()), **lists})
 
-    def broadcast(self) -> Broadcast:
+    def broadcast(self, spark: SparkSession) -> Broadcast:
         """The trees, sent once to each executor. Their size was checked on construction."""
-        return SparkSession.active().sparkContext.broadcast(self.trees)
+        return spark.sparkContext.broadcast(self.trees)
 
-    def output(self, scaled: str) -> Column:
-        """The forest's mean leaf value or the boosted margin, for an array of scaled features."""
-        trees = self.broadcast()
+    def with_output(self, rows: DataFrame, scaled: str, name: str) -> DataFrame:
+        """Add the forest's mean leaf or the boosted margin, for an array of scaled features."""
+        trees = self.broadcast(rows.sparkSession)
 
         @F.arrow_udf("double")
         def leaf_sum(vectors: pa.Array) -> pa.Array:
             return pa.array(sum(tree_walk.leaf_values(trees.value, tree_walk.as_matrix(vectors))))
 
         if self.kind == FOREST:
-            return leaf_sum(scaled) / len(self.trees)
-        return self.intercept + leaf_sum(scaled)
+            return rows.withColumn(name, leaf_sum(scaled) / len(self.trees))
+        return rows.withColumn(name, self.intercept + leaf_sum(scaled))
 
     def link(self, output: Column) -> Column:
         """An output as a score between 0 and 1."""

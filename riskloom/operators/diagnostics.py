@@ -31,7 +31,7 @@ def evaluate_bundles(rows: DataFrame, bundles: Sequence[Bundle], names: Sequence
         rows = score(rows, bundle, names, prefix=f"bundle{number}_")
     classes = F.array(*(f"bundle{number}_predicted" for number in range(len(bundles))))
     bundle_names = F.lit([bundle.name for bundle in bundles]).cast("array<string>")
-    thresholds = F.lit([bundle.threshold if bundle.has_probability else None for bundle in bundles])
+    thresholds = F.lit([each.threshold if each.model.has_probability else None for each in bundles])
     decisions = rows.select("label", F.posexplode(classes).alias("bundle_no", "predicted"))
     return (
         _grouped_by_number(decisions, "bundle_no", len(bundles))
@@ -103,7 +103,7 @@ def staged_losses(rows: DataFrame, bundle: Bundle, names: Sequence[str]) -> Data
     """
     if bundle.model.kind != BOOSTED:
         raise ValueError(f"Bundle {bundle.name} is not a boosted model")
-    trees, numbers = bundle.model.broadcast(), bundle.model.numbers
+    trees, numbers = bundle.model.broadcast(rows.sparkSession), bundle.model.numbers
     intercept, threshold = bundle.model.intercept, bundle.threshold
 
     def totals(margin: np.ndarray, positive: np.ndarray) -> dict:

@@ -18,6 +18,8 @@ from riskloom.layout import Layout
 
 CELL_TYPES = ("number", "non_finite", "empty", "text", "missing")
 
+_PLAIN_NUMBER = r"[0-9]{1,99}+(?:\.[0-9]*+)?+"
+
 
 def _is_data_line() -> Column:
     return F.expr("line_no > 1 AND line != ''")
@@ -68,8 +70,10 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     column_name = F.when(F.col("reason") == "not_number", F.get(offending, 0)).when(
         F.col("reason") == "label", layout.label
     )
+    # Most lines are plainly valid, and one match shows that much faster than cutting them does.
+    plainly_valid = rf"\A[01](?:\.0)?+(?:,{_PLAIN_NUMBER}){{{len(layout.features)}}}+\z"
     return (
-        _checked(data_lines(lines), layout)
+        _checked(data_lines(lines).where(~F.col("line").rlike(plainly_valid)), layout)
         .where("reason IS NOT NULL")
         .select(*lines.drop("line").columns, "reason", column_name.alias("column_name"), "line")
     )

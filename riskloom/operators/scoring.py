@@ -19,13 +19,13 @@ def score(
     ``prefix`` goes before the new names, so that several bundles can score the same rows.
     """
     output, prob = F.col(f"{prefix}output"), F.col(f"{prefix}prob")
-    if bundle.has_probability:
+    if bundle.model.has_probability:
         probability, positive = bundle.model.link(output), reaches(prob, bundle.threshold)
     else:
         probability, positive = F.lit(None).cast("double"), F.nanvl(output, F.lit(0.0)) > 0
+    scaled = rows.withColumn("_scaled", bundle.scaler.transform("features", names))
     return (
-        rows.withColumn("_scaled", bundle.scaler.transform("features", names))
-        .withColumn(f"{prefix}output", bundle.model.output("_scaled"))
+        bundle.model.with_output(scaled, "_scaled", f"{prefix}output")
         .withColumn(f"{prefix}prob", probability)
         .withColumn(f"{prefix}predicted", positive.cast("int"))
         .drop("_scaled")

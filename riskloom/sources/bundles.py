@@ -1,8 +1,8 @@
 """Saving and loading bundles, as JSON, text and Parquet that any tool can read.
 
 A bundle folder holds ``feature_names.txt``, ``scaler.json``, ``model.json``, ``report.json`` and,
-for tree models, ``trees.parquet``. A catalog holds many bundles in the two tables
-``model_bundles`` and ``model_trees``.
+for tree models, ``trees.parquet``; other MLlib classifiers lie in ``mllib``. A catalog holds many
+bundles in the two tables ``model_bundles`` and ``model_trees``.
 """
 
 import io
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
-from riskloom.models.bundle import Bundle
+from riskloom.models.bundle import Bundle, Model
 from riskloom.models.linear import LOGISTIC, SVM, LinearModel
+from riskloom.models.mllib import MLLIB, MllibModel
 from riskloom.models.scaler import Scaler
 from riskloom.models.trees import BOOSTED, FOREST, NODE_TYPES, TreeEnsemble, check_size
 from riskloom.operators.bundle_settings import resolve_defaults
@@ -31,38 +32,46 @@ def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     storage.write_file(spark, f"{folder}/scaler.json", json.dumps(asdict(scaler), indent=2))
 
 
+def _save_model(spark: SparkSession, model: Model, folder: str) -> dict:
+    """Write the large part of a model, and return the rest for ``model.json``."""
+    if isinstance(model, LinearModel):
+        return asdict(model)
+    if isinstance(model, MllibModel):
+        model.save(f"{folder}/mllib")
+        return {"kind": model.kind}
+    content = io.BytesIO()
+    pq.write_table(model.to_table(), content, row_group_size=8)
+    storage.write_file(spark, f"{folder}/trees.parquet", content.getvalue())
+    return {"kind": model.kind, "intercept": model.intercept}
+
+
 def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
     """Write a bundle, replacing an older one.
 
     ``model.json`` is emptied first and filled last, so a save that breaks off leaves a folder
     that refuses to load, and not an old model beside a new scaler.
     """
-    model = bundle.model
     storage.write_file(spark, f"{folder}/model.json", "")
     save_scaler(spark, bundle.scaler, folder)
     storage.write_file(spark, f"{folder}/report.json", json.dumps(bundle.report(), indent=2))
-    description = {"kind": model.kind, "intercept": model.intercept}
-    if isinstance(model, TreeEnsemble):
-        content = io.BytesIO()
-        pq.write_table(model.to_table(), content, row_group_size=8)
-        storage.write_file(spark, f"{folder}/trees.parquet", content.getvalue())
-    else:
-        description["coefficients"] = model.coefficients
+    description = _save_model(spark, bundle.model, folder)
     storage.write_file(spark, f"{folder}/model.json", json.dumps(description, indent=2))
 
 
-def _assemble(saved: Row, read_trees: Callable[[str], DataFrame]) -> Bundle:
-    scaler = Scaler(tuple(saved.features), tuple(saved.scaler_mean), tuple(saved.scaler_scale))
+def _stored_model(saved: Row, read_trees: Callable[[str], DataFrame]) -> Model:
     if saved.model_kind in (LOGISTIC, SVM):
-        if len(saved.coefficients or ()) != len(scaler.features):
+        if len(saved.coefficients or ()) != len(saved.features):
             raise ValueError(f"Bundle {saved.bundle_name} needs one coefficient for each feature")
-        model = LinearModel(saved.model_kind, tuple(saved.coefficients), saved.intercept)
-    elif saved.model_kind in (FOREST, BOOSTED):
+        return LinearModel(saved.model_kind, tuple(saved.coefficients), saved.intercept)
+    if saved.model_kind in (FOREST, BOOSTED):
         trees = read_trees(saved.bundle_name).select("tree_no", *NODE_TYPES)
         check_size(trees.agg(F.sum(F.size("left_child"))).first()[0] or 0)
-        model = TreeEnsemble.from_table(saved.model_kind, trees.toArrow(), saved.intercept)
-    else:
-        raise ValueError(f"Bundle {saved.bundle_name} has no complete model of a known kind")
+        return TreeEnsemble.from_table(saved.model_kind, trees.toArrow(), saved.intercept)
+    raise ValueError(f"Bundle {saved.bundle_name} has no complete model of a known kind")
+
+
+def _bundle(saved: Row, model: Model) -> Bundle:
+    scaler = Scaler(tuple(saved.features), tuple(saved.scaler_mean), tuple(saved.scaler_scale))
     return Bundle(saved.bundle_name, scaler, model, saved.threshold, saved.info)
 
 
@@ -74,7 +83,8 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
         path = f"{folder}/{name}"
         return storage.read_text(spark, path) if storage.exists(spark, path) else None
 
-    saved = spark.sql(
+    # As a row of a catalog, the files get the same defaults as its bundles.
+    catalog = spark.sql(
         """
         SELECT :name AS bundle_name, :names AS feature_names, string(:report) AS info,
             model.kind AS model_kind, model.intercept, model.coefficients,
@@ -92,10 +102,11 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
             "report": optional("report.json"),
         },
     )
-    return _assemble(
-        resolve_defaults(saved).first(),
-        lambda _: spark.read.schema(SCHEMAS["model_trees"]).parquet(f"{folder}/trees.parquet"),
-    )
+    saved = resolve_defaults(catalog).first()
+    if saved.model_kind == MLLIB:
+        return _bundle(saved, MllibModel.load(f"{folder}/mllib"))
+    reader = spark.read.schema(SCHEMAS["model_trees"])
+    return _bundle(saved, _stored_model(saved, lambda _: reader.parquet(f"{folder}/trees.parquet")))
 
 
 def catalog_bundles(
@@ -114,7 +125,8 @@ def catalog_bundles(
     def read_trees(name: str) -> DataFrame:
         return read_table(spark, folder, "model_trees").where(F.col("bundle_name") == name)
 
-    return [_assemble(saved[name], read_trees) for name in names or sorted(saved)]
+    wanted = [saved[name] for name in names or sorted(saved)]
+    return [_bundle(row, _stored_model(row, read_trees)) for row in wanted]
 
 
 def catalog_bundle(spark: SparkSession, folder: str, name: str) -> Bundle:

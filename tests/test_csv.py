@@ -88,6 +88,14 @@ def test_every_data_line_is_valid_or_rejected_for_its_first_reason(spark):
     )
 
 
+def test_no_random_line_is_both_valid_and_rejected_or_neither(spark):
+    lines = line_table(spark, ["y,a,b", "1,1," + "9" * 400, *random_lines("0011.,,", 5000)])
+    valid, rejected = records.valid_records(lines, TINY), records.invalid_lines(lines, TINY)
+    both = valid.select("line_id").union(rejected.select("line_id"))
+    assert valid.count() > 20
+    assert_rows(both, records.data_lines(lines).select("line_id").collect())
+
+
 def test_a_line_is_cut_once_however_many_conditions_use_its_cells(spark):
     assert physical_plan(records.valid_records(line_table(spark, DIRTY), TINY)).count("split(") == 1
 

@@ -4,17 +4,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC
 from pyspark.sql import functions as F
 
 from riskloom.learners import selection, tree_growth
 from riskloom.learners.boosting import BoostedTrees, from_mllib
 from riskloom.learners.forest import RandomForest
 from riskloom.learners.linear import LeastSquaresSvm, LogisticRegression
+from riskloom.learners.mllib import MllibLearner
 from riskloom.learners.training_rows import for_mllib
+from riskloom.models.bundle import Bundle
 from riskloom.models.linear import LOGISTIC, LinearModel
 from riskloom.operators.reports import DEFAULT_EVALUATION
+from riskloom.operators.scoring import score
 from riskloom.operators.splits import stratified_folds, stratified_split
+from riskloom.sources.bundles import load_bundle, save_bundle
 from tests.compare import assert_rows
 from tests.samples import (
     follow_tree,
@@ -68,6 +72,18 @@ def test_converted_boosted_trees_give_the_probabilities_of_mllib(rows):
     assert_rows(selection.with_prob(rows, from_mllib(fitted)).select("row_key", "prob"), expected)
 
 
+@pytest.mark.parametrize("estimator", [DecisionTreeClassifier, LinearSVC])
+def test_any_mllib_classifier_is_saved_and_served_as_it_predicts(spark, rows, tmp_path, estimator):
+    prepared, scaler = selection.prepare(rows, "row_key", NAMES)
+    model = MllibLearner(estimator(), balanced=True).fit(prepared)
+    save_bundle(spark, Bundle("custom", scaler, model), str(tmp_path))
+    served = score(rows, load_bundle(spark, str(tmp_path)))
+    own = model.classifier.transform(for_mllib(prepared, len(LABELS)))
+    expected = own.select("row_key", "prediction").collect()
+    assert_rows(served.select("row_key", "predicted"), expected)
+    assert (served.first().prob is None) == (estimator is LinearSVC)
+
+
 def least_impurity(sample: np.ndarray, rules: tree_growth.Rules) -> float:
     sides = (sample[:, feature] <= border for feature in range(5) for border in range(6))
     allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= rules.min_leaf_rows]
