@@ -52,6 +52,14 @@ def json_fields(text: Column, keys: Sequence[str]) -> Column:
     )
 
 
+def json_values(text: Column, keys: Sequence[str]) -> Column:
+    """``json_fields`` as an array of variants."""
+    return let(
+        json_fields(text, keys),
+        lambda fields: F.when(fields.isNotNull(), F.array(*map(fields.getField, keys))),
+    )
+
+
 def as_number(field: Column) -> Column:
     """A variant's value if it is a JSON number, else null."""
     return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
@@ -86,13 +94,13 @@ def json_numbers(text: Column, keys: Sequence[str], plain: str) -> Column:
     read only for the few texts on which that reading was not clean.
     """
     clean = text.endswith("}") & _is_sealed(F.col(plain), text) & F.col(plain)[_UNREAD].isNull()
-    variants = let(
-        json_fields(text, keys),
-        lambda fields: F.when(fields.isNotNull(), F.array(*map(fields.getField, keys))),
-    )
-    return F.when(clean, vector_of(f"{plain}.{quoted(key)}" for key in keys)).otherwise(
-        F.transform(variants, as_number)
-    )
+    as_read = vector_of(f"{plain}.{quoted(key)}" for key in keys)
+    return F.when(clean, as_read).otherwise(F.transform(json_values(text, keys), as_number))
+
+
+def json_members(text: Column) -> Column:
+    """All members of an object that this library wrote, as a map of variants."""
+    return F.from_json(text, "map<string, variant>")
 
 
 def json_string(text: Column) -> Column:

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.json_fields import json_members
 from riskloom.layout import HEALTH, Layout
 from riskloom.operators.messages import payload_text
 from riskloom.operators.ranking import first_rows
@@ -63,9 +64,10 @@ def publish_csv(
 
 def count_published(spark: SparkSession, topic: Topic, set_aside: Topic) -> DataFrame:
     """Per file, the messages in the topic, the explicit nulls in them, and the lines set aside."""
-    values = F.map_values(F.from_json(payload_text(), "map<string, variant>"))
+    text = payload_text()
+    nulls = F.size(F.filter(F.map_values(json_members(text)), F.is_variant_null))
     messages = topic.read(spark).select(
-        "file_id", F.size(F.filter(values, F.is_variant_null)).alias("nulls")
+        "file_id", F.when(text.contains("null"), nulls).otherwise(0).alias("nulls")
     )
     return (
         messages.unionByName(set_aside.read(spark).select("file_id"), allowMissingColumns=True)

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.execution import once
-from riskloom.functions.json_fields import as_number, as_string, json_numbers, plain_numbers
+from riskloom.functions.json_fields import (
+    as_string,
+    json_members,
+    json_numbers,
+    json_values,
+    plain_numbers,
+)
 from riskloom.functions.vectors import elements, missing_count, zero_filled
 
 
@@ -60,13 +66,11 @@ def with_features(
 
 def with_typed_values(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add what a published record holds: ``key_count``, and per key its number or its text."""
-    fields = F.from_json(payload_text(), "map<string, variant>")
-    values = F.transform(F.lit(list(keys)), lambda key: F.col("fields")[key])
-    return (
-        messages.withColumn("fields", once(fields))
-        .withColumns({"key_count": F.size("fields"), "values": values})
-        .withColumns(
-            {"numbers": F.transform("values", as_number), "texts": F.transform("values", as_string)}
-        )
-        .drop("fields", "values")
+    text = payload_text()
+    # The quick way to list keys gives up on NaN and Infinity.
+    found_keys = F.coalesce(F.json_object_keys(text), F.map_keys(json_members(text)))
+    texts = F.when(F.exists("numbers", F.isnull), F.transform(json_values(text, keys), as_string))
+    no_texts = F.array_repeat(F.lit(None).cast("string"), len(keys))
+    return with_numbers(messages, keys).withColumns(
+        {"key_count": F.size(found_keys), "texts": texts.otherwise(no_texts)}
     )
