@@ -70,9 +70,9 @@ def as_string(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def is_absent_or_null(field: Column) -> Column:
-    """Whether a field of ``json_fields`` has no value."""
-    return field.isNull() | F.is_variant_null(field)
+def has_value(field: Column) -> Column:
+    """Whether a field of ``json_fields`` is neither absent nor null."""
+    return field.isNotNull() & ~F.is_variant_null(field)
 
 
 def plain_numbers(text: Column, keys: Sequence[str]) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.execution import once
-from riskloom.functions.json_fields import is_absent_or_null, json_fields
-from riskloom.functions.numeric import finite
+from riskloom.functions.json_fields import has_value, json_fields
+from riskloom.functions.numeric import is_finite
 from riskloom.functions.vectors import elements, quoted
 from riskloom.layout import Layout
 from riskloom.operators.messages import payload_text, with_numbers
@@ -42,28 +42,28 @@ def with_prediction(messages: DataFrame, layout: Layout) -> DataFrame:
     a finite class, and a finite probability or none. Anything else is ``raw``.
     """
     keys = [layout.class_key, layout.legacy_class_key, layout.probability_key]
-    numbers, fields, number, prob = map(F.col, ["numbers", "fields", "number", "prob"])
+    is_object = F.col("numbers").isNotNull()
+    class_number, legacy_number, prob = (F.col("numbers")[place] for place in range(len(keys)))
+    class_field, legacy_field, prob_field = map(F.col("fields").getField, keys)
     # Only where a number is lacking does it matter whether its key is absent, null or mistyped.
-    lacking = numbers.isNotNull() & (numbers[0] + numbers[2]).isNull()
-    class_field, legacy_field, prob_field = map(fields.getField, keys)
-    class_number = F.coalesce(numbers[0], F.when(class_field.isNull(), numbers[1]))
-    classless = numbers[0].isNull() & is_absent_or_null(F.coalesce(class_field, legacy_field))
-    readable = number.isNotNull() & (
-        prob.isNotNull() | numbers[2].isNull() & is_absent_or_null(prob_field)
+    lacking = is_object & (class_number.isNull() | prob.isNull())
+
+    has_class = class_number.isNotNull() | has_value(F.coalesce(class_field, legacy_field))
+    has_prob = prob.isNotNull() | has_value(prob_field)
+    number = F.coalesce(class_number, F.when(class_field.isNull(), legacy_number))
+    kind = (
+        F.when(is_object & ~has_class, "no_prediction")
+        .when(is_finite(number) & (is_finite(prob) | ~has_prob), "prediction")
+        .otherwise("raw")
     )
-    kind = F.when(readable, "prediction").when(numbers.isNotNull() & classless, "no_prediction")
+    is_prediction = F.col("kind") == "prediction"
     return (
         with_numbers(messages, keys)
         .withColumn("fields", once(F.when(lacking, json_fields(payload_text(), keys))))
-        .withColumns({"number": finite(class_number), "prob": finite(numbers[2])})
-        .withColumns(
-            {
-                "kind": kind.otherwise("raw"),
-                "prob": F.when(readable, prob),
-                "predicted": F.when(readable, number - number % 1),
-            }
-        )
-        .drop("numbers", "fields", "number")
+        .withColumn("kind", kind)
+        .withColumn("prob", F.when(is_prediction, prob))
+        .withColumn("predicted", F.when(is_prediction, number - number % 1))
+        .drop("numbers", "fields")
     )
 
 

@@ -48,7 +48,7 @@ class KeyedTable:
         self._recover(spark)
         distinct = load.dropDuplicates([self.key])
         if not storage.exists(spark, self._rows):
-            self._write(distinct, "append")
+            self._write(distinct)
             return
         with storage.cached(load):
             kept = self._by_key(self._stored_beside(load), distinct, "left_anti")
@@ -62,12 +62,12 @@ class KeyedTable:
         self._recover(spark)
         distinct = load.dropDuplicates([self.key])
         if not storage.exists(spark, self._rows):
-            self._write(distinct, "append")
+            self._write(distinct)
             return
         with storage.cached(load):
             # Through the semi join, a small load is matched against stored keys where they lie.
             seen = self._by_key(self._stored_beside(load), distinct, "left_semi")
-            self._write(self._by_key(distinct, seen, "left_anti"), "append")
+            self._write(self._by_key(distinct, seen, "left_anti"))
 
     def _stored_beside(self, load: DataFrame) -> DataFrame:
         stored = self.read(load.sparkSession)
@@ -80,16 +80,20 @@ class KeyedTable:
         keys = others.select(F.col(self.key).alias("_key"))
         return rows.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), how)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, replace_days: bool = False) -> None:
         # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
         days = [self.day] if self.day else []
-        writer = rows.hint("rebalance", *days).write.partitionBy(days)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows, mode=mode)
+        rows = rows.hint("rebalance", *days)
+        if replace_days:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = storage.appending(rows)
+        writer.partitionBy(days).parquet(self._rows)
 
     def _recover(self, spark: SparkSession) -> None:
         if storage.exists(spark, self._state) and storage.read_text(spark, self._state) == "staged":
             self._apply_staged(spark)
 
     def _apply_staged(self, spark: SparkSession) -> None:
-        self._write(spark.read.schema(self.schema).parquet(self._staged), "overwrite")
+        self._write(spark.read.schema(self.schema).parquet(self._staged), replace_days=True)
         storage.write_file(spark, self._state, "applied")

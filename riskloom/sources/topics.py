@@ -70,11 +70,11 @@ class FolderTopic:
     def append(self, messages: DataFrame, batch: str | None = None) -> None:
         """Add messages. A named ``batch`` appears at once, and only the first time it is added."""
         spark = messages.sparkSession
-        writer = self._records(messages).write.format(self.format)
+        records = self._records(messages)
         if batch is None:
-            writer.save(self.path, mode="append")
+            storage.appending(records).save(self.path, self.format)
         elif not storage.exists(spark, f"{self.path}/{batch}"):
-            writer.save(f"{self.path}/_{batch}", mode="overwrite")
+            records.write.save(f"{self.path}/_{batch}", self.format, mode="overwrite")
             storage.rename(spark, f"{self.path}/_{batch}", f"{self.path}/{batch}")
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:

@@ -75,6 +75,16 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a folder, and can be run again after a crash.
+
+    All writes to a folder normally share one attempt number, so the next would also commit the
+    finished tasks of the one that crashed, and their rows would be there twice.
+    """
+    attempt = 1 + uuid.uuid4().int % 2**30
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 

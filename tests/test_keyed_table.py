@@ -37,7 +37,7 @@ def test_inserting_keeps_stored_rows(spark, table):
 
 
 def test_a_merge_that_dies_while_replacing_a_day_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def die_halfway(*_):
+    def die_halfway(*args, **kwargs):
         for part in tmp_path.glob(f"rows/day={TUESDAY}/*.parquet"):
             part.unlink()
         raise OSError("lost the cluster")
@@ -49,6 +49,14 @@ def test_a_merge_that_dies_while_replacing_a_day_loses_nothing(spark, table, tmp
     assert_rows(table.read(spark), FIRST[:2] + SECOND[:2])
 
 
+def test_what_a_crashed_insert_left_behind_is_not_added_by_the_next(spark, table, tmp_path):
+    load = spark.createDataFrame(SECOND, SCHEMA)
+    finished_task = tmp_path / "rows" / "_temporary" / "0" / "task_1_0001_m_000000"
+    load.write.partitionBy("day").parquet(str(finished_task))
+    table.insert_new(load)
+    assert_rows(table.read(spark), FIRST + SECOND[1:2])
+
+
 def test_null_is_one_key_and_an_empty_load_changes_nothing(spark, tmp_path):
     stored = KeyedTable(str(tmp_path), "id long, value string", "id")
     assert stored.read(spark).isEmpty()
