@@ -1 +1,8 @@
 """Train binary classifiers on large tables and serve them on message streams, with PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get the few functions they run with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

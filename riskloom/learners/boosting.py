@@ -1,63 +1,156 @@
-"""Gradient-boosted trees with logistic loss, fitted by MLlib."""
+"""Gradient-boosted trees with logistic loss, at one pass over the rows for each tree.
 
-import re
+Rows are cached in blocks of one byte per feature. In a pass every block sums its residuals into a
+histogram of fixed size, Spark adds the histograms up, and the splits are read off the total.
+
+A pass can only deepen a tree by one level, so trees are grown staggered: the pass that gives one
+tree its last splits and its leaves also gives the next ones their upper splits. Those upper splits
+are thus chosen a tree or two early, which at a small learning rate hardly changes them. Leaves are
+always the exact Newton step on all rows after all earlier trees, as in Friedman, "Greedy Function
+Approximation" (2001). MLlib needs a pass for every level, and its leaves are plain gradient steps.
+"""
+
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 
-from riskloom.learners.training_rows import both_class_sizes, for_mllib
-from riskloom.models.tree_walk import Tree
+from riskloom.learners import residuals
+from riskloom.learners.residuals import Block, ShallowTree
+from riskloom.learners.training_rows import bin_edges, both_class_sizes, in_full_partitions
+from riskloom.models.tree_walk import Tree, as_bins, as_matrix
 from riskloom.models.trees import BOOSTED, TreeEnsemble
-from riskloom.operators.lottery import SEED
 from riskloom.storage import shared_root
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# A histogram has a part for each combination of the growing trees' nodes: 64 at this depth.
+MAX_DEPTH = 4
+
+_TREES_PER_CHECKPOINT = 25
+_HISTOGRAMS_PER_MERGE = 64
+
+# Keeps the step of an empty or fully learned leaf finite.
+_MIN_CURVATURE = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings of the boosted model. Classes are not weighted, so its probabilities stay honest."""
+    """Settings of the boosted model. Classes are not weighted, so its probabilities stay honest.
+
+    Nothing in the fit is random. For deeper trees, pass a ``GBTClassifier`` to ``MllibLearner``.
+    """
 
     trees: int = 200
     learning_rate: float = 0.05
     depth: int = 3
-    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"The depth must be between 1 and {MAX_DEPTH}")
 
     def fit(self, rows: DataFrame) -> TreeEnsemble:
-        """Fit on training rows. MLlib cuts the growing lineage in the shared checkpoint folder."""
-        shared_root(rows.sparkSession)
-        booster = GBTClassifier(
-            maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth, seed=self.seed
-        )
-        return from_mllib(booster.fit(for_mllib(rows, sum(both_class_sizes(rows)))))
+        """Fit on training rows, starting from the log odds of the positive class."""
+        negatives, positives = both_class_sizes(rows)
+        prior = math.log(positives / negatives)
+        edges = bin_edges(rows)
+        blocks = _binned_blocks(in_full_partitions(rows, negatives + positives), edges, prior)
+        trees = self._boost(blocks, bin_count=1 + max(map(len, edges)))
+        return TreeEnsemble(BOOSTED, tuple(_served(tree, edges) for tree in trees), prior)
+
+    def _boost(self, blocks: RDD[Block], bin_count: int) -> list[ShallowTree]:
+        """The finished trees. Tasks add the ``recent`` ones to the margins that blocks hold."""
+        merge_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_MERGE))
+        earlier, recent, growing, held = [], [], [], [blocks]
+        try:
+            for pass_no in range(self.trees + self.depth - 1):
+                if pass_no < self.trees:
+                    growing.append(residuals.ROOT)
+                if len(recent) == _TREES_PER_CHECKPOINT:
+                    held.append(_kept(held[-1].map(partial(residuals.advanced, recent))))
+                    earlier, recent = earlier + recent, []
+                histograms = held[-1].map(partial(residuals.histogram, recent, growing, bin_count))
+                total = histograms.treeReduce(np.add, merge_depth)
+                if len(held) > 1:
+                    held.pop(0).unpersist()
+
+                growing = list(map(self._deepened, growing, _per_tree(total, len(growing))))
+                if len(growing[0].levels) == self.depth:
+                    recent.append(growing.pop(0))
+        finally:
+            for cached_blocks in held:
+                cached_blocks.unpersist()
+        return earlier + recent
+
+    def _deepened(self, tree: ShallowTree, histogram: np.ndarray) -> ShallowTree:
+        """The tree with each leaf split where that explains most of its residuals' variance."""
+        splits, sides = zip(*map(_best_split, histogram))
+        _, residual, curvature = np.concatenate(sides).T
+        steps = self.learning_rate * residual / np.maximum(curvature, _MIN_CURVATURE)
+        return ShallowTree((*tree.levels, splits), tuple(steps.tolist()))
+
 
+def _kept(blocks: RDD[Block]) -> RDD[Block]:
+    """Cache blocks for the coming passes, with a checkpoint to read if an executor is lost."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    return blocks
 
-def from_mllib(model: GBTClassificationModel) -> TreeEnsemble:
-    """An MLlib model on continuous features as node arrays that give the same probabilities.
 
-    Python sees MLlib's nodes only in the model's description, which lists them in full precision.
-    MLlib's margin is half the log odds.
+def _binned_blocks(rows: DataFrame, edges: list[np.ndarray], prior: float) -> RDD[Block]:
+    """The rows as one block per Arrow batch. An RDD spares each pass the planning of a query."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = as_bins(as_matrix(batch["features"]), edges)
+            labels = batch["label"].to_numpy() == 1
+            yield pa.record_batch({"bins": [bins.tobytes()], "labels": [labels.tobytes()]})
+
+    def unpack(row: Row) -> Block:
+        labels = np.frombuffer(row.labels, bool)
+        bins = np.frombuffer(row.bins, np.uint8).reshape(len(edges), len(labels))
+        return Block(bins, labels, np.full(len(labels), prior))
+
+    shared_root(rows.sparkSession)
+    packed = rows.select("label", "features").mapInArrow(pack, "bins binary, labels binary")
+    return _kept(packed.rdd.map(unpack))
+
+
+def _per_tree(histogram: np.ndarray, trees: int) -> list[np.ndarray]:
+    """Each growing tree's own histogram, in which the nodes of the others are merged."""
+    return [histogram.sum(axis=tuple({*range(trees)} - {own})) for own in range(trees)]
+
+
+def _best_split(histogram: np.ndarray) -> tuple[tuple[int, int], np.ndarray]:
+    """A node's feature and last left bin, with the sums of both sides.
+
+    A node whose rows cannot be told apart sends all of them left.
     """
-    descriptions = model.toDebugString.split("Tree ")[1:]
-    pairs = zip(descriptions, model.treeWeights, strict=True)
-    return TreeEnsemble(BOOSTED, tuple(_read_tree(text, 2 * weight) for text, weight in pairs))
-
-
-def _read_tree(description: str, weight: float) -> Tree:
-    """A tree from its nodes in depth-first order, where a right child always follows a leaf."""
-    nodes = _NODE.findall(description)
-    left, right, feature = (np.full(len(nodes), -1, np.int32) for _ in range(3))
-    limit, value = np.zeros(len(nodes)), np.zeros(len(nodes))
-    awaiting_right = []
-    for place, (feature_no, split_value, prediction) in enumerate(nodes):
-        if feature_no:
-            feature[place], limit[place] = int(feature_no), float(split_value)
-            left[place] = place + 1
-            awaiting_right.append(place)
-        else:
-            value[place] = weight * float(prediction)
-            if awaiting_right:
-                right[awaiting_right.pop()] = place + 1
-    return left, right, feature, limit, value
+    left = histogram.cumsum(axis=1)
+    sides = np.stack([left, left[:, -1:] - left])
+    rows, residual = sides[..., 0], sides[..., 1]
+    explained = (residual**2 / np.maximum(rows, 1)).sum(axis=0)
+    explained[rows.min(axis=0) == 0] = -1
+    feature, last_bin = np.unravel_index(explained.argmax(), explained.shape)
+    if explained[feature, last_bin] < 0:
+        last_bin = explained.shape[1] - 1
+    return (int(feature), int(last_bin)), sides[:, feature, last_bin]
+
+
+def _served(tree: ShallowTree, edges: list[np.ndarray]) -> Tree:
+    """A tree as node arrays, with feature values in place of bins."""
+    splits = [split for level in tree.levels for split in level]
+    features = [feature for feature, _ in splits]
+    limits = [
+        edges[feature][last_bin] if last_bin < len(edges[feature]) else math.inf
+        for feature, last_bin in splits
+    ]
+    left = 2 * np.arange(len(splits)) + 1
+    at_leaves = np.full(len(tree.leaves), -1)
+    return (
+        *(np.append(column, at_leaves).astype(np.int32) for column in (left, left + 1, features)),
+        np.append(limits, np.zeros(len(tree.leaves))),
+        np.append(np.zeros(len(splits)), tree.leaves),
+    )

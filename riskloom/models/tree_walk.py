@@ -19,6 +19,11 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def as_bins(matrix: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """One array of bytes per feature: how many of its edges each row's value is above."""
+    return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8)
+
+
 def find_leaves(
     left: np.ndarray, right: np.ndarray, feature: np.ndarray, limit: np.ndarray, matrix: np.ndarray
 ) -> np.ndarray:

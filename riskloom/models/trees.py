@@ -8,16 +8,13 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid
 from riskloom.models import tree_walk
 
-# Tasks get this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(tree_walk)
-
 FOREST = "random_forest"
 BOOSTED = "gbt"
 

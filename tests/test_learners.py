@@ -1,6 +1,7 @@
 """The learners against plain versions of the same fits, and the selection workflow."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, Lin
 from pyspark.sql import functions as F
 
 from riskloom.learners import selection, tree_growth
-from riskloom.learners.boosting import BoostedTrees, from_mllib
+from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.forest import RandomForest
 from riskloom.learners.linear import LeastSquaresSvm, LogisticRegression
 from riskloom.learners.mllib import MllibLearner
@@ -64,15 +65,9 @@ def test_each_learner_ranks_unseen_rows_and_needs_both_classes(spark, rows, lear
         learner.fit(rows.where("label = 0"))
 
 
-def test_converted_boosted_trees_give_the_probabilities_of_mllib(rows):
-    vectors = for_mllib(rows, len(LABELS))
-    fitted = GBTClassifier(maxIter=6, maxDepth=3, seed=1).fit(vectors)
-    scored = fitted.transform(vectors).collect()
-    expected = [(row.row_key, float(row.probability[1])) for row in scored]
-    assert_rows(selection.with_prob(rows, from_mllib(fitted)).select("row_key", "prob"), expected)
-
-
-@pytest.mark.parametrize("estimator", [DecisionTreeClassifier, LinearSVC])
+@pytest.mark.parametrize(
+    "estimator", [DecisionTreeClassifier, LinearSVC, partial(GBTClassifier, maxIter=6, maxDepth=5)]
+)
 def test_any_mllib_classifier_is_saved_and_served_as_it_predicts(spark, rows, tmp_path, estimator):
     prepared, scaler = selection.prepare(rows, "row_key", NAMES)
     model = MllibLearner(estimator(), balanced=True).fit(prepared)
