@@ -119,6 +119,13 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split(rows, task_rows, max_
     np.testing.assert_equal(from_histograms.trees, in_tasks.fit(rows).trees)
 
 
+def test_a_forest_is_the_same_however_partitions_are_cut_into_blocks(rows, monkeypatch):
+    learner = RandomForest(trees=4)
+    in_one_block = learner.fit(rows.coalesce(1))
+    monkeypatch.setattr("riskloom.learners.forest.MAX_TASK_ROWS", 400)
+    np.testing.assert_equal(learner.fit(rows.coalesce(1)).trees, in_one_block.trees)
+
+
 def test_a_forest_keeps_to_its_node_budget(rows):
     model = RandomForest(trees=10, max_nodes=500).fit(rows)
     assert 100 < sum(len(tree[0]) for tree in model.trees) <= 500
