@@ -4,25 +4,36 @@ A TOPIC is kafka://servers/name?option=value, a folder of Parquet messages, or t
 one JSON message per line.
 """
 
-from argparse import ArgumentParser, Namespace
+import logging
+import pkgutil
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import storage
-from riskloom.jobs.prediction_tables import archive, backfill, score_table
+from riskloom.jobs import retrain
+from riskloom.jobs.load import export_labelled, load_labelled
+from riskloom.jobs.prediction_tables import archive, backfill, score_table, scored_table
+from riskloom.jobs.prepare import write_training_tables
 from riskloom.jobs.publish import publish_csv
+from riskloom.jobs.reports import write_reports
 from riskloom.jobs.serve import csv_to_predictions, serve_lines
 from riskloom.jobs.split import ONLINE_SHARE, SplitFolders, count_split, split_csv
-from riskloom.jobs.train import retune_threshold, train_from_csv
-from riskloom.layout import Layout
+from riskloom.jobs.train import train_from_csv
+from riskloom.layout import HEALTH, Layout
 from riskloom.learners.selection import TrainingSettings, default_candidates
+from riskloom.models.linear import LOGISTIC
 from riskloom.operators.lottery import SEED
-from riskloom.operators.records import file_verdicts
+from riskloom.operators.records import file_verdicts, valid_records
+from riskloom.operators.responses import usable_rows
 from riskloom.operators.splits import FOLDS, TEST_SHARE
 from riskloom.session import session_builder
 from riskloom.sources.bundles import load_bundle
 from riskloom.sources.csv_files import header_layout, read_lines
+from riskloom.sources.score_log import ScoreLog, read_score_log
+from riskloom.sources.tables import write_table
 from riskloom.sources.topics import ENVELOPE, Topic, topic_at
 from riskloom.streaming import monitors
 from riskloom.streaming.consumer import Consumer
@@ -30,50 +41,89 @@ from riskloom.streaming.control import CONSOLE, EARLIEST, LATEST, Run, await_all
 from riskloom.streaming.publisher import start_publisher
 from riskloom.streaming.scorer import Scorer
 
+Action = Callable[[SparkSession, Namespace], None]
+
+_MODELS = list(default_candidates())
+
 _MONITORS = {
     "sites": monitors.site_monitor,
     "scaler": monitors.scaler_monitor,
     "hourly": monitors.hourly_monitor,
 }
 
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(pkgutil.resolve_name(f"riskloom.plans.{module}"), function)
+    except (AttributeError, ImportError, ValueError) as error:
+        raise ArgumentTypeError(f"No query {name} in riskloom.plans") from error
+
+
+# Commands share their arguments, so each is described once.
 _ARGUMENTS = {
     "csv": {"help": "labelled CSV file, folder or pattern; the label comes first"},
     "landing": {"help": "folder in which CSV files appear"},
-    "table": {"help": "Parquet table with one column per feature"},
+    "table": {"help": "Parquet table with one column per answer"},
     "key": {"help": "the column that identifies a row"},
+    "tables": {"help": "folder that holds the tables"},
+    "name": {"help": "such as evaluation.best_threshold", "type": _ready_made_query},
+    "log": {"help": "score log"},
     "bundle": {"help": "bundle folder"},
     "output": {"help": "folder to write"},
+    "rejects": {"help": "folder for the table of invalid lines"},
     "source": {"help": "TOPIC to read"},
     "sink": {"help": "TOPIC to write", "type": topic_at},
     "set_aside": {"help": "TOPIC for lines with too many cells", "type": topic_at},
     "checkpoint": {"help": "folder for the stream's progress"},
-    "figures": {"choices": list(_MONITORS), "help": "what to keep track of"},
-    "--online-share": {"type": float, "default": ONLINE_SHARE},
-    "--test-share": {"type": float, "default": TEST_SHARE},
-    "--folds": {"type": int, "default": FOLDS},
-    "--seed": {"type": int, "default": SEED},
-    "--models": {"nargs": "+", "choices": list(default_candidates()), "help": "default: all"},
-    "--strict": {"action": "store_true", "help": "fail on invalid lines"},
-    "--limit": {"type": int, "default": 0, "help": "only the first rows; 0 means all"},
-    "--start": {"choices": [EARLIEST, LATEST], "default": LATEST, "help": "without saved progress"},
-    "--drain": {"action": "store_true", "help": "handle what is there, then stop"},
-    "--envelope": {"default": ENVELOPE, "help": "columns carried beside each message, as DDL"},
-    "--quarantine": {"type": topic_at, "help": "TOPIC for incomplete messages"},
+    "figures": {"help": "what to keep track of", "choices": list(_MONITORS)},
+    "day": {"help": "learn before this date, compare from it on", "type": date.fromisoformat},
+    "--columns": {"help": "CSV whose header names label and features; default: the questionnaire"},
+    "--online-share": {"help": "default: %(default)s", "type": float, "default": ONLINE_SHARE},
+    "--test-share": {"help": "default: %(default)s", "type": float, "default": TEST_SHARE},
+    "--folds": {"help": "default: %(default)s", "type": int, "default": FOLDS},
+    "--seed": {"help": "of splits and folds; default: %(default)s", "type": int, "default": SEED},
+    "--models": {"help": "default: all", "nargs": "+", "choices": _MODELS, "default": _MODELS},
+    "--model": {"help": "default: %(default)s", "choices": _MODELS, "default": LOGISTIC},
+    "--min-gain": {"help": "in positive F1", "type": float, "default": retrain.MIN_GAIN},
+    "--score-log": {"help": "table to which the run's held-out scores are added"},
+    "--run-id": {"help": "in the score log; default: the time, as YYYYMMDDhhmmss", "type": int},
+    "--strict": {"help": "fail on invalid lines", "action": "store_true"},
+    "--limit": {"help": "only the first rows; 0 means all", "type": int, "default": 0},
+    "--start": {"help": "without saved progress", "choices": [EARLIEST, LATEST], "default": LATEST},
+    "--drain": {"help": "handle what is there, then stop", "action": "store_true"},
+    "--interval": {"help": "least seconds between batches", "type": int, "default": 0},
+    "--envelope": {"help": "columns carried beside each message, as DDL", "default": ENVELOPE},
+    "--quarantine": {"help": "TOPIC for incomplete messages", "type": topic_at},
     "--display": {"help": f"'{CONSOLE}' or a folder for a short feed of predictions"},
-    "--output": {"default": CONSOLE, "help": "folder for the lines; default: the console"},
+    "--output": {"help": "folder to write; default: the console", "default": CONSOLE},
 }
-_TRAINING = "--test-share --folds --seed --models"
-_STREAMING = "checkpoint --start --drain --envelope"
+_TRAINING = ("--test-share", "--folds", "--seed", "--models", "--score-log", "--run-id")
+_STREAMING = ("checkpoint", "--start", "--drain", "--interval", "--envelope")
+
+_COMMANDS: dict[str, tuple[Action, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Action], Action]:
+    """Offer a function as a command with some of ``_ARGUMENTS``. Its docstring is the help."""
 
+    def register(action: Action) -> Action:
+        _COMMANDS[name] = (action, arguments)
+        return action
 
-def _layout(spark: SparkSession, args: Namespace) -> Layout:
-    return header_layout(spark, args.csv)
+    return register
+
+
+def _layout(spark: SparkSession, csv: str | None) -> Layout:
+    return HEALTH if csv is None else header_layout(spark, csv)
 
 
 def _settings(args: Namespace) -> TrainingSettings:
-    candidates = default_candidates()
-    chosen = {name: candidates[name] for name in args.models or candidates}
-    return TrainingSettings(args.test_share, args.folds, args.seed, chosen)
+    candidates = {name: default_candidates()[name] for name in args.models}
+    now = int(datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S"))
+    run_id = now if args.run_id is None else args.run_id
+    score_log = ScoreLog(args.score_log, run_id) if args.score_log else None
+    return TrainingSettings(args.test_share, args.folds, args.seed, candidates, score_log)
 
 
 def _source(args: Namespace) -> Topic:
@@ -81,121 +131,191 @@ def _source(args: Namespace) -> Topic:
 
 
 def _run(args: Namespace) -> Run:
-    return Run(args.checkpoint, args.start, args.drain)
+    return Run(args.checkpoint, args.start, args.drain, args.interval)
 
 
+@_command("check", "csv")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Count the CSV files that a strict load would accept or refuse."""
-    verdicts = file_verdicts(read_lines(spark, args.csv), _layout(spark, args))
+    verdicts = file_verdicts(read_lines(spark, args.csv), _layout(spark, args.csv))
     verdicts.groupBy("verdict").count().show()
 
 
+@_command("load", "csv", "output", "rejects", "--strict")
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load labelled CSV into a typed table, and list the invalid lines."""
+    lines, layout = read_lines(spark, args.csv), _layout(spark, args.csv)
+    load_labelled(lines, args.output, args.rejects, args.strict, layout)
+
+
+@_command("export", "table", "key", "output", "--columns")
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a table's usable rows as labelled CSV."""
+    layout = _layout(spark, args.columns)
+    rows = usable_rows(spark.read.parquet(args.table), args.key, layout)
+    export_labelled(rows, args.output, layout)
+
+
+@_command("prepare", "table", "key", "output", "--columns", "--test-share", "--seed")
+def _prepare(spark: SparkSession, args: Namespace) -> None:
+    """Write a table's usable rows as standardized training and test tables."""
+    layout = _layout(spark, args.columns)
+    rows = usable_rows(spark.read.parquet(args.table), args.key, layout)
+    write_training_tables(rows, args.key, args.output, args.test_share, args.seed, layout)
+
+
+@_command("split", "csv", "output", "--online-share", "--seed")
 def _split(spark: SparkSession, args: Namespace) -> None:
     """Split CSV into offline and online sets that keep the class ratios."""
-    folders, layout = SplitFolders.under(args.output), _layout(spark, args)
+    folders, layout = SplitFolders.under(args.output), _layout(spark, args.csv)
     split_csv(spark, args.csv, folders, args.online_share, args.seed, layout)
     count_split(spark, folders, layout).groupBy("side").sum("row_count").show()
 
 
+@_command("train", "csv", "bundle", *_TRAINING, "--strict")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Compare models on labelled CSV, and save the best with its threshold and report."""
-    train_from_csv(spark, args.csv, args.bundle, _settings(args), args.strict, _layout(spark, args))
+    layout = _layout(spark, args.csv)
+    train_from_csv(spark, args.csv, args.bundle, _settings(args), args.strict, layout)
     print(storage.read_text(spark, f"{args.bundle}/report.json"))
 
 
+@_command("report", "log", "output")
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Write the JSON report of every run in a score log."""
+    write_reports(read_score_log(spark, args.log), args.output)
+
+
+@_command("publish", "csv", "sink", "set_aside", "--limit")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV rows as JSON messages."""
-    publish_csv(spark, args.csv, args.sink, args.set_aside, args.limit, _layout(spark, args))
+    publish_csv(spark, args.csv, args.sink, args.set_aside, args.limit, _layout(spark, args.csv))
 
 
+@_command(
+    "watch", "landing", "sink", "set_aside", "checkpoint", "--drain", "--interval", "--columns"
+)
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Publish CSV files of the health questionnaire as they land in a folder."""
-    run = Run(args.checkpoint, drain=args.drain)
-    await_all([start_publisher(spark, args.landing, args.sink, args.set_aside, run)])
+    """Publish CSV files as they land in a folder."""
+    run = Run(args.checkpoint, EARLIEST, args.drain, args.interval)
+    layout = _layout(spark, args.columns)
+    await_all([start_publisher(spark, args.landing, args.sink, args.set_aside, run, layout)])
 
 
+@_command("score", "bundle", "source", "sink", *_STREAMING, "--quarantine", "--display")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a stream of messages with a saved bundle."""
     bundle = load_bundle(spark, args.bundle)
     Scorer(bundle, _source(args), args.sink, args.quarantine, args.display).serve(spark, _run(args))
 
 
+@_command("score-once", "bundle", "source", "output", *_STREAMING)
+def _score_once(spark: SparkSession, args: Namespace) -> None:
+    """Score a stream into a table that has one row per message, however often it is delivered."""
+    bundle, table = load_bundle(spark, args.bundle), scored_table(args.output)
+    await_all([monitors.start_scoring_once(spark, bundle, _source(args), table, _run(args))])
+
+
+@_command("consume", "source", *_STREAMING, "--output")
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Render a stream of prediction messages as readable lines."""
     Consumer(_source(args), args.output).consume(spark, _run(args))
 
 
+@_command("serve", "csv", "bundle", "output")
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Publish, score and consume CSV rows with a saved bundle."""
     lines, bundle = read_lines(spark, args.csv), load_bundle(spark, args.bundle)
-    serve_lines(lines, bundle, args.output, _layout(spark, args)).show(truncate=False)
+    serve_lines(lines, bundle, args.output, _layout(spark, args.csv)).show(truncate=False)
 
 
+@_command("all", "csv", "output", *_TRAINING)
 def _everything(spark: SparkSession, args: Namespace) -> None:
     """Split raw CSV, train on the offline side and serve the online side."""
-    layout = _layout(spark, args)
+    layout = _layout(spark, args.csv)
     csv_to_predictions(spark, args.csv, args.output, _settings(args), layout).show(truncate=False)
 
 
+@_command("monitor", "figures", "source", "output", *_STREAMING, "--columns")
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of figures about a topic up to date."""
-    await_all([_MONITORS[args.figures](args.output).start(spark, _source(args), _run(args))])
+    monitor = _MONITORS[args.figures](args.output, _layout(spark, args.columns))
+    await_all([monitor.start(spark, _source(args), _run(args))])
 
 
+@_command("live-metrics", "bundle", "source", "output", *_STREAMING, "--columns")
 def _live_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of a bundle's daily metrics on labelled messages up to date."""
-    monitor = monitors.metrics_monitor(args.output, load_bundle(spark, args.bundle))
+    bundle, layout = load_bundle(spark, args.bundle), _layout(spark, args.columns)
+    monitor = monitors.metrics_monitor(args.output, bundle, layout)
     await_all([monitor.start(spark, _source(args), _run(args))])
 
 
+@_command("score-table", "bundle", "table", "key", "output")
 def _score_table(spark: SparkSession, args: Namespace) -> None:
     """Score a whole table with a saved bundle."""
     bundle = load_bundle(spark, args.bundle)
     score_table(spark.read.parquet(args.table), args.key, bundle, args.output)
 
 
+@_command("backfill", "bundle", "source", "output", "--envelope")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Score a topic's messages into a predictions table, replacing their earlier rows."""
     backfill(_source(args).read(spark), load_bundle(spark, args.bundle), args.output)
 
 
+@_command("archive", "source", "output", "--envelope")
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Merge a prediction topic into an archive by day."""
     archive(_source(args).read(spark), args.output)
 
 
+@_command("retune", "bundle", "source", "output", "--envelope", "--columns")
 def _retune(spark: SparkSession, args: Namespace) -> None:
     """Save a copy of a bundle with the best threshold for a topic's labelled messages."""
-    retune_threshold(_source(args).read(spark), load_bundle(spark, args.bundle), args.output).show()
-
-
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "check": (_check, "csv"),
-    "split": (_split, "csv output --online-share --seed"),
-    "train": (_train, f"csv bundle {_TRAINING} --strict"),
-    "publish": (_publish, "csv sink set_aside --limit"),
-    "watch": (_watch, "landing sink set_aside checkpoint --drain"),
-    "score": (_score, f"bundle source sink {_STREAMING} --quarantine --display"),
-    "consume": (_consume, f"source {_STREAMING} --output"),
-    "serve": (_serve, "csv bundle output"),
-    "all": (_everything, f"csv output {_TRAINING}"),
-    "monitor": (_monitor, f"figures source output {_STREAMING}"),
-    "live-metrics": (_live_metrics, f"bundle source output {_STREAMING}"),
-    "score-table": (_score_table, "bundle table key output"),
-    "backfill": (_backfill, "bundle source output --envelope"),
-    "archive": (_archive, "source output --envelope"),
-    "retune": (_retune, "bundle source output --envelope"),
-}
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in the active Spark session, or in a new one."""
+    bundle, layout = load_bundle(spark, args.bundle), _layout(spark, args.columns)
+    retrain.retune_threshold(_source(args).read(spark), bundle, args.output, layout).show()
+
+
+@_command(
+    "retrain", "bundle", "csv", "source", "day", "output", "--model", "--min-gain", "--envelope"
+)
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Retrain on CSV and earlier messages; save the new bundle if it is better, else the old."""
+    live, layout = load_bundle(spark, args.bundle), _layout(spark, args.csv)
+    examples = storage.checkpoint(retrain.labelled_examples(_source(args).read(spark), layout))
+    records = storage.checkpoint(valid_records(read_lines(spark, args.csv), layout))
+    history = retrain.history_before(records, "line_id", examples, args.day)
+    challenger = retrain.train_challenger(history, default_candidates()[args.model], layout)
+    later = examples.where(examples.sent_date >= args.day)
+    retrain.promote(live, challenger, later, args.output, args.min_gain, layout).show()
+
+
+@_command("query", "name", "tables", "--output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries."""
+    result = args.name(spark, args.tables)
+    if args.output == CONSOLE:
+        result.show(truncate=False)
+    else:
+        write_table(result, args.output)
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="riskloom", description=__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web UI meanwhile")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in arguments.split():
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-    args = parser.parse_args(argv)
-    args.action(session_builder().getOrCreate(), args)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
+    args.action(session_builder(web_ui=args.web_ui).getOrCreate(), args)

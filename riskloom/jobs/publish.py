@@ -1,6 +1,7 @@
 """Publishing CSV rows as JSON messages."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from riskloom.layout import HEALTH, Layout
 from riskloom.operators.messages import payload_text
 from riskloom.operators.ranking import first_rows
 from riskloom.operators.records import overlong_lines, publishable_lines, with_payload
-from riskloom.session import spread
+from riskloom.session import concurrently, spread
 from riskloom.sources.csv_files import read_lines
 from riskloom.sources.topics import Topic
 
@@ -45,9 +46,15 @@ def publish_lines(
         records = first_rows(publishable_lines(lines, layout), "line_id", limit, "record_no")
     else:
         records = publishable_lines(spread(lines), layout)
-    topic.append(_stamped(with_payload(records, layout).drop("line"), batch), batch)
+    messages = _stamped(with_payload(records, layout), batch)
     overlong = overlong_lines(lines, layout).withColumn("payload", F.col("line").cast("binary"))
-    set_aside.append(overlong.drop("line"), batch)
+    concurrently(
+        lines.sparkSession,
+        [
+            partial(topic.append, messages.drop("line"), batch),
+            partial(set_aside.append, overlong.drop("line"), batch),
+        ],
+    )
 
 
 def publish_csv(

@@ -1,20 +1,11 @@
-"""Producing bundles: from labelled CSV, and again from what the message stream has shown."""
-
-from datetime import date
+"""From labelled CSV to a saved bundle with its report."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.jobs.load import quarantine_lines
 from riskloom.layout import HEALTH, Layout
-from riskloom.learners.selection import TrainingSettings, prepare, train_and_select
-from riskloom.learners.training_rows import Learner
-from riskloom.models.bundle import Bundle
-from riskloom.operators.evaluation import compare_thresholds
-from riskloom.operators.messages import sent_date, with_features
+from riskloom.learners.selection import TrainingSettings, train_and_select
 from riskloom.operators.records import valid_records
-from riskloom.operators.scoring import score
-from riskloom.operators.thresholds import tune_threshold
 from riskloom.session import spread
 from riskloom.sources.bundles import save_bundle
 from riskloom.sources.csv_files import read_lines
@@ -48,54 +39,3 @@ def train_from_csv(
 ) -> None:
     """``train_from_lines`` for the labelled CSV at ``source``."""
     train_from_lines(read_lines(spark, source), model_folder, settings, strict, layout)
-
-
-def retune_threshold(
-    messages: DataFrame, bundle: Bundle, folder: str, layout: Layout = HEALTH
-) -> DataFrame:
-    """Save a copy of a bundle with the best threshold for the labelled messages.
-
-    Returns one row with the old and the new threshold and the positive F1 at each.
-    """
-    if not bundle.model.has_probability:
-        raise ValueError(f"Bundle {bundle.name} has no probabilities, so no threshold applies")
-    labelled = with_features(messages, bundle.features, layout.label).where("label IS NOT NULL")
-    scores = checkpoint(score(labelled, bundle).select("label", "prob"))
-    threshold = tune_threshold(scores)
-    save_bundle(messages.sparkSession, bundle.with_threshold(threshold), folder)
-    return compare_thresholds(scores, {"old": bundle.threshold, "new": threshold})
-
-
-def labelled_examples(messages: DataFrame, layout: Layout = HEALTH) -> DataFrame:
-    """``message_id``, ``sent_date``, ``label`` and ``features`` of complete, labelled messages.
-
-    A redelivered message counts once.
-    """
-    return (
-        with_features(messages, layout.features, layout.label)
-        .where("status = 'complete' AND label IS NOT NULL")
-        .select("message_id", sent_date(), "label", "features")
-        .distinct()
-    )
-
-
-def retrain(
-    responses: DataFrame,
-    examples: DataFrame,
-    before: date,
-    learner: Learner,
-    folder: str,
-    layout: Layout = HEALTH,
-) -> Bundle:
-    """Fit on usable responses plus the ``labelled_examples`` sent before a day; save the bundle."""
-    rows = responses.selectExpr("xxhash64('response', response_id) AS row_key", "label", "features")
-    rows = rows.union(
-        examples.where(F.col("sent_date") < before).selectExpr(
-            "xxhash64('message', message_id)", "label", "features"
-        )
-    )
-    prepared, scaler = prepare(rows, "row_key", layout.features)
-    model = learner.fit(prepared)
-    bundle = Bundle(model.kind, scaler, model)
-    save_bundle(rows.sparkSession, bundle, folder)
-    return bundle

@@ -1,6 +1,7 @@
 """Comparing candidate learners, tuning the winner's threshold and testing the result."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -24,8 +25,11 @@ from riskloom.operators.scaling import fit_scaler, standardize
 from riskloom.operators.splits import FOLDS, TEST_SHARE, nested_split, stratified_folds
 from riskloom.operators.thresholds import tune_threshold
 from riskloom.session import concurrently, spread
+from riskloom.sources.score_log import ScoreLog
 from riskloom.storage import checkpoint
 
+logger = logging.getLogger(__name__)
+
 
 def default_candidates() -> dict[str, Learner]:
     """The three learners that a training run compares. An earlier one wins a tie."""
@@ -34,12 +38,13 @@ def default_candidates() -> dict[str, Learner]:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How ``train_and_select`` splits the rows, and what it compares."""
+    """How ``train_and_select`` splits the rows, what it compares, and where it logs scores."""
 
     test_share: float = TEST_SHARE
     folds: int = FOLDS
     seed: int = SEED
     candidates: Mapping[str, Learner] = field(default_factory=default_candidates)
+    score_log: ScoreLog | None = None
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,10 @@ def held_out_scores(folded: DataFrame, learner: Learner, fold: int) -> DataFrame
 
 
 def cross_validate(
-    folded: DataFrame, candidates: Mapping[str, Learner], folds: int = FOLDS
+    folded: DataFrame,
+    candidates: Mapping[str, Learner],
+    folds: int = FOLDS,
+    score_log: ScoreLog | None = None,
 ) -> DataFrame:
     """Counts and metrics at the default threshold, per ``model_name`` and held-out ``fold``.
 
@@ -80,7 +88,11 @@ def cross_validate(
     """
 
     def trial(name: str, fold: int) -> DataFrame:
-        evaluated = evaluate(held_out_scores(folded, candidates[name], fold), [])
+        scores = held_out_scores(folded, candidates[name], fold)
+        logger.info("Fitted %s without fold %d", name, fold)
+        if score_log is not None:
+            scores = score_log.write(scores, name, "cv", fold)
+        evaluated = evaluate(scores, [])
         return checkpoint(evaluated.withColumns({"model_name": F.lit(name), "fold": F.lit(fold)}))
 
     trials = [partial(trial, name, fold) for name in candidates for fold in range(folds)]
@@ -100,6 +112,21 @@ def tune_and_refit(prepared: DataFrame, learner: Learner) -> TunedFit:
     return TunedFit(final, tune_threshold(scores), scores)
 
 
+def _compare(training: DataFrame, settings: TrainingSettings) -> tuple[str, dict[str, dict]]:
+    """The winner of cross-validation, and every candidate's mean metrics."""
+    folded = stratified_folds(training, "row_key", settings.folds, settings.seed)
+    per_fold = cross_validate(folded, settings.candidates, settings.folds, settings.score_log)
+    means = checkpoint(mean_over_folds(per_fold, ["model_name"]))
+    winner = best_models(means, [], list(settings.candidates)).first().model_name
+    by_name = {row.model_name: {name: row[name] for name in METRICS} for row in means.collect()}
+    return winner, {name: by_name[name] for name in settings.candidates}
+
+
+def _evaluation(scores: DataFrame, threshold: float) -> dict:
+    figures = evaluate(scores, [], threshold).select(*METRICS, *COUNTS).first()
+    return {**figures.asDict(), "threshold": threshold}
+
+
 def train_and_select(
     rows: DataFrame, key: str, names: Sequence[str], settings: TrainingSettings
 ) -> Bundle:
@@ -108,30 +135,29 @@ def train_and_select(
     The winner has the highest mean weighted F1 in cross-validation, and its threshold the highest
     positive F1 on validation rows. The test rows influence nothing but the reported evaluations.
     """
+    score_log = settings.score_log
+    if score_log is not None:
+        score_log.check_unused(rows.sparkSession)
     negatives, positives = both_class_sizes(rows)
+    logger.info("Training on %d negative and %d positive rows", negatives, positives)
     roles = nested_split(rows, key, settings.test_share, seed=settings.seed)
     prepared, scaler = prepare(roles, key, names)
 
-    folded = stratified_folds(prepared.where("role != 'test'"), key, settings.folds, settings.seed)
-    per_fold = cross_validate(folded, settings.candidates, settings.folds)
-    means = checkpoint(mean_over_folds(per_fold, ["model_name"]))
-    winner = best_models(means, [], list(settings.candidates)).first().model_name
+    winner, cv_scores = _compare(prepared.where("role != 'test'"), settings)
+    logger.info("Chose %s, with cross-validated means %s", winner, cv_scores[winner])
     tuned = tune_and_refit(prepared, settings.candidates[winner])
 
     tested = with_prob(prepared.where("role = 'test'"), tuned.model)
-    tested = checkpoint(tested.select("label", "prob"))
-
-    def evaluation(threshold: float) -> dict:
-        figures = evaluate(tested, [], threshold).select(*METRICS, *COUNTS).first()
-        return {**figures.asDict(), "threshold": threshold}
-
-    cv_scores = {row.model_name: {name: row[name] for name in METRICS} for row in means.collect()}
+    tested = checkpoint(tested.select("row_key", "label", "prob"))
+    if score_log is not None:
+        score_log.write(tuned.validation_scores, winner, "validation")
+        score_log.write(tested, winner, "test")
     report = {
         "model_name": winner,
         "threshold": tuned.threshold,
-        "cv_scores": {name: cv_scores[name] for name in settings.candidates},
-        DEFAULT_EVALUATION: evaluation(DEFAULT_THRESHOLD),
-        TUNED_EVALUATION: evaluation(tuned.threshold),
+        "cv_scores": cv_scores,
+        DEFAULT_EVALUATION: _evaluation(tested, DEFAULT_THRESHOLD),
+        TUNED_EVALUATION: _evaluation(tested, tuned.threshold),
         "class_distribution": {"neg": negatives, "pos": positives},
     }
     return Bundle(winner, scaler, tuned.model, tuned.threshold, json.dumps(report))

@@ -131,7 +131,9 @@ def publishable_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def overlong_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The data lines with more cells than the layout has columns."""
-    return data_lines(lines).where(F.size(split_cells(F.col("line"))) > len(layout.columns))
+    line, width = F.col("line"), len(layout.columns)
+    enough_commas = F.substring_index(line, ",", width) != line
+    return data_lines(lines).where(enough_commas & (F.size(split_cells(line)) > width))
 
 
 def with_payload(publishable: DataFrame, layout: Layout) -> DataFrame:

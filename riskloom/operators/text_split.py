@@ -12,6 +12,8 @@ from riskloom.operators.lottery import SEED, find_cuts, kept_places, ticket
 from riskloom.operators.ranking import running_totals, with_range_buckets
 from riskloom.storage import cached
 
+_DIGEST_LENGTH = 64
+
 
 def _kept_quotas(classes: DataFrame, held_out_share: float) -> DataFrame:
     """Share the places not held out by largest remainder, ties to the lower text."""
@@ -29,16 +31,18 @@ def _kept_quotas(classes: DataFrame, held_out_share: float) -> DataFrame:
     )
 
 
+def _stratum(text: Column) -> Column:
+    """A name for the class that keeps lookups narrow: its text, or the digest of a long one."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def split_by_text(
     rows: DataFrame, key: str, text: Column, held_out_share: float, seed: int = SEED
 ) -> DataFrame:
-    """Add ``held_out``, with exact quotas for each distinct ``text``; null in a class of one row.
-
-    Classes go by a digest of their text, which keeps lookups narrow however long the text is.
-    """
-    drawn = rows.withColumns({"stratum": F.sha2(text, 256), "ticket": ticket(key, seed, "online")})
+    """Add ``held_out``, with exact quotas for each distinct ``text``; null in a class of one."""
+    drawn = rows.withColumns({"stratum": _stratum(text), "ticket": ticket(key, seed, "online")})
     classes = rows.groupBy(text.alias("text")).agg(F.count("*").alias("size"))
-    with cached(classes.withColumn("stratum", F.sha2("text", 256))) as classes:
+    with cached(classes.withColumn("stratum", _stratum(F.col("text")))) as classes:
         quotas = _kept_quotas(classes, held_out_share)
     tickets = join_lookup(drawn.select("stratum", "ticket"), quotas, ["stratum"])
     cuts = find_cuts(tickets, "stratum").selectExpr("stratum", "if(size > 1, cut, NULL) AS cut")

@@ -120,6 +120,31 @@ def exhaustive_thresholds(
     )
 
 
+def thresholds_for_recall(
+    scores: DataFrame, groups: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Per group and ``target_pct``, the highest threshold that flags that share of the positives.
+
+    A target has no row in a group without positives, or where too many of them lack a score.
+    """
+    needed = F.expr("target_pct * (tp + fn)")
+    return (
+        score_curve(scores, groups)
+        .withColumn("target_pct", F.explode(F.lit(list(percents))))
+        .where((F.expr("100 * (tp - pos)") < needed) & (needed <= F.expr("100 * tp")))
+        .selectExpr(
+            *groups,
+            "target_pct",
+            "threshold",
+            "tp",
+            "fp",
+            "fn",
+            "tp / (tp + fp) AS precision_pos",
+            "tp / (tp + fn) AS recall_pos",
+        )
+    )
+
+
 def approximate_thresholds(
     scores: DataFrame, groups: Sequence[str], tolerance: float = 0.01, cells: int = GRID_CELLS
 ) -> DataFrame:

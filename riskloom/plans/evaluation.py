@@ -2,19 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs.reports import write_reports
 from riskloom.operators import evaluation, thresholds
-from riskloom.operators.reports import (
-    DEFAULT_EVALUATION,
-    MODEL,
-    TUNED_EVALUATION,
-    labelled_scores,
-    training_reports,
-)
+from riskloom.operators.reports import DEFAULT_EVALUATION, MODEL, TUNED_EVALUATION, labelled_scores
 from riskloom.plans.inputs import RESPONSE_KEY
 from riskloom.sources.tables import read_table
 from riskloom.storage import work_folder
 
 SUBGROUP_FEATURES = ("Sex", "Age", "Income")
+RECALL_TARGETS = (70, 80, 90)
 
 
 def _scores(spark: SparkSession, sf_dir: str, *stages: str) -> DataFrame:
@@ -57,6 +53,12 @@ def approx_best_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return thresholds.approximate_thresholds(_scores(spark, sf_dir, "validation"), MODEL)
 
 
+def threshold_for_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The thresholds that find 70, 80 and 90% of validation positives, and their false alarms."""
+    scores = _scores(spark, sf_dir, "validation")
+    return thresholds.thresholds_for_recall(scores, MODEL, RECALL_TARGETS)
+
+
 def evaluate_tuned_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's test metrics at 0.5 and at the threshold tuned on its validation scores."""
     tuned = best_threshold(spark, sf_dir)
@@ -65,10 +67,8 @@ def evaluate_tuned_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def training_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main figures of each run, read back from the nested JSON report written for it."""
-    folder = work_folder(spark, "reports")
-    reports = training_reports(read_table(spark, sf_dir, "run_scores"))
-    reports.write.json(folder, mode="overwrite")
-    return spark.read.json(folder, reports.schema).selectExpr(
+    log = read_table(spark, sf_dir, "run_scores")
+    return write_reports(log, work_folder(spark, "reports")).selectExpr(
         *MODEL,
         "threshold",
         "size(cv_scores) AS cv_models",

@@ -64,6 +64,13 @@ SELECT DISTINCT ON (run_id, model_name) run_id, model_name, m AS distinct_scores
     curve.threshold, curve.pos_f1, tuned.pos_f1 AS thinned_pos_f1
 FROM curve JOIN tuned USING (run_id, model_name) ORDER BY curve.pos_f1 DESC, place"""
 
+THRESHOLD_FOR_RECALL = f"""
+WITH {_TUNED}
+SELECT DISTINCT ON (run_id, model_name, target_pct) run_id, model_name, target_pct, threshold,
+    tp, fp, fn, tp / (tp + fp) AS precision_pos, tp / (tp + fn) AS recall_pos
+FROM curve, unnest([70, 80, 90]) t(target_pct)
+WHERE tp > 0 AND 100 * tp >= target_pct * (tp + fn) ORDER BY threshold DESC"""
+
 EVALUATE_TUNED_THRESHOLD = f"WITH {_TUNED} SELECT * FROM evaluated"
 
 TRAINING_REPORT = f"""

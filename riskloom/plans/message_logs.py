@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import named_elements
 from riskloom.jobs.prediction_tables import archive, archived_predictions, backfill, scored_table
-from riskloom.jobs.train import retune_threshold
+from riskloom.jobs.retrain import retune_threshold
 from riskloom.layout import HEALTH
 from riskloom.operators import monitoring
 from riskloom.operators.diagnostics import compare_bundles

@@ -1,16 +1,12 @@
 """Splits, folds, class weights and scaling of the usable responses."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.vectors import named_elements
+from riskloom.jobs.prepare import write_training_tables
 from riskloom.layout import HEALTH
 from riskloom.operators import scaling, splits
 from riskloom.plans.inputs import RESPONSE_KEY, usable_responses
-from riskloom.session import concurrently
 from riskloom.sources.bundles import save_scaler
-from riskloom.sources.tables import write_table
 from riskloom.storage import checkpoint, work_folder
 
 
@@ -54,16 +50,5 @@ def scaler_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_and_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written training and test tables, both scaled by the training rows' statistics."""
-    folder = work_folder(spark, "prepared")
-    roles = splits.stratified_split(usable_responses(spark, sf_dir), RESPONSE_KEY)
-    scaler = scaling.fit_scaler(roles.where("role = 'train'"), HEALTH.features)
-    save_scaler(spark, scaler, folder)
-    scaled = scaling.standardize(roles, scaler).selectExpr(
-        RESPONSE_KEY, "label", "role", *named_elements("features", HEALTH.features)
-    )
-    writes = [
-        partial(write_table, scaled.where(scaled.role == role), f"{folder}/{role}")
-        for role in ("train", "test")
-    ]
-    train, test = concurrently(spark, writes)
-    return train.union(test)
+    rows = usable_responses(spark, sf_dir)
+    return write_training_tables(rows, RESPONSE_KEY, work_folder(spark, "prepared"))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import COUNTS, DEFAULT_THRESHOLD, METRICS, reaches
-from riskloom.jobs.train import labelled_examples, retrain, train_from_csv
+from riskloom.jobs import retrain
+from riskloom.jobs.train import train_from_csv
 from riskloom.layout import HEALTH
 from riskloom.learners import selection
 from riskloom.learners.boosting import BoostedTrees
@@ -165,16 +166,29 @@ def bundle_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _history_and_later(spark: SparkSession, sf_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
+    examples = checkpoint(retrain.labelled_examples(health_messages(spark, sf_dir)))
+    history = retrain.history_before(usable_responses(spark, sf_dir), RESPONSE_KEY, examples, day)
+    return history, examples.where(F.col("sent_date") >= day)
+
+
 def retrain_from_messages(
     spark: SparkSession, sf_dir: str, day: date = RETRAINING_DAY
 ) -> DataFrame:
     """Messages from ``day`` on, scored by ``logistic_base`` and by a model retrained before it."""
-    examples = checkpoint(labelled_examples(health_messages(spark, sf_dir)))
-    responses, folder = usable_responses(spark, sf_dir), work_folder(spark, "bundle")
-    new = retrain(responses, examples, day, LogisticRegression(), folder)
+    history, later = _history_and_later(spark, sf_dir, day)
+    new = retrain.retrain(history, LogisticRegression(), work_folder(spark, "bundle"))
     old = catalog_bundle(spark, sf_dir, "logistic_base")
-    later = score(examples.where(F.col("sent_date") >= day), old, HEALTH.features, "old_")
-    return score(later, new, prefix="new_").select("message_id", "label", "old_prob", "new_prob")
+    scored = score(score(later, old, HEALTH.features, "old_"), new, prefix="new_")
+    return scored.select("message_id", "label", "old_prob", "new_prob")
+
+
+def retrain_and_promote(spark: SparkSession, sf_dir: str, day: date = RETRAINING_DAY) -> DataFrame:
+    """Whether a model retrained and tuned before ``day`` beats ``logistic_base`` from then on."""
+    history, later = _history_and_later(spark, sf_dir, day)
+    live = catalog_bundle(spark, sf_dir, "logistic_base")
+    challenger = retrain.train_challenger(history, LogisticRegression())
+    return retrain.promote(live, challenger, later, work_folder(spark, "bundle"))
 
 
 def train_select_save(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,10 +12,11 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def session_builder(name: str = "riskloom") -> SparkSession.Builder:
+def session_builder(name: str = "riskloom", web_ui: bool = False) -> SparkSession.Builder:
     """Session settings that suit these jobs. Master and resources are left to the deployment."""
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", web_ui)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

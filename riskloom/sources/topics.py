@@ -21,8 +21,10 @@ from riskloom.sources.tables import SCHEMAS, read_table, table_path
 
 ENVELOPE = "message_id long, site_id long, sent_at timestamp_ntz"
 
-# File streams skip files much older than the newest one, such as a late copy that kept its date.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A backlog is worked off in bounded batches, so that a failure repeats only the last of them. No
+# file is too old to be read, since a late copy may have kept its date.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(2**39), "maxFileAge": "36500d"}
+KAFKA_STREAM_OPTIONS = {"maxOffsetsPerTrigger": str(10**9)}
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class FolderTopic:
 
     The ``parquet`` format keeps the envelope. The ``text`` format is one message per line, with
     none. ``min_partitions`` deals each batch out to that many tasks, for a few large files.
+    ``options`` go to Spark's reader.
     """
 
     path: str
@@ -64,7 +67,10 @@ class FolderTopic:
             path = re.sub(r"([^/]+)$", r"{\1}", path)
         else:
             storage.make_folder(spark, path)
-        messages = self._load(spark.readStream.options(**ANY_FILE_AGE), path, skip)
+        defaults = dict(FILE_STREAM_OPTIONS)
+        if "maxFilesPerTrigger" in self.options:
+            del defaults["maxBytesPerTrigger"]
+        messages = self._load(spark.readStream.options(**defaults), path, skip)
         return messages.repartition(self.min_partitions) if self.min_partitions else messages
 
     def append(self, messages: DataFrame, batch: str | None = None) -> None:
@@ -130,7 +136,9 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession, start: str = "earliest") -> DataFrame:
         """The topic as a stream. ``start`` applies only where a query has no saved progress."""
-        reader = self._connect(spark.readStream, subscribe=self.name, startingOffsets=start)
+        reader = self._connect(
+            spark.readStream, subscribe=self.name, startingOffsets=start, **KAFKA_STREAM_OPTIONS
+        )
         return self.from_records(reader.load())
 
     def append(self, messages: DataFrame, batch: str | None = None) -> None:

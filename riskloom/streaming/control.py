@@ -21,12 +21,14 @@ _POLL_SECONDS = 0.1
 class Run:
     """Where a stream saves its progress, where it begins without any, and whether it ends.
 
-    With ``drain``, the stream handles what is there at its start and then stops.
+    With ``drain``, the stream handles what is there at its start and then stops. Otherwise it
+    starts a batch at most every ``interval_seconds``; longer intervals give fewer, larger files.
     """
 
     checkpoint: str
     start: str = EARLIEST
     drain: bool = False
+    interval_seconds: int = 0
 
     def __post_init__(self) -> None:
         if self.start not in (EARLIEST, LATEST):
@@ -39,7 +41,9 @@ class Run:
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer from this checkpoint."""
         writer = writer.option("checkpointLocation", self.checkpoint)
-        return (writer.trigger(availableNow=True) if self.drain else writer).start()
+        if self.drain:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{self.interval_seconds} seconds").start()
 
 
 def follow(

@@ -8,7 +8,7 @@ from riskloom.jobs.publish import publish_lines
 from riskloom.layout import HEALTH, Layout
 from riskloom.sources.csv_files import is_line_table, locate_lines, number_lines
 from riskloom.sources.tables import SCHEMAS
-from riskloom.sources.topics import ANY_FILE_AGE, Topic
+from riskloom.sources.topics import FILE_STREAM_OPTIONS, Topic
 from riskloom.streaming.control import Run
 
 
@@ -26,7 +26,7 @@ def start_publisher(
     are named by batch, so a batch replayed after a failure adds nothing to a folder topic.
     """
     storage.make_folder(spark, landing)
-    reader = spark.readStream.options(**ANY_FILE_AGE)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     numbered = is_line_table(landing)
     if numbered:
         arrivals = reader.schema(SCHEMAS["survey_lines"]).parquet(landing)

@@ -2,12 +2,13 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from riskloom.cli import main
 from riskloom.jobs.load import InvalidLinesError
 from riskloom.jobs.serve import serve_lines
-from riskloom.sources.bundles import load_bundle
+from riskloom.sources.bundles import load_bundle, save_bundle
 from riskloom.sources.csv_files import read_lines
 from tests.samples import learnable
 
@@ -48,6 +49,7 @@ def test_published_messages_have_ids_and_times_for_the_stored_tables(spark, fold
     main(f"watch {folder}/online {tmp_path}/in {tmp_path}/aside {tmp_path}/watcher --drain".split())
     main(f"score {folder}/model {tmp_path}/in {tmp_path}/out {tmp_path}/scorer {DRAIN}".split())
     main(f"backfill {folder}/model {tmp_path}/in {tmp_path}/table".split())
+    main(f"score-once {folder}/model {tmp_path}/in {tmp_path}/table {tmp_path}/c {DRAIN}".split())
     main(f"archive {tmp_path}/out {tmp_path}/archive".split())
     main(f"monitor hourly {tmp_path}/out {tmp_path}/hours {tmp_path}/monitor {DRAIN}".split())
 
@@ -77,6 +79,44 @@ def test_one_command_runs_all_stages(spark, folder):
     assert spark.read.parquet(f"{folder}/all/consumed").count() == 0.2 * ROWS
 
 
+def test_logged_scores_give_the_report_of_the_run(spark, folder, tmp_path):
+    log = f"{tmp_path}/run_scores.parquet"
+    train = f"train {folder}/offline {tmp_path}/model --models logistic_regression --run-id 7"
+    main(f"{train} --score-log {log}".split())
+    main(f"report {log} {tmp_path}/reports".split())
+    saved = json.loads((tmp_path / "model/report.json").read_text())
+    rebuilt = json.loads(spark.read.text(f"{tmp_path}/reports").first().value)
+    saved, rebuilt = pd.json_normalize([{"run_id": 7, **saved}, rebuilt]).to_dict("records")
+    assert rebuilt == pytest.approx(saved)
+
+    main(f"query evaluation.ranking_quality {tmp_path} --output {tmp_path}/quality".split())
+    assert spark.read.parquet(f"{tmp_path}/quality").first().roc_auc > 0.8
+    with pytest.raises(FileExistsError, match="Run 7"):
+        main(f"{train} --score-log {log}".split())
+
+
+def test_a_loaded_table_is_exported_and_prepared(spark, folder, tmp_path):
+    (tmp_path / "in.csv").write_text("label,a\n1,2\n0,4\n1,6\n0,8\n0,two\n")
+    table, columns = f"{tmp_path}/table", f"--columns {tmp_path}/in.csv"
+    main(f"load {tmp_path}/in.csv {table} {tmp_path}/rejects".split())
+    main(f"export {table} line_id {tmp_path}/out {columns}".split())
+    main(f"prepare {table} line_id {tmp_path}/ready --test-share 0.5 {columns}".split())
+    exported = spark.read.csv(f"{tmp_path}/out", "label double, a double", header=True)
+    assert sorted(exported.collect()) == [(0, 4), (0, 8), (1, 2), (1, 6)]
+    assert spark.read.parquet(f"{tmp_path}/rejects").first().line == "0,two"
+    assert {row.a for row in spark.read.parquet(f"{tmp_path}/ready/train").collect()} == {-1, 1}
+
+
+@pytest.mark.parametrize(("min_gain", "replaced"), [(0.005, True), (1, False)])
+def test_a_retrained_bundle_replaces_one_that_it_beats(spark, folder, tmp_path, min_gain, replaced):
+    never_flags = load_bundle(spark, f"{folder}/model").with_threshold(2.0)
+    save_bundle(spark, never_flags, f"{tmp_path}/live")
+    main(f"publish {folder}/online {tmp_path}/in {tmp_path}/aside".split())
+    inputs = f"{tmp_path}/live {folder}/offline {tmp_path}/in"
+    main(f"retrain {inputs} 2020-01-01 {tmp_path}/next --min-gain {min_gain}".split())
+    assert (load_bundle(spark, f"{tmp_path}/next").threshold < 1) == replaced
+
+
 def test_a_bad_file_is_reported_and_fails_strict_training(spark, tmp_path, capsys):
     (tmp_path / "bad.csv").write_text("y,a\n1,2\n0,two\n")
     main(["check", f"{tmp_path}/bad.csv"])

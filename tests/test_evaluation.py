@@ -152,3 +152,16 @@ def test_a_report_nests_its_figures_and_copes_with_a_run_that_stopped_early(spar
     assert full[DEFAULT_EVALUATION] == (0, 0, 0, 0, 0, 0, 1, 0, 0.5)
     assert full[TUNED_EVALUATION] == (1, 1, 1, 1, 1, 0, 0, 0, 0.3)
     assert stopped[TUNED_EVALUATION] == (0, 0, 0, 0, 0, 0, 0, 0, 0.5)
+
+
+def test_recall_thresholds_are_the_highest_that_find_enough_positives(scores):
+    expected = []
+    for name, members in GROUPS.items():
+        positives = [prob for label, prob in members if label == 1]
+        ranked = sorted((p for p in positives if p is not None and p == p), reverse=True)
+        for percent in (1, 50, 100):
+            needed = math.ceil(len(positives) * percent / 100)
+            if 0 < needed <= len(ranked):
+                expected.append((name, percent, ranked[needed - 1]))
+    found = thresholds.thresholds_for_recall(scores, ["g"], [1, 50, 100])
+    assert_rows(found.select("g", "target_pct", "threshold"), expected)

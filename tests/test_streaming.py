@@ -201,3 +201,13 @@ def test_landing_files_are_published_once(spark, tmp_path, run):
         forget_last_commit(tmp_path)
     assert_rows(count_published(spark, topic, set_aside).drop("file_id"), [(3, 2, 0), (0, 0, 1)])
     assert sorted(row.line_no for row in topic.read(spark).collect()) == [2, 4, 5]
+
+
+@pytest.mark.parametrize("limit", ["maxBytesPerTrigger", "maxFilesPerTrigger"])
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, scorer, source, run, limit):
+    for instalment in (EARLY, LATE):
+        source.append(message_table(spark, instalment).coalesce(1))
+    (query,) = replace(scorer, source=replace(source, options={limit: "1"})).start(spark, run)
+    await_all([query])
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == [2, 3]
+    assert ids(scorer.sink.read(spark)) == [1, 1, 2, 3, 4]

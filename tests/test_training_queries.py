@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.jobs.train import labelled_examples
+from riskloom.jobs.retrain import labelled_examples
 from riskloom.operators.evaluation import MODEL_ORDER
 from riskloom.plans import ingest, streams, training
 from riskloom.plans.inputs import health_messages, usable_responses
@@ -120,6 +120,15 @@ def test_retraining_uses_earlier_messages_and_scores_later_ones(spark, tables, u
     assert list(scored.new_prob[examples.message_id[later]]) == pytest.approx(optimal, abs=1e-3)
 
 
+def test_promotion_judges_both_bundles_on_the_later_messages(spark, tables):
+    outcome = training.retrain_and_promote(spark, tables).orderBy("contender")
+    challenger, live = outcome.collect()
+    later = labelled_examples(health_messages(spark, tables)).where("sent_date >= '2025-03-22'")
+    assert {row.tp + row.fp + row.fn + row.tn for row in (challenger, live)} == {later.count()}
+    assert challenger.pos_f1 > 0.4 and challenger.threshold != 0.5
+    assert challenger.chosen == (challenger.pos_f1 > live.pos_f1 + 0.005) != live.chosen
+
+
 def test_a_training_run_reports_its_winner_on_a_held_out_fifth(spark, tables):
     default, tuned = training.train_select_save(spark, tables).orderBy("evaluation").collect()
     valid_lines = ingest.csv_load_labeled(spark, tables).count()
