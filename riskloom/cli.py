@@ -284,7 +284,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain on CSV and earlier messages; save the new bundle if it is better, else the old."""
     live, layout = load_bundle(spark, args.bundle), _layout(spark, args.csv)
     examples = storage.checkpoint(retrain.labelled_examples(_source(args).read(spark), layout))
-    records = storage.checkpoint(valid_records(read_lines(spark, args.csv), layout))
+    records = valid_records(read_lines(spark, args.csv), layout)
     history = retrain.history_before(records, "line_id", examples, args.day)
     challenger = retrain.train_challenger(history, default_candidates()[args.model], layout)
     later = examples.where(examples.sent_date >= args.day)

@@ -18,6 +18,8 @@ from riskloom.sources.topics import Topic
 # The place of a published line, which travels beside its message.
 LINE_ENVELOPE = "line_id long, file_id long, line_no long"
 
+_STRETCH_FACTOR = 8
+
 
 def _stamped(messages: DataFrame, batch: str | None) -> DataFrame:
     """Add ``sent_at``, and a ``message_id`` that repeats only when the same batch is sent again."""
@@ -26,6 +28,21 @@ def _stamped(messages: DataFrame, batch: str | None) -> DataFrame:
     return messages.withColumns({"message_id": message_id, "sent_at": now})
 
 
+def _opening(lines: DataFrame, limit: int, layout: Layout) -> DataFrame:
+    """A stretch of ``line_id`` from the start that has ``limit`` publishable lines, or all lines.
+
+    The range reaches the scan as a filter, so that a trial run cuts only those lines into cells.
+    """
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    span = _STRETCH_FACTOR * limit
+    while first is not None and first + span < last:
+        stretch = lines.where(F.col("line_id") <= first + span)
+        if publishable_lines(stretch, layout).count() >= limit:
+            return stretch
+        span *= _STRETCH_FACTOR
+    return lines
+
+
 def publish_lines(
     lines: DataFrame,
     topic: Topic,
@@ -37,12 +54,14 @@ def publish_lines(
     """Append one leniently typed message per data line, label included.
 
     A line with too many cells goes to ``set_aside`` as it is. A ``limit`` above 0 publishes only
-    that many lines, the first in file order, and numbers them in ``record_no``.
+    that many lines, the first in file order, and numbers them in ``record_no``; lines far beyond
+    them are not looked at.
     """
     if limit < 0:
         raise ValueError(f"The limit cannot be negative: {limit}")
     lines = lines.select("line_id", "file_id", "line_no", "line")
     if limit:
+        lines = _opening(lines, limit, layout)
         records = first_rows(publishable_lines(lines, layout), "line_id", limit, "record_no")
     else:
         records = publishable_lines(spread(lines), layout)

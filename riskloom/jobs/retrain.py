@@ -14,7 +14,7 @@ from riskloom.operators.diagnostics import evaluate_bundles
 from riskloom.operators.evaluation import compare_thresholds
 from riskloom.operators.messages import sent_date, with_features
 from riskloom.operators.scoring import score
-from riskloom.operators.splits import VALIDATION_SHARE, stratified_split
+from riskloom.operators.splits import validation_split
 from riskloom.operators.thresholds import tune_threshold
 from riskloom.sources.bundles import save_bundle
 from riskloom.storage import checkpoint
@@ -74,10 +74,7 @@ def retrain(history: DataFrame, learner: Learner, folder: str, layout: Layout =
 
 def train_challenger(history: DataFrame, learner: Learner, layout: Layout = HEALTH) -> Bundle:
     """A bundle fitted on a whole history, with a threshold tuned on a held-out part of it."""
-    roles = stratified_split(history, "row_key", VALIDATION_SHARE).replace(
-        {"train": "fit", "test": "validation"}, subset="role"
-    )
-    prepared, scaler = prepare(roles, "row_key", layout.features)
+    prepared, scaler = prepare(history, "row_key", layout.features, validation_split)
     tuned = tune_and_refit(prepared, learner)
     return Bundle(tuned.model.kind, scaler, tuned.model, tuned.threshold)
 

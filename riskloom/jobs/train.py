@@ -9,7 +9,6 @@ from riskloom.operators.records import valid_records
 from riskloom.session import spread
 from riskloom.sources.bundles import save_bundle
 from riskloom.sources.csv_files import read_lines
-from riskloom.storage import checkpoint
 
 
 def train_from_lines(
@@ -24,7 +23,7 @@ def train_from_lines(
     Invalid lines are listed in the folder's ``rejected_lines``; with ``strict`` they end the run.
     """
     quarantine_lines(lines, f"{model_folder}/rejected_lines", strict, layout)
-    rows = checkpoint(valid_records(spread(lines), layout))
+    rows = valid_records(spread(lines), layout)
     bundle = train_and_select(rows, "line_id", layout.features, settings)
     save_bundle(lines.sparkSession, bundle, model_folder)
 

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -30,6 +30,9 @@ from riskloom.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
+# A function of ``riskloom.operators.splits``, which takes rows and the name of their key.
+Split = Callable[[DataFrame, str], DataFrame]
+
 
 def default_candidates() -> dict[str, Learner]:
     """The three learners that a training run compares. An earlier one wins a tie."""
@@ -56,11 +59,19 @@ class TunedFit:
     validation_scores: DataFrame
 
 
-def prepare(rows: DataFrame, key: str, names: Sequence[str]) -> tuple[DataFrame, Scaler]:
-    """Standardize and checkpoint rows for learners. Test rows have no say in the scaler."""
-    seen = rows.where("role != 'test'") if "role" in rows.columns else rows
-    scaler = fit_scaler(seen, names)
-    return checkpoint(spread(standardize(rows, scaler).withColumn("row_key", F.col(key)))), scaler
+def prepare(
+    rows: DataFrame, key: str, names: Sequence[str], split: Split | None = None
+) -> tuple[DataFrame, Scaler]:
+    """Rows for learners, with the role or fold that ``split`` gives them, and their scaler.
+
+    The rows are checkpointed first, since splitting, scaling and fitting each read them. Test rows
+    have no say in the scaler.
+    """
+    rows = checkpoint(spread(rows.withColumn("row_key", F.col(key))))
+    if split is not None:
+        rows = split(rows, "row_key")
+    scaler = fit_scaler(rows.where("role != 'test'") if "role" in rows.columns else rows, names)
+    return standardize(rows, scaler), scaler
 
 
 def with_prob(prepared: DataFrame, model: Model) -> DataFrame:
@@ -138,10 +149,10 @@ def train_and_select(
     score_log = settings.score_log
     if score_log is not None:
         score_log.check_unused(rows.sparkSession)
-    negatives, positives = both_class_sizes(rows)
+    split = partial(nested_split, test_share=settings.test_share, seed=settings.seed)
+    prepared, scaler = prepare(rows, key, names, split)
+    negatives, positives = both_class_sizes(prepared)
     logger.info("Training on %d negative and %d positive rows", negatives, positives)
-    roles = nested_split(rows, key, settings.test_share, seed=settings.seed)
-    prepared, scaler = prepare(roles, key, names)
 
     winner, cv_scores = _compare(prepared.where("role != 'test'"), settings)
     logger.info("Chose %s, with cross-validated means %s", winner, cv_scores[winner])

@@ -73,6 +73,14 @@ def stratified_split(
     return rows.withColumn("role", F.when(is_test, "test").otherwise("train"))
 
 
+def validation_split(
+    rows: DataFrame, key: str, validation_share: float = VALIDATION_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add a ``role``, ``fit`` or ``validation``, for a model that is tested on other rows."""
+    held_out = _held_out(rows, ticket(key, seed, "validation"), class_sizes(rows), validation_share)
+    return rows.withColumn("role", F.when(held_out, "validation").otherwise("fit"))
+
+
 def nested_split(
     rows: DataFrame,
     key: str,

@@ -32,9 +32,10 @@ PENALTY_STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0)
 RETRAINING_DAY = date(2025, 3, 22)
 
 
-def _prepared(spark: SparkSession, sf_dir: str, split) -> tuple[DataFrame, Scaler]:
-    rows = split(usable_responses(spark, sf_dir), RESPONSE_KEY)
-    return selection.prepare(rows, RESPONSE_KEY, HEALTH.features)
+def _prepared(
+    spark: SparkSession, sf_dir: str, split: selection.Split | None = None
+) -> tuple[DataFrame, Scaler]:
+    return selection.prepare(usable_responses(spark, sf_dir), RESPONSE_KEY, HEALTH.features, split)
 
 
 def _probability() -> Column:
@@ -48,7 +49,7 @@ def _predicted(threshold: float = DEFAULT_THRESHOLD) -> Column:
 
 def fit_logistic_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The terms of the balanced logistic model of all usable responses, and its objective."""
-    rows, _ = selection.prepare(usable_responses(spark, sf_dir), RESPONSE_KEY, HEALTH.features)
+    rows, _ = _prepared(spark, sf_dir)
     learner = LogisticRegression()
     model = learner.fit(rows)
     terms = F.arrays_zip(

@@ -8,6 +8,7 @@ import csv
 import io
 from collections.abc import Sequence
 from dataclasses import replace
+from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -89,17 +90,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines if is_line_table(path) else number_lines(lines)
 
 
-def header_layout(spark: SparkSession, path: str, template: Layout = HEALTH) -> Layout:
-    """The layout that the first file's header gives: the label, then the features."""
+def _first_header(spark: SparkSession, path: str) -> list[str]:
+    """The trimmed cells of the first header. Of CSV text, no later file is opened."""
     lines = _scan(spark, path)
     if is_line_table(path):
-        starts = lines.where("line_no = 1").withColumn("place", F.col("line_id"))
+        starts = [lines.where("line_no = 1").orderBy("line_id")]
     else:
-        place = F.struct("file_path", F.monotonically_increasing_id())
-        starts = lines.where("block_start = 0").withColumn("place", place)
-    header = starts.agg(F.min_by("line", "place").alias("line"))
-    names = header.select(F.transform(split_cells(F.col("line")), trimmed)).first()[0]
-    if len(names or ()) < 2:
+        files = (urlsplit(uri).path for uri in sorted(lines.inputFiles()))
+        first_blocks = lines.where("block_start = 0")
+        starts = (first_blocks.where(F.col("file_path").endswith(file)) for file in files)
+    for start in starts:
+        if header := start.select(F.transform(split_cells(F.col("line")), trimmed)).first():
+            return header[0]
+    return []
+
+
+def header_layout(spark: SparkSession, path: str, template: Layout = HEALTH) -> Layout:
+    """The layout that the first file's header gives: the label, then the features."""
+    names = _first_header(spark, path)
+    if len(names) < 2:
         raise ValueError("The CSV header must name a label and at least one feature")
     if len({name.lower() for name in names} - {""}) < len(names):
         raise ValueError(f"The CSV header has blank or repeated names: {names}")

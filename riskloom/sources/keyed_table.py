@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
@@ -51,13 +51,18 @@ class KeyedTable:
             self._write(distinct)
             return
         with storage.cached(load):
-            kept = self._by_key(self._stored_beside(load), distinct, "left_anti")
+            in_days, _ = self._reach(load)
+            kept = self._by_key(self.read(spark).where(in_days), distinct, "left_anti")
             kept.unionByName(distinct).write.parquet(self._staged, mode="overwrite")
         storage.write_file(spark, self._state, "staged")
         self._apply_staged(spark)
 
     def insert_new(self, load: DataFrame) -> None:
-        """Add one row for each key that is not stored yet. Stored files are never rewritten."""
+        """Add one row for each key that is not stored yet. Stored files are never rewritten.
+
+        Only stored keys within the load's range are read. Where keys rise with time, Parquet's
+        statistics then rule out nearly all earlier files.
+        """
         spark = load.sparkSession
         self._recover(spark)
         distinct = load.dropDuplicates([self.key])
@@ -65,16 +70,16 @@ class KeyedTable:
             self._write(distinct)
             return
         with storage.cached(load):
+            in_days, in_range = self._reach(load)
             # Through the semi join, a small load is matched against stored keys where they lie.
-            seen = self._by_key(self._stored_beside(load), distinct, "left_semi")
+            seen = self._by_key(self.read(spark).where(in_days & in_range), distinct, "left_semi")
             self._write(self._by_key(distinct, seen, "left_anti"))
 
-    def _stored_beside(self, load: DataFrame) -> DataFrame:
-        stored = self.read(load.sparkSession)
-        if self.day is None:
-            return stored
-        days = load.agg(F.collect_set(self.day)).first()[0]
-        return stored.where(F.col(self.day).isin(days) | F.col(self.day).isNull())
+    def _reach(self, load: DataFrame) -> tuple[Column, Column]:
+        """Filters for the stored rows in the load's days, and for those in its range of keys."""
+        key, day = F.col(self.key), F.col(self.day) if self.day else F.lit(None)
+        days, lowest, highest = load.agg(F.collect_set(day), F.min(key), F.max(key)).first()
+        return day.isin(days) | day.isNull(), key.between(lowest, highest) | key.isNull()
 
     def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(F.col(self.key).alias("_key"))

@@ -47,6 +47,7 @@ class FolderTopic:
         reader = reader.format(self.format).options(recursiveFileLookup=True, **self.options)
         records = reader.schema("value string" if self.format == "text" else stored).load(path)
         if skip:
+            # A filter on file metadata is applied to the listing, after the offsets are taken.
             records = records.where("_metadata.file_size < 0")
         return records.selectExpr("binary(value) AS payload") if self.format == "text" else records
 

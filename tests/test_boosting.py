@@ -7,11 +7,10 @@ from riskloom.learners import boosting
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.selection import with_prob
 from riskloom.models.tree_walk import find_leaves, leaf_values
-from tests.samples import learnable, training_table
+from tests.samples import learnable, sigmoid, training_table
 
 RATE = 0.05
-_MEASURED, LABELS = learnable(1200)
-FEATURES = np.clip(np.round(_MEASURED), -2, 2)
+FEATURES, LABELS = learnable(1200)
 PRIOR = np.log(LABELS.mean() / (1 - LABELS.mean()))
 
 
@@ -20,10 +19,6 @@ def rows(spark):
     return training_table(spark, FEATURES, LABELS)
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-margins))
-
-
 def newton_step(members: np.ndarray, prob: np.ndarray) -> float:
     return RATE * (LABELS - prob)[members].sum() / (prob * (1 - prob))[members].sum()
 
@@ -78,12 +73,12 @@ def test_leaves_are_exact_steps_and_the_loss_is_that_of_the_plain_version(rows,
 def test_partitions_and_lost_caches_do_not_change_the_model(spark, rows, monkeypatch):
     learner = BoostedTrees(trees=8, depth=2)
     expected = margins_of(learner.fit(rows))
-    per_tree = boosting._per_tree
+    per_tree, lost = boosting._per_tree, []
 
     def after_losing_caches(*arguments):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             if cached.isCheckpointed():
-                cached.unpersist(True)
+                lost.append(cached.unpersist(True))
         return per_tree(*arguments)
 
     monkeypatch.setattr(boosting, "_per_tree", after_losing_caches)
@@ -91,6 +86,7 @@ def test_partitions_and_lost_caches_do_not_change_the_model(spark, rows, monkeyp
     monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 4)
     monkeypatch.setattr("riskloom.learners.training_rows._MIN_ROWS_PER_TASK", 1)
     assert margins_of(learner.fit(rows.repartition(9))) == pytest.approx(expected, abs=1e-9)
+    assert len(lost) >= 3
 
 
 def test_rows_that_cannot_be_told_apart_get_the_positive_share(spark):

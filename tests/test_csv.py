@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.csv_cells import first_cell, parse_number, parse_numbers, split_cells
 from riskloom.jobs.load import InvalidLinesError, export_labelled, load_labelled
+from riskloom.jobs.publish import publish_lines
 from riskloom.operators import records
 from riskloom.sources.csv_files import header_layout, read_lines, read_numbers, write_lines
+from riskloom.sources.topics import FolderTopic
 from tests.compare import assert_rows
 from tests.samples import TINY, line_table, physical_plan
 
@@ -159,6 +161,24 @@ def test_the_header_gives_the_layout(spark, tmp_path):
         header_layout(spark, str(tmp_path / "2.csv"))
 
 
+def test_the_header_is_that_of_the_first_file_that_is_not_empty(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("")
+    (tmp_path / "b é 100%.csv").write_text("y,a\n")
+    (tmp_path / "c.csv").write_text("y,other\n" + "1,2\n" * 100)
+    assert header_layout(spark, str(tmp_path)).columns == ("y", "a")
+
+
+@pytest.mark.parametrize(("limit", "published"), [(2, [102, 203]), (9, [102, 203, 204, 3002])])
+def test_a_trial_run_looks_as_far_as_it_needs_for_its_lines(spark, tmp_path, limit, published):
+    first, second = ["y,a,b", "1,2,3", "1,2,3,4"], ["y,a,b", "", '0,"1,2",3', "0"]
+    lines = line_table(spark, first, second, *[[]] * 27, ["y,a,b", "1"])
+    topic = FolderTopic(str(tmp_path / "topic"), "record_no int, line_id long")
+    set_aside = FolderTopic(str(tmp_path / "aside"), "line_id long")
+    publish_lines(lines, topic, set_aside, limit, TINY)
+    assert_rows(topic.read(spark).drop("payload"), enumerate(published, start=1))
+    assert [row.line_id for row in set_aside.read(spark).collect()] == [103]
+
+
 def test_written_lines_are_unchanged_and_every_file_has_the_header(spark, tmp_path):
     lines = random_lines('", \t#\\\0a;é', 500)
     write_lines(texts(spark, lines), str(tmp_path), ["y", "a,b"])

@@ -113,7 +113,8 @@ def test_every_split_is_the_best_one_and_every_leaf_is_final():
 
 
 @pytest.mark.parametrize(("task_rows", "max_depth"), [(300, 60), (1, 4)])
-def test_a_forest_is_the_same_wherever_its_nodes_are_split(rows, task_rows, max_depth):
+def test_a_forest_is_the_same_wherever_its_nodes_are_split(rows, task_rows, max_depth, monkeypatch):
+    monkeypatch.setattr("riskloom.learners.forest._NODES_DECIDED_TOGETHER", 2)
     in_tasks = RandomForest(trees=6, max_depth=max_depth)
     from_histograms = replace(in_tasks, task_rows=task_rows).fit(rows.repartition(3))
     np.testing.assert_equal(from_histograms.trees, in_tasks.fit(rows).trees)
