@@ -52,12 +52,9 @@ def json_fields(text: Column, keys: Sequence[str]) -> Column:
     )
 
 
-def json_values(text: Column, keys: Sequence[str]) -> Column:
-    """``json_fields`` as an array of variants."""
-    return let(
-        json_fields(text, keys),
-        lambda fields: F.when(fields.isNotNull(), F.array(*map(fields.getField, keys))),
-    )
+def field_values(fields: str, keys: Sequence[str]) -> Column:
+    """A column of ``json_fields`` or ``plain_numbers`` as an array, in the order of ``keys``."""
+    return vector_of(f"{quoted(fields)}.{quoted(key)}" for key in keys)
 
 
 def as_number(field: Column) -> Column:
@@ -76,10 +73,10 @@ def has_value(field: Column) -> Column:
 
 
 def plain_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """A quick first reading for ``json_numbers``, as a struct of doubles.
+    """A struct with one double per key, at a third of the cost of ``json_fields``.
 
-    It notes any value that is no decimal number or null. A sealing member goes before the text's
-    last byte, and is reached only if that byte is what closes the object.
+    It can be trusted only where ``is_plain``. A sealing member goes before the text's last byte,
+    and is reached only if that byte is what closes the object.
     """
     opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     schema = f"struct<{_fields_of(keys, 'double')}, {_END_KEY}: int, {_UNREAD}: string>"
@@ -87,15 +84,10 @@ def plain_numbers(text: Column, keys: Sequence[str]) -> Column:
     return F.from_json(sealed, schema, {**_OPTIONS, "allowNonNumericNumbers": "false"})
 
 
-def json_numbers(text: Column, keys: Sequence[str], plain: str) -> Column:
-    """The array of the JSON number or null under each key; null unless the text is an object.
-
-    ``plain`` names a column of ``plain_numbers``. Variants cost three times as much, so they are
-    read only for the few texts on which that reading was not clean.
-    """
-    clean = text.endswith("}") & _is_sealed(F.col(plain), text) & F.col(plain)[_UNREAD].isNull()
-    as_read = vector_of(f"{plain}.{quoted(key)}" for key in keys)
-    return F.when(clean, as_read).otherwise(F.transform(json_values(text, keys), as_number))
+def is_plain(text: Column, numbers: Column) -> Column:
+    """Whether ``plain_numbers`` met an object with only decimal numbers and nulls at its keys."""
+    plain = text.endswith("}") & _is_sealed(numbers, text) & numbers[_UNREAD].isNull()
+    return plain.eqNullSafe(True)
 
 
 def json_members(text: Column) -> Column:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.execution import once
 from riskloom.functions.json_fields import (
+    as_number,
     as_string,
+    field_values,
+    is_plain,
+    json_fields,
     json_members,
-    json_numbers,
-    json_values,
     plain_numbers,
 )
 from riskloom.functions.vectors import elements, missing_count, zero_filled
@@ -32,16 +34,26 @@ def sent_before(day: date) -> Column:
     return F.expr(f"sent_at < TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
-def with_numbers(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``numbers``: the JSON number or null under each key; null if the payload is no object."""
+def _parsed(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``numbers``, and the variant ``fields`` of the few payloads that are not plain."""
     text = payload_text()
+    numbers = F.when(F.col("is_plain"), field_values("plain", keys)).when(
+        F.col("fields").isNotNull(), F.transform(field_values("fields", keys), as_number)
+    )
     return (
         messages.withColumn("plain", plain_numbers(text, keys))
-        .withColumn("numbers", once(json_numbers(text, keys, "plain")))
-        .drop("plain")
+        .withColumn("is_plain", is_plain(text, F.col("plain")))
+        .withColumn("fields", F.when(~F.col("is_plain"), json_fields(text, keys)))
+        .withColumn("numbers", once(numbers))
+        .drop("plain", "is_plain")
     )
 
 
+def with_numbers(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``numbers``: the JSON number or null under each key; null if the payload is no object."""
+    return _parsed(messages, keys).drop("fields")
+
+
 def with_features(
     messages: DataFrame, features: Sequence[str], label: str | None = None
 ) -> DataFrame:
@@ -69,8 +81,6 @@ def with_typed_values(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     text = payload_text()
     # The quick way to list keys gives up on NaN and Infinity.
     found_keys = F.coalesce(F.json_object_keys(text), F.map_keys(json_members(text)))
-    texts = F.when(F.exists("numbers", F.isnull), F.transform(json_values(text, keys), as_string))
-    no_texts = F.array_repeat(F.lit(None).cast("string"), len(keys))
-    return with_numbers(messages, keys).withColumns(
-        {"key_count": F.size(found_keys), "texts": texts.otherwise(no_texts)}
-    )
+    texts = F.transform(field_values("fields", keys), as_string)
+    columns = {"key_count": F.size(found_keys), "texts": texts}
+    return _parsed(messages, keys).withColumns(columns).drop("fields")

@@ -15,7 +15,7 @@ from riskloom.operators.ranking import quantile_edges, running_totals, with_valu
 from riskloom.storage import checkpoint
 
 MAX_CANDIDATES = 200
-GRID_CELLS = 2**16
+GRID_CELLS = 2**12
 
 
 def _class_counts() -> list[Column]:

@@ -1 +1 @@
-"""Reading and writing: tables, CSV files, message topics, keyed tables and model bundles."""
+"""Reading and writing: tables, CSV files, topics, keyed tables, score logs and bundles."""
