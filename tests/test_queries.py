@@ -36,7 +36,7 @@ STATED = [
     pytest.param(query, getattr(statements, name.upper()), id=name)
     for queries, statements in MODULES
     for name, query in vars(queries).items()
-    if callable(query) and hasattr(statements, name.upper())
+    if callable(query) and not name.startswith("_") and hasattr(statements, name.upper())
 ]
 
 
