@@ -58,11 +58,15 @@ class BoostedTrees:
         prior = math.log(positives / negatives)
         edges = bin_edges(rows)
         blocks = _binned_blocks(in_full_partitions(rows, negatives + positives), edges, prior)
-        trees = self._boost(blocks, bin_count=1 + max(map(len, edges)))
+        trees = self._boost(blocks, bin_counts=[len(borders) + 1 for borders in edges])
         return TreeEnsemble(BOOSTED, tuple(_served(tree, edges) for tree in trees), prior)
 
-    def _boost(self, blocks: RDD[Block], bin_count: int) -> list[ShallowTree]:
-        """The finished trees. Tasks add the ``recent`` ones to the margins that blocks hold."""
+    def _boost(self, blocks: RDD[Block], bin_counts: list[int]) -> list[ShallowTree]:
+        """The finished trees.
+
+        The margins in the blocks include the ``earlier`` trees, and every pass adds the ``recent``
+        ones anew. Now and then these are stored too, in blocks that take over from the old ones.
+        """
         merge_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_MERGE))
         earlier, recent, growing, held = [], [], [], [blocks]
         try:
@@ -72,12 +76,15 @@ class BoostedTrees:
                 if len(recent) == _TREES_PER_CHECKPOINT:
                     held.append(_kept(held[-1].map(partial(residuals.advanced, recent))))
                     earlier, recent = earlier + recent, []
-                histograms = held[-1].map(partial(residuals.histogram, recent, growing, bin_count))
+                histograms = held[-1].map(partial(residuals.histogram, recent, growing, bin_counts))
                 total = histograms.treeReduce(np.add, merge_depth)
                 if len(held) > 1:
                     held.pop(0).unpersist()
 
-                growing = list(map(self._deepened, growing, _per_tree(total, len(growing))))
+                growing = [
+                    self._deepened(tree, per_leaf, bin_counts)
+                    for tree, per_leaf in zip(growing, _per_tree(total))
+                ]
                 if len(growing[0].levels) == self.depth:
                     recent.append(growing.pop(0))
         finally:
@@ -85,10 +92,12 @@ class BoostedTrees:
                 cached_blocks.unpersist()
         return earlier + recent
 
-    def _deepened(self, tree: ShallowTree, histogram: np.ndarray) -> ShallowTree:
-        """The tree with each leaf split where that explains most of its residuals' variance."""
-        splits, sides = zip(*map(_best_split, histogram))
-        _, residual, curvature = np.concatenate(sides).T
+    def _deepened(
+        self, tree: ShallowTree, per_leaf: np.ndarray, bin_counts: list[int]
+    ) -> ShallowTree:
+        """The tree with each leaf split in two, whose values are damped Newton steps."""
+        splits, sides = zip(*(_best_split(histogram, bin_counts) for histogram in per_leaf))
+        _, residual, curvature = np.hstack(sides)
         steps = self.learning_rate * residual / np.maximum(curvature, _MIN_CURVATURE)
         return ShallowTree((*tree.levels, splits), tuple(steps.tolist()))
 
@@ -118,25 +127,27 @@ def _binned_blocks(rows: DataFrame, edges: list[np.ndarray], prior: float) -> RD
     return _kept(packed.rdd.map(unpack))
 
 
-def _per_tree(histogram: np.ndarray, trees: int) -> list[np.ndarray]:
-    """Each growing tree's own histogram, in which the nodes of the others are merged."""
-    return [histogram.sum(axis=tuple({*range(trees)} - {own})) for own in range(trees)]
+def _per_tree(histogram: np.ndarray) -> list[np.ndarray]:
+    """For each growing tree, the histogram of each of its leaves, whatever the other trees say."""
+    tree_axes = range(2, histogram.ndim)
+    merged = (histogram.sum(axis=tuple({*tree_axes} - {own})) for own in tree_axes)
+    return [np.moveaxis(sums, -1, 0) for sums in merged]
 
 
-def _best_split(histogram: np.ndarray) -> tuple[tuple[int, int], np.ndarray]:
-    """A node's feature and last left bin, with the sums of both sides.
+def _best_split(histogram: np.ndarray, bin_counts: list[int]) -> tuple[tuple[int, int], np.ndarray]:
+    """The feature and last left bin that explain most of the residuals, and both sides' sums.
 
     A node whose rows cannot be told apart sends all of them left.
     """
-    left = histogram.cumsum(axis=1)
-    sides = np.stack([left, left[:, -1:] - left])
-    rows, residual = sides[..., 0], sides[..., 1]
-    explained = (residual**2 / np.maximum(rows, 1)).sum(axis=0)
-    explained[rows.min(axis=0) == 0] = -1
-    feature, last_bin = np.unravel_index(explained.argmax(), explained.shape)
-    if explained[feature, last_bin] < 0:
-        last_bin = explained.shape[1] - 1
-    return (int(feature), int(last_bin)), sides[:, feature, last_bin]
+    per_feature = np.split(histogram, np.cumsum(bin_counts[:-1]), axis=1)
+    left = np.hstack([sums.cumsum(axis=1) for sums in per_feature])
+    sides = np.stack([left, left[:, -1:] - left], axis=2)
+    rows, residual, _ = sides
+    explained = (residual**2 / np.maximum(rows, 1)).sum(axis=1)
+    parts_rows = rows.min(axis=1) > 0
+    best = np.where(parts_rows, explained, -1).argmax() if parts_rows.any() else -1
+    splits = [(feature, last) for feature, count in enumerate(bin_counts) for last in range(count)]
+    return splits[best], sides[:, best]
 
 
 def _served(tree: ShallowTree, edges: list[np.ndarray]) -> Tree:

@@ -42,20 +42,24 @@ def advanced(trees: Sequence[ShallowTree], block: Block) -> Block:
 
 
 def histogram(
-    recent: Sequence[ShallowTree], growing: Sequence[ShallowTree], bin_count: int, block: Block
+    recent: Sequence[ShallowTree],
+    growing: Sequence[ShallowTree],
+    bin_counts: Sequence[int],
+    block: Block,
 ) -> np.ndarray:
     """The rows, their residuals and the loss's curvature, summed after the ``recent`` trees.
 
-    The axes are the leaves of each growing tree, the feature, its bin, and these three sums.
+    The axes are these three sums, the bins of all features end to end, and then the leaves of each
+    growing tree.
     """
     prob = (1 + np.tanh(advanced(recent, block).margins / 2)) / 2
     amounts = (None, block.labels - prob, prob * (1 - prob))
     leaf_counts = [len(tree.leaves) for tree in growing]
     leaves = np.ravel_multi_index([_leaf_numbers(tree, block) for tree in growing], leaf_counts)
-    first_cell, cell_count = leaves * bin_count, math.prod(leaf_counts) * bin_count
+    cells_per_bin = math.prod(leaf_counts)
 
-    sums = np.empty((len(block.bins), len(amounts), cell_count))
-    for feature, bins in enumerate(block.bins):
-        cell = first_cell + bins
-        sums[feature] = [np.bincount(cell, amount, cell_count) for amount in amounts]
-    return np.moveaxis(sums.reshape(*sums.shape[:2], *leaf_counts, bin_count), (0, 1), (-3, -1))
+    sums = []
+    for bins, bin_count in zip(block.bins, bin_counts):
+        cell = bins.astype(np.intp) * cells_per_bin + leaves
+        sums.append([np.bincount(cell, amount, bin_count * cells_per_bin) for amount in amounts])
+    return np.hstack(sums).reshape(len(amounts), -1, *leaf_counts)
