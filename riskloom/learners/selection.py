@@ -24,7 +24,7 @@ from riskloom.operators.reports import DEFAULT_EVALUATION, TUNED_EVALUATION
 from riskloom.operators.scaling import fit_scaler, standardize
 from riskloom.operators.splits import FOLDS, TEST_SHARE, nested_split, stratified_folds
 from riskloom.operators.thresholds import tune_threshold
-from riskloom.session import concurrently, spread
+from riskloom.session import concurrently
 from riskloom.sources.score_log import ScoreLog
 from riskloom.storage import checkpoint
 
@@ -67,7 +67,7 @@ def prepare(
     The rows are checkpointed first, since splitting, scaling and fitting each read them. Test rows
     have no say in the scaler.
     """
-    rows = checkpoint(spread(rows.withColumn("row_key", F.col(key))))
+    rows = checkpoint(rows.withColumn("row_key", F.col(key)))
     if split is not None:
         rows = split(rows, "row_key")
     scaler = fit_scaler(rows.where("role != 'test'") if "role" in rows.columns else rows, names)

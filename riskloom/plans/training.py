@@ -23,7 +23,7 @@ from riskloom.operators.reports import DEFAULT_EVALUATION, TUNED_EVALUATION
 from riskloom.operators.responses import with_filled_features
 from riskloom.operators.scoring import score
 from riskloom.plans.inputs import RESPONSE_KEY, health_messages, usable_responses
-from riskloom.session import concurrently
+from riskloom.session import concurrently, spread
 from riskloom.sources.bundles import catalog_bundle, load_bundle, save_bundle
 from riskloom.sources.tables import read_table, table_path
 from riskloom.storage import checkpoint, work_folder
@@ -35,7 +35,8 @@ RETRAINING_DAY = date(2025, 3, 22)
 def _prepared(
     spark: SparkSession, sf_dir: str, split: selection.Split | None = None
 ) -> tuple[DataFrame, Scaler]:
-    return selection.prepare(usable_responses(spark, sf_dir), RESPONSE_KEY, HEALTH.features, split)
+    rows = spread(usable_responses(spark, sf_dir))
+    return selection.prepare(rows, RESPONSE_KEY, HEALTH.features, split)
 
 
 def _probability() -> Column:
@@ -169,7 +170,8 @@ def bundle_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _history_and_later(spark: SparkSession, sf_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
     examples = checkpoint(retrain.labelled_examples(health_messages(spark, sf_dir)))
-    history = retrain.history_before(usable_responses(spark, sf_dir), RESPONSE_KEY, examples, day)
+    responses = spread(usable_responses(spark, sf_dir))
+    history = retrain.history_before(responses, RESPONSE_KEY, examples, day)
     return history, examples.where(F.col("sent_date") >= day)
 
 

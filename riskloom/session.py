@@ -18,7 +18,10 @@ def session_builder(name: str = "riskloom", web_ui: bool = False) -> SparkSessio
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", web_ui)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        # Streams share Python workers and compiled code with the rest of the application.
+        .config("spark.sql.artifact.isolation.enabled", False)
+        .config("spark.sql.codegen.cache.maxEntries", 1_000)
     )
 
 

@@ -17,7 +17,8 @@ class ScoreLog:
     """One run's part of the ``run_scores`` table at ``path``.
 
     Every fit has a partition of its own, so fits can write side by side, and a query about one
-    run or stage opens no other.
+    run or stage opens no other. ``response_id`` holds the key of the training rows, which for a run
+    on CSV is the ``line_id``.
     """
 
     path: str
