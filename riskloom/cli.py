@@ -94,12 +94,14 @@ _ARGUMENTS = {
     "--drain": {"help": "handle what is there, then stop", "action": "store_true"},
     "--interval": {"help": "least seconds between batches", "type": int, "default": 0},
     "--envelope": {"help": "columns carried beside each message, as DDL", "default": ENVELOPE},
+    "--state-partitions": {"help": "fixed at the first start", "type": int, "default": 16},
     "--quarantine": {"help": "TOPIC for incomplete messages", "type": topic_at},
     "--display": {"help": f"'{CONSOLE}' or a folder for a short feed of predictions"},
     "--output": {"help": "folder to write; default: the console", "default": CONSOLE},
 }
 _TRAINING = ("--test-share", "--folds", "--seed", "--models", "--score-log", "--run-id")
 _STREAMING = ("checkpoint", "--start", "--drain", "--interval", "--envelope")
+_MONITORING = ("source", "output", *_STREAMING, "--columns", "--state-partitions")
 
 _COMMANDS: dict[str, tuple[Action, tuple[str, ...]]] = {}
 
@@ -134,6 +136,12 @@ def _run(args: Namespace) -> Run:
     return Run(args.checkpoint, args.start, args.drain, args.interval)
 
 
+def _run_monitor(spark: SparkSession, monitor: monitors.Monitor, args: Namespace) -> None:
+    # Every batch commits a state file per partition, and a cluster's default may be thousands.
+    spark.conf.set("spark.sql.shuffle.partitions", args.state_partitions)
+    await_all([monitor.start(spark, _source(args), _run(args))])
+
+
 @_command("check", "csv")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Count the CSV files that a strict load would accept or refuse."""
@@ -236,19 +244,17 @@ def _everything(spark: SparkSession, args: Namespace) -> None:
     csv_to_predictions(spark, args.csv, args.output, _settings(args), layout).show(truncate=False)
 
 
-@_command("monitor", "figures", "source", "output", *_STREAMING, "--columns")
+@_command("monitor", "figures", *_MONITORING)
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of figures about a topic up to date."""
-    monitor = _MONITORS[args.figures](args.output, _layout(spark, args.columns))
-    await_all([monitor.start(spark, _source(args), _run(args))])
+    _run_monitor(spark, _MONITORS[args.figures](args.output, _layout(spark, args.columns)), args)
 
 
-@_command("live-metrics", "bundle", "source", "output", *_STREAMING, "--columns")
+@_command("live-metrics", "bundle", *_MONITORING)
 def _live_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of a bundle's daily metrics on labelled messages up to date."""
     bundle, layout = load_bundle(spark, args.bundle), _layout(spark, args.columns)
-    monitor = monitors.metrics_monitor(args.output, bundle, layout)
-    await_all([monitor.start(spark, _source(args), _run(args))])
+    _run_monitor(spark, monitors.metrics_monitor(args.output, bundle, layout), args)
 
 
 @_command("score-table", "bundle", "table", "key", "output")

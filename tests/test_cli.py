@@ -51,7 +51,8 @@ def test_published_messages_have_ids_and_times_for_the_stored_tables(spark, fold
     main(f"backfill {folder}/model {tmp_path}/in {tmp_path}/table".split())
     main(f"score-once {folder}/model {tmp_path}/in {tmp_path}/table {tmp_path}/c {DRAIN}".split())
     main(f"archive {tmp_path}/out {tmp_path}/archive".split())
-    main(f"monitor hourly {tmp_path}/out {tmp_path}/hours {tmp_path}/monitor {DRAIN}".split())
+    monitor = f"monitor hourly {tmp_path}/out {tmp_path}/hours {tmp_path}/monitor"
+    main(f"{monitor} {DRAIN} --state-partitions 8".split())
 
     sent = 2 * 0.2 * ROWS
     assert spark.read.parquet(f"{tmp_path}/table/rows").count() == sent
