@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from riskloom.storage import checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    limit: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join with a table of narrow rows, one per key, without gathering a hot key in one task.
+    """Inner or left join with narrow rows, one per key, without gathering a hot key in one task.
 
     A lookup of at most ``limit`` rows is broadcast. Of a longer one, only the ``limit`` keys most
     frequent in ``rows`` are; the others are then rare enough for a shuffle.
@@ -21,11 +25,12 @@ def join_lookup(
     keys = list(keys)
     lookup = checkpoint(lookup)
     if lookup.count() <= limit:
-        return rows.join(F.broadcast(lookup), keys)
+        return rows.join(F.broadcast(lookup), keys, how)
 
     sizes = checkpoint(rows.groupBy(*keys).count())
     total = sizes.agg(F.sum("count")).first()[0] or 0
     hot = F.broadcast(sizes.where(F.col("count") > total / limit).select(*keys))
-    hot_rows = rows.join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys)
-    cold_rows = rows.join(hot, keys, "left_anti").join(lookup.hint("merge"), keys)
+    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    hot_rows = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
+    cold_rows = rows.join(hot, keys, "left_anti").join(lookup.hint("merge"), keys, how)
     return hot_rows.unionByName(cold_rows)
