@@ -1,0 +1,85 @@
+"""Joining every element of an array to a small table, without shuffling the elements."""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_OUTPUT_BATCH_BYTES = 2**20
+
+
+class _Rows:
+    """Rows whose parts are being laid end to end. The last one may be unfinished."""
+
+    def __init__(self):
+        self.heads, self.starts, self.data, self.position = [], [], bytearray(), -1
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        if not batch.num_rows:
+            return
+        heads, positions, parts = batch.columns
+        positions = positions.to_numpy()
+        opens = positions == 0
+        if not (opens | (np.diff(positions, prepend=self.position) == 1)).all():
+            raise RuntimeError("The join did not keep the elements of a row in order")
+        self.position = positions[-1]
+        _, offsets, data = parts.buffers()
+        width = np.int64 if pa.types.is_large_binary(parts.type) else np.int32
+        offsets = np.frombuffer(offsets, width, parts.offset + len(parts) + 1)[parts.offset :]
+        first = np.flatnonzero(opens)
+        self.heads.append(heads.take(first))
+        shift = len(self.data) - int(offsets[0])
+        self.starts += [start + shift for start in offsets[first].tolist()]
+        self.data += memoryview(data)[offsets[0] : offsets[-1]]
+
+    def batch(self, finish: Callable[[bytes], bytes]) -> pa.RecordBatch:
+        values = [finish(self.data[a:b]) for a, b in pairwise([*self.starts, len(self.data)])]
+        columns = [pa.concat_arrays(self.heads), pa.array(values, pa.binary())]
+        return pa.record_batch(columns, ["row", "value"])
+
+
+def _concatenate(
+    batches: Iterator[pa.RecordBatch], finish: Callable[[bytes], bytes]
+) -> Iterator[pa.RecordBatch]:
+    rows = _Rows()
+    for batch in batches:
+        cut = batch["position"].index(0).as_py() if len(rows.data) > _OUTPUT_BATCH_BYTES else -1
+        if cut >= 0:
+            rows.add(batch[:cut])
+            yield rows.batch(finish)
+            rows, batch = _Rows(), batch[cut:]
+        rows.add(batch)
+    if rows.starts:
+        yield rows.batch(finish)
+
+
+def join_in_order(
+    rows: DataFrame,
+    carried: Column,
+    keys: Column,
+    table: DataFrame,
+    missing: bytes,
+    finish: Callable[[bytes], bytes],
+) -> DataFrame:
+    """One (row, value) per input row: the struct ``carried``, and the parts of its ``keys``.
+
+    ``table`` has one (key, part) per key and is broadcast, so the caller must bound it. A key that
+    it lacks gives ``missing``. The parts are concatenated by position and passed to ``finish``.
+
+    A broadcast join leaves the elements of a row together in their task, so they are put back
+    together there. Positions are checked on the way.
+    """
+    elements = rows.select(carried.alias("row"), F.posexplode_outer(keys).alias("position", "key"))
+    position = F.coalesce("position", F.lit(0))
+    parts = (
+        elements.select(
+            F.when(position == 0, F.col("row")).alias("row"), position.alias("position"), "key"
+        )
+        .join(F.broadcast(table.toDF("key", "part")), "key", "left")
+        .select("row", "position", F.coalesce("part", F.lit(missing)).alias("value"))
+    )
+    schema = parts.drop("position").schema
+    return parts.mapInArrow(lambda batches: _concatenate(batches, finish), schema)
