@@ -1,13 +1,9 @@
-"""Gradient-boosted trees with logistic loss, at one pass over the rows for each tree.
+"""Gradient-boosted trees with logistic loss, at one pass over the rows for each level of a tree.
 
-Rows are cached in blocks of one byte per feature. In a pass every block sums its residuals into a
-histogram of fixed size, Spark adds the histograms up, and the splits are read off the total.
-
-A pass can only deepen a tree by one level, so trees are grown staggered: the pass that gives one
-tree its last splits and its leaves also gives the next ones their upper splits. Those upper splits
-are thus chosen a tree or two early, which at a small learning rate hardly changes them. Leaves are
-always the exact Newton step on all rows after all earlier trees, as in Friedman, "Greedy Function
-Approximation" (2001). MLlib needs a pass for every level, and its leaves are plain gradient steps.
+Rows are cached in blocks of bin numbers. In a pass every block sums its residuals into a histogram
+of fixed size, Spark adds the histograms up, and the splits are read off the total. Every split and
+leaf comes from all rows after all earlier trees, and leaves are Newton steps, as in Friedman,
+"Greedy Function Approximation" (2001). MLlib has no prior, and its leaves are plain gradient steps.
 """
 
 import math
@@ -23,14 +19,15 @@ from pyspark.sql import DataFrame, Row
 from riskloom.learners import residuals
 from riskloom.learners.residuals import Block, ShallowTree
 from riskloom.learners.training_rows import bin_edges, both_class_sizes, in_full_partitions
-from riskloom.models.tree_walk import Tree, as_bins, as_matrix
+from riskloom.models.tree_walk import Tree, as_matrix
 from riskloom.models.trees import BOOSTED, TreeEnsemble
 from riskloom.storage import shared_root
 
-# A histogram has a part for each combination of the growing trees' nodes: 64 at this depth.
-MAX_DEPTH = 4
+# A row's node is held in a byte.
+MAX_DEPTH = 8
 
-_TREES_PER_CHECKPOINT = 25
+_TREES_PER_CACHE = 5
+_TREES_PER_CHECKPOINT = 50
 _HISTOGRAMS_PER_MERGE = 64
 
 # Keeps the step of an empty or fully learned leaf finite.
@@ -41,12 +38,14 @@ _MIN_CURVATURE = 1e-6
 class BoostedTrees:
     """Settings of the boosted model. Classes are not weighted, so its probabilities stay honest.
 
-    Nothing in the fit is random. For deeper trees, pass a ``GBTClassifier`` to ``MllibLearner``.
+    All rows are used, and nothing in the fit is random. Trees may split between any two values of
+    a feature that has at most ``max_bins``, and otherwise at that many exact quantiles.
     """
 
     trees: int = 200
     learning_rate: float = 0.05
     depth: int = 3
+    max_bins: int = 4096
 
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= MAX_DEPTH:
@@ -56,37 +55,35 @@ class BoostedTrees:
         """Fit on training rows, starting from the log odds of the positive class."""
         negatives, positives = both_class_sizes(rows)
         prior = math.log(positives / negatives)
-        edges = bin_edges(rows)
-        blocks = _binned_blocks(in_full_partitions(rows, negatives + positives), edges, prior)
-        trees = self._boost(blocks, bin_counts=[len(borders) + 1 for borders in edges])
+        edges, total = bin_edges(rows, self.max_bins), negatives + positives
+        blocks = _binned_blocks(in_full_partitions(rows, total), edges, prior)
+        # The finest unit in which a block's sums are exact doubles and the total fits a long.
+        unit = 2.0 ** -min(36, 62 - total.bit_length())
+        trees = self._boost(blocks, [len(borders) + 1 for borders in edges], unit)
         return TreeEnsemble(BOOSTED, tuple(_served(tree, edges) for tree in trees), prior)
 
-    def _boost(self, blocks: RDD[Block], bin_counts: list[int]) -> list[ShallowTree]:
+    def _boost(self, blocks: RDD[Block], bin_counts: list[int], unit: float) -> list[ShallowTree]:
         """The finished trees.
 
-        The margins in the blocks include the ``earlier`` trees, and every pass adds the ``recent``
-        ones anew. Now and then these are stored too, in blocks that take over from the old ones.
+        The margins in the blocks include the ``earlier`` trees, and every pass adds the few
+        ``recent`` ones anew, until blocks that include them too take over from the old ones.
         """
         merge_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_MERGE))
-        earlier, recent, growing, held = [], [], [], [blocks]
+        earlier, recent, held = [], [], [blocks]
         try:
-            for pass_no in range(self.trees + self.depth - 1):
-                if pass_no < self.trees:
-                    growing.append(residuals.ROOT)
-                if len(recent) == _TREES_PER_CHECKPOINT:
-                    held.append(_kept(held[-1].map(partial(residuals.advanced, recent))))
+            for tree_no in range(self.trees):
+                if len(recent) == _TREES_PER_CACHE:
+                    moved_on = held[-1].map(partial(residuals.advanced, recent))
+                    held.append(_kept(moved_on, tree_no % _TREES_PER_CHECKPOINT == 0))
                     earlier, recent = earlier + recent, []
-                histograms = held[-1].map(partial(residuals.histogram, recent, growing, bin_counts))
-                total = histograms.treeReduce(np.add, merge_depth)
+                tree = residuals.ROOT
+                for _ in range(self.depth):
+                    sums = partial(residuals.histogram, recent, tree, bin_counts, unit)
+                    total = held[-1].map(sums).treeReduce(np.add, merge_depth)
+                    tree = self._deepened(tree, total * [[1], [unit], [unit]], bin_counts)
+                recent.append(tree)
                 if len(held) > 1:
                     held.pop(0).unpersist()
-
-                growing = [
-                    self._deepened(tree, per_leaf, bin_counts)
-                    for tree, per_leaf in zip(growing, _per_tree(total))
-                ]
-                if len(growing[0].levels) == self.depth:
-                    recent.append(growing.pop(0))
         finally:
             for cached_blocks in held:
                 cached_blocks.unpersist()
@@ -102,24 +99,27 @@ class BoostedTrees:
         return ShallowTree((*tree.levels, splits), tuple(steps.tolist()))
 
 
-def _kept(blocks: RDD[Block]) -> RDD[Block]:
-    """Cache blocks for the coming passes, with a checkpoint to read if an executor is lost."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return blocks
+def _kept(blocks: RDD[Block], with_checkpoint: bool = True) -> RDD[Block]:
+    """Cache blocks for the coming passes. Lost ones are rebuilt from the last checkpoint."""
+    if with_checkpoint:
+        blocks.checkpoint()
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _binned_blocks(rows: DataFrame, edges: list[np.ndarray], prior: float) -> RDD[Block]:
     """The rows as one block per Arrow batch. An RDD spares each pass the planning of a query."""
+    bin_type = np.min_scalar_type(max(map(len, edges)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = as_bins(as_matrix(batch["features"]), edges)
+            columns = as_matrix(batch["features"]).T
+            bins = np.array(list(map(np.searchsorted, edges, columns)), bin_type)
             labels = batch["label"].to_numpy() == 1
             yield pa.record_batch({"bins": [bins.tobytes()], "labels": [labels.tobytes()]})
 
     def unpack(row: Row) -> Block:
         labels = np.frombuffer(row.labels, bool)
-        bins = np.frombuffer(row.bins, np.uint8).reshape(len(edges), len(labels))
+        bins = np.frombuffer(row.bins, bin_type).reshape(len(edges), len(labels))
         return Block(bins, labels, np.full(len(labels), prior))
 
     shared_root(rows.sparkSession)
@@ -127,13 +127,6 @@ def _binned_blocks(rows: DataFrame, edges: list[np.ndarray], prior: float) -> RD
     return _kept(packed.rdd.map(unpack))
 
 
-def _per_tree(histogram: np.ndarray) -> list[np.ndarray]:
-    """For each growing tree, the histogram of each of its leaves, whatever the other trees say."""
-    tree_axes = range(2, histogram.ndim)
-    merged = (histogram.sum(axis=tuple({*tree_axes} - {own})) for own in tree_axes)
-    return [np.moveaxis(sums, -1, 0) for sums in merged]
-
-
 def _best_split(histogram: np.ndarray, bin_counts: list[int]) -> tuple[tuple[int, int], np.ndarray]:
     """The feature and last left bin that explain most of the residuals, and both sides' sums.
 

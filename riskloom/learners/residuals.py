@@ -1,6 +1,5 @@
 """The step of boosting that runs inside tasks: summing one block's residuals into a histogram."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -43,23 +42,22 @@ def advanced(trees: Sequence[ShallowTree], block: Block) -> Block:
 
 def histogram(
     recent: Sequence[ShallowTree],
-    growing: Sequence[ShallowTree],
+    growing: ShallowTree,
     bin_counts: Sequence[int],
+    unit: float,
     block: Block,
 ) -> np.ndarray:
     """The rows, their residuals and the loss's curvature, summed after the ``recent`` trees.
 
-    The axes are these three sums, the bins of all features end to end, and then the leaves of each
-    growing tree.
+    The axes are the leaves of the growing tree, these three sums, and the bins of all features end
+    to end. The last two sums count whole ``unit``s, so the order of adding cannot change them.
     """
     prob = (1 + np.tanh(advanced(recent, block).margins / 2)) / 2
-    amounts = (None, block.labels - prob, prob * (1 - prob))
-    leaf_counts = [len(tree.leaves) for tree in growing]
-    leaves = np.ravel_multi_index([_leaf_numbers(tree, block) for tree in growing], leaf_counts)
-    cells_per_bin = math.prod(leaf_counts)
+    amounts = (None, np.rint((block.labels - prob) / unit), np.rint(prob * (1 - prob) / unit))
+    leaves, leaf_count = _leaf_numbers(growing, block), len(growing.leaves)
 
     sums = []
     for bins, bin_count in zip(block.bins, bin_counts):
-        cell = bins.astype(np.intp) * cells_per_bin + leaves
-        sums.append([np.bincount(cell, amount, bin_count * cells_per_bin) for amount in amounts])
-    return np.hstack(sums).reshape(len(amounts), -1, *leaf_counts)
+        cell = bins.astype(np.intp) * leaf_count + leaves
+        sums.append([np.bincount(cell, amount, bin_count * leaf_count) for amount in amounts])
+    return np.hstack(sums).astype(np.int64).reshape(3, -1, leaf_count).transpose(2, 0, 1)

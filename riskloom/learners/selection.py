@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import COUNTS, DEFAULT_THRESHOLD, METRICS
 from riskloom.learners.boosting import BoostedTrees
-from riskloom.learners.forest import RandomForest
+from riskloom.learners.forest import MAX_TRAINING_ROWS, RandomForest
 from riskloom.learners.linear import LogisticRegression
 from riskloom.learners.training_rows import Learner, both_class_sizes
 from riskloom.models.bundle import Bundle, Model
@@ -34,9 +34,10 @@ logger = logging.getLogger(__name__)
 Split = Callable[[DataFrame, str], DataFrame]
 
 
-def default_candidates() -> dict[str, Learner]:
+def default_candidates(forest_rows: int = MAX_TRAINING_ROWS) -> dict[str, Learner]:
     """The three learners that a training run compares. An earlier one wins a tie."""
-    return {LOGISTIC: LogisticRegression(), FOREST: RandomForest(), BOOSTED: BoostedTrees()}
+    forest = RandomForest(max_training_rows=forest_rows)
+    return {LOGISTIC: LogisticRegression(), FOREST: forest, BOOSTED: BoostedTrees()}
 
 
 @dataclass(frozen=True)
@@ -94,9 +95,10 @@ def cross_validate(
 ) -> DataFrame:
     """Counts and metrics at the default threshold, per ``model_name`` and held-out ``fold``.
 
-    The fits run side by side, since each leaves the cluster idle between its passes. Only a
-    checkpointed row of counts outlives each model.
+    The fits run side by side, since each leaves the cluster idle between its passes. They share one
+    checkpoint of the scaled and folded rows, and only a row of counts outlives each model.
     """
+    folded = checkpoint(folded)
 
     def trial(name: str, fold: int) -> DataFrame:
         scores = held_out_scores(folded, candidates[name], fold)

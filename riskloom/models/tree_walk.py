@@ -9,6 +9,9 @@ import pyarrow as pa
 # Per node: its two children, the feature and value it splits at, and its value as a leaf.
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
+# The same with the children as one table of (right, left), in which a leaf leads back to itself.
+Walk = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 _STEPS_BETWEEN_SWEEPS = 4
 _SHARED_MASKS = 4096
 
@@ -19,62 +22,77 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def as_bins(matrix: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """One array of bytes per feature: how many of its edges each row's value is above."""
-    return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8)
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``as_matrix``."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Limits a hair above halfway, so that rounding never decides for a value in the middle."""
+    limit = low * (0.5 - 1e-9) + high * (0.5 + 1e-9)
+    return np.where((low <= limit) & (limit < high), limit, low)
+
+
+def as_walk(tree: Tree) -> Walk:
+    """A tree in the form in which rows follow it."""
+    left, right, feature, limit, value = tree
+    itself = np.arange(len(left), dtype=np.int32)[:, None]
+    successors = np.where(left[:, None] < 0, itself, np.column_stack([right, left]))
+    return successors, np.where(left < 0, 0, feature), limit, value
 
 
-def find_leaves(
-    left: np.ndarray, right: np.ndarray, feature: np.ndarray, limit: np.ndarray, matrix: np.ndarray
-) -> np.ndarray:
-    """The node at which each row ends. A row goes left when its feature is at most the limit."""
-    is_leaf = left < 0
-    itself = np.arange(len(left))
-    # Leaves lead back to themselves, so finished rows need only be swept out now and then.
-    successor = np.where(is_leaf[:, None], itself[:, None], np.column_stack([right, left])).ravel()
-    feature = np.where(is_leaf, 0, feature).astype(np.intp)
+def step(walk: Walk, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The next node of some rows. A row goes left when its feature is at most the limit."""
+    successors, feature, limit, _ = walk
+    goes_left = matrix.take(rows * matrix.shape[1] + feature.take(nodes)) <= limit.take(nodes)
+    return successors.take(2 * nodes + goes_left).astype(np.intp)
 
-    values = matrix.ravel()
-    rows = np.arange(len(matrix))
-    node = np.zeros(len(matrix), np.intp)
-    leaves = np.empty_like(node)
+
+def find_leaves(walk: Walk, matrix: np.ndarray) -> np.ndarray:
+    """The node at which each row ends. Finished rows need only be swept out now and then."""
+    rows, nodes = np.arange(len(matrix)), np.zeros(len(matrix), np.intp)
+    leaves = np.empty_like(nodes)
     while len(rows):
-        starts = rows * matrix.shape[1]
         for _ in range(_STEPS_BETWEEN_SWEEPS):
-            goes_left = values.take(starts + feature.take(node)) <= limit.take(node)
-            node = successor.take(2 * node + goes_left)
-        leaves[rows] = node
-        walking = np.flatnonzero(~is_leaf.take(node))
-        rows, node = rows.take(walking), node.take(walking)
+            nodes = step(walk, matrix, rows, nodes)
+        leaves[rows] = nodes
+        walking = np.flatnonzero(walk[0].take(2 * nodes) != nodes)
+        rows, nodes = rows.take(walking), nodes.take(walking)
     return leaves
 
 
-def _select_leaves(splits: Sequence[np.ndarray], goes_left: Callable) -> np.ndarray | int:
+def _select_leaves(walk: Walk, goes_left: Callable) -> np.ndarray | int:
     """``find_leaves`` for a small tree, where every node picks one of its children's answers.
 
     That is more steps than a walk, but each is a bitwise operation on one byte per row, and all of
     them together take a fraction of the time of the walk's scattered reads.
     """
-    left, right, feature, limit = (array.tolist() for array in splits)
+    successors, feature, limit = (array.tolist() for array in walk[:-1])
 
     def below(node: int) -> np.ndarray | int:
-        if left[node] < 0:
+        right, left = successors[node]
+        if left == node:
             return node
-        otherwise = below(right[node])
-        return otherwise ^ (goes_left(feature[node], limit[node]) & (below(left[node]) ^ otherwise))
+        otherwise = below(right)
+        return otherwise ^ (goes_left(feature[node], limit[node]) & (below(left) ^ otherwise))
 
     return below(0)
 
 
-def leaf_values(trees: Sequence[Tree], matrix: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree in turn, the leaf value that each row reaches."""
+def leaves_reached(walks: Sequence[Walk], matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree in turn, the leaf that each row reaches."""
     columns = np.ascontiguousarray(matrix.T)
 
     @lru_cache(_SHARED_MASKS)
     def goes_left(feature: int, limit: float) -> np.ndarray:
         return (columns[feature] <= limit) * np.uint8(0xFF)
 
-    for *splits, leaf_value in trees:
-        small = 1 < len(leaf_value) <= 0xFF
-        leaves = _select_leaves(splits, goes_left) if small else find_leaves(*splits, matrix)
-        yield leaf_value.take(leaves)
+    for walk in walks:
+        small = 1 < len(walk[-1]) <= 0xFF
+        yield _select_leaves(walk, goes_left) if small else find_leaves(walk, matrix)
+
+
+def leaf_values(walks: Sequence[Walk], matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree in turn, the leaf value that each row reaches."""
+    return (walk[-1].take(leaves) for walk, leaves in zip(walks, leaves_reached(walks, matrix)))

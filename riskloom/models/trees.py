@@ -5,6 +5,7 @@ join against the nodes would multiply every row by the number of trees.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ NODE_TYPES = {
     "split_value": pa.float64(),
     "leaf_value": pa.float64(),
 }
+TREE_SCHEMA = pa.schema(
+    {"tree_no": pa.int32()} | {name: pa.list_(item) for name, item in NODE_TYPES.items()}
+)
 
 
 def check_size(node_count: int) -> None:
@@ -36,6 +40,11 @@ def check_size(node_count: int) -> None:
         raise ValueError(f"A tree model needs 1 to {MAX_NODES} nodes, not {node_count}")
 
 
+def check_stored_size(trees: DataFrame) -> None:
+    """``check_size`` for a table of trees, before it is collected."""
+    check_size(trees.agg(F.sum(F.size("left_child"))).first()[0] or 0)
+
+
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
     """A ``random_forest``, which averages its leaves, or a ``gbt``, which adds them to a margin.
@@ -70,15 +79,16 @@ class TreeEnsemble:
 
     def to_table(self) -> pa.Table:
         """The inverse of ``from_table``."""
-        lists = {
-            name: pa.array(arrays, pa.list_(NODE_TYPES[name]))
-            for name, arrays in zip(NODE_TYPES, zip(*self.trees))
-        }
-        return pa.table({"tree_no": pa.array(self.numbers, pa.int32()), **lists})
+        return pa.table([self.numbers, *map(list, zip(*self.trees))], schema=TREE_SCHEMA)
+
+    @cached_property
+    def walks(self) -> tuple[tree_walk.Walk, ...]:
+        """The trees in the form in which rows follow them, which is built once."""
+        return tuple(map(tree_walk.as_walk, self.trees))
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
-        """The trees, sent once to each executor. Their size was checked on construction."""
-        return spark.sparkContext.broadcast(self.trees)
+        """The ``walks``, sent once to each executor. Their size was checked on construction."""
+        return spark.sparkContext.broadcast(self.walks)
 
     def with_output(self, rows: DataFrame, scaled: str, name: str) -> DataFrame:
         """Add the forest's mean leaf or the boosted margin, for an array of scaled features."""

@@ -73,6 +73,23 @@ def stratified_split(
     return rows.withColumn("role", F.when(is_test, "test").otherwise("train"))
 
 
+def stratified_sample(
+    rows: DataFrame, key: str, sizes: Mapping[int, int], count: int, seed: int = SEED
+) -> DataFrame:
+    """Exactly ``count`` rows in the ratio of the class ``sizes``, or all if there are no more.
+
+    A class that occurs keeps at least one row.
+    """
+    if count < 2:
+        raise ValueError(f"A stratified sample needs at least 2 rows, not {count}")
+    if (total := sum(sizes.values())) <= count:
+        return rows
+    positives = round(count * sizes[1] / total)
+    positives = min(max(positives, min(sizes[1], 1)), count - min(sizes[0], 1))
+    ends = {0: [count - positives], 1: [positives]}
+    return rows.where(_part_no(rows, ticket(key, seed, "sample"), sizes, ends) == 0)
+
+
 def validation_split(
     rows: DataFrame, key: str, validation_share: float = VALIDATION_SHARE, seed: int = SEED
 ) -> DataFrame:

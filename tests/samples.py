@@ -51,6 +51,15 @@ def learnable(count: int, width: int = 5, seed: int = 0) -> tuple[np.ndarray, np
     return features, (random.random(count) < sigmoid(margin)).astype(int)
 
 
+def varied(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """``learnable`` rows whose first feature never repeats, with nine flags that are rarely set."""
+    random = np.random.default_rng(1)
+    features, labels = learnable(count, width=3)
+    features[:, 0] += random.random(count)
+    flags = random.random((count, 9)) < np.geomspace(0.003, 0.3, 9)
+    return np.column_stack([features, flags]), labels
+
+
 def training_table(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> DataFrame:
     rows = zip(range(len(labels)), labels.tolist(), features.tolist())
     return spark.createDataFrame(list(rows), "row_key long, label int, features array<double>")

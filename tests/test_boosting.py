@@ -6,11 +6,12 @@ import pytest
 from riskloom.learners import boosting
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.selection import with_prob
-from riskloom.models.tree_walk import find_leaves, leaf_values
-from tests.samples import learnable, sigmoid, training_table
+from riskloom.learners.training_rows import bin_edges
+from riskloom.models.tree_walk import leaf_values
+from tests.samples import sigmoid, training_table, varied
 
 RATE = 0.05
-FEATURES, LABELS = learnable(1200)
+FEATURES, LABELS = varied(600)
 PRIOR = np.log(LABELS.mean() / (1 - LABELS.mean()))
 
 
@@ -45,47 +46,42 @@ def plain_margins(trees: int, depth: int) -> np.ndarray:
 
 
 def margins_of(model) -> np.ndarray:
-    return model.intercept + sum(leaf_values(model.trees, FEATURES))
+    return model.intercept + sum(leaf_values(model.walks, FEATURES))
 
 
-def log_loss(margins: np.ndarray) -> float:
-    return np.logaddexp(0, np.where(LABELS == 1, -margins, margins)).mean()
+@pytest.mark.parametrize(("trees", "depth"), [(55, 1), (30, 3), (8, 5)])
+def test_margins_are_exactly_those_of_the_plain_version(rows, trees, depth):
+    model = BoostedTrees(trees=trees, depth=depth).fit(rows)
+    assert len(model.trees) == trees and model.intercept == pytest.approx(PRIOR)
+    assert margins_of(model) == pytest.approx(plain_margins(trees, depth), abs=1e-9)
 
 
-def test_stumps_are_exactly_those_of_the_plain_version(rows):
-    model = BoostedTrees(trees=30, depth=1).fit(rows)
-    assert margins_of(model) == pytest.approx(plain_margins(30, 1), abs=1e-9)
+def test_bins_keep_every_split_point_that_fits_and_else_are_equally_full(rows):
+    distinct = [len(np.unique(column)) for column in FEATURES.T]
+    assert [len(edges) + 1 for edges in bin_edges(rows, 600)] == distinct
+    edges = bin_edges(rows, 10)
+    assert [len(own) + 1 for own in edges] == [10, *distinct[1:]]
+    assert set(np.bincount(np.searchsorted(edges[0], FEATURES[:, 0]))) == {60}
 
 
-@pytest.mark.parametrize("depth", [3, 4])
-def test_leaves_are_exact_steps_and_the_loss_is_that_of_the_plain_version(rows, depth):
-    model = BoostedTrees(trees=55, depth=depth).fit(rows)
-    assert len(model.trees) == 55 and model.intercept == pytest.approx(PRIOR)
-    margins = np.full(len(LABELS), PRIOR)
-    for *splits, values in model.trees:
-        leaves, prob = find_leaves(*splits, FEATURES), sigmoid(margins)
-        for leaf in np.unique(leaves):
-            assert values[leaf] == pytest.approx(newton_step(leaves == leaf, prob), abs=1e-9)
-        margins += values[leaves]
-    assert log_loss(margins) == pytest.approx(log_loss(plain_margins(55, depth)), rel=0.02)
-
-
-def test_partitions_and_lost_caches_do_not_change_the_model(spark, rows, monkeypatch):
-    learner = BoostedTrees(trees=8, depth=2)
-    expected = margins_of(learner.fit(rows))
-    per_tree, lost = boosting._per_tree, []
+@pytest.mark.parametrize("partitions", [7, 13])
+def test_partitions_and_lost_caches_do_not_change_the_trees(spark, rows, monkeypatch, partitions):
+    learner = BoostedTrees(trees=7, depth=2, max_bins=256)
+    expected = learner.fit(rows.coalesce(1)).trees
+    deepened, lost = BoostedTrees._deepened, []
 
     def after_losing_caches(*arguments):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-            if cached.isCheckpointed():
+            if cached.name() is None:
                 lost.append(cached.unpersist(True))
-        return per_tree(*arguments)
+        return deepened(*arguments)
 
-    monkeypatch.setattr(boosting, "_per_tree", after_losing_caches)
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(BoostedTrees, "_deepened", after_losing_caches)
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 4)
     monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 4)
     monkeypatch.setattr("riskloom.learners.training_rows._MIN_ROWS_PER_TASK", 1)
-    assert margins_of(learner.fit(rows.repartition(9))) == pytest.approx(expected, abs=1e-9)
+    np.testing.assert_equal(learner.fit(rows.repartition(partitions)).trees, expected)
     assert len(lost) >= 3
 
 

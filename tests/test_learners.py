@@ -1,6 +1,6 @@
 """The learners against plain versions of the same fits, and the selection workflow."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC
 from pyspark.sql import functions as F
 
-from riskloom.learners import selection, tree_growth
+from riskloom.learners import selection
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.forest import RandomForest
 from riskloom.learners.linear import LeastSquaresSvm, LogisticRegression
@@ -21,14 +21,7 @@ from riskloom.operators.scoring import score
 from riskloom.operators.splits import stratified_folds, stratified_split
 from riskloom.sources.bundles import load_bundle, save_bundle
 from tests.compare import assert_rows
-from tests.samples import (
-    follow_tree,
-    learnable,
-    logistic_objective,
-    logistic_optimum,
-    roc_auc,
-    training_table,
-)
+from tests.samples import learnable, logistic_objective, logistic_optimum, roc_auc, training_table
 
 NAMES = tuple("abcde")
 FEATURES, LABELS = learnable(1500)
@@ -79,65 +72,6 @@ def test_any_mllib_classifier_is_saved_and_served_as_it_predicts(spark, rows, tm
     assert (served.first().prob is None) == (estimator is LinearSVC)
 
 
-def least_impurity(sample: np.ndarray, rules: tree_growth.Rules) -> float:
-    sides = (sample[:, feature] <= border for feature in range(5) for border in range(6))
-    allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= rules.min_leaf_rows]
-    return min((impurity(sample, left, rules) for left in allowed), default=np.inf)
-
-
-def impurity(sample: np.ndarray, left: np.ndarray, rules: tree_growth.Rules) -> float:
-    weights = [sample[side, -2:].sum(axis=0) * [1, rules.positive_weight] for side in (left, ~left)]
-    return sum(pair.prod() / pair.sum() for pair in weights)
-
-
-def test_every_split_is_the_best_one_and_every_leaf_is_final():
-    edges = [np.arange(-2.5, 3)] * 5
-    rules = tree_growth.Rules(edges, 3.0, 5, min_leaf_rows=2, max_depth=60, task_rows=10**6, seed=1)
-    binned = tree_growth.bin_rows(FEATURES, LABELS, rules)
-    sample = tree_growth.bootstrap(0, np.arange(len(LABELS)), binned, rules)
-    assert int(sample[:, -2:].sum()) == pytest.approx(len(LABELS), rel=0.1)
-    assert len(sample) == pytest.approx(0.632 * len(LABELS), rel=0.1)
-
-    members = {1: sample}
-    for node_id, feature, border, value in np.sort(tree_growth.grow(0, 1, sample, rules)).tolist():
-        here = members.pop(node_id)
-        weights = here[:, -2:].sum(axis=0) * [1, 3.0]
-        assert len(here) >= 2 and value == pytest.approx(weights[1] / weights.sum())
-        if feature == tree_growth.LEAF:
-            assert weights.min() == 0 or least_impurity(here, rules) == np.inf
-        else:
-            left = here[:, feature] <= border
-            assert impurity(here, left, rules) == pytest.approx(least_impurity(here, rules))
-            members |= {2 * node_id: here[left], 2 * node_id + 1: here[~left]}
-    assert not members
-
-
-@pytest.mark.parametrize(("task_rows", "max_depth"), [(300, 60), (1, 4)])
-def test_a_forest_is_the_same_wherever_its_nodes_are_split(rows, task_rows, max_depth, monkeypatch):
-    monkeypatch.setattr("riskloom.learners.forest._NODES_DECIDED_TOGETHER", 2)
-    in_tasks = RandomForest(trees=6, max_depth=max_depth)
-    from_histograms = replace(in_tasks, task_rows=task_rows).fit(rows.repartition(3))
-    np.testing.assert_equal(from_histograms.trees, in_tasks.fit(rows).trees)
-
-
-def test_a_forest_is_the_same_however_partitions_are_cut_into_blocks(rows, monkeypatch):
-    learner = RandomForest(trees=4)
-    in_one_block = learner.fit(rows.coalesce(1))
-    monkeypatch.setattr("riskloom.learners.forest.MAX_TASK_ROWS", 400)
-    np.testing.assert_equal(learner.fit(rows.coalesce(1)).trees, in_one_block.trees)
-
-
-def test_a_forest_keeps_to_its_node_budget(rows):
-    model = RandomForest(trees=10, max_nodes=500).fit(rows)
-    assert 100 < sum(len(tree[0]) for tree in model.trees) <= 500
-
-
-def test_a_forest_of_two_rows_and_constant_features_is_undecided(spark):
-    model = RandomForest().fit(training_table(spark, np.ones((2, 3)), np.array([0, 1])))
-    votes = [follow_tree(tree, [1, 1, 1]) for tree in model.trees]
-    assert np.mean(votes) == pytest.approx(0.5, abs=0.1)
-
-
 @dataclass
 class Recorder:
     """A learner that notes which rows each of its fits saw."""
