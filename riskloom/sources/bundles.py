@@ -1,12 +1,14 @@
 """Saving and loading bundles, as JSON, text and Parquet that any tool can read.
 
-A bundle folder holds ``feature_names.txt``, ``scaler.json``, ``model.json``, ``report.json`` and,
-for tree models, ``trees.parquet``; other MLlib classifiers lie in ``mllib``. A catalog holds many
-bundles in the two tables ``model_bundles`` and ``model_trees``.
+A bundle is ``feature_names.txt``, ``scaler.json``, ``model.json``, ``report.json`` and, for tree
+models, ``trees.parquet``; other MLlib classifiers lie in ``mllib``. Each save puts these in a new
+subfolder, ``v1``, ``v2`` and so on. A catalog holds many bundles in the two tables
+``model_bundles`` and ``model_trees``.
 """
 
 import io
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -19,7 +21,7 @@ from riskloom.models.bundle import Bundle, Model
 from riskloom.models.linear import LOGISTIC, SVM, LinearModel
 from riskloom.models.mllib import MLLIB, MllibModel
 from riskloom.models.scaler import Scaler
-from riskloom.models.trees import BOOSTED, FOREST, NODE_TYPES, TreeEnsemble, check_size
+from riskloom.models.trees import BOOSTED, FOREST, NODE_TYPES, TreeEnsemble, check_stored_size
 from riskloom.operators.bundle_settings import resolve_defaults
 from riskloom.sources.tables import SCHEMAS, read_table
 
@@ -45,17 +47,28 @@ def _save_model(spark: SparkSession, model: Model, folder: str) -> dict:
     return {"kind": model.kind, "intercept": model.intercept}
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    names = storage.names_in(spark, folder)
+    return [int(name[1:]) for name in names if re.fullmatch("v[1-9][0-9]*", name)]
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The path of a bundle's newest complete version, or ``folder`` itself if it has none."""
+    paths = (f"{folder}/v{number}" for number in sorted(_versions(spark, folder), reverse=True))
+    return next((path for path in paths if storage.exists(spark, f"{path}/model.json")), folder)
+
+
 def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
-    """Write a bundle, replacing an older one.
+    """Write a bundle as the folder's next version. One job at a time may save to a folder.
 
-    ``model.json`` is emptied first and filled last, so a save that breaks off leaves a folder
-    that refuses to load, and not an old model beside a new scaler.
+    A version counts once it has its ``model.json``, which appears last and at once. Until then,
+    and after a save that breaks off, the older one is loaded. Older ones stay, for rolling back.
     """
-    storage.write_file(spark, f"{folder}/model.json", "")
-    save_scaler(spark, bundle.scaler, folder)
-    storage.write_file(spark, f"{folder}/report.json", json.dumps(bundle.report(), indent=2))
-    description = _save_model(spark, bundle.model, folder)
-    storage.write_file(spark, f"{folder}/model.json", json.dumps(description, indent=2))
+    version = f"{folder}/v{max(_versions(spark, folder), default=0) + 1}"
+    save_scaler(spark, bundle.scaler, version)
+    storage.write_file(spark, f"{version}/report.json", json.dumps(bundle.report(), indent=2))
+    description = _save_model(spark, bundle.model, version)
+    storage.publish_file(spark, f"{version}/model.json", json.dumps(description, indent=2))
 
 
 def _stored_model(saved: Row, read_trees: Callable[[str], DataFrame]) -> Model:
@@ -65,7 +78,7 @@ def _stored_model(saved: Row, read_trees: Callable[[str], DataFrame]) -> Model:
         return LinearModel(saved.model_kind, tuple(saved.coefficients), saved.intercept)
     if saved.model_kind in (FOREST, BOOSTED):
         trees = read_trees(saved.bundle_name).select("tree_no", *NODE_TYPES)
-        check_size(trees.agg(F.sum(F.size("left_child"))).first()[0] or 0)
+        check_stored_size(trees)
         return TreeEnsemble.from_table(saved.model_kind, trees.toArrow(), saved.intercept)
     raise ValueError(f"Bundle {saved.bundle_name} has no complete model of a known kind")
 
@@ -76,8 +89,9 @@ def _bundle(saved: Row, model: Model) -> Bundle:
 
 
 def load_bundle(spark: SparkSession, folder: str) -> Bundle:
-    """The bundle in a folder, named after it. The scaler and the report may be absent."""
-    folder = folder.rstrip("/")
+    """A folder's ``current_version``, named after the folder. Scaler and report may be absent."""
+    bundle_name = folder.rstrip("/").rpartition("/")[2]
+    folder = current_version(spark, folder.rstrip("/"))
 
     def optional(name: str) -> str | None:
         path = f"{folder}/{name}"
@@ -95,7 +109,7 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
                 map('mode', 'FAILFAST')) AS scaler)
         """,
         args={
-            "name": folder.rpartition("/")[2],
+            "name": bundle_name,
             "names": storage.read_text(spark, f"{folder}/feature_names.txt"),
             "model": storage.read_text(spark, f"{folder}/model.json"),
             "scaler": optional("scaler.json"),
@@ -112,7 +126,10 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
 def catalog_bundles(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
 ) -> list[Bundle]:
-    """The named bundles of a catalog in the order asked for, or all of them by name."""
+    """The named bundles of a catalog in the order asked for, or all of them by name.
+
+    Together they may have no more nodes than a single model.
+    """
     table = read_table(spark, folder, "model_bundles")
     if names is not None:
         table = table.where(F.col("bundle_name").isin(*names))
@@ -122,9 +139,12 @@ def catalog_bundles(
     if unknown := set(names or ()) - set(saved):
         raise LookupError(f"No bundle {', '.join(sorted(unknown))} in {folder}")
 
-    def read_trees(name: str) -> DataFrame:
-        return read_table(spark, folder, "model_trees").where(F.col("bundle_name") == name)
+    def read_trees(*owners: str) -> DataFrame:
+        return read_table(spark, folder, "model_trees").where(F.col("bundle_name").isin(*owners))
 
+    with_trees = [name for name, row in saved.items() if row.model_kind in (FOREST, BOOSTED)]
+    if len(with_trees) > 1:
+        check_stored_size(read_trees(*with_trees))
     wanted = [saved[name] for name in names or sorted(saved)]
     return [_bundle(row, _stored_model(row, read_trees)) for row in wanted]
 

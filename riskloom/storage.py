@@ -34,6 +34,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if it is absent."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, location = _locate(spark, path)
@@ -66,6 +73,13 @@ def write_file(spark: SparkSession, path: str, content: str | bytes) -> None:
             stream.write(data[start : start + _WRITE_CHUNK_BYTES])
 
 
+def publish_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write a new file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_file(spark, draft, content)
+    rename(spark, draft, path)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace an earlier output at ``path``, but no other folder or file."""
     file_system, location = _locate(rows.sparkSession, path)

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from riskloom import storage
 from riskloom.models import trees
 from riskloom.models.bundle import Bundle
 from riskloom.models.linear import SVM
@@ -128,7 +129,28 @@ def test_a_saved_bundle_loads_exactly_and_replaces_one_of_another_kind(spark, tm
     loaded = load_bundle(spark, folder)
     assert (loaded.scaler, loaded.model) == (A_OVER_ONE.scaler, A_OVER_ONE.model)
     assert json.loads(loaded.info) == {"model_name": loaded.model.kind, "note": 1, "threshold": 0.5}
-    assert (tmp_path / "live" / "feature_names.txt").read_text() == "a\nb\n"
+    assert (tmp_path / "live" / "v2" / "feature_names.txt").read_text() == "a\nb\n"
+
+
+@pytest.mark.parametrize("steps", range(5))
+def test_a_save_that_breaks_off_leaves_the_old_bundle(spark, tmp_path, monkeypatch, steps):
+    folder, write_file, written = str(tmp_path), storage.write_file, []
+    successor = Bundle("trees", UNSCALED, TreeEnsemble(FOREST, RANDOM_TREES), threshold=0.9)
+    save_bundle(spark, A_OVER_ONE, folder)
+
+    def break_off(session, path, content):
+        written.append(path)
+        write_file(session, path, content[:9] if len(written) == steps + 1 else content)
+        if len(written) == steps + 1:
+            raise OSError("A failure made up for the test")
+
+    monkeypatch.setattr(storage, "write_file", break_off)
+    with pytest.raises(OSError, match="made up"):
+        save_bundle(spark, successor, folder)
+    scored = score(vectors(spark, (3.0, 0.0)), load_bundle(spark, folder))
+    assert_rows(scored.select("prob", "predicted"), [(sigmoid(2), 1)])
+    save_bundle(spark, successor, folder)
+    assert load_bundle(spark, folder).threshold == 0.9
 
 
 def test_a_bundle_loads_without_scaler_and_report_but_not_half_saved(spark, tmp_path):
