@@ -30,7 +30,7 @@ from riskloom.operators.lottery import SEED
 MODEL_ORDER = (LOGISTIC, FOREST, BOOSTED)
 
 # Means that differ only by the order of their terms are ties.
-_TIE = 1e-12
+TIE = 1e-12
 
 
 def _counts(
@@ -85,7 +85,7 @@ def best_models(
 ) -> DataFrame:
     """Each run's ``model_name`` with the highest ``weighted_f1``; ties by ``order``, then name."""
     preference = F.nullifzero(F.array_position(F.lit(list(order)), F.col("model_name")))
-    behind = F.max("weighted_f1").over(Window.partitionBy(*runs)) - F.col("weighted_f1") > _TIE
+    behind = F.max("weighted_f1").over(Window.partitionBy(*runs)) - F.col("weighted_f1") > TIE
     standing = F.struct(
         behind, F.coalesce(preference, F.lit(len(order) + 1)), "model_name", "weighted_f1"
     )

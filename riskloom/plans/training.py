@@ -18,13 +18,13 @@ from riskloom.learners.training_rows import Learner
 from riskloom.models.bundle import Bundle
 from riskloom.models.scaler import Scaler
 from riskloom.operators import splits
-from riskloom.operators.evaluation import MODEL_ORDER, evaluate
+from riskloom.operators.evaluation import MODEL_ORDER, TIE, evaluate
 from riskloom.operators.reports import DEFAULT_EVALUATION, TUNED_EVALUATION
 from riskloom.operators.responses import with_filled_features
 from riskloom.operators.scoring import score
 from riskloom.plans.inputs import RESPONSE_KEY, health_messages, usable_responses
 from riskloom.session import concurrently, spread
-from riskloom.sources.bundles import catalog_bundle, load_bundle, save_bundle
+from riskloom.sources.bundles import catalog_bundle, current_version, load_bundle, save_bundle
 from riskloom.sources.tables import read_table, table_path
 from riskloom.storage import checkpoint, work_folder
 
@@ -82,6 +82,12 @@ def train_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _train_and_score(spark, sf_dir, RandomForest())
 
 
+def forest_out_of_bag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable response scored by the trees that never drew it, with its draws and leaves."""
+    rows = spread(usable_responses(spark, sf_dir)).withColumn("row_key", F.col(RESPONSE_KEY))
+    return RandomForest().out_of_bag(rows).drop("row_key", "features")
+
+
 def train_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training and test rows scored by gradient-boosted trees of the training rows."""
     return _train_and_score(spark, sf_dir, BoostedTrees())
@@ -125,12 +131,13 @@ def logistic_strength_search(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy(F.col("model_name").cast("int").alias("candidate_no"))
         .agg(F.expr("sum(tp + fp + fn + tn) AS row_count"), *(F.avg(m).alias(m) for m in METRICS))
     )
-    return means.select(
+    behind = F.expr(f"max(weighted_f1) OVER () - weighted_f1 > {TIE}D")
+    return means.withColumn("behind", behind).select(
         "candidate_no",
         F.get(F.lit(list(PENALTY_STRENGTHS)), "candidate_no").alias("c"),
         "row_count",
         *METRICS,
-        F.expr("row_number() OVER (ORDER BY weighted_f1 DESC, candidate_no) = 1 AS selected"),
+        F.expr("row_number() OVER (ORDER BY behind, candidate_no) = 1 AS selected"),
     )
 
 
@@ -199,7 +206,7 @@ def train_select_save(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "bundle")
     train_from_csv(spark, table_path(sf_dir, "survey_lines"), folder)
     evaluations = f"stack(2, 'default', {DEFAULT_EVALUATION}, 'tuned', {TUNED_EVALUATION})"
-    report = spark.read.json(f"{folder}/report.json", multiLine=True)
+    report = spark.read.json(f"{current_version(spark, folder)}/report.json", multiLine=True)
     return report.selectExpr("*", f"{evaluations} AS (evaluation, test)").selectExpr(
         "evaluation",
         "model_name",
