@@ -6,8 +6,10 @@ that its readers get, as a DDL string such as ``"message_id long, sent_at timest
 """
 
 import re
-from collections.abc import Mapping
+import time
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ ENVELOPE = "message_id long, site_id long, sent_at timestamp_ntz"
 FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(2**39), "maxFileAge": "36500d"}
 KAFKA_STREAM_OPTIONS = {"maxOffsetsPerTrigger": str(10**9)}
 
+# Spark spells the same file with one slash or with three after the scheme.
+_SCHEME = "^[^/]*/+"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -42,13 +47,14 @@ class FolderTopic:
     min_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def _load(self, reader, path: str, skip: bool = False) -> DataFrame:
+    def _load(self, reader, path: str, skipped: Sequence[str] | None = None) -> DataFrame:
         stored = ", ".join(filter(None, [self.envelope, "payload binary"]))
         reader = reader.format(self.format).options(recursiveFileLookup=True, **self.options)
         records = reader.schema("value string" if self.format == "text" else stored).load(path)
-        if skip:
+        if skipped:
             # A filter on file metadata is applied to the listing, after the offsets are taken.
-            records = records.where("_metadata.file_size < 0")
+            digest = f"sha2(regexp_replace(_metadata.file_path, '{_SCHEME}', ''), 256)"
+            records = records.where(f"{digest} NOT IN ({', '.join(map(repr, skipped))})")
         return records.selectExpr("binary(value) AS payload") if self.format == "text" else records
 
     def _records(self, messages: DataFrame) -> DataFrame:
@@ -60,8 +66,13 @@ class FolderTopic:
         """All messages that the topic holds now."""
         return self._load(spark.read, self.path)
 
-    def read_stream(self, spark: SparkSession, skip: bool = False) -> DataFrame:
-        """The topic as a stream. With ``skip``, files count as handled without being opened."""
+    def end_position(self, spark: SparkSession) -> list[str]:
+        """Where the topic ends now: a digest of the path of each of its files."""
+        files = self.read(spark).inputFiles() if storage.exists(spark, self.path) else []
+        return [sha256(re.sub(_SCHEME, "", file).encode()).hexdigest() for file in files]
+
+    def read_stream(self, spark: SparkSession, after: Sequence[str] | None = None) -> DataFrame:
+        """The topic as a stream. Files of an ``end_position`` count as handled, unopened."""
         path = self.path
         if storage.is_file(spark, path):
             # A file stream takes folders and patterns only, so one file is named by a pattern.
@@ -71,7 +82,7 @@ class FolderTopic:
         defaults = dict(FILE_STREAM_OPTIONS)
         if "maxFilesPerTrigger" in self.options:
             del defaults["maxBytesPerTrigger"]
-        messages = self._load(spark.readStream.options(**defaults), path, skip)
+        messages = self._load(spark.readStream.options(**defaults), path, after)
         return messages.repartition(self.min_partitions) if self.min_partitions else messages
 
     def append(self, messages: DataFrame, batch: str | None = None) -> None:
@@ -135,10 +146,17 @@ class KafkaTopic:
         """All messages that the topic holds now."""
         return self.from_records(self._connect(spark.read, subscribe=self.name).load())
 
-    def read_stream(self, spark: SparkSession, start: str = "earliest") -> DataFrame:
-        """The topic as a stream. ``start`` applies only where a query has no saved progress."""
+    def end_position(self, spark: SparkSession) -> int:
+        """Where the topic ends now: the time in milliseconds, from which Kafka finds offsets."""
+        return time.time_ns() // 10**6
+
+    def read_stream(self, spark: SparkSession, after: int | None = None) -> DataFrame:
+        """The topic as a stream. An ``end_position`` applies only without saved progress."""
+        start = {"startingOffsets": "earliest"}
+        if after is not None:
+            start = {"startingTimestamp": after, "startingOffsetsByTimestampStrategy": "latest"}
         reader = self._connect(
-            spark.readStream, subscribe=self.name, startingOffsets=start, **KAFKA_STREAM_OPTIONS
+            spark.readStream, subscribe=self.name, **start, **KAFKA_STREAM_OPTIONS
         )
         return self.from_records(reader.load())
 
@@ -155,16 +173,22 @@ Topic = FolderTopic | KafkaTopic
 
 
 def topic_at(address: str, envelope: str = ENVELOPE) -> Topic:
-    """The topic at ``kafka://servers/name?option=value``, ``text:folder`` or a Parquet folder."""
+    """The topic at ``kafka://servers/name``, ``text:folder`` or a Parquet folder.
+
+    Options for Spark may follow, as in ``folder?maxFileAge=30d``, which makes a stream forget, and
+    ignore, files that are so much older than its newest.
+    """
     if address.startswith("kafka://"):
         parts = urlsplit(address)
         name = parts.path.strip("/")
         if not parts.netloc or not name:
             raise ValueError(f"Expected kafka://servers/topic, got {address}")
         return KafkaTopic(parts.netloc, name, envelope, dict(parse_qsl(parts.query)))
-    if address.startswith("text:"):
-        return FolderTopic(address.removeprefix("text:"), envelope="", format="text")
-    return FolderTopic(address, envelope)
+    path, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if path.startswith("text:"):
+        return FolderTopic(path.removeprefix("text:"), "", "text", options=options)
+    return FolderTopic(path, envelope, options=options)
 
 
 def logged_topic(spark: SparkSession, folder: str, name: str) -> FolderTopic:

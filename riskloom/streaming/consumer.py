@@ -10,7 +10,7 @@ from riskloom import storage
 from riskloom.layout import HEALTH, Layout
 from riskloom.operators.predictions import rendered_line, with_prediction
 from riskloom.sources.topics import Topic
-from riskloom.streaming.control import CONSOLE, Run, await_job, console_writer, follow
+from riskloom.streaming.control import Run, await_job, console_writer, follow_all
 
 _HANDLED = "run_no int, kind string, predicted double, prob double, line string"
 
@@ -19,7 +19,7 @@ _HANDLED = "run_no int, kind string, predicted double, prob double, line string"
 class Consumer:
     """Routes and renders each message of ``source``, and appends it to a Parquet folder.
 
-    With ``CONSOLE`` as the output, the first lines of each batch are shown instead. ``run_no`` is
+    With ``preview``, the first lines of each batch are also shown on the console. ``run_no`` is
     stamped on the rows, to tell which of several scheduled runs handled a message.
     """
 
@@ -27,6 +27,7 @@ class Consumer:
     output: str
     run_no: int | None = None
     layout: Layout = HEALTH
+    preview: bool = False
 
     def next_run(self, spark: SparkSession) -> "Consumer":
         """This consumer with the ``run_no`` after the highest in its output."""
@@ -34,13 +35,14 @@ class Consumer:
             return replace(self, run_no=1)
         return replace(self, run_no=(self.handled(spark).agg(F.max("run_no")).first()[0] or 0) + 1)
 
-    def start(self, spark: SparkSession, run: Run) -> StreamingQuery:
-        """Start consuming."""
-        return follow(spark, self.source, run, self._to_output)
+    def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
+        """Start the query that stores the lines, and that of the preview."""
+        preview = {run.part("preview"): self._to_console} if self.preview else {}
+        return follow_all(spark, self.source, run, {run: self._to_output} | preview)
 
     def consume(self, spark: SparkSession, run: Run) -> None:
         """Run until the input is drained, or until the query ends or fails."""
-        await_job([self.start(spark, run)], run)
+        await_job(self.start(spark, run), run)
 
     def handled(self, spark: SparkSession) -> DataFrame:
         """What all runs have written: the envelope, ``kind``, class, probability and ``line``."""
@@ -52,10 +54,14 @@ class Consumer:
         counts = ["count(*) AS message_count", "count_if(predicted = 1) AS positive_count"]
         return self.handled(spark).groupBy("run_no", "kind").agg(*map(F.expr, counts))
 
-    def _to_output(self, messages: DataFrame) -> DataStreamWriter:
-        lines = with_prediction(messages, self.layout).withColumns(
+    def _lines(self, messages: DataFrame) -> DataFrame:
+        return with_prediction(messages, self.layout).withColumns(
             {"line": rendered_line(self.layout), "run_no": F.lit(self.run_no).cast("int")}
         )
-        if self.output == CONSOLE:
-            return console_writer(lines.select("line"))
-        return lines.drop("payload").writeStream.format("parquet").option("path", self.output)
+
+    def _to_output(self, messages: DataFrame) -> DataStreamWriter:
+        lines = self._lines(messages).drop("payload")
+        return lines.writeStream.format("parquet").option("path", self.output)
+
+    def _to_console(self, messages: DataFrame) -> DataStreamWriter:
+        return console_writer(self._lines(messages).select("line"))

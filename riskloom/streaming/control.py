@@ -1,6 +1,7 @@
 """Starting streaming queries from saved progress, and waiting for them."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ CONSOLE_ROWS = 20
 
 _POLL_SECONDS = 0.1
 
+# Builds the writer of one of a job's outputs from its stream of messages.
+Output = Callable[[DataFrame], DataStreamWriter]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -46,21 +50,48 @@ class Run:
         return writer.trigger(processingTime=f"{self.interval_seconds} seconds").start()
 
 
-def follow(
-    spark: SparkSession, source: Topic, run: Run, output: Callable[[DataFrame], DataStreamWriter]
-) -> StreamingQuery:
-    """Start the query that ``output`` builds on a topic. Saved progress overrides ``run.start``."""
-    if isinstance(source, KafkaTopic):
-        return run.launch(output(source.read_stream(spark, run.start)))
+def _start_position(spark: SparkSession, source: Topic, run: Run) -> list[str] | int | None:
+    """Where a job first started: an ``end_position`` of its source, or None for the beginning."""
+    path = f"{run.checkpoint}/first_start.json"
+    if not storage.exists(spark, path):
+        position = source.end_position(spark) if run.start == LATEST else None
+        storage.publish_file(spark, path, json.dumps(position))
+    return json.loads(storage.read_text(spark, path))
+
+
+def follow_all(
+    spark: SparkSession, source: Topic, run: Run, outputs: Mapping[Run, Output]
+) -> list[StreamingQuery]:
+    """Start a query on a topic for each output. If one cannot start, none is left running.
+
+    One start position is saved for the job before any query starts, so all outputs get the same
+    messages. Saved progress overrides ``run.start``.
+    """
+    position, queries = _start_position(spark, source, run), []
+
+    def start(part: Run, output: Output) -> StreamingQuery:
+        if isinstance(source, KafkaTopic):
+            return part.launch(output(source.read_stream(spark, position)))
+        # Once a query has passed the backlog, its own checkpoint knows those files.
+        passed = f"{part.checkpoint}/start_position"
+        if position and not storage.exists(spark, passed):
+            first_run = replace(part, drain=True)
+            await_all([first_run.launch(output(source.read_stream(spark, position)))])
+            storage.write_file(spark, passed, LATEST)
+        return part.launch(output(source.read_stream(spark)))
 
-    # An empty folder leaves no offsets behind, so the first start is recorded separately.
-    marker = f"{run.checkpoint}/start_position"
-    if not storage.exists(spark, marker):
-        if run.start == LATEST:
-            backlog = source.read_stream(spark, skip=True)
-            await_all([replace(run, drain=True).launch(output(backlog))])
-        storage.write_file(spark, marker, run.start)
-    return run.launch(output(source.read_stream(spark)))
+    try:
+        for part, output in outputs.items():
+            queries.append(start(part, output))
+    except BaseException:
+        _stop(queries)
+        raise
+    return queries
+
+
+def follow(spark: SparkSession, source: Topic, run: Run, output: Output) -> StreamingQuery:
+    """``follow_all`` for a job with a single output."""
+    return follow_all(spark, source, run, {run: output})[0]
 
 
 def console_writer(rows: DataFrame) -> DataStreamWriter:
@@ -82,18 +113,6 @@ def _stop(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def start_together(starts: Sequence[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
-    """Start several queries. If one cannot start, none is left running."""
-    queries = []
-    try:
-        for start in starts:
-            queries.append(start())
-    except BaseException:
-        _stop(queries)
-        raise
-    return queries
-
-
 def _await(queries: Sequence[StreamingQuery], ended: Callable[[list[bool]], bool]) -> None:
     try:
         while not ended([query.awaitTermination(_POLL_SECONDS) for query in queries]):

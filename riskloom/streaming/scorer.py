@@ -1,8 +1,6 @@
 """The scorer: one prediction message for each input message."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +12,7 @@ from riskloom.operators.messages import with_features
 from riskloom.operators.predictions import display_columns, prediction_payload
 from riskloom.operators.scoring import score
 from riskloom.sources.topics import Topic
-from riskloom.streaming.control import (
-    CONSOLE,
-    Run,
-    await_job,
-    console_writer,
-    follow,
-    start_together,
-)
+from riskloom.streaming.control import CONSOLE, Run, await_job, console_writer, follow_all
 
 
 def _envelope(messages: DataFrame) -> list[str]:
@@ -47,14 +38,13 @@ class Scorer:
     layout: Layout = HEALTH
 
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
-        """Start one query for each output."""
-        outputs: dict[str, Callable[[DataFrame], DataStreamWriter]] = {"messages": self._to_sink}
+        """Start one query for each output, all from the same place in the source."""
+        outputs = {run.part("messages"): self._to_sink}
         if self.quarantine is not None:
-            outputs["quarantine"] = self._to_quarantine
+            outputs[run.part("quarantine")] = self._to_quarantine
         if self.display is not None:
-            outputs["display"] = self._to_display
-        start = partial(follow, spark, self.source)
-        return start_together([partial(start, run.part(name), to) for name, to in outputs.items()])
+            outputs[run.part("display")] = self._to_display
+        return follow_all(spark, self.source, run, outputs)
 
     def serve(self, spark: SparkSession, run: Run) -> None:
         """Run until the input is drained, or until any output ends or fails."""

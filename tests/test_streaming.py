@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,6 +81,36 @@ def test_latest_skips_only_what_is_there_at_the_first_start(spark, source, score
     assert ids(scorer.sink.read(spark)) == [1, 3, 4]
 
 
+@pytest.mark.parametrize("launches", [0, 1, 2, 4])
+def test_a_file_that_lands_during_the_start_reaches_all_outputs(
+    spark, tmp_path, source, scorer, run, monkeypatch, launches
+):
+    quarantine = FolderTopic(str(tmp_path / "quarantine"))
+    scorer = replace(scorer, quarantine=quarantine, display=str(tmp_path / "display"))
+    source.append(message_table(spark, EARLY), batch="old é 100%")
+    launch, countdown = Run.launch, count(launches, -1)
+
+    def land_and_launch(*arguments):
+        if next(countdown) == 0:
+            source.append(message_table(spark, LATE[:2]), batch="new")
+        return launch(*arguments)
+
+    monkeypatch.setattr(Run, "launch", land_and_launch)
+    for _ in range(2):
+        scorer.serve(spark, replace(run, start=LATEST))
+    assert ids(scorer.sink.read(spark)) == ids(spark.read.parquet(scorer.display)) == [4]
+    assert ids(quarantine.read(spark)) == [3]
+
+
+def test_a_consumer_can_start_behind_what_a_stream_wrote(spark, tmp_path, source, scorer, run):
+    consumer = Consumer(scorer.sink, str(tmp_path / "lines"), layout=TINY)
+    for arrivals in (EARLY, LATE):
+        source.append(message_table(spark, arrivals))
+        scorer.serve(spark, run)
+        consumer.consume(spark, replace(run.part("consumer"), start=LATEST))
+    assert ids(consumer.handled(spark)) == [1, 3, 4]
+
+
 def test_a_skipped_backlog_is_not_even_opened(spark, tmp_path, scorer, run):
     (tmp_path / "input").mkdir()
     (tmp_path / "input" / "torn.parquet").write_text("not a Parquet file")

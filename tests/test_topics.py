@@ -1,12 +1,15 @@
-"""Folder topics, and the record format of Kafka topics."""
+"""Folder topics, and the records and settings of Kafka topics. No broker is started."""
 
 from datetime import datetime
+from functools import partialmethod
 
 import pytest
 
 from riskloom.sources.topics import FolderTopic, KafkaTopic, topic_at
+from riskloom.streaming.control import EARLIEST, LATEST, Run
+from riskloom.streaming.scorer import Scorer
 from tests.compare import assert_rows
-from tests.samples import message, message_table
+from tests.samples import A_OVER_ONE, message, message_table
 
 MESSAGES = [message(1, '{"a":\n1}'), message(2, None, site=None), message(3, b"\xff")]
 
@@ -41,7 +44,65 @@ def test_kafka_records_without_a_key_get_their_place_and_time(spark):
     assert_rows(KafkaTopic("broker:9092", "input").from_records(records), expected)
 
 
+class Recorder:
+    """Stands in for Spark's readers and writers, and notes the settings that each was used with."""
+
+    def __init__(self, used: list[dict], result):
+        self.used, self.result, self.settings = used, result, {}
+
+    def options(self, **settings):
+        self.settings |= settings
+        return self
+
+    def option(self, name, value):
+        return self.options(**{name: value})
+
+    def load(self):
+        self.used.append(self.settings)
+        return self.result
+
+    format, trigger, save, start = partialmethod(option, "format"), options, load, load
+
+
+@pytest.fixture
+def used(spark, monkeypatch):
+    records = spark.sql("""SELECT binary(NULL) AS key, binary('{}') AS value, 0 AS partition,
+        0L AS offset, now() AS timestamp""")
+    settings = []
+    for owner, name in ((spark, "read"), (records, "write")):
+        for attribute in (name, f"{name}Stream"):
+            recorder = property(lambda _: Recorder(settings, records))
+            monkeypatch.setattr(type(owner), attribute, recorder)
+    return settings
+
+
+def test_kafka_batches_name_their_topic_and_wait_for_all_replicas(spark, used):
+    topic = topic_at("kafka://broker:9092/input?kafka.client.id=me")
+    topic.append(topic.read(spark))
+    common = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "kafka.client.id": "me"}
+    reader, writer = used
+    assert reader == common | {"subscribe": "input"}
+    assert writer == common | {"topic": "input", "kafka.acks": "all"}
+
+
+@pytest.mark.parametrize("start", [EARLIEST, LATEST])
+def test_all_outputs_of_a_kafka_scorer_start_at_one_place(spark, tmp_path, used, start):
+    topics = (KafkaTopic("broker:9092", name) for name in ("input", "scored", "incomplete"))
+    scorer = Scorer(A_OVER_ONE, *topics)
+    for _ in range(2):
+        scorer.start(spark, Run(str(tmp_path), start))
+    readers, writers = used[::2], used[1::2]
+    assert readers == [readers[0]] * 4 and readers[0]["subscribe"] == "input"
+    assert ("startingTimestamp" in readers[0]) == (start == LATEST)
+    assert (readers[0].get("startingOffsets") == EARLIEST) == (start == EARLIEST)
+    assert [(one["topic"], one["kafka.acks"], one["checkpointLocation"]) for one in writers] == [
+        ("scored", "all", f"{tmp_path}/messages"),
+        ("incomplete", "all", f"{tmp_path}/quarantine"),
+    ] * 2
+
+
 def test_topic_addresses():
+    assert topic_at("in?maxFileAge=9d") == FolderTopic("in", options={"maxFileAge": "9d"})
     topic = topic_at("kafka://one:9092,two:9092/input?maxOffsetsPerTrigger=5")
     assert topic == KafkaTopic("one:9092,two:9092", "input", options={"maxOffsetsPerTrigger": "5"})
     assert topic_at("hdfs:///topics/input") == FolderTopic("hdfs:///topics/input")
