@@ -1,10 +1,11 @@
 """Between labelled CSV and typed tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import named_elements
 from riskloom.layout import HEALTH, Layout
-from riskloom.operators.records import invalid_lines, valid_records
+from riskloom.operators.records import header_differences, invalid_lines, valid_records
 from riskloom.session import spread
 from riskloom.sources.csv_files import write_numbers
 from riskloom.sources.tables import write_table
@@ -14,11 +15,27 @@ class InvalidLinesError(ValueError):
     """A strict load met lines that it cannot use."""
 
 
+def _check_headers(lines: DataFrame, layout: Layout) -> None:
+    wrong = header_differences(lines, layout).where("NOT header_ok").drop("header_ok")
+    if (first := wrong.orderBy("file_id").first()) is None:
+        return
+    name = f"file {first.file_id}"
+    if "file_path" in lines.columns:
+        name = lines.where(F.col("file_id") == first.file_id).first().file_path
+    raise InvalidLinesError(f"The header of {name} is not the expected one: {first.asDict()}")
+
+
 def quarantine_lines(
     lines: DataFrame, path: str, strict: bool = False, layout: Layout = HEALTH
 ) -> DataFrame:
-    """Write and return the table of invalid lines. With ``strict``, any such line is an error."""
+    """Write and return the table of invalid lines.
+
+    With ``strict`` any such line is an error, and so is a header that is not exactly the layout's,
+    since cells are matched by position.
+    """
     rejects = write_table(invalid_lines(spread(lines), layout), path)
+    if strict:
+        _check_headers(lines, layout)
     first = rejects.orderBy("line_id").drop("line").first() if strict else None
     if first is not None:
         raise InvalidLinesError(f"Invalid lines are listed in {path}; the first: {first.asDict()}")

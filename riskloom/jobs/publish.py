@@ -14,6 +14,7 @@ from riskloom.operators.records import overlong_lines, publishable_lines, with_p
 from riskloom.session import concurrently, spread
 from riskloom.sources.csv_files import read_lines
 from riskloom.sources.topics import Topic
+from riskloom.storage import checkpoint
 
 # The place of a published line, which travels beside its message.
 LINE_ENVELOPE = "line_id long, file_id long, line_no long"
@@ -54,15 +55,18 @@ def publish_lines(
     """Append one leniently typed message per data line, label included.
 
     A line with too many cells goes to ``set_aside`` as it is. A ``limit`` above 0 publishes only
-    that many lines, the first in file order, and numbers them in ``record_no``; lines far beyond
-    them are not looked at.
+    that many lines, the first in file order, and numbers them in ``record_no``. The run then ends
+    at the last of them, so later lines are not set aside either.
     """
     if limit < 0:
         raise ValueError(f"The limit cannot be negative: {limit}")
     lines = lines.select("line_id", "file_id", "line_no", "line")
     if limit:
         lines = _opening(lines, limit, layout)
-        records = first_rows(publishable_lines(lines, layout), "line_id", limit, "record_no")
+        first = first_rows(publishable_lines(lines, layout), "line_id", limit, "record_no")
+        records = checkpoint(first)
+        if last := records.where(F.col("record_no") == limit).select("line_id").first():
+            lines = lines.where(F.col("line_id") <= last.line_id)
     else:
         records = publishable_lines(spread(lines), layout)
     messages = _stamped(with_payload(records, layout), batch)

@@ -79,6 +79,31 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def header_differences(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Per file, the layout's columns that its header lacks or misplaces, and its further cells.
+
+    Names are compared exactly, and a repeated one is ``extra``. Only headers are cut into cells.
+    """
+    candidate = F.when(F.col("line_no") == 1, F.struct("line_id", "line"))
+    headers = lines.groupBy("file_id").agg(F.min(candidate)["line"].alias("line"))
+    cells = F.when(F.col("line") != "", split_cells(F.col("line"))).otherwise(F.array())
+    names = F.lit(list(layout.columns))
+
+    def first_place(name: Column) -> Column:
+        return F.array_position("cells", name) - 1
+
+    def is_extra(cell: Column, place: Column) -> Column:
+        return ~F.array_contains(names, cell) | (first_place(cell) != place)
+
+    differences = headers.withColumn("cells", once(cells)).select(
+        "file_id",
+        F.array_except(names, "cells").alias("missing"),
+        F.filter("cells", is_extra).alias("extra"),
+        F.filter(names, lambda name, place: ~first_place(name).isin(-1, place)).alias("misplaced"),
+    )
+    return differences.selectExpr("*", "size(concat(missing, extra, misplaced)) = 0 AS header_ok")
+
+
 def file_verdicts(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file, whether a strict load would accept it and where it first fails."""
     invalid = _is_data_line() & F.col("reason").isNotNull()

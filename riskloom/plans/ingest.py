@@ -42,6 +42,11 @@ def csv_file_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.file_verdicts(spread(_lines(spark, sf_dir)), HEALTH)
 
 
+def csv_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per file, the missing, extra and misplaced columns that would spoil a load by position."""
+    return records.header_differences(_lines(spark, sf_dir), HEALTH)
+
+
 def csv_cell_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per column, how its cells are typed when published. All but numbers are scored as 0."""
     return records.cell_types(spread(_lines(spark, sf_dir)), HEALTH)

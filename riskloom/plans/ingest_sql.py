@@ -25,6 +25,19 @@ SELECT cut.file_id,
         WHEN invalid_lines > 0 THEN 'bad_rows' ELSE 'ok' END AS verdict
 FROM cut LEFT JOIN records USING (line_id) GROUP BY cut.file_id"""
 
+CSV_HEADER_CHECK = f"""
+WITH {RECORDS},
+headers AS (
+    SELECT file_id,
+        coalesce(arg_min(if(line = '', [], cells), line_id) FILTER (line_no = 1), []) AS cells
+    FROM cut GROUP BY file_id)
+SELECT file_id,
+    list_filter({COLUMNS}, lambda n: NOT list_contains(cells, n)) AS missing,
+    list_filter(cells, lambda c, i: c NOT IN {COLUMNS} OR list_position(cells, c) != i) AS extra,
+    list_filter({COLUMNS}, lambda n, i: list_position(cells, n) != i) AS misplaced,
+    cells = {COLUMNS} AS header_ok
+FROM headers"""
+
 CSV_CELL_TYPES = f"""
 WITH {RECORDS}
 SELECT {COLUMNS}[i] AS column_name,

@@ -179,6 +179,31 @@ def test_a_trial_run_looks_as_far_as_it_needs_for_its_lines(spark, tmp_path, lim
     assert [row.line_id for row in set_aside.read(spark).collect()] == [103]
 
 
+@pytest.mark.parametrize("factor", [2, 8, 100])
+def test_a_trial_run_sets_aside_nothing_after_its_last_line(spark, tmp_path, monkeypatch, factor):
+    monkeypatch.setattr("riskloom.jobs.publish._STRETCH_FACTOR", factor)
+    lines = line_table(spark, ["y,a,b", "1", "1,2,3,4", "1", *["1,2,3,4"] * 40])
+    for limit, expected in ((2, 1), (3, 41)):
+        topic, set_aside = (FolderTopic(f"{tmp_path}/{name}{limit}") for name in "ab")
+        publish_lines(lines, topic, set_aside, limit, TINY)
+        assert set_aside.read(spark).count() == expected
+
+
+def test_headers_are_compared_exactly(spark):
+    expected = {
+        '"y",a,"b"': ([], [], [], True),
+        "y,b,a": ([], [], ["a", "b"], False),
+        "a,b": (["y"], [], ["a", "b"], False),
+        "y,A,b,b, a,,b": (["a"], ["A", "b", " a", "", "b"], [], False),
+        "y;a;b": (["y", "a", "b"], ["y;a;b"], [], False),
+        "": (["y", "a", "b"], [], [], False),
+        "absent": (["y", "a", "b"], [], [], False),
+    }
+    lines = line_table(spark, *([header, "y,a,b"] for header in expected)).where("line != 'absent'")
+    numbered = [(number, *row) for number, row in enumerate(expected.values(), start=1)]
+    assert_rows(records.header_differences(lines, TINY), numbered)
+
+
 def test_written_lines_are_unchanged_and_every_file_has_the_header(spark, tmp_path):
     lines = random_lines('", \t#\\\0a;é', 500)
     write_lines(texts(spark, lines), str(tmp_path), ["y", "a,b"])
