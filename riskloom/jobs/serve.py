@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.csv_cells import first_cell
 from riskloom.jobs.publish import LINE_ENVELOPE, publish_lines
-from riskloom.jobs.split import SplitFolders, split_csv
+from riskloom.jobs.split import ONLINE_SHARE, SplitFolders, split_csv
 from riskloom.jobs.train import train_from_lines
 from riskloom.layout import HEALTH, Layout
 from riskloom.learners.selection import TrainingSettings
@@ -44,13 +44,15 @@ def csv_to_predictions(
     folder: str,
     settings: TrainingSettings = TrainingSettings(),
     layout: Layout = HEALTH,
+    online_share: float = ONLINE_SHARE,
 ) -> DataFrame:
     """Split raw CSV, train on the offline side, and serve the online side with the saved bundle.
 
     Everything is written under ``folder``. Returns the consumed predictions, each with its line's
     ``label_text`` and with the report's ``model_name`` and ``threshold``.
     """
-    sides = split_csv(spark, source, SplitFolders.under(folder), seed=settings.seed, layout=layout)
+    folders = SplitFolders.under(folder)
+    sides = split_csv(spark, source, folders, online_share, settings.seed, layout)
     offline, online = sides.where("side = 'offline'").drop("side"), sides.where("side = 'online'")
     train_from_lines(offline, f"{folder}/model", settings, layout=layout)
 

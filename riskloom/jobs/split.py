@@ -13,6 +13,7 @@ from riskloom.operators.records import data_lines
 from riskloom.operators.text_split import split_by_text
 from riskloom.session import concurrently
 from riskloom.sources.csv_files import read_lines, write_lines
+from riskloom.storage import checkpoint
 
 ONLINE_SHARE = 0.2
 
@@ -47,7 +48,7 @@ def split_csv(
     lines = data_lines(read_lines(spark, source))
     side = "CASE held_out WHEN true THEN 'online' WHEN false THEN 'offline' ELSE 'rejected' END"
     sides = split_by_text(lines, "line_id", first_cell(F.col("line")), online_share, seed)
-    sides = sides.withColumn("side", F.expr(side)).drop("held_out")
+    sides = checkpoint(sides.withColumn("side", F.expr(side)).drop("held_out"))
     concurrently(
         spark,
         [
