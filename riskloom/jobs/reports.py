@@ -1,8 +1,10 @@
-"""Writing training reports from logged scores."""
+"""Writing training reports and calibrations from logged scores."""
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.reports import training_reports
+from riskloom.operators.calibration import apply_calibration, fit_calibration
+from riskloom.operators.reports import MODEL, training_reports
+from riskloom.sources.tables import write_table
 from riskloom.storage import replacing
 
 
@@ -11,3 +13,13 @@ def write_reports(log: DataFrame, path: str) -> DataFrame:
     reports = training_reports(log)
     replacing(reports, path).json(path)
     return log.sparkSession.read.json(path, reports.schema)
+
+
+def write_calibrated(log: DataFrame, folder: str) -> DataFrame:
+    """Learn each model's calibration on its validation scores, and apply it to its test scores.
+
+    Replaces the tables ``maps`` and ``scores`` in ``folder``, and returns the latter.
+    """
+    maps = write_table(fit_calibration(log.where("stage = 'validation'"), MODEL), f"{folder}/maps")
+    tested = log.where("stage = 'test'").drop("stage", "fold")
+    return write_table(apply_calibration(tested, maps, MODEL), f"{folder}/scores")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.reports import write_reports
+from riskloom.jobs.reports import write_calibrated, write_reports
 from riskloom.operators import evaluation, thresholds
 from riskloom.operators.reports import DEFAULT_EVALUATION, MODEL, TUNED_EVALUATION, labelled_scores
 from riskloom.plans.inputs import RESPONSE_KEY
@@ -91,6 +91,12 @@ def calibration_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.calibration(_scores(spark, sf_dir, "test"), MODEL)
 
 
+def calibrate_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test scores as probabilities, by an isotonic map of each model's validation scores."""
+    log = read_table(spark, sf_dir, "run_scores")
+    return write_calibrated(log, work_folder(spark, "calibration"))
+
+
 def subgroup_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test metrics by sex, age band and income band, to see for whom a model misses positives."""
     scores, answers = _scores(spark, sf_dir, "test"), read_table(spark, sf_dir, "survey_responses")
