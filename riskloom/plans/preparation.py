@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.prepare import write_training_tables
 from riskloom.layout import HEALTH
 from riskloom.operators import scaling, splits
+from riskloom.operators.correlations import correlations
 from riskloom.plans.inputs import RESPONSE_KEY, usable_responses
 from riskloom.sources.bundles import save_scaler
 from riskloom.storage import checkpoint, work_folder
@@ -52,3 +53,9 @@ def split_and_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written training and test tables, both scaled by the training rows' statistics."""
     rows = usable_responses(spark, sf_dir)
     return write_training_tables(rows, RESPONSE_KEY, work_folder(spark, "prepared"))
+
+
+def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pairs of survey columns, to see which go with the label and which repeat each other."""
+    columns = "array_prepend(features, double(label)) AS features"
+    return correlations(usable_responses(spark, sf_dir).selectExpr(columns), HEALTH.columns)

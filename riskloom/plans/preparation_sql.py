@@ -1,6 +1,6 @@
 """The results of ``preparation`` in DuckDB SQL, where they involve no random choice."""
 
-from riskloom.plans.inputs_sql import RESPONSES, statistics
+from riskloom.plans.inputs_sql import COLUMNS, RESPONSES, statistics
 
 CLASS_BALANCE_WEIGHTS = f"""
 WITH {RESPONSES}
@@ -25,3 +25,13 @@ FROM (
 WHERE row_count > 0"""
 
 SCALER_FIT = f"WITH {RESPONSES} {statistics('usable', 'x')}"
+
+FEATURE_CORRELATIONS = f"""
+WITH {RESPONSES},
+cells AS (
+    SELECT response_id, unnest([label] || x) AS v, generate_subscripts([label] || x, 1) AS place
+    FROM usable)
+SELECT {COLUMNS}[a.place] AS column_a, {COLUMNS}[b.place] AS column_b, count(*) AS row_count,
+    if(min(a.v) < max(a.v) AND min(b.v) < max(b.v), corr(a.v, b.v), NULL) AS correlation
+FROM cells a JOIN cells b ON a.response_id = b.response_id AND a.place < b.place
+GROUP BY a.place, b.place"""

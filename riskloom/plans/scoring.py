@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.metrics import DEFAULT_THRESHOLD, reaches
 from riskloom.jobs.prediction_tables import score_table
 from riskloom.layout import HEALTH
-from riskloom.operators import diagnostics
+from riskloom.operators import diagnostics, explanations
 from riskloom.operators.bundle_settings import feature_settings
 from riskloom.operators.responses import with_filled_features
 from riskloom.operators.scoring import score
 from riskloom.plans.inputs import PREDICTION, RESPONSE_KEY, usable_responses
 from riskloom.session import spread
 from riskloom.sources.bundles import catalog_bundle, catalog_bundles
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, write_table
 from riskloom.storage import work_folder
 
 
@@ -82,3 +82,21 @@ def boosting_round_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     bundle = catalog_bundle(spark, sf_dir, "boosted_next")
     rows = spread(usable_responses(spark, sf_dir))
     return diagnostics.staged_losses(rows, bundle, HEALTH.features)
+
+
+def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The written table of what each answer adds to each probability of ``forest_live``."""
+    bundle = catalog_bundle(spark, sf_dir, "forest_live")
+    responses = spread(read_table(spark, sf_dir, "survey_responses"))
+    rows = with_filled_features(responses, bundle.features)
+    explained = explanations.explain(rows, bundle, bundle.features).selectExpr(
+        RESPONSE_KEY, PREDICTION[0], "base_prob", "contributions", "top_feature"
+    )
+    return write_table(explained, work_folder(spark, "explanations"))
+
+
+def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The positive F1 that ``forest_live`` loses when each feature is shuffled among the rows."""
+    bundle = catalog_bundle(spark, sf_dir, "forest_live")
+    rows = spread(usable_responses(spark, sf_dir))
+    return explanations.permutation_importance(rows, RESPONSE_KEY, bundle, HEALTH.features)
