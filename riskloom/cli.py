@@ -18,19 +18,21 @@ from riskloom.jobs.load import export_labelled, load_labelled
 from riskloom.jobs.prediction_tables import archive, backfill, score_table, scored_table
 from riskloom.jobs.prepare import write_training_tables
 from riskloom.jobs.publish import publish_csv
-from riskloom.jobs.reports import write_reports
+from riskloom.jobs.reports import write_calibrated, write_reports
 from riskloom.jobs.serve import csv_to_predictions, serve_lines
 from riskloom.jobs.split import ONLINE_SHARE, SplitFolders, count_split, split_csv
 from riskloom.jobs.train import train_from_csv
 from riskloom.layout import HEALTH, Layout
+from riskloom.learners.forest import MAX_TRAINING_ROWS
 from riskloom.learners.selection import TrainingSettings, default_candidates
 from riskloom.models.linear import LOGISTIC
+from riskloom.operators.explanations import explain
 from riskloom.operators.lottery import SEED
-from riskloom.operators.records import file_verdicts, valid_records
-from riskloom.operators.responses import usable_rows
+from riskloom.operators.records import file_verdicts, header_differences, valid_records
+from riskloom.operators.responses import usable_rows, with_filled_features
 from riskloom.operators.splits import FOLDS, TEST_SHARE
 from riskloom.session import session_builder
-from riskloom.sources.bundles import load_bundle
+from riskloom.sources.bundles import current_version, load_bundle
 from riskloom.sources.csv_files import header_layout, read_lines
 from riskloom.sources.score_log import ScoreLog, read_score_log
 from riskloom.sources.tables import write_table
@@ -85,21 +87,23 @@ _ARGUMENTS = {
     "--seed": {"help": "of splits and folds; default: %(default)s", "type": int, "default": SEED},
     "--models": {"help": "default: all", "nargs": "+", "choices": _MODELS, "default": _MODELS},
     "--model": {"help": "default: %(default)s", "choices": _MODELS, "default": LOGISTIC},
+    "--forest-rows": {"help": "most rows in its fit", "type": int, "default": MAX_TRAINING_ROWS},
     "--min-gain": {"help": "in positive F1", "type": float, "default": retrain.MIN_GAIN},
     "--score-log": {"help": "table to which the run's held-out scores are added"},
     "--run-id": {"help": "in the score log; default: the time, as YYYYMMDDhhmmss", "type": int},
-    "--strict": {"help": "fail on invalid lines", "action": "store_true"},
+    "--strict": {"help": "fail on invalid lines and on differing headers", "action": "store_true"},
     "--limit": {"help": "only the first rows; 0 means all", "type": int, "default": 0},
     "--start": {"help": "without saved progress", "choices": [EARLIEST, LATEST], "default": LATEST},
     "--drain": {"help": "handle what is there, then stop", "action": "store_true"},
-    "--interval": {"help": "least seconds between batches", "type": int, "default": 0},
+    "--interval": {"help": "seconds between batches; default: 10", "type": int, "default": 10},
     "--envelope": {"help": "columns carried beside each message, as DDL", "default": ENVELOPE},
     "--state-partitions": {"help": "fixed at the first start", "type": int, "default": 16},
     "--quarantine": {"help": "TOPIC for incomplete messages", "type": topic_at},
     "--display": {"help": f"'{CONSOLE}' or a folder for a short feed of predictions"},
-    "--output": {"help": "folder to write; default: the console", "default": CONSOLE},
+    "--output": {"help": "folder to write"},
 }
-_TRAINING = ("--test-share", "--folds", "--seed", "--models", "--score-log", "--run-id")
+_SELECTION = ("--test-share", "--folds", "--seed", "--models", "--forest-rows")
+_TRAINING = (*_SELECTION, "--score-log", "--run-id")
 _STREAMING = ("checkpoint", "--start", "--drain", "--interval", "--envelope")
 _MONITORING = ("source", "output", *_STREAMING, "--columns", "--state-partitions")
 
@@ -121,7 +125,7 @@ def _layout(spark: SparkSession, csv: str | None) -> Layout:
 
 
 def _settings(args: Namespace) -> TrainingSettings:
-    candidates = {name: default_candidates()[name] for name in args.models}
+    candidates = {name: default_candidates(args.forest_rows)[name] for name in args.models}
     now = int(datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S"))
     run_id = now if args.run_id is None else args.run_id
     score_log = ScoreLog(args.score_log, run_id) if args.score_log else None
@@ -145,8 +149,9 @@ def _run_monitor(spark: SparkSession, monitor: monitors.Monitor, args: Namespace
 @_command("check", "csv")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Count the CSV files that a strict load would accept or refuse."""
-    verdicts = file_verdicts(read_lines(spark, args.csv), _layout(spark, args.csv))
-    verdicts.groupBy("verdict").count().show()
+    lines, layout = read_lines(spark, args.csv), _layout(spark, args.csv)
+    files = file_verdicts(lines, layout).join(header_differences(lines, layout), "file_id")
+    files.groupBy("verdict", "header_ok").count().show()
 
 
 @_command("load", "csv", "output", "rejects", "--strict")
@@ -185,7 +190,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     """Compare models on labelled CSV, and save the best with its threshold and report."""
     layout = _layout(spark, args.csv)
     train_from_csv(spark, args.csv, args.bundle, _settings(args), args.strict, layout)
-    print(storage.read_text(spark, f"{args.bundle}/report.json"))
+    print(storage.read_text(spark, f"{current_version(spark, args.bundle)}/report.json"))
 
 
 @_command("report", "log", "output")
@@ -194,6 +199,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     write_reports(read_score_log(spark, args.log), args.output)
 
 
+@_command("calibrate", "log", "output")
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Save a calibration for every model in a score log, and its calibrated test scores."""
+    write_calibrated(read_score_log(spark, args.log), args.output)
+
+
 @_command("publish", "csv", "sink", "set_aside", "--limit")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV rows as JSON messages."""
@@ -226,8 +237,9 @@ def _score_once(spark: SparkSession, args: Namespace) -> None:
 
 @_command("consume", "source", *_STREAMING, "--output")
 def _consume(spark: SparkSession, args: Namespace) -> None:
-    """Render a stream of prediction messages as readable lines."""
-    Consumer(_source(args), args.output).consume(spark, _run(args))
+    """Store prediction messages as readable lines; by default in CHECKPOINT/lines, and shown."""
+    output = args.output or f"{args.checkpoint}/lines"
+    Consumer(_source(args), output, preview=args.output is None).consume(spark, _run(args))
 
 
 @_command("serve", "csv", "bundle", "output")
@@ -237,11 +249,12 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
     serve_lines(lines, bundle, args.output, _layout(spark, args.csv)).show(truncate=False)
 
 
-@_command("all", "csv", "output", *_TRAINING)
+@_command("all", "csv", "output", "--online-share", *_TRAINING)
 def _everything(spark: SparkSession, args: Namespace) -> None:
     """Split raw CSV, train on the offline side and serve the online side."""
-    layout = _layout(spark, args.csv)
-    csv_to_predictions(spark, args.csv, args.output, _settings(args), layout).show(truncate=False)
+    settings, layout = _settings(args), _layout(spark, args.csv)
+    served = csv_to_predictions(spark, args.csv, args.output, settings, layout, args.online_share)
+    served.show(truncate=False)
 
 
 @_command("monitor", "figures", *_MONITORING)
@@ -264,6 +277,15 @@ def _score_table(spark: SparkSession, args: Namespace) -> None:
     score_table(spark.read.parquet(args.table), args.key, bundle, args.output)
 
 
+@_command("explain", "bundle", "table", "key", "output")
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Write what each feature adds to a saved forest's probability for each row of a table."""
+    bundle = load_bundle(spark, args.bundle)
+    rows = with_filled_features(spark.read.parquet(args.table), bundle.features)
+    explained = explain(rows.select(args.key, "features"), bundle, bundle.features)
+    write_table(explained.drop("features"), args.output)
+
+
 @_command("backfill", "bundle", "source", "output", "--envelope")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Score a topic's messages into a predictions table, replacing their earlier rows."""
@@ -301,7 +323,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
     result = args.name(spark, args.tables)
-    if args.output == CONSOLE:
+    if args.output is None:
         result.show(truncate=False)
     else:
         write_table(result, args.output)

@@ -29,8 +29,9 @@ def folder(spark, tmp_path_factory):
 
 
 def test_training_writes_the_feature_order_and_the_report(folder):
-    assert (folder / "model/feature_names.txt").read_text() == "blood.pressure\nBody Mass\nlabel\n"
-    report = json.loads((folder / "model/report.json").read_text())
+    names = (folder / "model/v1/feature_names.txt").read_text()
+    assert names == "blood.pressure\nBody Mass\nlabel\n"
+    report = json.loads((folder / "model/v1/report.json").read_text())
     assert sum(report["class_distribution"].values()) == 0.8 * ROWS
     assert report["test_metrics_threshold_tuned"]["threshold"] == report["threshold"]
 
@@ -44,6 +45,14 @@ def test_published_rows_are_scored_and_consumed(spark, folder):
     assert len({row.prob for row in lines}) > 30
 
 
+def test_a_plain_consume_stores_every_line_and_shows_some(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/1.json").write_text('{"predicted_diabetes":1}\n' * 100)
+    main(f"consume text:{tmp_path}/in {tmp_path}/progress {DRAIN}".split())
+    assert spark.read.parquet(f"{tmp_path}/progress/lines").count() == 100
+    assert capsys.readouterr().out.count("prediction=1") == 20
+
+
 def test_published_messages_have_ids_and_times_for_the_stored_tables(spark, folder, tmp_path):
     main(f"publish {folder}/online {tmp_path}/in {tmp_path}/aside".split())
     main(f"watch {folder}/online {tmp_path}/in {tmp_path}/aside {tmp_path}/watcher --drain".split())
@@ -75,9 +84,13 @@ def test_a_table_is_scored_by_column_name(spark, folder):
     assert dict(scored.collect()) == {1: 1, 2: 0}
 
 
-def test_one_command_runs_all_stages(spark, folder):
-    main(f"all {folder}/raw.csv {folder}/all --folds 2 --models random_forest".split())
-    assert spark.read.parquet(f"{folder}/all/consumed").count() == 0.2 * ROWS
+def test_one_command_runs_all_stages_and_its_forest_is_explained(spark, folder, tmp_path):
+    main(f"all {folder}/raw.csv {tmp_path} --online-share 0.3 --models random_forest".split())
+    assert spark.read.parquet(f"{tmp_path}/consumed").count() == 0.3 * ROWS
+    columns = ["id", "label", "body mass", "blood.pressure"]
+    spark.createDataFrame([(1, 0, 0, 3), (2, 0, 0, -3)], columns).write.parquet(f"{tmp_path}/table")
+    main(f"explain {tmp_path}/model {tmp_path}/table id {tmp_path}/why".split())
+    assert min(spark.read.parquet(f"{tmp_path}/why").collect()).top_feature == "blood.pressure"
 
 
 def test_logged_scores_give_the_report_of_the_run(spark, folder, tmp_path):
@@ -85,13 +98,15 @@ def test_logged_scores_give_the_report_of_the_run(spark, folder, tmp_path):
     train = f"train {folder}/offline {tmp_path}/model --models logistic_regression --run-id 7"
     main(f"{train} --score-log {log}".split())
     main(f"report {log} {tmp_path}/reports".split())
-    saved = json.loads((tmp_path / "model/report.json").read_text())
+    saved = json.loads((tmp_path / "model/v1/report.json").read_text())
     rebuilt = json.loads(spark.read.text(f"{tmp_path}/reports").first().value)
     saved, rebuilt = pd.json_normalize([{"run_id": 7, **saved}, rebuilt]).to_dict("records")
     assert rebuilt == pytest.approx(saved)
 
     main(f"query evaluation.ranking_quality {tmp_path} --output {tmp_path}/quality".split())
     assert spark.read.parquet(f"{tmp_path}/quality").first().roc_auc > 0.8
+    main(f"calibrate {log} {tmp_path}/calibrated".split())
+    assert spark.read.parquet(f"{tmp_path}/calibrated/scores").count() == 0.16 * ROWS
     with pytest.raises(FileExistsError, match="Run 7"):
         main(f"{train} --score-log {log}".split())
 
@@ -124,3 +139,10 @@ def test_a_bad_file_is_reported_and_fails_strict_training(spark, tmp_path, capsy
     assert "bad_rows" in capsys.readouterr().out
     with pytest.raises(InvalidLinesError, match="bad.csv"):
         main(["train", f"{tmp_path}/bad.csv", f"{tmp_path}/model", "--strict"])
+
+
+def test_swapped_headers_fail_a_strict_load(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("y,a,b\n1,2,3\n")
+    (tmp_path / "2.csv").write_text("y,b,a\n1,3,2\n")
+    with pytest.raises(InvalidLinesError, match=r"2.csv.*'misplaced': \['a', 'b'\]"):
+        main(f"load {tmp_path}/*.csv {tmp_path}/table {tmp_path}/rejects --strict".split())
