@@ -54,3 +54,5 @@ def test_a_lookup_gives_the_same_rows_on_both_sides_of_the_broadcast_limit(spark
     joined = join_lookup(rows, lookup, ["key"], limit)
     assert_rows(joined, [(max(n - 300, 0), n, -max(n - 300, 0)) for n in range(899)])
     assert ("SortMergeJoin" in physical_plan(joined)) == shuffles
+    with_unmatched = join_lookup(rows, lookup.where("key != 0"), ["key"], limit, how="left")
+    assert with_unmatched.count() == 900 and with_unmatched.where("value IS NULL").count() == 302
