@@ -8,10 +8,22 @@ import pandas as pd
 import pytest
 
 from riskloom.jobs.retrain import labelled_examples
+from riskloom.jobs.serve import csv_to_predictions
+from riskloom.learners.forest import RandomForest
+from riskloom.learners.selection import TrainingSettings
 from riskloom.operators.evaluation import MODEL_ORDER
 from riskloom.plans import ingest, streams, training
 from riskloom.plans.inputs import health_messages, usable_responses
-from tests.samples import best_candidate, logistic_objective, logistic_optimum, roc_auc, sigmoid
+from riskloom.sources.bundles import load_bundle
+from tests.samples import (
+    TINY,
+    best_candidate,
+    learnable,
+    logistic_objective,
+    logistic_optimum,
+    roc_auc,
+    sigmoid,
+)
 
 
 @pytest.fixture(scope="module")
@@ -138,10 +150,28 @@ def test_a_training_run_reports_its_winner_on_a_held_out_fifth(spark, tables):
     assert default.threshold == 0.5 and tuned.pos_f1 > 0.3
 
 
-def test_the_online_side_is_served_by_a_model_that_never_saw_it(spark, tables):
+def test_the_online_side_is_served_by_the_saved_model(spark, tables):
     served = streams.survey_to_predictions(spark, tables).toPandas()
     data_lines = ingest.csv_scan_raw(spark, tables).count()
     assert served.line_id.is_unique and len(served) == pytest.approx(data_lines / 5, rel=0.03)
     assert (served.predicted_diabetes == (served.prob_diabetes >= served.threshold)).all()
     labelled = served[served.label_text.isin(["0", "0.0", "1", "1.0"])]
     assert roc_auc(labelled.label_text.astype(float), labelled.prob_diabetes) > 0.75
+
+
+def test_online_lines_change_neither_scaler_nor_model_nor_threshold(spark, tmp_path):
+    features, labels = learnable(400)
+    settings = TrainingSettings(folds=2, candidates={"random_forest": RandomForest(trees=8)})
+
+    def run(name: str):
+        table, path = np.column_stack([labels, features[:, :2]]), f"{tmp_path}/{name}.csv"
+        np.savetxt(path, table, "%d", ",", header="y,a,b", comments="")
+        served = csv_to_predictions(spark, path, f"{tmp_path}/{name}", settings, TINY).toPandas()
+        return served, load_bundle(spark, f"{tmp_path}/{name}/model")
+
+    served, bundle = run("first")
+    features[served.line_no - 2] = 99
+    served_again, again = run("second")
+    assert served.prob.nunique() > 1 == served_again.prob.nunique()
+    assert (again.scaler, again.threshold) == (bundle.scaler, bundle.threshold)
+    np.testing.assert_equal(again.model.trees, bundle.model.trees)
