@@ -6,7 +6,10 @@ densest region is then widened to the element that holds it, so that its headlin
 paragraphs are not lost.
 """
 
+import re
 from collections import Counter
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +18,20 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.execution import once
 from riskloom.llm.columns import whole_text
-from riskloom.llm.html_lines import Element, Line, parse_lines
+from riskloom.llm.html_lines import HEADINGS, Element, Line, parse_lines
 
 SMOOTHING_LINES = 1.0
 
-# How much more a region counts when it is marked as an article or follows the headline.
-_ARTICLE_WEIGHT = 4
+# How much more a region counts for each sign of an article, such as a headline before it.
+_ARTICLE_WEIGHT = 8
 # A headline belongs to an article that starts within so many lines, after a byline or date.
 _HEADLINE_REACH = 4
-# Containers that are a part of the page and not all of it.
-_INNER_TAGS = ("div", "main", "section", "td")
+# Containers that are the whole page.
+_PAGE_TAGS = ("", "body", "html")
+# Headings of readers' comments in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\d\W]*(readers?'? )?(comments?|commentaires?|kommentare?|comentarios?)[\d\W]*"
+)
 
 
 def smooth(values: np.ndarray, sigma: float = SMOOTHING_LINES) -> np.ndarray:
@@ -43,14 +50,23 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[between.argmax() + 1]
 
 
-def _furniture(elements: list[Element], prose: np.ndarray) -> np.ndarray:
-    """Which lines the page itself declares to be menus, notices, comments and the like.
+def _covered(ranges: Iterable[tuple[int, int]], line_count: int) -> np.ndarray:
+    depth = np.zeros(line_count + 1, int)
+    for start, end in ranges:
+        depth[start] += 1
+        depth[end] -= 1
+    return depth.cumsum()[:-1] > 0
+
+
+def _furniture(
+    lines: list[Line], elements: list[Element], prose: np.ndarray
+) -> Iterable[tuple[int, int]]:
+    """The ranges of lines that the page declares to be menus, notices, comments and the like.
 
     A form, or a class such as "with-sidebar", around the main element is only layout. So is one
     around the headline and most of the text.
     """
-    around_main, around_headline = set(), set()
-    before, marks = np.append(0, prose.cumsum()), np.zeros(len(prose) + 1, int)
+    around_main, around_headline, before = set(), set(), np.append(0, prose.cumsum())
     for element in reversed(elements):
         if element.is_main or element in around_main:
             around_main.add(element.parent)
@@ -60,9 +76,26 @@ def _furniture(elements: list[Element], prose: np.ndarray) -> np.ndarray:
             holds_most = 2 * (before[element.end] - before[element.start]) > before[-1]
             is_layout = element in around_main or (element in around_headline and holds_most)
             if not (is_layout and element.container is element):
-                marks[element.start] += 1
-                marks[element.end] -= 1
-    return marks.cumsum()[:-1] > 0
+                yield element.start, element.end
+    for at, (text, _, _, element) in enumerate(lines):
+        if element.tag in HEADINGS and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            yield at, element.container.end
+
+
+def _densest(lines: list[Line], prose: np.ndarray, dense: np.ndarray) -> tuple[Element, Counter]:
+    """The container that most likely holds the article, and the dense text of all containers."""
+    weights = Counter()
+    for at in np.flatnonzero(dense):
+        weights[lines[at].element.container] += prose[at]
+    with_text = [lines[at].element for at in np.flatnonzero(prose)]
+    led = {one.container for before, one in pairwise(with_text) if before.tag == "h1"}
+
+    def weight(container: Element) -> int:
+        landmark = container.landmark
+        signs = (container in led, landmark, landmark and landmark.is_article)
+        return weights[container] * _ARTICLE_WEIGHT ** sum(map(bool, signs))
+
+    return max(weights, key=weight), weights
 
 
 def _kind(element: Element) -> tuple:
@@ -71,52 +104,68 @@ def _kind(element: Element) -> tuple:
     return element.signature, parent and parent.signature, parent and parent.parent
 
 
-def _article(lines: list[Line], prose: np.ndarray, dense: np.ndarray) -> range:
-    """The lines of the element with the most dense text, its continuations and its headline."""
-    headlines = [at for at, line in enumerate(lines) if line.element.tag == "h1" and prose[at]]
-    weights, led = Counter(), None
-    for at in np.flatnonzero(dense):
-        container = lines[at].element.container
-        weights[container] += prose[at]
-        if led is None and headlines and at > headlines[-1]:
-            led = container
-    for container in weights:
-        marked = container is led or (container.landmark and container.landmark.is_article)
-        weights[container] *= _ARTICLE_WEIGHT ** (bool(marked) + bool(container.landmark))
-    best = max(weights, key=weights.get)
-    if best.landmark and best.landmark.is_article:
+def _widened(best: Element, dense: Counter, lines: list[Line], is_menu: np.ndarray) -> range:
+    """The lines of a container, and of those in which its text goes on."""
+    if best.landmark and (best.landmark.is_article or best.tag == "section"):
         return range(best.landmark.start, best.landmark.end)
-
-    # An article may be spread over look-alike elements, or go on in the one around its densest
-    # part. Sparse look-alikes count too if they have a class in common, or stand for paragraphs.
-    is_telling = best.signature[1] or best.end - best.start == 1
-    candidates = {line.element.container for line in lines} if is_telling else weights
-    parts = [part for part in candidates if _kind(part) == _kind(best)]
-    if best.parent and (outer := best.parent.container) in weights and outer.tag in _INNER_TAGS:
+    containers = {line.element.container for line in lines}
+    parts = [one for one in containers if _kind(one) == _kind(best)]
+    if not best.signature[1]:
+        # Without a class to go by, paragraphs go with paragraphs, and dense parts with dense ones.
+        is_paragraph = best.end - best.start == 1
+        parts = [one for one in parts if is_paragraph == (one.end - one.start == 1)]
+        parts = [one for one in parts if is_paragraph or one in dense]
+    outer = best.parent and best.parent.container
+    if outer in dense and outer.tag not in _PAGE_TAGS and not any(is_menu[outer.start : outer.end]):
         parts.append(outer)
-    start, end = min(part.start for part in parts), max(part.end for part in parts)
-    headline = max((at for at in headlines if at < end), default=start)
-    return range(headline if start - _HEADLINE_REACH <= headline < start else start, end)
+    return range(min(part.start for part in parts), max(part.end for part in parts))
+
+
+def _heads(headline: Element, best: Element, article: range) -> bool:
+    """Whether a headline just above an article is its own, and not the name of the site."""
+    around, in_header = headline, False
+    while around.end < best.end:
+        around, in_header = around.parent, in_header or around.is_header
+    is_masthead = in_header and around.start == 0
+    return article.start - headline.start <= _HEADLINE_REACH and not is_masthead
+
+
+def _between_menus(prose: np.ndarray, is_menu: np.ndarray) -> range:
+    """The stretch of lines without a menu that has the most text."""
+    stretches = is_menu.cumsum()
+    inside = np.flatnonzero(stretches == np.bincount(stretches, prose).argmax())
+    return range(inside[0], inside[-1] + 1)
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article, one per line, or the empty text if it has none."""
     lines, elements = parse_lines(html)
     chars = np.array([len(line.text) for line in lines], int)
-    linked = np.array([line.link_chars * (line.element.tag != "h1") for line in lines], int)
+    is_headline = np.array([line.element.tag == "h1" for line in lines], bool)
+    linked = np.array([line.link_chars for line in lines], int) * ~is_headline
     is_link = 3 * linked > 2 * chars
     prose = np.where(is_link, 0, chars - linked)
-    shown = ~_furniture(elements, prose)
-    if not (prose := prose * shown).any():
+    shown = ~_covered(_furniture(lines, elements, prose), len(lines))
+    in_header = _covered(((one.start, one.end) for one in elements if one.is_header), len(lines))
+    # A header may be the article's own, so it is only kept from being taken for the article.
+    prose *= shown & (is_headline | ~in_header)
+    if not (is_text := (prose > 0) & ~in_header).any():
         return ""
+
     ratios = np.zeros(len(lines))
     ratios[shown] = smooth(np.log1p(prose / [line.tags for line in lines])[shown])
-    in_region = upper_cluster(ratios) | (ratios == ratios[prose > 0].max())
-    # Inside the article a lone link amid dense text is a paragraph; other links are a menu.
-    is_lone = np.convolve(is_link, [1, 0, 1])[1:-1] == 0
-    kept = shown & (~is_link | (is_lone & in_region))
-    article = _article(lines, prose, in_region & (prose > 0))
-    return "\n".join(lines[at].text for at in article if kept[at])
+    in_region = upper_cluster(ratios) | (ratios == ratios[is_text].max())
+    # A lone link amid dense text is a paragraph; other links are a menu.
+    is_menu = shown & is_link & ~(in_region & (np.convolve(is_link, [1, 0, 1])[1:-1] == 0))
+    best, dense = _densest(lines, prose, in_region & is_text)
+    if best.tag in _PAGE_TAGS:
+        article = [at for at in _between_menus(prose, is_menu) if not in_header[at]]
+    else:
+        article = _widened(best, dense, lines, is_menu)
+        headline = np.flatnonzero((is_headline & shown)[: article.stop]).max(initial=-1)
+        if 0 <= headline < article.start and _heads(lines[headline].element, best, article):
+            article = range(headline, article.stop)
+    return "\n".join(lines[at].text for at in article if shown[at] and not is_menu[at])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:

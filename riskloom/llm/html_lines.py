@@ -5,12 +5,13 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 # Elements that can hold an article, and the others that begin a new line.
 _CONTAINERS = {"article", "body", "center", "div", "form", "html", "main", "section", "td"}
-_BLOCKS = _CONTAINERS | set(
+_BLOCKS = _CONTAINERS | HEADINGS | set(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer"
-    " h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th"
-    " thead tr ul".split()
+    " header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 # Elements without an end tag, and those whose content is not shown as text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,6 +38,7 @@ _FURNITURE_WORDS = set(
     " pagination popup promo recommended related replies reply search share sidebar signup social"
     " sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_STATES = re.compile(r"(?<!\S)(?:category|has|no|tag)-\S*")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FEED_CHARS = 2**16
@@ -54,13 +56,17 @@ class Element:
         self.is_main = tag == "main" or attributes.get("role") == "main"
         self.container = self if parent is None or tag in _CONTAINERS else parent.container
         self.landmark = self if self.is_article or self.is_main else parent and parent.landmark
-
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        hints = {word.lower() for word in _NAME_WORDS.findall(names)} & _FURNITURE_WORDS
-        hints |= {tag} & _FURNITURE_TAGS
-        if self.landmark:
-            hints.discard("header")
-        self.is_furniture = bool(hints) and not self.is_main and tag not in ("html", "body")
+        self.is_code = tag in ("code", "pre") or bool(parent and parent.is_code)
+
+        # The names of these elements tell of their subject or state, and not of their role.
+        named = not (self.is_code or self.is_main or tag in HEADINGS or tag in ("html", "body"))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role") if named)
+        hints = {word.lower() for word in _NAME_WORDS.findall(_STATES.sub("", names))}
+        hints = (hints & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        # An article inside another is a reader's comment on it.
+        is_reply = tag == "article" and parent.landmark and parent.landmark.tag == "article"
+        self.is_header = hints == {"header"}
+        self.is_furniture = bool(hints - {"header"} or is_reply)
         self.is_unseen = bool(
             (parent and parent.is_unseen)
             or tag in _UNSEEN

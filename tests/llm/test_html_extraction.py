@@ -28,7 +28,7 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>
         {HEADLINE}</header>{FIRST}<aside>{NOTE}</aside>{SECOND}<footer>{NOTE}</footer></article>
         <section id=comments><article>{prose(4, 900)}</article></section></main>""",
-    "named": f"""<body class=has-sidebar><div class=cookieNotice>{NOTE}</div><div class=with-sidebar>
+    "named": f"""<body class=has-sidebar><div class=cookieBar>{NOTE}</div><div class=with-sidebar>
         <div class=post>{HEADLINE}{FIRST}<div class='ad-slot'>{NOTE}</div>{SECOND}
         <form><p>{NOTE}<button>Go</button></form></div><div id=sidebar>{NOTE}</div></div>""",
     "unnamed": f"""<div>{LINKS}</div><div class=a1>{NOTE}</div><div class=b2><div class=c3>{STORY}
@@ -43,6 +43,19 @@ LAYOUTS = {
     "div paragraphs": f"{LINKS}<div id=x><div>{'</div><div>'.join(BLOCKS)}</div></div>{LINKS}",
     "unclosed": f"<nav>{LINKS}</nav><article>{HEADLINE}<p><b>{'<br><p><i>'.join(BLOCKS[1:])}",
     "flat": f"{LINKS}{STORY}{LINKS}",
+    "flat with a masthead": f"<header><h1>Site</h1>{NOTE}</header>{STORY}<footer>{NOTE}</footer>",
+    "flat with notes": f"<p>Site{LINKS}{STORY}{LINKS}<p>(c) Site",
+    "own header": f"""<div class=header><h1>Site</h1>{NOTE}</div><div><header class=entry-header>
+        {HEADLINE}</header><div class=entry>{FIRST}{SECOND}</div></div>""",
+    "header inside": f"{LINKS}<div><header><h2>{BLOCKS[0]}</h2></header>{FIRST}{SECOND}</div>",
+    "wrapped": f"""<div id=page><div>{NOTE}</div>{LINKS}<div>{STORY}</div>{LINKS}<div>{REMARKS}
+        </div><p>{NOTE}</p></div>""",
+    "remarks inside": f"<article>{STORY}<section><h3>6 Comments</h3>{REMARKS}</section></article>",
+    "nested remarks": f"<article>{STORY}<div><article><p>{NOTE}</article></div></article>",
+    "teasers": f"""<main><article>{STORY}</article><article><h1><a href=/>Next</a></h1><p>{NOTE}
+        </article></main>""",
+    "sections": f"""<main>{HEADLINE}<section>{FIRST}</section><section><p>{BLOCKS[3]}<p>{BLOCKS[4]}
+        </section><section><p>{BLOCKS[5]}</section></main><div>{NOTE}</div>""",
 }
 
 
@@ -58,6 +71,17 @@ def test_markup_references_and_white_space():
     assert main_text(page) == "Fish & chips 🙂 <here>!\none\ntwo"
 
 
+def test_names_inside_an_article_do_not_hide_its_text():
+    page = """<article class="post tag-social"><h2 id=related-work>Related work</h2>
+        <pre>x = 1 <span class=comment># one</span></pre><p>Plain text.</article>"""
+    assert main_text(page) == "Related work\nx = 1 # one\nPlain text."
+
+
+def test_a_short_article_beats_longer_remarks_after_it():
+    page = f"{LINKS}<div>{HEADLINE}<p>{NOTE}</div><div class=e5>{REMARKS}</div>"
+    assert main_text(page) == f"{BLOCKS[0]}\n{NOTE}"
+
+
 def test_a_page_without_an_article_gives_nothing():
     page = f"<nav>Menu</nav>{LINKS}<div class=ad>{NOTE}</div><footer>{NOTE}</footer>"
     assert main_text(page) == ""
