@@ -21,7 +21,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("parent"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _shorten(links: DataFrame) -> DataFrame:
     """One step towards stars that keeps the components. ``moved`` marks the links it changed."""
     lowest = _lowest_parents(links)
     # A node keeps its lowest parent, and its other parents are linked to that one.
@@ -50,6 +50,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
     links = stored(links, "links")
     while True:
-        links = stored(_contract(links), "links")
+        links = stored(_shorten(links), "links")
         if links.where("moved").isEmpty():
             return links.select("node", F.col("parent").alias("root"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Common public suffixes of more than one label. Pass the whole public suffix list for exact domains.
+# Common public suffixes of more than one label. The whole public list gives exact domains.
 COMPOUND_SUFFIXES = (
     "ac.uk",
     "blogspot.com",

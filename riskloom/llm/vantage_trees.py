@@ -88,7 +88,7 @@ def _roots(total: int, radius: int, max_tree_size: int) -> Column:
     """The trees that a fingerprint belongs to: one, or a few of a forest if there are too many.
 
     The overlap of shards grows with a tree. So for a forest the bits are cut into slices, of which
-    near fingerprints differ in at most ``radius``, and agreeing in the others puts them in one tree.
+    near fingerprints differ in at most ``radius``. Agreeing in the others puts them in one tree.
     """
     if total <= max_tree_size:
         return F.array(F.lit(0).cast("long"))

@@ -43,7 +43,7 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
-_BITS = [*"@.+- ()a_é٣\n🙂0179", "255", "256", "000", "x.y", "1.2.", "+1 ", "4111111111111111", "tel"]
+_BITS = [*"@.+- ()a_é٣\n🙂0179", "255", "256", "000", "x.y", "1.2.", "+1 ", "4" + "1" * 15, "tel"]
 
 
 @settings(max_examples=2_000, deadline=None)

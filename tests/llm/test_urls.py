@@ -95,7 +95,7 @@ def test_registered_domains(spark):
 
 
 def test_pages_inherit_the_labels_of_the_documents_they_show(spark):
-    docs = documents(spark, ["Hi\nFish & chips", "Buy now or never", "Buy now or never", "Rude", None])
+    docs = documents(spark, ["Hi\nFish & chips", *["Buy now or never"] * 2, "Rude", None])
     marks = [(0, 1, 0), (1, 0, 0), (2, 1, None), (3, 1, 1), (4, 1, 0)]
     labels = frame(spark, marks, "doc_id long, quality int, toxic int")
     shown = ["<b>Hi</b><p>Fish &amp; chips", "<p>Buy now or never</p>", "<p>Rude", "<p>New", None]
