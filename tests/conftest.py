@@ -21,13 +21,19 @@ def spark():
     return session
 
 
+def _data_folder(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """A folder with the tables, large enough for models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """A folder with the same tables at a tenth of the size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
