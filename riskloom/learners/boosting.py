@@ -1,13 +1,16 @@
-"""Gradient-boosted trees with logistic loss, at one pass over the rows for each level of a tree.
+"""Gradient-boosted trees with logistic loss, as in Friedman, "Greedy Function Approximation".
 
 Rows are cached in blocks of bin numbers. In a pass every block sums its residuals into a histogram
 of fixed size, Spark adds the histograms up, and the splits are read off the total. Every split and
-leaf comes from all rows after all earlier trees, and leaves are Newton steps, as in Friedman,
-"Greedy Function Approximation" (2001). MLlib has no prior, and its leaves are plain gradient steps.
+leaf comes from all rows after all earlier trees. MLlib has no prior and no Newton leaves.
+
+To save passes, the upper levels of a tree are first guessed from a small sample, as in Gehrke et
+al., "BOAT" (SIGMOD 1999). The pass over all rows then shows the true splits down to the first wrong
+guess, and only the levels below that need another pass. Guesses never change the model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,11 +24,13 @@ from riskloom.learners.residuals import Block, ShallowTree
 from riskloom.learners.training_rows import bin_edges, both_class_sizes, in_full_partitions
 from riskloom.models.tree_walk import Tree, as_matrix
 from riskloom.models.trees import BOOSTED, TreeEnsemble
+from riskloom.operators.lottery import SEED, TICKETS, ticket
 from riskloom.storage import shared_root
 
 # A row's node is held in a byte.
 MAX_DEPTH = 8
 
+_GUESSING_ROWS = 50_000
 _TREES_PER_CACHE = 5
 _TREES_PER_CHECKPOINT = 50
 _HISTOGRAMS_PER_MERGE = 64
@@ -57,31 +62,42 @@ class BoostedTrees:
         prior = math.log(positives / negatives)
         edges, total = bin_edges(rows, self.max_bins), negatives + positives
         blocks = _binned_blocks(in_full_partitions(rows, total), edges, prior)
+        sample = _guessing_sample(rows, total, edges, prior)
         # The finest unit in which a block's sums are exact doubles and the total fits a long.
         unit = 2.0 ** -min(36, 62 - total.bit_length())
-        trees = self._boost(blocks, [len(borders) + 1 for borders in edges], unit)
+        trees = self._boost(blocks, sample, [len(borders) + 1 for borders in edges], unit)
         return TreeEnsemble(BOOSTED, tuple(_served(tree, edges) for tree in trees), prior)
 
-    def _boost(self, blocks: RDD[Block], bin_counts: list[int], unit: float) -> list[ShallowTree]:
+    def _boost(
+        self, blocks: RDD[Block], sample: Block, bin_counts: list[int], unit: float
+    ) -> list[ShallowTree]:
         """The finished trees.
 
         The margins in the blocks include the ``earlier`` trees, and every pass adds the few
         ``recent`` ones anew, until blocks that include them too take over from the old ones.
         """
         merge_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_MERGE))
-        earlier, recent, held = [], [], [blocks]
+        earlier, recent, held, scales = [], [], [blocks], [[1], [unit], [unit]]
+
+        def of_all_rows(tree: ShallowTree) -> np.ndarray:
+            sums = partial(residuals.histogram, recent, tree, bin_counts, unit)
+            return held[-1].map(sums).treeReduce(np.add, merge_depth)
+
+        def of_sample(tree: ShallowTree) -> np.ndarray:
+            return residuals.histogram([], tree, bin_counts, unit, sample)
+
+        def deepened(tree: ShallowTree, histogram: np.ndarray) -> ShallowTree:
+            per_leaf = histogram.reshape(len(tree.leaves), -1, *histogram.shape[1:]).sum(axis=1)
+            return self._deepened(tree, per_leaf * scales, bin_counts)
+
         try:
             for tree_no in range(self.trees):
                 if len(recent) == _TREES_PER_CACHE:
                     moved_on = held[-1].map(partial(residuals.advanced, recent))
                     held.append(_kept(moved_on, tree_no % _TREES_PER_CHECKPOINT == 0))
                     earlier, recent = earlier + recent, []
-                tree = residuals.ROOT
-                for _ in range(self.depth):
-                    sums = partial(residuals.histogram, recent, tree, bin_counts, unit)
-                    total = held[-1].map(sums).treeReduce(np.add, merge_depth)
-                    tree = self._deepened(tree, total * [[1], [unit], [unit]], bin_counts)
-                recent.append(tree)
+                recent.append(_grow(self.depth, of_all_rows, of_sample, deepened))
+                sample = residuals.advanced(recent[-1:], sample)
                 if len(held) > 1:
                     held.pop(0).unpersist()
         finally:
@@ -99,6 +115,41 @@ class BoostedTrees:
         return ShallowTree((*tree.levels, splits), tuple(steps.tolist()))
 
 
+def _grow(
+    depth: int,
+    of_all_rows: Callable[[ShallowTree], np.ndarray],
+    of_sample: Callable[[ShallowTree], np.ndarray],
+    deepened: Callable[[ShallowTree, np.ndarray], ShallowTree],
+) -> ShallowTree:
+    """One tree, from the histograms of its leaves. It takes one to ``depth`` passes."""
+    tree = residuals.ROOT
+    while len(tree.levels) < depth:
+        guess = tree
+        while len(guess.levels) < depth - 1:
+            guess = deepened(guess, of_sample(guess))
+        histogram = of_all_rows(guess)
+        while tree.levels == guess.levels[: len(tree.levels)]:
+            tree = deepened(tree, histogram)
+    return tree
+
+
+def _bins(vectors: pa.Array, edges: list[np.ndarray]) -> np.ndarray:
+    """One array per feature: how many of its edges each row's value is above."""
+    columns = as_matrix(vectors).reshape(-1, len(edges)).T
+    return np.array(list(map(np.searchsorted, edges, columns)), _bin_type(edges))
+
+
+def _bin_type(edges: list[np.ndarray]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, edges)))
+
+
+def _guessing_sample(rows: DataFrame, total: int, edges: list[np.ndarray], prior: float) -> Block:
+    drawn = rows.where(ticket("row_key", SEED, "guess") / TICKETS <= _GUESSING_ROWS / total)
+    labels, vectors = drawn.select("label", "features").toArrow().columns
+    positive = labels.to_numpy() == 1
+    return Block(_bins(vectors.combine_chunks(), edges), positive, np.full(len(positive), prior))
+
+
 def _kept(blocks: RDD[Block], with_checkpoint: bool = True) -> RDD[Block]:
     """Cache blocks for the coming passes. Lost ones are rebuilt from the last checkpoint."""
     if with_checkpoint:
@@ -108,18 +159,16 @@ def _kept(blocks: RDD[Block], with_checkpoint: bool = True) -> RDD[Block]:
 
 def _binned_blocks(rows: DataFrame, edges: list[np.ndarray], prior: float) -> RDD[Block]:
     """The rows as one block per Arrow batch. An RDD spares each pass the planning of a query."""
-    bin_type = np.min_scalar_type(max(map(len, edges)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = as_matrix(batch["features"]).T
-            bins = np.array(list(map(np.searchsorted, edges, columns)), bin_type)
+            bins = _bins(batch["features"], edges)
             labels = batch["label"].to_numpy() == 1
             yield pa.record_batch({"bins": [bins.tobytes()], "labels": [labels.tobytes()]})
 
     def unpack(row: Row) -> Block:
         labels = np.frombuffer(row.labels, bool)
-        bins = np.frombuffer(row.bins, bin_type).reshape(len(edges), len(labels))
+        bins = np.frombuffer(row.bins, _bin_type(edges)).reshape(len(edges), len(labels))
         return Block(bins, labels, np.full(len(labels), prior))
 
     shared_root(rows.sparkSession)

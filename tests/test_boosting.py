@@ -56,6 +56,13 @@ def test_margins_are_exactly_those_of_the_plain_version(rows, trees, depth):
     assert margins_of(model) == pytest.approx(plain_margins(trees, depth), abs=1e-9)
 
 
+@pytest.mark.parametrize("guessing_rows", [0, 150])
+def test_poor_guesses_do_not_change_the_trees(rows, monkeypatch, guessing_rows):
+    expected = BoostedTrees(trees=12).fit(rows).trees
+    monkeypatch.setattr(boosting, "_GUESSING_ROWS", guessing_rows)
+    np.testing.assert_equal(BoostedTrees(trees=12).fit(rows).trees, expected)
+
+
 def test_bins_keep_every_split_point_that_fits_and_else_are_equally_full(rows):
     distinct = [len(np.unique(column)) for column in FEATURES.T]
     assert [len(edges) + 1 for edges in bin_edges(rows, 600)] == distinct
