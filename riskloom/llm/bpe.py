@@ -1,48 +1,47 @@
-"""BPE encoding through a table of distinct words, and decoding through a table of pieces."""
+"""BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-from itertools import chain
+Spark splits the texts into words, and stores them in blocks that list each of their words once.
+Every distinct word of the corpus is encoded once, and its ids are joined back to its position in
+each block. So neither texts nor tokens are shuffled, and a hot word is one row per block.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskloom.llm import blocks
 from riskloom.llm.columns import unpack, whole_text
-from riskloom.llm.ordered_join import join_in_order
-from riskloom.llm.staging import stored
+from riskloom.llm.staging import stored, stored_by
 from riskloom.llm.vocabulary import Vocabulary, split_words
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row of a broadcast hash table takes besides its word, held twice, and its ids.
-_ROW_OVERHEAD_BYTES = 80
-
+_ROW_OVERHEAD_BYTES = 96
 
-def _id_type(vocabulary: Vocabulary) -> np.dtype:
-    """The narrowest type for packed ids that leaves its highest value free to mark a gap."""
-    return np.dtype("<u2" if vocabulary.size < 2**16 else "<u4")
+Batches = Iterator[pa.RecordBatch]
 
 
-def _word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, count, ids) for every distinct word, with its ids packed into bytes."""
-    id_type = _id_type(vocabulary)
+def _word_table(places: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
+    """(word, count, ids) for every distinct word; ``count`` is the number of its blocks."""
 
-    @F.arrow_udf("binary")
-    def packed_ids(words: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<int>")
+    def ids_of(words: pa.Array) -> pa.Array:
         ids, counts = vocabulary.encode(words.to_numpy(False))
-        offsets = np.append(0, np.cumsum(counts) * id_type.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(id_type))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)
 
-    words = texts.select(F.explode(split_words(F.col("text"))).alias("word"))
-    return stored(words.groupBy("word").count().withColumn("ids", packed_ids("word")), "words")
+    counted = places.select("word").repartition(buckets, "word").groupBy("word").count()
+    return stored_by(counted.withColumn("ids", ids_of("word")), "word", buckets, "words")
 
 
 def _frequent(words: DataFrame, max_bytes: int) -> Column:
     """A condition on the word table that picks its most frequent words, within ``max_bytes``."""
     band = F.floor(8 * F.log2("count"))
-    size = 2 * F.octet_length("word").cast("long") + F.octet_length("ids") + _ROW_OVERHEAD_BYTES
+    size = 2 * F.octet_length("word").cast("long") + 4 * F.size("ids") + _ROW_OVERHEAD_BYTES
     bands = words.groupBy(band).agg(F.sum(size)).collect()
     for too_rare, band_bytes in sorted(bands, reverse=True):
         max_bytes -= band_bytes
@@ -51,80 +50,84 @@ def _frequent(words: DataFrame, max_bytes: int) -> Column:
     return F.lit(True)
 
 
-def _rare_ids(texts: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-    """(id, digest, rare): the packed ids of each text's rare words, by position."""
-    places = texts.select(
-        "id", "digest", F.posexplode(split_words(F.col("text"))).alias("position", "word")
+def _encode(
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    max_broadcast_bytes: int,
+    emit: Callable[[Batches], Batches],
+    schema: StructType | str,
+) -> DataFrame:
+    """What ``emit`` makes of the (row, ids) of (row, words)."""
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = texts.mapInArrow(blocks.word_blocks, blocks.WORD_BLOCK)
+    numbered = packed.withColumn("block", F.monotonically_increasing_id())
+    places = stored_by(numbered, "block", buckets, "blocks").select(
+        "block", "rows", "numbers", F.posexplode("words").alias("position", "word")
     )
-    found = places.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(
-        rare.hint("merge"), "word"
+    words = _word_table(places, vocabulary, buckets)
+    is_frequent = _frequent(words, max_broadcast_bytes)
+    frequent = F.broadcast(words.where(is_frequent))
+    rare = places.join(frequent, "word", "left_anti").join(words.hint("merge"), "word")
+    rare = stored(rare.select("block", "position", "ids"), "rare-words")
+
+    # A block's content travels with its first word, and stays in the task that reads its bucket.
+    content = (F.expr(f"if(position = 0, {name}, NULL) AS {name}") for name in ("rows", "numbers"))
+    local = (
+        places.select("block", "position", "word", *content)
+        .join(frequent.select("word", "ids"), "word", "left")
+        .where("position = 0 OR ids IS NOT NULL")
+        .drop("word")
     )
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    return stored(found.groupBy("id", "digest").agg(in_order["ids"].alias("rare")), "rare-words")
 
+    def assemble(own: pa.Table, shuffled: pa.Table) -> pa.Table:
+        found = [side.select(["position", "ids"]).drop_null() for side in (own, shuffled)]
+        word_ids = pa.concat_tables(found, promote_options="default")
+        block = own.select(["rows", "numbers"]).drop_null()
+        return pa.Table.from_batches(emit(blocks.encoded_rows(block, word_ids)))
 
-def _fill_gaps(draft: Column, rare: Column, id_type: np.dtype) -> Column:
-    """The ids of a compressed draft, with the ids of its rare words in its gaps."""
+    return local.groupBy("block").cogroup(rare.groupBy("block")).applyInArrow(assemble, schema)
 
-    def fill(packed: bytes, words: list[bytes] | None) -> bytes:
-        data = zstandard.decompress(packed)
-        gaps = np.flatnonzero(np.frombuffer(data, id_type) == np.iinfo(id_type).max)
-        ends = [*(gaps * id_type.itemsize).tolist(), len(data)]
-        starts = [0, *(end + id_type.itemsize for end in ends)]
-        runs = (data[start:end] for start, end in zip(starts, ends))
-        return b"".join(chain.from_iterable(zip(runs, [*(words or []), b""], strict=True)))
 
-    @F.arrow_udf("array<int>")
-    def filled(drafts: pa.Array, words: pa.Array) -> pa.Array:
-        texts = list(map(fill, drafts.to_pylist(), words.to_pylist()))
-        offsets = np.cumsum([0, *map(len, texts)]) // id_type.itemsize
-        ids = np.frombuffer(b"".join(texts), id_type).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+def _decode(token_blocks: DataFrame, vocabulary: Vocabulary, encoded: StructType) -> DataFrame:
+    """(row, ids, text) from token blocks. A broadcast join keeps a block's rows in order."""
+    pieces = vocabulary.pieces()
+    table = pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
+    return (
+        token_blocks.selectExpr("rows", "size(ids) AS size", "posexplode_outer(ids) AS (place, id)")
+        .selectExpr("id", "if(place < size - 1, NULL, rows) AS rows")
+        .join(F.broadcast(token_blocks.sparkSession.createDataFrame(table)), "id", "left")
+        .selectExpr("id", "coalesce(piece, X'') AS piece", "rows")
+        .mapInArrow(blocks.decoded_rows, StructType([*encoded]).add("text", "string"))
+    )
+
+
+def _split(docs: DataFrame, text: str) -> DataFrame:
+    """(row, words). The row's text is blanked, since the words hold it."""
+    row = F.struct("*").withField(text, F.lit(""))
+    return docs.select(row.alias("row"), split_words(whole_text(text)).alias("words"))
+
 
-    return filled(draft, rare)
+def _with_ids(rows: DataFrame) -> StructType:
+    return rows.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
 
 
 def encode(
     docs: DataFrame,
     tokenizer_file: str,
     text: str = "text",
-    doc_id: str = "doc_id",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Replace the text column by ``ids``, the tokens of the whole text.
 
     Nothing is truncated or padded, and no special token is added; one that is spelled out in the
-    text gets its id. A null or empty text has no ids. Every row comes back once, also when
-    ``doc_id`` is null or repeated, since rows are told apart by their text as well.
+    text gets its id. A null or empty text has no ids. Every row comes back, repeated ones too.
 
-    Spark splits the texts into words, and each distinct word is encoded once. The most frequent
-    words, up to ``max_broadcast_bytes``, are joined back where the texts are read, so no hot word
-    meets in one task. Only the places of the other words are shuffled, and their ids then fill
-    the gaps they left. The bound changes the cost, never the result.
+    The most frequent words, up to ``max_broadcast_bytes``, are broadcast, and only the places of
+    the others are shuffled. The bound changes the cost, never the result.
     """
-    vocabulary = Vocabulary(tokenizer_file)
-    id_type, content = _id_type(vocabulary), whole_text(text)
-    texts = docs.select(
-        F.col(doc_id).alias("id"), F.xxhash64(content).alias("digest"), content.alias("text")
-    )
-    words = _word_table(texts, vocabulary)
-    is_frequent = _frequent(words, max_broadcast_bytes)
-    frequent = words.where(is_frequent).select("word", "ids")
-    rare = _rare_ids(texts, frequent, words.where(~is_frequent).select("word", "ids"))
-
-    packed = docs.select(F.struct("*").dropFields(text).alias("row"), content.alias("text"))
-    drafts = join_in_order(
-        packed,
-        F.struct("row", F.xxhash64("text").alias("digest")),
-        split_words(F.col("text")),
-        frequent,
-        missing=b"\xff" * id_type.itemsize,
-        finish=zstandard.compress,
-    ).select("row.*", "value")
-    same_text = drafts["row"][doc_id].eqNullSafe(rare["id"]) & (drafts["digest"] == rare["digest"])
-    joined = drafts.join(rare.hint("merge"), same_text, "left")
-    ids = _fill_gaps(F.col("value"), F.col("rare"), id_type)
-    return unpack(joined, "row", F.struct(ids.alias("ids")))
+    texts, vocabulary = _split(docs, text), Vocabulary(tokenizer_file)
+    encoded = _encode(texts, vocabulary, max_broadcast_bytes, iter, _with_ids(texts))
+    return unpack(encoded, "row", F.struct("ids")).drop(text)
 
 
 def decode(
@@ -133,16 +136,23 @@ def decode(
     """Add ``output``, the text that the ids spell, special tokens included.
 
     Null or no ids give the empty text, a null or unknown id gives nothing, and bytes that are not
-    UTF-8 give U+FFFD. The ids are joined to the vocabulary, which is broadcast; there is no shuffle.
+    UTF-8 give U+FFFD. Each block's distinct ids are joined to the broadcast table of pieces.
     """
-    pieces = Vocabulary(tokenizer_file).pieces()
-    table = pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
-    spelled = join_in_order(
-        encoded,
-        F.struct("*"),
-        F.col(ids),
-        encoded.sparkSession.createDataFrame(table),
-        missing=b"",
-        finish=lambda data: data.decode(errors="replace").encode(),
-    )
-    return unpack(spelled, "row", F.struct(F.col("value").cast("string").alias(output)))
+    present = F.coalesce(F.array_compact(F.col(ids).cast("array<int>")), F.array())
+    rows = encoded.select(F.struct("*").alias("row"), present.alias("ids"))
+    packed = rows.mapInArrow(blocks.token_blocks, blocks.TOKEN_BLOCK)
+    decoded = _decode(packed, Vocabulary(tokenizer_file), _with_ids(rows))
+    return unpack(decoded, "row", F.struct(F.col("text").alias(output)))
+
+
+def round_trip(
+    docs: DataFrame,
+    tokenizer_file: str,
+    text: str = "text",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """``decode`` after ``encode``, with the ids passing from one to the other in blocks."""
+    texts, vocabulary = _split(docs, text), Vocabulary(tokenizer_file)
+    ids = _encode(texts, vocabulary, max_broadcast_bytes, blocks.token_blocks, blocks.TOKEN_BLOCK)
+    decoded = _decode(ids, vocabulary, _with_ids(texts))
+    return unpack(decoded, "row", F.struct("ids", F.col("text").alias(text)))

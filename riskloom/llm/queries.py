@@ -84,8 +84,7 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
-    tokenizer = tokenizer_path(TRAINING_TOKENIZER)
-    return with_digests(bpe.decode(bpe.encode(docs, tokenizer), tokenizer)).drop("ids")
+    return with_digests(bpe.round_trip(docs, tokenizer_path(TRAINING_TOKENIZER))).drop("ids")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ _BITS = [*" \n\t\r\u00a0\u0085\u3000\x1caZ9.'Σé", "  ", "'s", "'ll", "<|endoft
 TEXTS = [
     *ODD_TEXTS,
     prose(1, 400_000),
-    "".join(random.Random(0).choices(string.ascii_lowercase, k=20_000)),
+    "".join(random.Random(0).choices(string.ascii_lowercase, k=500_000)),
     *("".join(random.Random(seed).choices(_BITS, k=30)) for seed in range(300)),
 ]
 
@@ -71,8 +71,9 @@ def test_counts_equal_the_librarys(spark, path):
 
 @pytest.mark.parametrize("bound", [0, 5_000, bpe.MAX_BROADCAST_BYTES])
 def test_ids_and_round_trip_do_not_depend_on_what_is_broadcast(spark, bound):
-    encoded = bpe.encode(documents(spark, TEXTS), BYTES, max_broadcast_bytes=bound)
-    rows = sorted(bpe.decode(encoded, BYTES).collect())
+    result = bpe.round_trip(documents(spark, TEXTS), BYTES, max_broadcast_bytes=bound)
+    assert plan_of(result).count("Exchange hashpartitioning") == 1
+    rows = sorted(result.collect())
     assert [row.ids for row in rows] == [library_ids(BYTES, text) for text in TEXTS]
     assert [row.text for row in rows] == [text or "" for text in TEXTS]
 
