@@ -5,20 +5,22 @@ is stored in the cluster's shared folder, so a lost executor never repeats an ea
 texts count as empty, further columns are carried along, and no rows in give no rows out.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from argparse import ArgumentParser
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe
 from riskloom.llm.columns import unpack
-from riskloom.llm.mixing import mix_sources, shuffle_key, source_rates
+from riskloom.llm.mixing import mix_sources, source_rates
 from riskloom.llm.pii import find_personal_data
 from riskloom.llm.quality_classifier import score_quality
 from riskloom.llm.queries import TRAINING_TOKENIZER, learn_quality, read_corpus_table, with_digests
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.staging import stored
 from riskloom.llm.vocabulary import tokenizer_path
-
-SEED = 0
+from riskloom.session import session_builder, spread
+from riskloom.sources.tables import write_table
 
 
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -47,20 +49,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A shuffled mix that favours small sources. Copies of a document keep its ``doc_id``."""
     packed = _packed(docs, "doc_id", "text", "source")
-    return mix_sources(packed, source_rates(docs), SEED).select("doc.*")
+    return mix_sources(packed, source_rates(docs)).select("doc.*")
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with token ``ids`` for its text, and digests of the ids and of what they spell.
 
-    A stored table has no order, so each row also gets the ``shuffle_key`` by which the mix was
-    sorted. It tells the copies of a document apart, and is the order in which to train.
+    The encoder keeps blocks of rows together and in order, so the mix stays shuffled.
     """
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    key = shuffle_key(F.col("doc_id"), F.col("text"), F.row_number().over(copies) - 1, SEED)
-    tokenizer = tokenizer_path(TRAINING_TOKENIZER)
-    encoded = bpe.encode(docs.withColumn("shuffle_key", key), tokenizer, doc_id="shuffle_key")
-    return with_digests(bpe.decode(encoded, tokenizer))
+    return with_digests(bpe.round_trip(docs, tokenizer_path(TRAINING_TOKENIZER)))
 
 
 STAGES = [
@@ -74,7 +71,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the table ``documents`` in the folder ``sf_dir``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spread(read_corpus_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to write")
+    args = parser.parse_args()
+    write_table(run(session_builder().getOrCreate(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
