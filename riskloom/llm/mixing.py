@@ -78,15 +78,6 @@ def source_rates(
     return sources.select("source", "size", share.alias("target_share"), rate.alias("rate"))
 
 
-def shuffle_key(doc_id: Column, text: Column, copy: Column, seed: int) -> Column:
-    """The place of one copy of a document in the shuffled mix."""
-    return F.xxhash64(_ticket(doc_id, text, seed), copy.cast("long"))
-
-
-def _ticket(doc_id: Column, text: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), doc_id, text)
-
-
 def mix_sources(
     docs: DataFrame,
     rates: DataFrame,
@@ -105,7 +96,7 @@ def mix_sources(
     tickets = docs.select(
         F.struct("*").alias("doc"),
         narrow_key(F.col(source)).alias("key"),
-        _ticket(F.col(doc_id), F.col(text), seed).alias("ticket"),
+        F.xxhash64(F.lit(seed), doc_id, text).alias("ticket"),
     )
     lookup = rates.select(narrow_key(F.col("source")).alias("key"), "rate")
     count = poisson_quantile(F.shiftrightunsigned("ticket", 11) / 2.0**53, F.col("rate"))

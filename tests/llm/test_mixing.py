@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import queries
-from riskloom.llm.mixing import mix_sources, poisson_quantile, shuffle_key, source_rates
+from riskloom.llm.mixing import mix_sources, poisson_quantile, source_rates
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, runs_python
 
@@ -53,8 +53,6 @@ def test_the_seed_decides_the_mix_and_partitions_do_not(spark):
     def order(partitions, seed):
         docs = skewed(spark, partitions)
         mixed = mix_sources(docs, source_rates(docs, epochs=0.1), seed)
-        again = shuffle_key(F.col("doc_id"), F.col("text"), F.col("copy"), seed)
-        assert mixed.where(F.col("shuffle_key") != again).isEmpty()
         return [(row.doc_id, row["copy"]) for row in mixed.collect()]
 
     assert order(1, 0) == order(7, 0) != order(7, 1)

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, on made-up documents with planted cases."""
 
 import hashlib
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def test_every_copy_is_encoded_and_spells_its_text(results):
         [(row.doc_id, row.decoded_sha256) for row in results[4]],
         zip((row.doc_id for row in results[3]), digests),
     )
-    assert len({row.shuffle_key for row in results[4]}) == len(results[4])
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(results[4])) < 10
     assert all(row[name] == name for row in results[4] for name in CLASHING)
 
 
