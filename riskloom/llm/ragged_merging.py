@@ -26,6 +26,15 @@ class MergeTable:
         if not self._pairs.is_unique or (np.maximum(made_at[left], made_at[right]) >= ranks).any():
             raise ValueError("Every merge must be listed once, after the merges of its parts")
 
+        first, last = (list(range(len(made_at))) for _ in range(2))
+        for one, other, result in merges:
+            first[result], last[result] = first[one], last[other]
+        self._seams = pd.Index(_pair_keys(np.take(last, left), np.take(first, right))).unique()
+
+    def never_joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of unmerged symbols end up in different tokens, whatever surrounds them."""
+        return self._seams.get_indexer(_pair_keys(left, right)) < 0
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair; -1 for an unknown pair wraps around to the highest number."""
         return self._pairs.get_indexer(_pair_keys(left, right)).astype(np.uint32)
@@ -51,6 +60,10 @@ def merge_by_rank(
         return settled, lengths
     first_places = np.cumsum(lengths) - lengths
     symbols, origins = symbols.copy(), np.arange(len(symbols), dtype=np.int32)
+    # Cutting where no merge can reach changes nothing, but a very long sequence takes fewer steps.
+    is_last = merges.never_joined(symbols, np.roll(symbols, -1))
+    is_last[first_places + lengths - 1] = True
+    lengths = np.diff(np.flatnonzero(is_last), prepend=-1)
     # A symbol holds the rank of its pair with the next one, and the last of a sequence has none.
     ranks = merges.ranks(symbols, np.roll(symbols, -1))
     while len(lengths):
