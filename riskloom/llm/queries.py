@@ -20,6 +20,7 @@ from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.urls import UrlRule
 from riskloom.llm.vocabulary import tokenizer_path
+from riskloom.session import spread
 from riskloom.sources.tables import table_path
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -40,6 +41,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, in enough partitions to keep Python workers busy on all cores."""
+    return spread(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the quarter whose labels are kept for testing."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -72,8 +78,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it overflows the context."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    return count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER)).select(
+    return count_tokens(_documents(spark, sf_dir), tokenizer_path(COUNTING_TOKENIZER)).select(
         "doc_id",
         F.octet_length(whole_text("text")).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -83,7 +88,7 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, sf_dir)
     return with_digests(bpe.round_trip(docs, tokenizer_path(TRAINING_TOKENIZER))).drop("ids")
 
 
@@ -95,7 +100,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page as plain text."""
-    return extract_main_text(read_corpus_table(spark, sf_dir, "pages")).select(
+    return extract_main_text(spread(read_corpus_table(spark, sf_dir, "pages"))).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
@@ -110,7 +115,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return find_personal_data(read_corpus_table(spark, sf_dir, "documents")).select(
+    return find_personal_data(_documents(spark, sf_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
@@ -120,7 +125,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being good, learned from three quarters of the labels."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = _documents(spark, sf_dir)
     return score_quality(docs, learn_quality(docs, sf_dir)).select(
         "doc_id", is_held_out().alias("held_out"), "score", "predicted"
     )
@@ -144,5 +149,5 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"))
+    groups = near_duplicate_groups(_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
