@@ -99,8 +99,9 @@ def drop_near_duplicates(
     """
     members = _grouped(docs, doc_id, text, shingle_words, max_distance)
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
-    keepers = members.groupBy("group").agg(first).select(F.struct("first.id", "first.digest"))
-    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(whole_text(text)).alias("digest"))
+    groups = members.groupBy("group").agg(first)
+    keepers = groups.select(F.concat_ws(":", "first.id", "first.digest"))
+    key = F.concat_ws(":", doc_id, F.xxhash64(whole_text(text)))
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return (
         docs.select(F.struct("*").alias("doc"), key.alias("key"))

@@ -13,7 +13,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from riskloom.llm.vantage_trees import near_links
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, plan_of, prose
 
 
 def plain_fingerprint(text):
@@ -89,7 +89,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
         {name: F.lit(name) for name in ("key", "place", "fingerprint")}
     )
     kept = [(3, text.upper()), (3, other), (8, None), (None, prose(3))]
-    assert_rows(drop_near_duplicates(docs), [(*row, "key", "place", "fingerprint") for row in kept])
+    result = drop_near_duplicates(docs)
+    assert plan_of(result).count("Exchange hashpartitioning") == 3
+    assert_rows(result, [(*row, "key", "place", "fingerprint") for row in kept])
     assert_rows(
         near_duplicate_groups(docs).drop("fingerprint"),
         [(key, 3) for key, _ in rows[:6]] + [(8, 8), (9, 8), (None, None)],
