@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+from riskloom.llm.workers import release_memory
+
 # ``words`` are the distinct words, and ``numbers`` spell the texts as positions among them.
 WORD_BLOCK = "rows binary, numbers binary, words array<string>"
 # Here ``rows`` include the documents' token ids, and ``ids`` are the distinct ones.
@@ -20,14 +22,16 @@ _ITEMS_AT_ONCE = 2**18
 
 
 def _to_bytes(batch: pa.RecordBatch) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
 def _from_bytes(value: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(value.as_buffer(), options=options).read_next_batch()
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
@@ -54,15 +58,24 @@ def word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "words": pa.ListArray.from_arrays([0, len(by_count)], words.dictionary.take(by_count)),
         }
         del batch, words, numbers
-        pa.default_memory_pool().release_unused()
+        release_memory()
         yield pa.record_batch(block)
 
 
-def encoded_rows(block: pa.Table, word_ids: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Batches of (row, ids) from a word block, given the (position, ids) of all its words."""
-    rows = _from_bytes(block["rows"][0])
-    planes = np.frombuffer(zstandard.decompress(block["numbers"][0].as_py()), np.uint8)
-    by_position = word_ids.sort_by("position")["ids"].combine_chunks()
+def _by_position(*sides: pa.Table) -> pa.ListArray:
+    found = (side.select(["position", "ids"]).drop_null() for side in sides)
+    together = pa.concat_tables(found, promote_options="default")
+    return together.sort_by("position")["ids"].combine_chunks()
+
+
+def encoded_rows(block: pa.Table, other_words: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Batches of (row, ids) from a word block, whose content lies at position 0.
+
+    Between them, the two tables have the (position, ids) of all its words.
+    """
+    by_position, first = _by_position(block, other_words), block["position"].index(0).as_py()
+    rows = _from_bytes(block["rows"][first])
+    planes = np.frombuffer(zstandard.decompress(block["numbers"][first].as_buffer()), np.uint8)
     first_words = _offsets(rows["size"].to_numpy())
     for start, end in _stretches(first_words):
         numbers = planes.reshape(4, -1)[:, first_words[start] : first_words[end]].T.copy()

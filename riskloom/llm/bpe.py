@@ -17,6 +17,7 @@ from riskloom.llm import blocks
 from riskloom.llm.columns import unpack, whole_text
 from riskloom.llm.staging import stored, stored_by
 from riskloom.llm.vocabulary import Vocabulary, split_words
+from riskloom.llm.workers import batch_udf, release_memory, releasing
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -29,7 +30,7 @@ Batches = Iterator[pa.RecordBatch]
 def _word_table(places: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
     """(word, count, ids) for every distinct word; ``count`` is the number of its blocks."""
 
-    @F.arrow_udf("array<int>")
+    @batch_udf("array<int>")
     def ids_of(words: pa.Array) -> pa.Array:
         ids, counts = vocabulary.encode(words.to_numpy(False))
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)
@@ -59,7 +60,7 @@ def _encode(
 ) -> DataFrame:
     """What ``emit`` makes of the (row, ids) of (row, words)."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = texts.mapInArrow(blocks.word_blocks, blocks.WORD_BLOCK)
+    packed = texts.mapInArrow(releasing(blocks.word_blocks), blocks.WORD_BLOCK)
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
     places = stored_by(numbered, "block", buckets, "blocks").select(
         "block", "rows", "numbers", F.posexplode("words").alias("position", "word")
@@ -80,10 +81,9 @@ def _encode(
     )
 
     def assemble(own: pa.Table, shuffled: pa.Table) -> pa.Table:
-        found = [side.select(["position", "ids"]).drop_null() for side in (own, shuffled)]
-        word_ids = pa.concat_tables(found, promote_options="default")
-        block = own.select(["rows", "numbers"]).drop_null()
-        return pa.Table.from_batches(emit(blocks.encoded_rows(block, word_ids)))
+        encoded = pa.Table.from_batches(emit(blocks.encoded_rows(own, shuffled)))
+        release_memory()
+        return encoded
 
     return local.groupBy("block").cogroup(rare.groupBy("block")).applyInArrow(assemble, schema)
 
@@ -97,7 +97,7 @@ def _decode(token_blocks: DataFrame, vocabulary: Vocabulary, encoded: StructType
         .selectExpr("id", "if(place < size - 1, NULL, rows) AS rows")
         .join(F.broadcast(token_blocks.sparkSession.createDataFrame(table)), "id", "left")
         .selectExpr("id", "coalesce(piece, X'') AS piece", "rows")
-        .mapInArrow(blocks.decoded_rows, StructType([*encoded]).add("text", "string"))
+        .mapInArrow(releasing(blocks.decoded_rows), StructType([*encoded]).add("text", "string"))
     )
 
 
@@ -140,7 +140,7 @@ def decode(
     """
     present = F.coalesce(F.array_compact(F.col(ids).cast("array<int>")), F.array())
     rows = encoded.select(F.struct("*").alias("row"), present.alias("ids"))
-    packed = rows.mapInArrow(blocks.token_blocks, blocks.TOKEN_BLOCK)
+    packed = rows.mapInArrow(releasing(blocks.token_blocks), blocks.TOKEN_BLOCK)
     decoded = _decode(packed, Vocabulary(tokenizer_file), _with_ids(rows))
     return unpack(decoded, "row", F.struct(F.col("text").alias(output)))
 

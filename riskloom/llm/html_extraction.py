@@ -14,11 +14,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.execution import once
 from riskloom.llm.columns import whole_text
 from riskloom.llm.html_lines import HEADINGS, Element, Line, parse_lines
+from riskloom.llm.workers import batch_udf
 
 SMOOTHING_LINES = 1.0
 
@@ -177,7 +177,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
     no shuffle, and a task parses one page at a time.
     """
 
-    @F.arrow_udf("string")
+    @batch_udf("string")
     def extracted(batch: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py()) for page in batch), pa.string(), size=len(batch))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.execution import let
 from riskloom.llm import pii_parsers as parsers
 from riskloom.llm.columns import whole_text, with_fields
+from riskloom.llm.workers import batch_udf
 
 # The kinds that are known by their form alone: their anchors and their parser.
 _BY_FORM = {
@@ -113,7 +114,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     is. Repeated rows are each searched. There is no shuffle, and time is linear in the text.
     """
 
-    @F.arrow_udf("spans array<struct<kind: string, start: long, end: long>>, redacted string")
+    @batch_udf("spans array<struct<kind: string, start: long, end: long>>, redacted string")
     def findings(texts: pa.Array) -> pa.Array:
         automaton, found = anchor_automaton(), []
         for value in texts:

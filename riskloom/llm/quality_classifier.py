@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.execution import once
 from riskloom.llm.byte_cnn import CHUNK_BYTES, Network, chunks_of, fit, log_odds, sigmoid
 from riskloom.llm.columns import whole_text
+from riskloom.llm.workers import batch_udf
 from riskloom.operators.lookups import join_lookup
 from riskloom.storage import checkpoint
 
@@ -44,7 +45,7 @@ def _training_chunks(text: Column) -> Column:
         places = np.linspace(0, len(chunks) - 1, min(len(chunks), TRAINING_CHUNKS))
         return chunks[places.round().astype(int)].tobytes()
 
-    @F.arrow_udf("binary")
+    @batch_udf("binary")
     def chunked(texts: pa.Array) -> pa.Array:
         return pa.array(map(spread, texts.to_pylist()), pa.binary())
 
@@ -116,7 +117,7 @@ def score_quality(
     or empty text gets the share of label 1 in training. Equal texts score alike. No shuffle.
     """
 
-    @F.arrow_udf("double")
+    @batch_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
         scores = np.empty(len(texts))
         for start in range(0, len(texts), _TEXTS_AT_ONCE):

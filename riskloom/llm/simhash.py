@@ -12,6 +12,7 @@ from riskloom.llm.columns import whole_text
 from riskloom.llm.components import connected_components
 from riskloom.llm.staging import stored
 from riskloom.llm.vantage_trees import near_links
+from riskloom.llm.workers import batch_udf
 from riskloom.operators.lookups import join_lookup
 
 SHINGLE_WORDS = 4
@@ -41,7 +42,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     one shingle, and a text without words has the fingerprint 0.
     """
 
-    @F.arrow_udf("long")
+    @batch_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 

@@ -3,11 +3,11 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.execution import once
 from riskloom.llm.columns import whole_text
 from riskloom.llm.vocabulary import Vocabulary, split_words
+from riskloom.llm.workers import batch_udf
 
 _WORDS_MERGED_TOGETHER = 20_000
 
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     """
     vocabulary = Vocabulary(tokenizer_file)
 
-    @F.arrow_udf("long")
+    @batch_udf("long")
     def surviving_symbols(texts: pa.Array) -> pa.Array:
         return pa.array(_count_batch(texts, vocabulary), pa.int64())
 
