@@ -24,6 +24,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row of a broadcast hash table takes besides its word, held twice, and its ids.
 _ROW_OVERHEAD_BYTES = 96
 
+# Blocks are few and large. With more buckets than shuffle partitions, they seldom share one.
+_BLOCK_SPREAD = 4
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -62,7 +65,7 @@ def _encode(
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInArrow(releasing(blocks.word_blocks), blocks.WORD_BLOCK)
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
-    places = stored_by(numbered, "block", buckets, "blocks").select(
+    places = stored_by(numbered, "block", _BLOCK_SPREAD * buckets, "blocks").select(
         "block", "rows", "numbers", F.posexplode("words").alias("position", "word")
     )
     words = _word_table(places, vocabulary, buckets)

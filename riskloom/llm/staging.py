@@ -37,7 +37,8 @@ def stored_by(rows: DataFrame, key: str, buckets: int, purpose: str) -> DataFram
     Only catalog tables have buckets. The entry is dropped again at once, which leaves the files.
     """
     spark, name = rows.sparkSession, f"riskloom_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(buckets, key).options(compression="zstd")
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.bucketBy(min(buckets, most), key).options(compression="zstd")
     with _releasing_shuffles(spark):
         writer.saveAsTable(name, "parquet", path=work_folder(spark, purpose))
     try:
