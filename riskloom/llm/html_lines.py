@@ -122,6 +122,10 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
+        # Markup that the page cuts off is dropped, as in browsers. The base class would take it
+        # for text, in quadratic time.
+        if re.match("<[A-Za-z/!?]", self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_from(0)
 

@@ -82,6 +82,11 @@ def test_a_short_article_beats_longer_remarks_after_it():
     assert main_text(page) == f"{BLOCKS[0]}\n{NOTE}"
 
 
+@pytest.mark.parametrize("markup", ["<a ", "<!-- x", "</p", "<?x", "<![x"])
+def test_markup_that_is_cut_off_is_no_text(markup):
+    assert main_text("<p>One < two" + markup * 100_000) == "One < two"
+
+
 def test_a_page_without_an_article_gives_nothing():
     page = f"<nav>Menu</nav>{LINKS}<div class=ad>{NOTE}</div><footer>{NOTE}</footer>"
     assert main_text(page) == ""
