@@ -14,6 +14,7 @@ from riskloom.learners import selection
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.forest import RandomForest
 from riskloom.learners.linear import LeastSquaresSvm, LogisticRegression
+from riskloom.learners.out_of_bag import out_of_bag
 from riskloom.learners.training_rows import Learner
 from riskloom.models.bundle import Bundle
 from riskloom.models.scaler import Scaler
@@ -84,8 +85,9 @@ def train_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_out_of_bag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable response scored by the trees that never drew it, with its draws and leaves."""
-    rows = spread(usable_responses(spark, sf_dir)).withColumn("row_key", F.col(RESPONSE_KEY))
-    return RandomForest().out_of_bag(rows).drop("row_key", "features")
+    rows = spread(usable_responses(spark, sf_dir)).withColumnRenamed(RESPONSE_KEY, "row_key")
+    audit = out_of_bag(rows, RandomForest())
+    return audit.withColumnRenamed("row_key", RESPONSE_KEY).drop("features")
 
 
 def train_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:

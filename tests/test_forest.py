@@ -1,12 +1,16 @@
 """The forest, against exhaustive search at every node."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskloom.learners import tree_growth
 from riskloom.learners.forest import RandomForest
+from riskloom.learners.out_of_bag import out_of_bag
 from riskloom.learners.selection import with_prob
 from riskloom.learners.tree_growth import Sample, bootstrap, grow
+from riskloom.models.tree_walk import leaves_reached
+from riskloom.operators.splits import class_sizes, stratified_sample
 from riskloom.plans import training
 from riskloom.plans.inputs import usable_responses
 from tests.samples import follow_tree, roc_auc, training_table, varied
@@ -38,7 +42,7 @@ def assert_fully_grown(audit, features: np.ndarray, trees: int) -> None:
 
 def test_every_split_is_the_best_among_all_values():
     left, right, feature, limit, value = grow(Sample.of(FEATURES, LABELS), 1, 0, 12, 2)
-    draws, _ = bootstrap(len(LABELS), 1, 0)
+    draws = bootstrap(len(LABELS), 1, 0)
     weights = draws / np.bincount(LABELS, draws)[LABELS]
 
     def impurity(*sides: np.ndarray) -> float:
@@ -76,11 +80,51 @@ def test_partitions_do_not_change_the_trees(rows):
 
 def test_above_its_bound_a_forest_keeps_small_leaves_and_scores_every_row(rows):
     learner = RandomForest(trees=40, tried_features=4, max_training_rows=300)
-    audit = learner.out_of_bag(rows.repartition(5)).toPandas().sort_values("row_key")
-    used = np.stack(audit.draws).any(axis=1)
-    assert used.sum() == 300 and LABELS[used].sum() == round(LABELS.sum() / 3)
-    assert_fully_grown(audit, FEATURES, 40)
-    assert with_prob(rows, learner.fit(rows)).where("prob BETWEEN 0 AND 1").count() == len(LABELS)
+    model, sizes = learner.fit(rows.repartition(5)), class_sizes(rows)
+    used = sorted(row.row_key for row in stratified_sample(rows, "row_key", sizes, 300).collect())
+    assert len(used) == 300 and LABELS[used].sum() == round(LABELS.sum() / 3)
+    draws = np.column_stack([bootstrap(300, learner.seed, tree) for tree in range(40)])
+    leaves = np.column_stack(list(leaves_reached(model.walks, FEATURES[used])))
+    audit = pd.DataFrame({"label": LABELS[used], "draws": list(draws), "leaves": list(leaves)})
+    assert_fully_grown(audit, FEATURES[used], 40)
+    assert with_prob(rows, model).where("prob BETWEEN 0 AND 1").count() == len(LABELS)
+
+
+def audited(rows, forest: RandomForest, **limits) -> pd.DataFrame:
+    return out_of_bag(rows, forest, **limits).toPandas().sort_values("row_key")
+
+
+def assert_same_trees(one: pd.DataFrame, other: pd.DataFrame) -> None:
+    """The draws and scores are equal, and the same rows share a leaf, whatever its number."""
+    np.testing.assert_array_equal(np.stack(one.draws), np.stack(other.draws))
+    np.testing.assert_array_equal(one.oob_prob, other.oob_prob)
+    for leaves, others in zip(np.stack(one.leaves).T, np.stack(other.leaves).T):
+        assert len(set(leaves)) == len(set(others)) == len(set(zip(leaves, others)))
+
+
+def test_out_of_bag_trees_are_the_same_in_one_task_and_across_many(rows, monkeypatch):
+    monkeypatch.setattr("riskloom.learners.out_of_bag._BLOCK_ROWS", 130)
+    forest = RandomForest(trees=25, max_training_rows=300)
+    audit = audited(rows.repartition(7), forest, max_branch_rows=250)
+    draws = np.stack(audit.draws)
+    assert draws.any(axis=1).all() and draws.sum(axis=0).tolist() == [len(LABELS)] * 25
+    assert (draws == 0).mean() == pytest.approx(1 / np.e, abs=0.01)
+    assert_fully_grown(audit, FEATURES, 25)
+    assert_same_trees(audit, audited(rows.coalesce(1), forest))
+
+
+def test_more_equal_answers_than_a_task_may_hold_share_one_leaf(spark):
+    features = np.column_stack([np.arange(300) % 3, np.ones(300)]).astype(float)
+    copies, forest = training_table(spark, features, LABELS[:300]), RandomForest(trees=4)
+    audit = audited(copies, forest, max_branch_rows=20)
+    assert [len(set(leaves)) for leaves in np.stack(audit.leaves).T] == [3] * 4
+    assert audit.oob_prob.isna().tolist() == np.stack(audit.draws).all(axis=1).tolist()
+    assert_same_trees(audit, audited(copies, forest))
+
+
+def test_out_of_bag_needs_both_classes(rows):
+    with pytest.raises(ValueError, match="both classes"):
+        out_of_bag(rows.where("label = 0"), RandomForest())
 
 
 def test_a_forest_too_large_to_serve_is_refused(rows, monkeypatch):
