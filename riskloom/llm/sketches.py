@@ -2,6 +2,7 @@
 
 Whether a shingle is kept depends on the shingle alone. So a sketch grows with its text, the sketch
 of a union is the union of the sketches, and a short text can be found inside a very long one.
+A text with very few such hashes adds its next lowest, so that short texts are not all alike.
 Everything here is DataFrame functions.
 """
 
@@ -12,19 +13,38 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.execution import let, once
 from riskloom.llm.columns import whole_text, words_of
+from riskloom.operators.ranking import top_rows
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+MIN_HASHES = 8
+
+
+def _threshold(fraction: float) -> Column:
+    if not 0 < fraction <= 1:
+        raise ValueError("The fraction must be in (0, 1]")
+    return F.lit(int(fraction * 2**63) - 1)
+
+
+def _kept(hashes: Column, fraction: float) -> Column:
+    """The sorted, distinct hashes up to the threshold, and at least the ``MIN_HASHES`` lowest."""
+
+    def choose(hashes: Column) -> Column:
+        below = F.array_distinct(F.filter(hashes, lambda value: value <= _threshold(fraction)))
+        lowest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, MIN_HASHES)
+        return let(below, lambda low: F.when(F.size(low) >= MIN_HASHES, low).otherwise(lowest))
+
+    return F.sort_array(let(hashes, choose))
 
 
 def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sorted, distinct 63-bit hashes of a text's word shingles that lie below ``fraction``.
 
-    Case and spacing are ignored. Fewer words than a shingle make one shingle; none make none.
+    The ``MIN_HASHES`` lowest are kept in any case. Case and spacing are ignored. Fewer words than a
+    shingle make one shingle; none make none.
     """
-    if not 0 < fraction <= 1 or shingle_words < 1:
-        raise ValueError("The fraction must be in (0, 1], and a shingle needs a word")
-    highest = int(fraction * 2**63) - 1
+    if shingle_words < 1:
+        raise ValueError("A shingle needs a word")
 
     def hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
@@ -34,8 +54,7 @@ def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGL
         )
         return F.when(F.size(words) > 0, of_shingles).otherwise(F.array())
 
-    kept = F.filter(let(words_of(F.lower(text)), hashes), lambda value: value <= highest)
-    return F.sort_array(F.array_distinct(kept))
+    return _kept(let(words_of(F.lower(text)), hashes), fraction)
 
 
 def with_sketches(
@@ -47,8 +66,8 @@ def with_sketches(
 ) -> DataFrame:
     """Add ``output``, the sketch of the whole text, in one projection.
 
-    Equal texts and repeated rows get equal sketches. That of a null or empty text is empty, and
-    so may be that of a text with fewer shingles than a few times 1 / ``fraction``.
+    Equal texts and repeated rows get equal sketches. Only that of a null text, or of one without
+    words, is empty. Compare and merge sketches with the ``fraction`` that they were made with.
     """
     return docs.withColumn(output, once(sketch(whole_text(text), fraction, shingle_words)))
 
@@ -63,27 +82,40 @@ def _shared(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(left, right))
 
 
-def containment(part: Column, whole: Column) -> Column:
+def _comparable(hashes: Column, other: Column, fraction: float) -> Column:
+    """How many hashes lie in the range in which the ``other`` sketch has all those of its text."""
+    reach = F.when(F.size(other) < MIN_HASHES, _threshold(1)).otherwise(
+        F.greatest(_threshold(fraction), F.element_at(other, -1))
+    )
+    return let(reach, lambda reach: F.size(F.filter(hashes, lambda value: value <= reach)))
+
+
+def containment(part: Column, whole: Column, fraction: float = FRACTION) -> Column:
     """The estimated share of one text's shingles that another has, from their sketches.
 
-    An empty sketch is contained only in another empty one.
+    Where no hash of the part can be compared, it is 1 for equal sketches and otherwise 0.
     """
-    return F.coalesce(
-        F.try_divide(_shared(part, whole), F.size(part)), (part == whole).cast("double")
-    )
+    share = F.try_divide(_shared(part, whole), _comparable(part, whole, fraction))
+    return F.coalesce(share, (part == whole).cast("double"))
 
 
-def resemblance(left: Column, right: Column) -> Column:
+def resemblance(left: Column, right: Column, fraction: float = FRACTION) -> Column:
     """The estimated Jaccard similarity of two texts' shingles. Equal sketches always give 1."""
-    ratio = let(_shared(left, right), lambda both: both / (F.size(left) + F.size(right) - both))
+    sizes = _comparable(left, right, fraction) + _comparable(right, left, fraction)
+    ratio = let(_shared(left, right), lambda both: both / (sizes - both))
     return F.when(left == right, 1.0).otherwise(ratio)
 
 
-def merge(left: Column, right: Column) -> Column:
+def merge(left: Column, right: Column, fraction: float = FRACTION) -> Column:
     """The sketch of two texts' shingles together."""
-    return F.sort_array(F.array_union(left, right))
+    return _kept(F.concat(left, right), fraction)
 
 
-def merge_by(sketched: DataFrame, keys: Sequence[str], column: str = "sketch") -> DataFrame:
+def merge_by(
+    sketched: DataFrame, keys: Sequence[str], column: str = "sketch", fraction: float = FRACTION
+) -> DataFrame:
     """The merged sketch of each group, as one row per ``hash``, so that groups can be any size."""
-    return sketched.select(*keys, F.explode(column).alias("hash")).distinct()
+    hashes = sketched.select(*keys, F.explode(column).alias("hash"))
+    lowest = top_rows(hashes, keys, ["hash"], MIN_HASHES, "_rank").drop("_rank")
+    is_low = F.col("hash") <= _threshold(fraction)
+    return hashes.where(is_low).distinct().union(lowest.where(~is_low))

@@ -18,7 +18,7 @@ def compared(spark, pairs, fraction=sketches.FRACTION):
     for side in "ab":
         rows = sketches.with_sketches(rows, side, side, fraction)
     a, b = F.col("a"), F.col("b")
-    likeness = F.array(sketches.containment(a, b), sketches.resemblance(a, b))
+    likeness = F.array(sketches.containment(a, b, fraction), sketches.resemblance(a, b, fraction))
     return by_id(rows.select("doc_id", likeness.alias("likeness")), "likeness")
 
 
@@ -36,12 +36,24 @@ def test_empty_sketches_are_like_each_other_and_nothing_else(spark):
     assert compared(spark, pairs) == [[1.0, 1.0], [0.0, 0.0], [0.0, 0.0], [1.0, 1.0]]
 
 
+def test_short_texts_are_like_their_copies_and_unlike_each_other(spark):
+    texts = [f"note number {number}" for number in range(40)]
+    assert compared(spark, zip(texts, texts[1:])) == [[0.0, 0.0]] * 39
+    assert compared(spark, zip(texts, texts)) == [[1.0, 1.0]] * 40
+
+
+def test_a_short_text_is_compared_only_where_both_sketches_are_complete(spark):
+    assert compared(spark, [("a b c d e f g h", "a b c d e f g x")]) == [[3 / 4, 3 / 5]]
+    quoted = [(prose(seed, 50), f"{prose(0, 3_000)} {prose(seed, 50)}") for seed in range(1, 20)]
+    assert [contained for contained, _ in compared(spark, quoted)] == [1.0] * 19
+
+
 def test_a_sketch_keeps_every_hash_below_the_threshold(spark):
     docs = documents(spark, [*ODD_TEXTS, prose(1, 5_000), prose(1, 5_000)])
     docs = docs.withColumn("sketch", F.lit("old"))
     whole = by_id(sketches.with_sketches(docs, fraction=1), "sketch")
     scaled = sketches.with_sketches(docs).withColumn("hex", sketches.as_hex(F.col("sketch")))
-    expected = [[value for value in hashes if value < 2**60] for hashes in whole]
+    expected = [hashes[: max(sum(value < 2**60 for value in hashes), 8)] for hashes in whole]
     assert by_id(scaled, "sketch") == expected and expected[-1] == expected[-2]
     assert by_id(scaled, "hex") == ["".join(f"{value:016x}" for value in one) for one in expected]
     assert [len(hashes) for hashes in whole[:5]] == [0, 0, 0, 0, 1]
@@ -58,5 +70,17 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     assert sorted(row.hash for row in sketches.merge_by(halves, ["book"]).collect()) == whole
 
 
+def test_a_merge_keeps_high_hashes_only_for_want_of_low_ones(spark):
+    low, high = list(range(10)), list(range(2**61, 2**61 + 10))
+    pairs = [(0, high[5:], high[:6]), (1, high[:3], low), (2, low[:6], high[:8]), (3, [], high[:1])]
+    expected = [high[:8], low, low[:6] + high[:2], high[:1]]
+    rows = frame(spark, pairs, "doc_id long, a array<long>, b array<long>")
+    merged = rows.withColumn("sketch", sketches.merge(F.col("a"), F.col("b")))
+    assert by_id(merged, "sketch") == expected
+    parts = rows.select("doc_id", F.explode(F.array("a", "b")).alias("sketch"))
+    grouped = sorted(sketches.merge_by(parts, ["doc_id"]).collect())
+    assert grouped == [(group, value) for group, hashes in enumerate(expected) for value in hashes]
+
+
 def test_no_documents_give_no_sketches(spark):
     assert sketches.with_sketches(documents(spark, [])).collect() == []
