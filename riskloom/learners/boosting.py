@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 
 from riskloom.learners import residuals
 from riskloom.learners.residuals import Block, ShallowTree
-from riskloom.learners.training_rows import bin_edges, both_class_sizes, in_full_partitions
+from riskloom.learners.training_rows import Profile, in_full_partitions
 from riskloom.models.tree_walk import Tree, as_matrix
 from riskloom.models.trees import BOOSTED, TreeEnsemble
 from riskloom.operators.lottery import SEED, TICKETS, ticket
@@ -56,11 +56,12 @@ class BoostedTrees:
         if not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"The depth must be between 1 and {MAX_DEPTH}")
 
-    def fit(self, rows: DataFrame) -> TreeEnsemble:
+    def fit(self, rows: DataFrame, profile: Profile | None = None) -> TreeEnsemble:
         """Fit on training rows, starting from the log odds of the positive class."""
-        negatives, positives = both_class_sizes(rows)
+        profile = profile or Profile.of(rows)
+        negatives, positives = profile.class_sizes()
         prior = math.log(positives / negatives)
-        edges, total = bin_edges(rows, self.max_bins), negatives + positives
+        edges, total = profile.bins(self.max_bins), negatives + positives
         blocks = _binned_blocks(in_full_partitions(rows, total), edges, prior)
         sample = _guessing_sample(rows, total, edges, prior)
         # The finest unit in which a block's sums are exact doubles and the total fits a long.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import softplus
-from riskloom.learners.training_rows import balanced_weight, both_class_sizes, for_mllib
+from riskloom.learners.training_rows import Profile, balanced_weight, both_class_sizes, for_mllib
 from riskloom.models.linear import LOGISTIC, SVM, LinearModel
 
 # Below this many rows, chance could give all of them one sign.
@@ -21,14 +21,14 @@ class LogisticRegression:
     c: float = 1.0
     max_iterations: int = 2000
 
-    def fit(self, rows: DataFrame) -> LinearModel:
+    def fit(self, rows: DataFrame, profile: Profile | None = None) -> LinearModel:
         """Fit on training rows.
 
         MLlib does not penalize its intercept, and ignores a constant feature put in its place. But
         a row's loss stays the same when its features change sign and its label is swapped. With
         half of the rows mirrored so, the intercept's feature varies and is fitted like any other.
         """
-        negatives, positives = both_class_sizes(rows)
+        negatives, positives = both_class_sizes(rows, profile)
         total = negatives + positives
         one_sign = "if(xxhash64(row_key) < 0, -1D, 1D)"
         sign = one_sign if total >= _ROWS_FOR_RANDOM_SIGNS else "explode(array(-1D, 1D))"
@@ -65,9 +65,9 @@ class LeastSquaresSvm:
 
     c: float = 1.0
 
-    def fit(self, rows: DataFrame) -> LinearModel:
+    def fit(self, rows: DataFrame, profile: Profile | None = None) -> LinearModel:
         """Fit on training rows."""
-        negatives, positives = both_class_sizes(rows)
+        negatives, positives = both_class_sizes(rows, profile)
         total = negatives + positives
         signed = rows.withColumns(
             {"weight": balanced_weight(negatives, positives), "label": F.expr("2 * label - 1")}

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import Classifier
 from pyspark.sql import DataFrame
 
-from riskloom.learners.training_rows import balanced_weight, both_class_sizes, for_mllib
+from riskloom.learners.training_rows import Profile, balanced_weight, both_class_sizes, for_mllib
 from riskloom.models.mllib import MllibModel
 
 
@@ -16,9 +16,9 @@ class MllibLearner:
     estimator: Classifier
     balanced: bool = False
 
-    def fit(self, rows: DataFrame) -> MllibModel:
+    def fit(self, rows: DataFrame, profile: Profile | None = None) -> MllibModel:
         """Fit on training rows. Fits may run side by side, so each gets its own estimator."""
-        sizes = both_class_sizes(rows)
+        sizes = both_class_sizes(rows, profile)
         estimator = self.estimator.copy()
         if self.balanced:
             rows = rows.withColumn("weight", balanced_weight(*sizes))

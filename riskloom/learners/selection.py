@@ -13,7 +13,7 @@ from riskloom.functions.metrics import COUNTS, DEFAULT_THRESHOLD, METRICS
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.forest import MAX_TRAINING_ROWS, RandomForest
 from riskloom.learners.linear import LogisticRegression
-from riskloom.learners.training_rows import Learner, both_class_sizes
+from riskloom.learners.training_rows import Bins, Learner, Profile, shared_bins
 from riskloom.models.bundle import Bundle, Model
 from riskloom.models.linear import LOGISTIC
 from riskloom.models.scaler import Scaler
@@ -81,10 +81,11 @@ def with_prob(prepared: DataFrame, model: Model) -> DataFrame:
     return outputs.withColumn("prob", model.link(F.col("output")))
 
 
-def held_out_scores(folded: DataFrame, learner: Learner, fold: int) -> DataFrame:
+def held_out_scores(folded: DataFrame, by_fold: Profile, learner: Learner, fold: int) -> DataFrame:
     """One fold's rows, scored by a model of the other folds."""
     held_out = F.col("fold") == fold
-    return with_prob(folded.where(held_out), learner.fit(folded.where(~held_out)))
+    model = learner.fit(folded.where(~held_out), by_fold.without(fold))
+    return with_prob(folded.where(held_out), model)
 
 
 def cross_validate(
@@ -92,16 +93,19 @@ def cross_validate(
     candidates: Mapping[str, Learner],
     folds: int = FOLDS,
     score_log: ScoreLog | None = None,
+    bins: Bins | None = None,
 ) -> DataFrame:
     """Counts and metrics at the default threshold, per ``model_name`` and held-out ``fold``.
 
     The fits run side by side, since each leaves the cluster idle between its passes. They share one
-    checkpoint of the scaled and folded rows, and only a row of counts outlives each model.
+    checkpoint of the scaled and folded rows, one count of the classes and one set of ``bins``,
+    which like the scaler come from the features of all folds. Only counts outlive each model.
     """
     folded = checkpoint(folded)
+    by_fold = Profile.of(folded, "fold", bins)
 
     def trial(name: str, fold: int) -> DataFrame:
-        scores = held_out_scores(folded, candidates[name], fold)
+        scores = held_out_scores(folded, by_fold, candidates[name], fold)
         logger.info("Fitted %s without fold %d", name, fold)
         if score_log is not None:
             scores = score_log.write(scores, name, "cv", fold)
@@ -112,23 +116,29 @@ def cross_validate(
     return reduce(DataFrame.union, concurrently(folded.sparkSession, trials))
 
 
-def tune_and_refit(prepared: DataFrame, learner: Learner) -> TunedFit:
+def _by_role(prepared: DataFrame) -> Profile:
+    """The classes of each role, with bins in which the test rows have no say."""
+    return Profile.of(prepared, "role", shared_bins(prepared.where("role != 'test'")))
+
+
+def tune_and_refit(prepared: DataFrame, learner: Learner, roles: Profile | None = None) -> TunedFit:
     """Tune a threshold on the ``validation`` role with a model of ``fit``, and refit on both."""
+    training = (roles or _by_role(prepared)).without("test")
     trial, final = concurrently(
         prepared.sparkSession,
         [
-            partial(learner.fit, prepared.where("role = 'fit'")),
-            partial(learner.fit, prepared.where("role != 'test'")),
+            partial(learner.fit, prepared.where("role = 'fit'"), training.without("validation")),
+            partial(learner.fit, prepared.where("role != 'test'"), training),
         ],
     )
     scores = checkpoint(with_prob(prepared.where("role = 'validation'"), trial).drop("features"))
     return TunedFit(final, tune_threshold(scores), scores)
 
 
-def _compare(training: DataFrame, settings: TrainingSettings) -> tuple[str, dict[str, dict]]:
+def _compare(training: DataFrame, bins: Bins, settings: TrainingSettings) -> tuple[str, dict]:
     """The winner of cross-validation, and every candidate's mean metrics."""
     folded = stratified_folds(training, "row_key", settings.folds, settings.seed)
-    per_fold = cross_validate(folded, settings.candidates, settings.folds, settings.score_log)
+    per_fold = cross_validate(folded, settings.candidates, settings.folds, settings.score_log, bins)
     means = checkpoint(mean_over_folds(per_fold, ["model_name"]))
     winner = best_models(means, [], list(settings.candidates)).first().model_name
     by_name = {row.model_name: {name: row[name] for name in METRICS} for row in means.collect()}
@@ -153,12 +163,13 @@ def train_and_select(
         score_log.check_unused(rows.sparkSession)
     split = partial(nested_split, test_share=settings.test_share, seed=settings.seed)
     prepared, scaler = prepare(rows, key, names, split)
-    negatives, positives = both_class_sizes(prepared)
+    roles = _by_role(prepared)
+    negatives, positives = roles.class_sizes()
     logger.info("Training on %d negative and %d positive rows", negatives, positives)
 
-    winner, cv_scores = _compare(prepared.where("role != 'test'"), settings)
+    winner, cv_scores = _compare(prepared.where("role != 'test'"), roles.bins, settings)
     logger.info("Chose %s, with cross-validated means %s", winner, cv_scores[winner])
-    tuned = tune_and_refit(prepared, settings.candidates[winner])
+    tuned = tune_and_refit(prepared, settings.candidates[winner], roles)
 
     tested = with_prob(prepared.where("role = 'test'"), tuned.model)
     tested = checkpoint(tested.select("row_key", "label", "prob"))

@@ -15,7 +15,7 @@ from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.forest import RandomForest
 from riskloom.learners.linear import LeastSquaresSvm, LogisticRegression
 from riskloom.learners.out_of_bag import out_of_bag
-from riskloom.learners.training_rows import Learner
+from riskloom.learners.training_rows import Learner, Profile
 from riskloom.models.bundle import Bundle
 from riskloom.models.scaler import Scaler
 from riskloom.operators import splits
@@ -112,7 +112,8 @@ def cross_validate_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cross_validate_margin_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each row's margin from a margin-only model that did not see it, and the score made of it."""
     folded, _ = _prepared(spark, sf_dir, splits.stratified_folds)
-    trial = partial(selection.held_out_scores, folded, LeastSquaresSvm())
+    by_fold = Profile.of(folded, "fold")
+    trial = partial(selection.held_out_scores, folded, by_fold, LeastSquaresSvm())
     scores = concurrently(spark, [partial(trial, fold) for fold in range(splits.FOLDS)])
     return reduce(DataFrame.union, scores).select(
         RESPONSE_KEY,

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC
 from pyspark.sql import functions as F
 
-from riskloom.learners import selection
+from riskloom.learners import selection, training_rows
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.forest import RandomForest
 from riskloom.learners.linear import LeastSquaresSvm, LogisticRegression
@@ -74,12 +75,14 @@ def test_any_mllib_classifier_is_saved_and_served_as_it_predicts(spark, rows, tm
 
 @dataclass
 class Recorder:
-    """A learner that notes which rows each of its fits saw."""
+    """A learner that notes which rows each of its fits saw, and checks their shared counts."""
 
     seen: list
 
-    def fit(self, rows):
-        self.seen.append(frozenset(row.row_key for row in rows.collect()))
+    def fit(self, rows, profile):
+        keys, labels = zip(*rows.select("row_key", "label").collect())
+        assert profile.class_sizes() == (labels.count(0), labels.count(1))
+        self.seen.append(frozenset(keys))
         return LinearModel(LOGISTIC, (1.0, 0.0, 0.0, 0.0, 0.0), -2.0)
 
 
@@ -93,6 +96,22 @@ def test_all_candidates_get_the_same_folds_and_never_see_the_one_they_score(rows
     assert counted.tp.sum() == 2 * LABELS[FEATURES[:, 0] >= 2].sum()
 
 
+def test_a_training_run_finds_bins_once_and_not_on_test_rows(rows, monkeypatch):
+    find_edges, recorder = Mock(wraps=training_rows.bin_edges), Recorder([])
+    monkeypatch.setattr(training_rows, "bin_edges", find_edges)
+
+    class Binning:
+        def fit(self, rows, profile):
+            recorder.fit(rows, profile)
+            return BoostedTrees(trees=1).fit(rows, profile)
+
+    settings = selection.TrainingSettings(folds=2, candidates={"gbt": Binning()})
+    selection.train_and_select(rows, "row_key", NAMES, settings)
+    assert len(recorder.seen) == 4 and find_edges.call_count == 1
+    binned = {row.row_key for row in find_edges.call_args.args[0].collect()}
+    assert binned == max(recorder.seen, key=len) and len(binned) == 1200
+
+
 def test_the_winner_has_the_best_mean_and_test_rows_influence_no_choice(rows):
     settings = selection.TrainingSettings(folds=2, candidates=QUICK)
     bundle = selection.train_and_select(rows, "row_key", NAMES, settings)

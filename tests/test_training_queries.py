@@ -107,6 +107,17 @@ def test_the_strength_search_selects_the_first_best_candidate(spark, tables, usa
     assert found.weighted_f1.max() > 0.7 and found.recall_pos.min() > 0.6
 
 
+@pytest.mark.parametrize(("lead", "winner"), [(1e-15, 1), (1e-6, 3)])
+def test_a_lead_within_rounding_is_a_tie(spark, small_tables, monkeypatch, lead, winner):
+    scores = [(str(no), f1) for no, f1 in enumerate([0.7, 0.8, 0.7, 0.8 + lead, 0.7])]
+    others = ("tp", "fp", "fn", "tn", "pos_f1", "precision_pos", "recall_pos")
+    per_fold = spark.createDataFrame(scores, "model_name string, weighted_f1 double")
+    per_fold = per_fold.selectExpr("*", *(f"1 AS {name}" for name in others))
+    monkeypatch.setattr(training.selection, "cross_validate", lambda *_: per_fold)
+    found = training.logistic_strength_search(spark, small_tables)
+    assert [row.candidate_no for row in found.where("selected").collect()] == [winner]
+
+
 def test_the_threshold_follows_from_the_returned_validation_scores(spark, tables, usable):
     scored = training.tune_threshold_and_refit(spark, tables).toPandas()
     validation = scored[scored.role == "validation"]
