@@ -120,7 +120,7 @@ def staged_losses(rows: DataFrame, bundle: Bundle, names: Sequence[str]) -> Data
     def per_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             positive = batch["label"].to_numpy() == 1
-            leaves = tree_walk.leaf_values(trees.value, tree_walk.as_matrix(batch["scaled"]))
+            leaves = tree_walk.leaf_values(trees, tree_walk.as_matrix(batch["scaled"]))
             yield pa.RecordBatch.from_pylist(
                 [
                     {"tree_no": number, **totals(intercept + leaf_sum, positive)}

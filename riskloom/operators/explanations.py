@@ -69,8 +69,8 @@ def explain(rows: DataFrame, bundle: Bundle, names: Sequence[str]) -> DataFrame:
     asked. ``top_feature`` has the highest contribution; the earliest wins a tie.
     """
     scaled, walks = _scaled(rows, bundle, names), bundle.model.broadcast(rows.sparkSession)
-    sizes = [len(walk[-1]) for walk in bundle.model.walks]
-    leaf_rows = _count_rows(scaled, sizes, lambda matrix: leaves_reached(walks.value, matrix))
+    sizes = bundle.model.node_counts
+    leaf_rows = _count_rows(scaled, sizes, lambda matrix: leaves_reached(walks, matrix))
     node_values = list(map(_node_values, bundle.model.walks, leaf_rows))
     means = rows.sparkSession.sparkContext.broadcast(node_values)
 
@@ -78,13 +78,13 @@ def explain(rows: DataFrame, bundle: Bundle, names: Sequence[str]) -> DataFrame:
     def credited(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors)
         credits = np.zeros(matrix.shape)
-        for walk, mean in zip(walks.value, means.value):
+        for walk, mean in zip(walks, means.value):
             walking, nodes = np.arange(len(matrix)), np.zeros(len(matrix), np.intp)
             while len(walking):
                 after = step(walk, matrix, walking, nodes)
                 credits[walking, walk[1].take(nodes)] += mean.take(after) - mean.take(nodes)
                 walking, nodes = walking[after != nodes], after[after != nodes]
-        trees, votes = len(walks.value), sum(leaf_values(walks.value, matrix))
+        trees, votes = len(walks), sum(leaf_values(walks, matrix))
         fields = [votes / trees, as_lists(credits / trees)]
         return pa.StructArray.from_arrays(fields, ["prob", "contributions"])
 
@@ -121,7 +121,7 @@ def permutation_importance(
     shares = [counts.cumsum() / max(counts.sum(), 1) for counts in histograms]
 
     def flags(matrix: np.ndarray) -> np.ndarray:
-        return sum(leaf_values(walks.value, matrix)) / len(walks.value) >= threshold
+        return sum(leaf_values(walks, matrix)) / len(walks) >= threshold
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,8 @@
 """Small inputs and plain Python versions of the rules. All data here is made up for the tests."""
 
-from collections.abc import Iterable, Sequence
+import gc
+import tracemalloc
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 import numpy as np
@@ -124,3 +126,15 @@ def follow_tree(tree, row: Sequence[float]) -> float:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most that Python and NumPy hold for an action, while no reference cycle is collected."""
+    gc.disable()
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        gc.enable()

@@ -1,5 +1,7 @@
 """The forest, against exhaustive search at every node."""
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,7 @@ from riskloom.models.tree_walk import leaves_reached
 from riskloom.operators.splits import class_sizes, stratified_sample
 from riskloom.plans import training
 from riskloom.plans.inputs import usable_responses
-from tests.samples import follow_tree, roc_auc, training_table, varied
+from tests.samples import follow_tree, learnable, roc_auc, training_table, varied
 
 FEATURES, LABELS = varied(900)
 
@@ -90,6 +92,27 @@ def test_above_its_bound_a_forest_keeps_small_leaves_and_scores_every_row(rows):
     assert with_prob(rows, model).where("prob BETWEEN 0 AND 1").count() == len(LABELS)
 
 
+def test_a_fitted_forest_is_held_and_sent_in_a_fraction_of_its_arrays(spark, monkeypatch):
+    features, labels = learnable(20_000, width=9)
+    table = training_table(spark, features, labels)
+    model, sample = RandomForest(trees=3).fit(table), Sample.of(features, labels)
+    expected = tuple(grow(sample, RandomForest.seed, tree, 3, 2) for tree in range(3))
+    np.testing.assert_equal(model.trees, expected)
+
+    broadcast, sizes = spark.sparkContext.broadcast, []
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    first = with_prob(table.where("row_key = 0"), model).first()
+    votes = [follow_tree(tree, features[0]) for tree in expected]
+    assert first.prob == pytest.approx(np.mean(votes))
+    unpacked = sum(array.nbytes for tree in expected for array in tree)
+    assert 0 < sum(sizes) < unpacked / 5 and len(pickle.dumps(model)) < unpacked / 5
+
+
 def audited(rows, forest: RandomForest, **limits) -> pd.DataFrame:
     return out_of_bag(rows, forest, **limits).toPandas().sort_values("row_key")
 
