@@ -1,47 +1,19 @@
 """Intermediate Parquet tables in new folders under ``spark.checkpoint.dir``."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from riskloom.storage import work_folder
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """A stored table outlives any executor, so the shuffle files that led to it can go at once."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+from riskloom.storage import bucketed, releasing_shuffles, work_folder
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` and read them back."""
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def stored_by(rows: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
-    """``stored`` in buckets, so that joining or grouping by ``key`` does not shuffle these rows.
-
-    Only catalog tables have buckets. The entry is dropped again at once, which leaves the files.
-    """
-    spark, name = rows.sparkSession, f"riskloom_{uuid.uuid4().hex}"
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    writer = rows.write.bucketBy(min(buckets, most), key).options(compression="zstd")
-    with _releasing_shuffles(spark):
-        writer.saveAsTable(name, "parquet", path=work_folder(spark, purpose))
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    """``stored`` in buckets, so that joining or grouping by ``key`` does not shuffle these rows."""
+    return bucketed(rows.sparkSession, [rows], key, buckets, purpose)

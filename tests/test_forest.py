@@ -1,6 +1,8 @@
 """The forest, against exhaustive search at every node."""
 
 import pickle
+import time
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -136,6 +138,29 @@ def test_out_of_bag_trees_are_the_same_in_one_task_and_across_many(rows, monkeyp
     assert_same_trees(audit, audited(rows.coalesce(1), forest))
 
 
+def test_trees_in_waves_give_the_same_rows_and_release_their_shuffles(spark, rows, monkeypatch):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr("riskloom.learners.out_of_bag._BLOCK_ROWS", 130)
+    forest = RandomForest(trees=23)
+    expected = audited(rows, forest, max_branch_rows=500)
+    monkeypatch.setattr("riskloom.learners.out_of_bag._WAVE_PAIRS", 1, raising=False)
+    earlier, scored = shuffle_files(), out_of_bag(rows, forest, max_branch_rows=500)
+    found = scored.toPandas().sort_values("row_key")
+    for name in ("draws", "leaves", "oob_prob"):
+        np.testing.assert_array_equal(np.stack(found[name]), np.stack(expected[name]))
+
+    # Only the shuffle that deals the rows to their blocks is still needed. Spark frees the others
+    # in the background.
+    deadline = time.monotonic() + 10
+    while len({path.name.split("_")[1] for path in shuffle_files() - earlier}) > 1:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def test_more_equal_answers_than_a_task_may_hold_share_one_leaf(spark):
     features = np.column_stack([np.arange(300) % 3, np.ones(300)]).astype(float)
     copies, forest = training_table(spark, features, LABELS[:300]), RandomForest(trees=4)
