@@ -5,6 +5,8 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import storage
@@ -132,6 +134,23 @@ def test_a_saved_bundle_loads_exactly_and_replaces_one_of_another_kind(spark, tm
     assert (tmp_path / "live" / "v2" / "feature_names.txt").read_text() == "a\nb\n"
 
 
+def test_a_forest_in_one_file_loads_without_collecting_node_arrays(spark, tmp_path, monkeypatch):
+    stored = [dict(zip(trees.TREE_SCHEMA.names, (no, *one))) for no, one in enumerate(RANDOM_TREES)]
+    table = pa.Table.from_pylist(stored[::-1], trees.TREE_SCHEMA)
+    pq.write_table(table, tmp_path / "trees.parquet")
+    (tmp_path / "feature_names.txt").write_text("\n".join(UNSCALED.features))
+    (tmp_path / "model.json").write_text(json.dumps({"kind": FOREST, "intercept": 0}))
+    frame, collected = type(spark.range(0)), set()
+
+    def noting_columns(action):
+        return lambda rows: collected.update(rows.columns) or action(rows)
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(frame, name, noting_columns(getattr(frame, name)))
+    np.testing.assert_equal(load_bundle(spark, str(tmp_path)).model.trees, RANDOM_TREES)
+    assert collected and collected.isdisjoint(trees.NODE_TYPES)
+
+
 @pytest.mark.parametrize("steps", range(5))
 def test_a_save_that_breaks_off_leaves_the_old_bundle(spark, tmp_path, monkeypatch, steps):
     folder, write_file, written = str(tmp_path), storage.write_file, []
