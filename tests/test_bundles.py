@@ -151,6 +151,20 @@ def test_a_forest_in_one_file_loads_without_collecting_node_arrays(spark, tmp_pa
     assert collected and collected.isdisjoint(trees.NODE_TYPES)
 
 
+def test_saving_a_forest_holds_only_a_few_of_its_trees_at_once(spark, tmp_path, monkeypatch):
+    forest, write_table, held = RANDOM_TREES * 10 + RANDOM_TREES[:3], pq.write_table, []
+
+    def measured(table, *arguments, **options):
+        held.append(pa.total_allocated_bytes() - before)
+        write_table(table, *arguments, **options)
+
+    monkeypatch.setattr(pq, "write_table", measured)
+    before = pa.total_allocated_bytes()
+    save_bundle(spark, Bundle("trees", UNSCALED, TreeEnsemble(FOREST, forest)), str(tmp_path))
+    assert max(held) < sum(array.nbytes for tree in forest for array in tree) / 4
+    np.testing.assert_equal(load_bundle(spark, str(tmp_path)).model.trees, forest)
+
+
 @pytest.mark.parametrize("steps", range(5))
 def test_a_save_that_breaks_off_leaves_the_old_bundle(spark, tmp_path, monkeypatch, steps):
     folder, write_file, written = str(tmp_path), storage.write_file, []
