@@ -9,7 +9,10 @@ from riskloom.models.scaler import Scaler
 from riskloom.models.tree_walk import as_lists
 from riskloom.models.trees import BOOSTED, FOREST, TreeEnsemble
 from riskloom.operators.diagnostics import compare_bundles
-from tests.samples import TINY, learnable, peak_bytes, training_table
+from riskloom.sources.topics import FolderTopic, logged_topic
+from riskloom.streaming.control import Run
+from riskloom.streaming.scorer import Scorer
+from tests.samples import TINY, learnable, message, message_table, peak_bytes, training_table
 
 STUMP = tuple(map(np.array, ([1, -1, -1], [2, -1, -1], [0, -1, -1], [0.5, 0, 0], [0, 0.2, 0.8])))
 UNSCALED = Scaler(TINY.features, (0.0, 0.0), (1.0, 1.0))
@@ -48,3 +51,13 @@ def test_comparing_bundles_keeps_no_finished_batch(rows, batch_functions):
     successor = Bundle("next", UNSCALED, TreeEnsemble(BOOSTED, (STUMP,)))
     compare_bundles(rows, LIVE, successor, TINY.features)
     assert_level_memory(batch_functions)
+
+
+def test_the_stream_scorer_keeps_no_finished_batch(spark, tmp_path, batch_functions):
+    messages = message_table(spark, [message(1, '{"a": 1, "b": 2}')])
+    messages.write.parquet(f"{tmp_path}/health_messages.parquet")
+    source = logged_topic(spark, str(tmp_path), "health_messages")
+    sink = FolderTopic(f"{tmp_path}/predictions")
+    Scorer(LIVE, source, sink, layout=TINY).serve(spark, Run(f"{tmp_path}/progress", drain=True))
+    assert sink.read(spark).count() == 1
+    assert_level_memory(batch_functions)
