@@ -5,6 +5,7 @@ passes without shuffling rows. What is collected in between is no larger than th
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from riskloom.operators.lottery import SEED, TICKETS, ticket
 
 SHUFFLES = 8
 
+# A walk has a fixed cost for each node of the forest, which so many rows make small.
+_VARIANTS_PER_WALK = 65_536
+
 # Contributions that differ only by the order of their terms are ties.
 _TIE = 1e-12
 
@@ -105,6 +109,17 @@ def _split_points(bundle: Bundle) -> list[np.ndarray]:
     return [np.unique(np.append(limits, np.inf)) for limits in used]
 
 
+def _variants(
+    offset: np.ndarray, column: np.ndarray, points: np.ndarray, share: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where shuffles move a feature to another stretch: the row, its new value, and how often."""
+    drawn = np.searchsorted(share, (np.arange(1, SHUFFLES + 1) - offset[:, None]) / SHUFFLES)
+    starts = np.flatnonzero(np.diff(drawn, prepend=-1))
+    rows, stretch = starts // SHUFFLES, drawn.take(starts)
+    moved = stretch != np.searchsorted(points, column)[rows]
+    return rows[moved], points[stretch[moved]], np.diff(starts, append=drawn.size)[moved]
+
+
 def permutation_importance(
     rows: DataFrame, key: str, bundle: Bundle, names: Sequence[str], seed: int = SEED
 ) -> DataFrame:
@@ -123,23 +138,33 @@ def permutation_importance(
     def flags(matrix: np.ndarray) -> np.ndarray:
         return sum(leaf_values(walks, matrix)) / len(walks) >= threshold
 
+    def variant_flags(
+        matrix: np.ndarray, changed: np.ndarray, numbers: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
+        flagged = np.empty(len(changed), np.int64)
+        for start in range(0, len(changed), _VARIANTS_PER_WALK):
+            own = slice(start, start + _VARIANTS_PER_WALK)
+            variants = matrix[changed[own]]
+            variants[np.arange(len(variants)), numbers[own]] = values[own]
+            flagged[own] = flags(variants)
+        return flagged
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix, offset = as_matrix(batch["scaled"]), batch["offset"].to_numpy()
             positive, before = batch["label"].to_numpy() == 1, flags(matrix)
-            for number, (points, share) in enumerate(zip(ends, shares)):
-                own = latest = np.searchsorted(points, matrix[:, number])
-                flagged, times = before.copy(), np.zeros(len(matrix), np.int64)
-                for shuffle in range(SHUFFLES):
-                    drawn = np.searchsorted(share, (shuffle + 1 - offset) / SHUFFLES)
-                    changed = (drawn != latest) & (drawn != own)
-                    variants = matrix[changed]
-                    variants[:, number] = points[drawn[changed]]
-                    if changed.any():
-                        flagged[changed] = flags(variants)
-                    times, latest = times + np.where(drawn == own, before, flagged), drawn
-                counted = positive, before[positive], before, times[positive], times
-                yield pa.record_batch([[number], *([one.sum()] for one in counted)], names=_COUNTED)
+            shuffled = map(partial(_variants, offset), matrix.T, ends, shares)
+            changed, values, times = zip(*shuffled)
+            numbers = np.repeat(np.arange(len(ends)), list(map(len, changed)))
+            changed, values, times = map(np.concatenate, (changed, values, times))
+            gains = times * (variant_flags(matrix, changed, numbers, values) - before[changed])
+            base = [one.sum() for one in (positive, before[positive], before)]
+            totals = (
+                SHUFFLES * unshuffled + np.bincount(numbers, gained, len(ends)).astype(np.int64)
+                for unshuffled, gained in zip(base[1:], (gains * positive[changed], gains))
+            )
+            columns = np.arange(len(ends)), *(np.full(len(ends), one) for one in base), *totals
+            yield pa.record_batch(list(columns), names=_COUNTED)
 
     offset = (ticket(key, seed, "shuffle") / TICKETS).alias("offset")
     base = F.expr("2 * tp / (pos + flagged)")
