@@ -9,6 +9,7 @@ from riskloom.models.scaler import Scaler
 from riskloom.models.tree_walk import as_lists
 from riskloom.models.trees import BOOSTED, FOREST, TreeEnsemble
 from riskloom.operators.diagnostics import compare_bundles
+from riskloom.operators.explanations import explain
 from riskloom.sources.topics import FolderTopic, logged_topic
 from riskloom.streaming.control import Run
 from riskloom.streaming.scorer import Scorer
@@ -61,3 +62,8 @@ def test_the_stream_scorer_keeps_no_finished_batch(spark, tmp_path, batch_functi
     Scorer(LIVE, source, sink, layout=TINY).serve(spark, Run(f"{tmp_path}/progress", drain=True))
     assert sink.read(spark).count() == 1
     assert_level_memory(batch_functions)
+
+
+def test_explaining_keeps_no_finished_batch(rows, batch_functions):
+    explain(rows, LIVE, TINY.features)
+    assert_level_memory(batch_functions)
