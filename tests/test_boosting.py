@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from riskloom.learners import boosting
 from riskloom.learners.boosting import BoostedTrees
@@ -92,6 +93,21 @@ def test_partitions_and_lost_caches_do_not_change_the_trees(spark, rows, monkeyp
     assert len(lost) >= 3
 
 
+@pytest.mark.parametrize("partitions", [6, 18])
+def test_a_pass_over_many_partitions_collects_one_histogram(rows, monkeypatch, partitions):
+    collect, collected = RDD.collect, []
+
+    def counted(histograms):
+        collected.append(len(found := collect(histograms)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", counted)
+    monkeypatch.setattr("riskloom.learners.training_rows._MIN_ROWS_PER_TASK", 1)
+    model = BoostedTrees(trees=2, depth=1).fit(rows.repartition(partitions))
+    assert collected == [1, 1]
+    assert margins_of(model) == pytest.approx(plain_margins(2, 1), abs=1e-9)
+
+
 def test_rows_that_cannot_be_told_apart_get_the_positive_share(spark):
     table = training_table(spark, np.ones((4, 2)), np.array([0, 0, 0, 1]))
     scored = with_prob(table, BoostedTrees(trees=3).fit(table))
